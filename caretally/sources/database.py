@@ -29,15 +29,15 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's ``spark.caretally.jdbc.*`` settings describe."""
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's ``spark.caretally.jdbc.*`` settings describe, if any."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
         if "url" not in options:
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to the JDBC URL of the database")
+            return None
         connections = int(options.pop("numPartitions", cls.connections))
         return cls(spark, options, connections)
 
