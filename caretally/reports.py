@@ -21,6 +21,7 @@ _REPORTS: dict[str, Report] = {}
 
 # Definitions that the reports' SQL may use by name. Each may use those above it.
 _SHARED_SQL = (
+    "sources/csv_rows.sql",
     "operators/assessed_rows.sql",
     "operators/kept_rows.sql",
     "operators/sound_rows.sql",

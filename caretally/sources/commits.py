@@ -2,15 +2,14 @@
 
 Each write goes to a numbered folder of its own, and readers take only the folders that carry
 Spark's ``_SUCCESS`` marker. An interrupted write is therefore never seen, a reader is never
-disturbed by a writer, and nothing is renamed, overwritten or deleted, which also suits object
-stores. A table has one writer at a time.
+disturbed by a writer, and nothing is renamed or overwritten, which also suits object stores.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +18,16 @@ from caretally.sources import folders
 
 COMMIT = "commit_id"
 MONTH = "competencia"
+VERSIONS_KEPT = 20
 
 
-def commit_number(commit: str) -> int:
-    return int(commit.partition("_")[0])
-
-
-@dataclass(frozen=True)
 class CommittedTable:
     """The folder of one table. Subclasses say how its commits add up to its contents."""
 
-    spark: SparkSession
-    path: str
-    layout: Table
+    def __init__(self, spark: SparkSession, path: str, layout: Table):
+        self.spark = spark
+        self.path = path
+        self.layout = layout
 
     def commits(self) -> list[str]:
         """The names of the finished writes, oldest first."""
@@ -39,12 +35,13 @@ class CommittedTable:
         return [marker.partition("/")[0].partition("=")[2] for marker in markers]
 
     def has(self, number: int) -> bool:
-        return any(commit_number(commit) == number for commit in self.commits())
+        """Whether a write with this number has finished."""
+        return bool(folders.find(self.spark, self.path, f"{COMMIT}={number:010d}_*/_SUCCESS"))
 
     def new_commit(self, number: int | None = None) -> str:
         """A name for the next write. The random part keeps it clear of failed attempts."""
         if number is None:
-            number = max(map(commit_number, self.commits()), default=-1) + 1
+            number = max((int(name.partition("_")[0]) for name in self.commits()), default=-1) + 1
         return f"{number:010d}_{uuid.uuid4().hex[:8]}"
 
     def folder(self, commit: str) -> str:
@@ -75,6 +72,11 @@ class CommittedTable:
 class AppendedTable(CommittedTable):
     """Every commit adds rows."""
 
+    def append_once(self, rows: DataFrame, number: int) -> None:
+        """Append the rows under this number, unless that has been done already."""
+        if not self.has(number):
+            self.write(rows, self.new_commit(number))
+
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given commits; by default, of all that have finished by now."""
         commits = self.commits() if commits is None else commits
@@ -84,6 +86,22 @@ class AppendedTable(CommittedTable):
 class ReplacedTable(CommittedTable):
     """Every commit replaces the whole table."""
 
+    def __init__(self, spark: SparkSession, path: str, layout: Table):
+        super().__init__(spark, path, layout)
+        self._own_commits: list[str] = []
+
+    def replace(self, rows: DataFrame, commit: str | None = None) -> str:
+        """Write a new version, and remove this object's own versions beyond the last few.
+
+        Those few are kept for readers that are still at work. Versions that anything else wrote,
+        an earlier run included, are never touched.
+        """
+        self._own_commits.append(self.write(rows, commit))
+        if len(self._own_commits) > VERSIONS_KEPT:
+            file_system, location = folders.resolve(self.spark, self.folder(self._own_commits.pop(0)))
+            file_system.delete(location, True)
+        return self._own_commits[-1]
+
     def read(self) -> DataFrame:
         return self._scan([self.folder(commit) for commit in self.commits()[-1:]])
 

@@ -24,6 +24,7 @@ from caretally.sources.scratch import materialize
 ENCODING = "ISO-8859-1"
 BROKEN = "broken_line"
 
+_FOLDER_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _ID_FOLDER = rf"/{FILE}=(-?[0-9]+)/"
 _ID_HEX_DIGITS = 15
 
@@ -133,16 +134,12 @@ def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every extract under a folder, like :func:`read_files`."""
-    return number_lines(_split_lines(spark.read.text(**_folder_options(folder))))
+    return number_lines(_split_lines(spark.read.text(folder, **_FOLDER_OPTIONS)))
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The split lines of extracts as they arrive. Pass each batch to :func:`number_lines`."""
-    return _split_lines(spark.readStream.text(**_folder_options(folder)))
-
-
-def _folder_options(folder: str) -> dict:
-    return {"path": folder, "lineSep": "\n", "recursiveFileLookup": True}
+    return _split_lines(spark.readStream.text(folder, **_FOLDER_OPTIONS))
 
 
 def records(lines: DataFrame) -> DataFrame:

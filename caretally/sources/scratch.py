@@ -66,9 +66,9 @@ def scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, write them to a scratch table and return that table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table, and open that in their session or the given one."""
+    spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
