@@ -43,4 +43,4 @@ def components(edges: DataFrame) -> DataFrame:
         roots = materialize(follow(roots, "parent", parents, "node").drop("_next").unionByName(parents))
         half_moved = follow(edges, "left", parents, "right").drop("_next")
         edges = proper(follow(half_moved, "right", parents, "left"))
-    return roots
+    return roots.select("node", "parent")

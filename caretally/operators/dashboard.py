@@ -34,8 +34,8 @@ def filter_options(star: Star) -> DataFrame:
 
 
 def series(star: Star) -> DataFrame:
-    """Attendances by month and category. Months without any are not filled in."""
-    return star.totals(*POINT).drop("facts")
+    """Attendances by month and category, in that order. Empty months are not filled in."""
+    return star.totals(*POINT).drop("facts").orderBy(*POINT)
 
 
 def busiest(star: Star, count: int = TOP_COUNT) -> DataFrame:

@@ -49,9 +49,11 @@ def available() -> dict[str, Report]:
 def plain_sql(function: Report) -> str | None:
     """The SQL statement of a report, complete with the definitions it uses, if it has one."""
     file = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not file.exists():
-        return None
-    statement = file.read_text(encoding="utf-8")
+    return with_definitions(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def with_definitions(statement: str) -> str:
+    """Put the shared definitions that the statement reads from in front of it."""
     used: list[str] = []
     for shared in reversed([Path(__file__).parent / path for path in _SHARED_SQL]):
         if re.search(rf"\b(FROM|JOIN) {shared.stem}\b", "\n".join([*used, statement])):

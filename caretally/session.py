@@ -1,6 +1,9 @@
 """The Spark session of the command line. The library itself works with any session."""
 
-from pyspark import SparkConf
+from __future__ import annotations
+
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,8 +17,6 @@ DEFAULT_SETTINGS = {
 }
 
 
-def get_session(**settings: str) -> SparkSession:
-    """A session with the given settings; the cluster's own take precedence over the defaults."""
-    configured = SparkConf()
-    defaults = {key: configured.get(key, value) for key, value in DEFAULT_SETTINGS.items()}
-    return SparkSession.builder.config(map={**defaults, **settings}).getOrCreate()
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the given settings on top of the defaults."""
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -4,11 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from caretally import model
-
-TABLES = (model.EXTRACT, model.CSV_LINES, model.FILE_LISTS, model.REQUESTS, *model.STAR_TABLES)
+from caretally.reports import with_definitions
+from tests.builders import TABLES
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -31,6 +31,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> pd.DataFrame:
+    """Run SQL that may use the library's shared definitions, such as ``view_rows``."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_definitions(sql)).df()
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
