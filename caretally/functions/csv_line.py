@@ -1,7 +1,8 @@
 """Strict splitting of one CSV line.
 
-Spark's own CSV reader repairs what it reads: it closes a quote that a cut-off line left open and
-accepts stray quotes. A load has to refuse such lines, so they are split with a pattern instead.
+Spark's CSV parser repairs what it reads: it closes a quote that a cut-off line left open, accepts
+stray quotes and loses some NUL characters. A load has to refuse malformed lines and keep every
+byte of the others, so lines are split with a pattern instead.
 """
 
 from collections.abc import Sequence
@@ -12,27 +13,23 @@ from pyspark.sql import functions as F
 # Field contents that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "nan")
 
-# A quoted field with inner quotes doubled, or a bare field, followed by its comma.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A quoted field with its inner quotes doubled, or a field without quotes and commas.
+_QUOTED, _BARE = r'[^"]*+(?:""[^"]*+)*+', r'[^",]*+'
+_FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
+# One field of a valid line with the comma after it. The group is the part inside any quotes.
+_CONTENT = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of the line, still quoted, up to the first malformed one."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+def is_record(line: Column, width: int) -> Column:
+    """Whether the line consists of exactly ``width`` well-formed fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
 
 
-def is_record(line: Column, fields: Column, width: int) -> Column:
-    """Whether the fields make up the whole line and number exactly ``width``."""
-    covered = F.octet_length(F.concat_ws(",", fields))
-    return (F.size(fields) == width) & (covered == F.octet_length(line))
+def split_record(line: Column, width: int, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The values of a record's fields, or null if the line is not a record."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
 
+    def value(content: Column) -> Column:
+        return F.when(~content.isin(*null_tokens), F.replace(content, F.lit('""'), F.lit('"')))
 
-def unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """The content of a field, or null if that is one of the null tokens."""
-    quoted = ['"' + token.replace('"', '""') + '"' for token in null_tokens]
-    return F.when(~field.isin([*null_tokens, *quoted]), unquote(field))
+    return F.when(is_record(line, width), F.transform(contents, value))

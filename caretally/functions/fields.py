@@ -7,15 +7,17 @@ The ``is_`` predicates are false for null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.text import WHITE_SPACE, strip
-from caretally.model import STANDARD_CARE_TYPES
+from caretally.functions.text import WHITE_SPACE
+from caretally.model import STANDARD_CARE_CODES, STANDARD_CARE_TYPES
 
 _SPACE = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]"
 
 # yyyyMM with a year from 0001.
 _MONTH = r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 # An optional sign and digits, padded with any white space.
-_INTEGER = rf"\A *+{_SPACE}*+[+-]?[0-9]++{_SPACE}*+\z"
+_INTEGER = rf"\A *+{_SPACE}*+([+-]?[0-9]++){_SPACE}*+\z"
+# A standard care code, padded likewise.
+_CARE_CODE = rf"\A{_SPACE}*+(?:{'|'.join(STANDARD_CARE_CODES)}){_SPACE}*+\z"
 # The seven-digit facility code, white space, and a one-line name that may be empty.
 _FACILITY = rf"\A[0-9]{{7}}{_SPACE}++([^\n]*+)\n?\z"
 
@@ -44,7 +46,7 @@ def is_integer(text: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Padded digits as a 32-bit integer."""
-    return F.when(is_integer(text), strip(text).try_cast("int"))
+    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
 
 
 def is_facility(text: Column) -> Column:
@@ -57,10 +59,14 @@ def facility_code(text: Column) -> Column:
 
 
 def facility_name(text: Column) -> Column:
-    """The name in a field that passed :func:`is_facility`, trailing spaces included."""
+    """The name in the field, trailing spaces included; empty if the field is malformed."""
     return F.regexp_extract(text, _FACILITY, 1)
 
 
+def is_standard_care(text: Column) -> Column:
+    return _matches(text, _CARE_CODE)
+
+
 def care_category(code: Column) -> Column:
     """The dashboard category of a standard care code; null for any other."""
     pairs = [F.lit(part) for key, _, category in STANDARD_CARE_TYPES for part in (key, category)]

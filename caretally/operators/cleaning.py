@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions import fields
-from caretally.functions.text import WHITE_SPACE, longer_than, strip
+from caretally.functions.text import WHITE_SPACE, strip
 from caretally.model import FACILITY, FACT, PROCEDURE, RAW_FIELDS, STANDARD_CARE_CODES
 
 # The text fields that lose their padding. Codes of the procedure hierarchy and names keep theirs.
@@ -44,57 +44,63 @@ def _cleaned_fields() -> dict[str, Column]:
     return cleaned
 
 
+def _overlong(raw: Column, cleaned: Column, limit: int) -> Column:
+    """Cleaning only shortens text, so it is skipped where the raw bytes are within the limit."""
+    return (F.octet_length(raw) > limit) & (F.length(cleaned) > limit)
+
+
 def _unfit(limits: Mapping[str, int]) -> Column:
     """Whether any of the raw fields is null, or over its limit once cleaned."""
-
-    def unfit(name: str, limit: int) -> Column:
+    overlong = {}
+    for name, limit in limits.items():
         raw = F.col(name)
         cleaned = F.btrim(raw, F.lit(WHITE_SPACE)) if name in STRIPPED_FIELDS else raw
-        return raw.isNull() | ((F.octet_length(raw) > limit) & (F.length(cleaned) > limit))
-
-    return any_of({name: unfit(name, limit) for name, limit in limits.items()})
+        overlong[name] = _overlong(raw, cleaned, limit)
+    return F.coalesce(any_of(overlong), F.lit(True))
 
 
 def defects() -> dict[str, Column]:
     """The seven defects of a raw row, as conditions that are never null."""
     facility = F.col("estabelecimento_cnes")
-    name_limit = FACILITY.limits["nome"]
-    care_code = F.coalesce(strip(F.col("cod_carater_atendimento")), F.lit(""))
+    long_name = _overlong(facility, fields.facility_name(facility), FACILITY.limits["nome"])
     return {
         "facility": ~is_kept(),
         "month": ~fields.is_month(F.col("ano_mes")),
         "quantity": F.coalesce(fields.parse_quantity(F.col("quantidade")), F.lit(-1)) < 0,
-        "care_type": ~care_code.isin(*STANDARD_CARE_CODES),
+        "care_type": ~fields.is_standard_care(F.col("cod_carater_atendimento")),
         "fact_text": _unfit(FACT.limits),
-        "name": longer_than(facility, name_limit)
-        & is_kept()
-        & (F.length(fields.facility_name(facility)) > name_limit),
+        "name": facility.isNotNull() & long_name,
         "procedure": _unfit(PROCEDURE.limits),
     }
 
 
+def is_sound() -> Column:
+    return ~any_of(defects())
+
+
 def any_of(conditions: Mapping[str, Column]) -> Column:
     return reduce(operator.or_, conditions.values())
 
 
 def names_of(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, in their order; null if none does."""
+    """The names of the conditions that hold, in their order, on a row where some do."""
     joined = F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
-    return F.split(F.nullif(joined, F.lit("")), ",")
+    return F.split(joined, ",")
 
 
 def _carried(extract: DataFrame) -> list[str]:
     return [name for name in extract.columns if name not in RAW_FIELDS]
 
 
-def _cleaned(extract: DataFrame) -> DataFrame:
+def clean(extract: DataFrame) -> DataFrame:
+    """The cleaned form of rows that are known to be kept. Other columns are carried along."""
     typed = [value.alias(name) for name, value in _cleaned_fields().items()]
     return extract.select(*_carried(extract), *typed)
 
 
 def kept_rows(extract: DataFrame) -> DataFrame:
     """The cleaned rows with a well-formed facility field. Other fields may have become null."""
-    return _cleaned(extract.where(is_kept()))
+    return clean(extract.where(is_kept()))
 
 
 def parsed_rows(extract: DataFrame) -> DataFrame:
@@ -104,28 +110,19 @@ def parsed_rows(extract: DataFrame) -> DataFrame:
 
 def sound_rows(extract: DataFrame) -> DataFrame:
     """The cleaned rows without any defect."""
-    return _cleaned(extract.where(~any_of(defects())))
+    return clean(extract.where(is_sound()))
+
+
+def with_defects(extract: DataFrame) -> DataFrame:
+    """The raw rows, each with the list of its ``defects``."""
+    return extract.select(*_carried(extract), names_of(defects()).alias("defects"), *RAW_FIELDS)
 
 
 def unsound_rows(extract: DataFrame) -> DataFrame:
-    """The raw rows with a defect, each with the list of its ``defects``."""
-    found = defects()
-    return extract.where(any_of(found)).select(
-        *_carried(extract), names_of(found).alias("defects"), *RAW_FIELDS
-    )
+    return with_defects(extract.where(~is_sound()))
 
 
 def with_category(rows: DataFrame) -> DataFrame:
     """Add ``categoria_atendimento`` to cleaned rows."""
     category = fields.care_category(F.col("cod_carater_atendimento"))
     return rows.withColumn("categoria_atendimento", category)
-
-
-def assess(extract: DataFrame) -> DataFrame:
-    """Every row cleaned and judged in one pass.
-
-    ``defects`` is null for a sound row. For any other row ``raw`` keeps the fields as they came.
-    """
-    judged = extract.withColumn("defects", names_of(defects()))
-    raw = F.when(F.col("defects").isNotNull(), F.struct(*RAW_FIELDS))
-    return _cleaned(judged.withColumn("raw", raw))

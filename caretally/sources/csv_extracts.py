@@ -63,22 +63,20 @@ def _split_lines(text: DataFrame) -> DataFrame:
     without_return = F.when(
         F.endswith(content, F.lit(b"\r")), content.substr(F.lit(1), F.octet_length(content) - 1)
     ).otherwise(content)
-    line, fields, fits = F.col("_line"), F.col("_fields"), F.col("_fits")
-    values = [csv_line.field_value(F.get(fields, place)) for place in range(len(RAW_FIELDS))]
+    line, record = F.col("_line"), F.col("_record")
     return (
         text.select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.decode(without_return, ENCODING).alias("_line"),
         )
-        .withColumn("_fields", csv_line.split_fields(line))
-        .withColumn("_fits", csv_line.is_record(line, fields, len(RAW_FIELDS)))
+        .withColumn("_record", csv_line.split_record(line, len(RAW_FIELDS)))
         .select(
             "_path",
             "_split",
             (line != "").alias("_filled"),
-            *[F.when(fits, value).alias(name) for name, value in zip(RAW_FIELDS, values)],
-            F.when(~fits, line).alias(BROKEN),
+            *[record[place].alias(name) for place, name in enumerate(RAW_FIELDS)],
+            F.when(record.isNull(), line).alias(BROKEN),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ from caretally.model import (
     Table,
 )
 from caretally.operators.members import new_members
+from caretally.operators.partitioning import month_sizes, spread_months
 from caretally.operators.star import Star
 from caretally.parallel import run_together
 from caretally.sources import folders, scratch
@@ -117,9 +118,9 @@ class Warehouse:
             if not added.isEmpty():
                 self.table(dimension).write(added)
 
-    def commit_facts(self, facts: DataFrame, commit: str) -> None:
-        """Write facts by month. Adaptive execution splits a large month over many tasks."""
-        arranged = facts.hint("rebalance", MONTH).sortWithinPartitions(*FACT_ORDER)
+    def commit_facts(self, facts: DataFrame, months: Mapping[int, int], commit: str) -> None:
+        """Write facts by month, in tasks of equal size. ``months`` counts the facts of each."""
+        arranged = spread_months(facts, months, FACT.id).sortWithinPartitions(*FACT_ORDER)
         self.table(LOADED_FACT).write(arranged, commit, partition_by=[MONTH])
 
     def require_empty(self, layouts: Sequence[Table]) -> None:
@@ -138,9 +139,10 @@ class Warehouse:
             F.count("*").alias("rows_loaded"),
             F.max(FACT.id).alias("last_atendimento_id"),
         )
-        run_together(
+        months, *_ = run_together(
             self.spark,
+            partial(month_sizes, star[FACT]),
             partial(self.table(RECEIPTS).write, receipt, commit),
             *[partial(self.table(dimension).write, star[dimension]) for dimension in DIMENSIONS],
         )
-        self.commit_facts(star[FACT].withColumns({FILE: unknown, LINE: unknown}), commit)
+        self.commit_facts(star[FACT].withColumns({FILE: unknown, LINE: unknown}), months, commit)

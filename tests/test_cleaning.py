@@ -26,9 +26,9 @@ def assert_cleaned_as_by_hand(spark, records):
     rows = [extract_row(1, line, **fields) for line, fields in enumerate(records)]
     expected = [by_hand.clean(row) for row in rows]
     extract = frame(spark, EXTRACT, rows)
-    for row in cleaning.assess(extract).collect():
-        assert (row.defects or []) == expected[row.linha]["defects"]
-        assert (row.raw and row.raw.asDict()) == (records[row.linha] if row.defects else None)
+    assert [row.asDict() for row in cleaning.unsound_rows(extract).orderBy("linha").collect()] == [
+        {**raw, "defects": row["defects"]} for raw, row in zip(rows, expected) if row["defects"]
+    ]
     parsed = cleaning.parsed_rows(extract)
     assert [row.asDict() for row in parsed.orderBy("linha").collect()] == [
         {column: row[column] for column in parsed.columns}

@@ -1,5 +1,6 @@
 """Reading CSV extracts. The broken lines are made up for the tests."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -32,6 +33,15 @@ def test_random_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_pa
     assert_same_rows(rows.collect(), [expected_row(4, number, line) for number, line in enumerate(lines, 2) if line])
 
 
+def test_every_short_run_of_awkward_characters_at_either_end_of_a_line(spark, tmp_path):
+    runs = ["".join(run) for size in range(6) for run in product('",a \\\r\x00#', repeat=size)]
+    runs += ["".join(run) for run in product('",a', repeat=8)]
+    lines = [*[run + ",x" * 11 for run in runs], *["x," * 11 + run for run in runs]]
+    path = write_csv(tmp_path / "a.csv", lines, line_end="\r\n")
+    rows = csv_extracts.read_files(spark, [ExtractFile(4, path)])
+    assert_same_rows(rows.collect(), [expected_row(4, number, line) for number, line in enumerate(lines, 2)])
+
+
 def test_each_header_is_skipped_whatever_it_says_and_wherever_it_starts(spark, tmp_path):
     line, header = csv_line(record()), ",".join(RAW_FIELDS)
     (tmp_path / "late.csv").write_bytes(("\n" * 3000 + f"{line}\n{line}\n{header}").encode("latin-1"))
