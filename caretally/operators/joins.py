@@ -91,6 +91,16 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def unmatched(groups: DataFrame, known: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key is not in ``known``.
+
+    The optimizer would push a plain anti join below the aggregate, where it shuffles every input
+    row by a key that may be hot. An outer join stays where it is written.
+    """
+    marked = known.select(*_listed(on), F.lit(True).alias("_known"))
+    return groups.join(marked, _listed(on), "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def union_all(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name, repeats kept."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, Dimension
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup, unmatched
 from caretally.operators.ranking import number_rows
 from caretally.operators.source_order import first_rows
 
@@ -33,7 +33,7 @@ def unknown_first_rows(
     """For each code that is not stored yet, the position and attributes of its first row."""
     coded = rows.where(F.col(dimension.code).isNotNull())
     firsts = first_rows(coded, dimension.code, dimension.attributes, file)
-    return firsts.join(stored.select(dimension.code), dimension.code, "left_anti")
+    return unmatched(firsts, stored, dimension.code)
 
 
 def new_members(

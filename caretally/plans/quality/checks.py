@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caretally.model import CARE_TYPE, DIMENSIONS, FACT, STAR_TABLES, Table
 from caretally.operators import constraints
 from caretally.operators.cleaning import any_of
-from caretally.operators.joins import union_all
+from caretally.operators.joins import union_all, unmatched
 from caretally.operators.star import Star
 from caretally.reports import report
 from caretally.sources.tables import read_star, read_table
@@ -61,9 +61,7 @@ def orphans(star: Star) -> DataFrame:
         )
     )
     known = union_all([star[dimension].unpivot([], dimension.id, *key) for dimension in DIMENSIONS])
-    # An anti join would be pushed below the aggregate and shuffle every fact by its ids.
-    matched = used.join(known.withColumn("known", F.lit(True)), key, "left")
-    return matched.where(F.col("known").isNull()).drop("known")
+    return unmatched(used, known, key)
 
 
 def bad_values(star: Star) -> DataFrame:
@@ -100,6 +98,17 @@ def long_texts(star: Star) -> DataFrame:
     return measured.where(F.col("text_length") > F.col("max_length")).distinct()
 
 
+def findings(star: Star) -> dict[str, DataFrame]:
+    """What each audit finds. A star that keeps all its constraints gives only empty tables."""
+    return {
+        "columns with nulls": null_counts(star).where(~F.col("passed")),
+        "repeated keys": repeated_keys(star),
+        "orphan ids": orphans(star),
+        "bad values": bad_values(star),
+        "long texts": long_texts(star),
+    }
+
+
 def repeated_grain(facts: DataFrame) -> DataFrame:
     """The combinations of the grain that two or more fact rows hold."""
     by_id = facts.groupBy(*GRAIN, FACT.id).agg(
@@ -141,6 +150,12 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_values(read_star(spark, data_dir))
 
 
+@report
+def check_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with a negative quantity, in full."""
+    return read_table(spark, data_dir, FACT).where(constraints.bad_value(FACT))
+
+
 @report
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored text that is longer than its declared limit."""

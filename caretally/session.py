@@ -12,7 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # These tables compress so well that a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -57,30 +57,40 @@ def _plain_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _split_lines(text: DataFrame) -> DataFrame:
-    """Every line of a text scan as twelve fields or as a broken line, headers still included."""
-    content = F.col("value").cast("binary")
-    without_return = F.when(
-        F.endswith(content, F.lit(b"\r")), content.substr(F.lit(1), F.octet_length(content) - 1)
-    ).otherwise(content)
+def _parsed(lines: DataFrame, content: Column, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns of each line, and its bytes as twelve fields or as a broken line."""
     line, record = F.col("_line"), F.col("_record")
+    values = {name: record[place] for place, name in enumerate(RAW_FIELDS)}
     return (
-        text.select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.decode(without_return, ENCODING).alias("_line"),
-        )
+        lines.select(*kept, F.decode(content, ENCODING).alias("_line"))
         .withColumn("_record", csv_line.split_record(line, len(RAW_FIELDS)))
-        .select(
-            "_path",
-            "_split",
-            (line != "").alias("_filled"),
-            *[record[place].alias(name) for place, name in enumerate(RAW_FIELDS)],
-            F.when(record.isNull(), line).alias(BROKEN),
-        )
+        .withColumns({**values, BROKEN: F.when(record.isNull(), line)})
+        .drop("_line", "_record")
     )
 
 
+def _split_lines(text: DataFrame) -> DataFrame:
+    """Every line of a text scan, parsed and with its split; headers and empty lines included."""
+    raw = F.col("value").cast("binary")
+    without_return = raw.substr(F.lit(1), F.octet_length(raw) - 1)
+    content = F.when(F.endswith(raw, F.lit(b"\r")), without_return).otherwise(raw)
+    return _parsed(
+        text,
+        content,
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        (F.octet_length(content) > 0).alias("_filled"),
+    )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`read_files`, for extracts that are held as a table of numbered lines."""
+    filled = lines.where(F.octet_length("conteudo") > 0)
+    headers = materialize(filled.groupBy(FILE).agg(F.min(LINE).alias(LINE)))
+    body = lookup(filled, headers, [FILE, LINE], "left_anti", spread_by=LINE)
+    return _parsed(body, F.col("conteudo"), FILE, LINE)
+
+
 def number_lines(
     lines: DataFrame, identify: Callable[[DataFrame], DataFrame] = _with_id_from_path
 ) -> DataFrame:

@@ -94,13 +94,8 @@ def test_clustered_facts_are_sorted_across_files_and_pruned_by_month(spark, star
 def test_a_published_star_passes_every_check_that_its_source_fails(spark, star):
     target = Warehouse.temporary(spark)
     publish(star, target)
-
-    def failed_null_checks(checked):
-        return checks.null_counts(checked).where("NOT passed")
-
-    for check in (failed_null_checks, checks.repeated_keys, checks.orphans, checks.bad_values, checks.long_texts):
-        assert not check(star).isEmpty()
-        assert check(target.star()).isEmpty()
+    assert not any(found.isEmpty() for found in checks.findings(star).values())
+    assert all(found.isEmpty() for found in checks.findings(target.star()).values())
     assert not target.facts().isEmpty()
 
 
