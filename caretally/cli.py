@@ -105,10 +105,14 @@ def _report(spark: SparkSession, options: Namespace) -> int:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="caretally", description="Monthly health-care attendances on Spark.")
+    parser = ArgumentParser(
+        prog="caretally", description="Monthly health-care attendances on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(run: Callable[[SparkSession, Namespace], int], warehouse: bool = True) -> ArgumentParser:
+    def add(
+        run: Callable[[SparkSession, Namespace], int], warehouse: bool = True
+    ) -> ArgumentParser:
         name = run.__name__.lstrip("_")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -117,7 +121,9 @@ def _parser() -> ArgumentParser:
         return command
 
     for run in (_reset, _register):
-        add(run).add_argument("--database", default=DEFAULT_DATABASE, help="its name in the catalog")
+        add(run).add_argument(
+            "--database", default=DEFAULT_DATABASE, help="its name in the catalog"
+        )
 
     add(_load).add_argument("files", nargs="+", help="Latin-1 CSV files, or folders of their parts")
 

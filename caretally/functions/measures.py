@@ -16,6 +16,10 @@ def sum_where(condition: Column, amount: str = "total") -> Column:
     return sum_or_zero(F.when(condition, F.col(amount)))
 
 
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def category_totals(amount: str = "total") -> list[Column]:
     """Aggregates ``total``, ``ambulatorial`` and ``emergencia``, each 0 when nothing adds to it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import fields
 from caretally.functions.text import WHITE_SPACE, strip
-from caretally.model import FACILITY, FACT, PROCEDURE, RAW_FIELDS, STANDARD_CARE_CODES
+from caretally.model import FACILITY, FACT, PROCEDURE, RAW_FIELDS
 
 # The text fields that lose their padding. Codes of the procedure hierarchy and names keep theirs.
 STRIPPED_FIELDS = (

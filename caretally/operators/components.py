@@ -7,24 +7,28 @@ from caretally.operators.joins import lookup
 from caretally.sources.scratch import materialize
 
 
-def follow(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) -> DataFrame:
-    """Replace each value of the column by its parent, where it has one."""
+def _step(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) -> DataFrame:
     steps = parents.select(F.col("node").alias(column), F.col("parent").alias("_next"))
     moved = lookup(rows, steps, column, "left", spread_by=spread_by)
     return moved.withColumn(column, F.coalesce("_next", column))
 
 
+def follow(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) -> DataFrame:
+    """Replace each value of the column by its parent, where it has one."""
+    return _step(rows, column, parents, spread_by).select(*rows.columns)
+
+
 def _flattened(parents: DataFrame) -> DataFrame:
     """Point every node of a forest at its root. Each pass halves the depth."""
     while True:
-        jumped = materialize(follow(parents, "parent", parents, "node"))
+        jumped = materialize(_step(parents, "parent", parents, "node"))
         parents = jumped.select("node", "parent")
         if jumped.where(F.col("_next").isNotNull()).isEmpty():
             return parents
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """For (``left``, ``right``) edges, each ``node`` with the smallest of its component as ``parent``.
+    """Each ``node`` of (``left``, ``right``) edges, with its component's smallest as ``parent``.
 
     That smallest node has no row itself. Each pass hooks every node to its smallest neighbour and
     contracts the resulting trees, which at least halves the nodes every second pass. So a chain
@@ -40,7 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))
         parents = _flattened(materialize(hooks))
-        roots = materialize(follow(roots, "parent", parents, "node").drop("_next").unionByName(parents))
-        half_moved = follow(edges, "left", parents, "right").drop("_next")
+        roots = materialize(follow(roots, "parent", parents, "node").unionByName(parents))
+        half_moved = follow(edges, "left", parents, "right")
         edges = proper(follow(half_moved, "right", parents, "left"))
-    return roots.select("node", "parent")
+    return roots

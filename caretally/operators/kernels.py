@@ -41,9 +41,13 @@ def share_products(
 
 
 def nearest_cells(
-    centres: np.ndarray, sizes: np.ndarray, probes: int, wanted: int, batches: Iterator[pa.RecordBatch]
+    centres: np.ndarray,
+    sizes: np.ndarray,
+    probes: int,
+    wanted: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``cells``: the ``probes`` nearest, or more if it takes more to hold ``wanted`` vectors."""
+    """Add ``cells``: the ``probes`` nearest, or as many as hold ``wanted`` vectors if more."""
     for batch in batches:
         closeness = dense(pa.table(batch), centres.shape[1]) @ centres.T
         order = np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
@@ -53,7 +57,7 @@ def nearest_cells(
         yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, order[taken]))
 
 
-def best_matches(width: int, count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+def best_matches(visitors: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
     """Each visitor's columns, once for each of the ``count`` residents most similar to it."""
     similarity = dense(visitors, width) @ dense(residents, width).T
     count = min(count, len(residents))

@@ -19,7 +19,8 @@ def standard_care_types(
     """The (code, label, category) list as incoming rows of one file, in listed order."""
     entries = F.posexplode(F.lit([list(entry) for entry in care_types])).alias(LINE, "entry")
     values = [F.col("entry")[place].alias(name) for place, name in enumerate(CARE_TYPE.columns[1:])]
-    return spark.range(0, 1, 1, 1).select(F.col("id").alias(FILE), entries).select(FILE, LINE, *values)
+    listed = spark.range(1, numPartitions=1).select(F.col("id").alias(FILE), entries)
+    return listed.select(FILE, LINE, *values)
 
 
 def highest_id(rows: DataFrame, column: str) -> int:

@@ -7,16 +7,19 @@ of vectors is searched exactly, and the search is widened until the panel meets
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from caretally.functions.measures import array_sum
 from caretally.functions.text import digest
 from caretally.operators import kernels
 from caretally.operators.joins import lookup
@@ -24,27 +27,33 @@ from caretally.operators.ranking import top_per_group
 from caretally.parallel import task_count
 from caretally.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 12
 _CENTRE_STEPS = 5
 _PANEL_SIZE = 400
 _PANEL_DEPTH = 40
-# The most vectors, from either side, that one task compares at a time.
+# About the most vectors, from either side, that one task compares at a time.
 _BLOCK_SIZE = 2048
 
+_BLOCK = ("cell", "resident_part", "visitor_part")
+_MATCHES = "direction binary, probe int, peer string, similarity double"
+_RESULT = "id string, rank_no int, peer string, similarity double"
+
 
 def unit_vectors(amounts: DataFrame) -> DataFrame:
     """Sparse unit vectors from positive (``id``, ``axis``, ``amount``) rows.
 
-    Vectors that point the same way share a ``direction``.
+    Vectors that point the same way, to nine decimals, share a ``direction``.
     """
-    parts = amounts.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("axis", "amount"))).alias("parts")
-    )
-    length = F.sqrt(F.aggregate("parts.amount", F.lit(0.0), lambda so_far, part: so_far + F.pow(part, 2)))
-    weights = F.transform("parts.amount", lambda part: F.rint(part / F.col("length") * 1e9) / 1e9)
+    parts = F.sort_array(F.collect_list(F.struct("axis", "amount")))
+    squares = F.transform("parts.amount", lambda amount: F.pow(amount, 2))
+    weights = F.transform("parts.amount", lambda amount: F.bround(amount / F.col("length"), 9))
     return (
-        parts.withColumn("length", length)
+        amounts.groupBy("id")
+        .agg(parts.alias("parts"))
+        .withColumn("length", F.sqrt(array_sum(squares)))
         .select("id", F.col("parts.axis").alias("axes"), weights.alias("weights"))
         .withColumn("direction", digest(F.struct("axes", "weights")))
     )
@@ -70,8 +79,9 @@ def _visits(
 ) -> DataFrame:
     """Each vector once for each ``cell`` that it visits; ``probe`` is 0 for the nearest."""
     schema = StructType([*vectors.schema, StructField("cells", ArrayType(IntegerType()))])
-    routed = vectors.mapInArrow(partial(kernels.nearest_cells, centres, sizes, probes, wanted), schema)
-    return materialize(routed).select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
+    route = partial(kernels.nearest_cells, centres, sizes, probes, wanted)
+    routed = materialize(vectors.mapInArrow(route, schema))
+    return routed.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
 
 
 def _cell_sizes(visits: DataFrame, cells: int) -> np.ndarray:
@@ -79,47 +89,56 @@ def _cell_sizes(visits: DataFrame, cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
+def _parts(sizes: np.ndarray) -> Column:
+    """Into how many parts the row's cell must be cut, given the size of every cell."""
+    return F.lit(np.ceil(sizes / _BLOCK_SIZE).astype(np.int32))[F.col("cell")]
+
+
+def _every(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _in_blocks(rows: DataFrame, resident_part: Column, visitor_part: Column) -> GroupedData:
+    placed = rows.withColumns({"resident_part": resident_part, "visitor_part": visitor_part})
+    return placed.repartition(task_count(rows.sparkSession), *_BLOCK).groupBy(*_BLOCK)
+
+
 @dataclass(frozen=True)
 class _Index:
+    """Vectors as the ``residents`` of the cell whose centre is nearest to them."""
+
     centres: np.ndarray
     residents: DataFrame
     sizes: np.ndarray
 
     @classmethod
     def of(cls, vectors: DataFrame, centres: np.ndarray) -> _Index:
-        residents = _visits(vectors, centres, np.ones(len(centres)), 1, 1).drop("probe")
-        return cls(centres, residents, _cell_sizes(residents, len(centres)))
+        residents = _visits(vectors, centres, np.ones(len(centres)), probes=1, wanted=1)
+        return cls(centres, residents.drop("probe"), _cell_sizes(residents, len(centres)))
 
     def search(self, queries: DataFrame, probes: int, count: int) -> DataFrame:
         """For each query, the best ``count`` of every block of the cells it visits.
 
-        A crowded cell is cut into blocks on both sides, so it spreads over many tasks.
+        A crowded cell is cut into parts on both sides, so it spreads over many tasks.
         """
+        cells, width = self.centres.shape
         visitors = _visits(queries.drop("id"), self.centres, self.sizes, probes, count)
-        shards, slices = (
-            F.lit(np.ceil(sizes / _BLOCK_SIZE).astype(np.int32))[F.col("cell")]
-            for sizes in (self.sizes, _cell_sizes(visitors, len(self.centres)))
+        resident_parts, visitor_parts = _parts(self.sizes), _parts(_cell_sizes(visitors, cells))
+        visiting = _in_blocks(
+            visitors.where(resident_parts > 0),
+            resident_part=_every(resident_parts),
+            visitor_part=F.pmod(F.hash("direction"), visitor_parts),
+        )
+        residing = _in_blocks(
+            self.residents.where(visitor_parts > 0),
+            resident_part=F.pmod(F.hash("id"), resident_parts),
+            visitor_part=_every(visitor_parts),
         )
-        tasks, width = task_count(queries.sparkSession), self.centres.shape[1]
-
-        def blocks(rows: DataFrame, key: str, own: dict[str, Column], other: dict[str, Column]):
-            placed = rows.where((shards > 0) & (slices > 0)).select(
-                "*",
-                *[F.pmod(F.hash(key), ways).alias(name) for name, ways in own.items()],
-                *[F.explode(F.sequence(F.lit(0), ways - 1)).alias(name) for name, ways in other.items()],
-            )
-            return placed.repartition(tasks, "cell", "shard", "slice").groupBy("cell", "shard", "slice")
-
-        match = partial(kernels.best_matches, width, count)
 
         def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-            return match(left, right.sort_by("id"))
+            return kernels.best_matches(left, right.sort_by("id"), width, count)
 
-        return (
-            blocks(visitors, "direction", {"slice": slices}, {"shard": shards})
-            .cogroup(blocks(self.residents, "id", {"shard": shards}, {"slice": slices}))
-            .applyInArrow(compare, "direction binary, probe int, peer string, similarity double")
-        )
+        return visiting.cogroup(residing).applyInArrow(compare, _MATCHES)
 
 
 def _closest(matches: DataFrame, count: int) -> DataFrame:
@@ -129,30 +148,35 @@ def _closest(matches: DataFrame, count: int) -> DataFrame:
     return ranked.groupBy("direction").agg(found.alias("found"))
 
 
-def _probes_needed(
+def _cells_to_visit(peers: Sequence[Row], count: int, tolerance: float) -> int:
+    """How many cells one vector must visit to come within the tolerance of its true best peers."""
+
+    def reached(probes: float) -> float:
+        return sum([peer.similarity for peer in peers if peer.probe < probes][:count])
+
+    enough = reached(math.inf) - tolerance * min(count, len(peers))
+    choices = {peer.probe + 1 for peer in peers}
+    return min((probes for probes in choices if reached(probes) >= enough), default=1)
+
+
+def _calibrate(
     index: _Index, vectors: DataFrame, count: int, tolerance: float, coverage: float
 ) -> int:
     """The fewest cells with which the share ``coverage`` of a panel stays within the tolerance."""
-    cells = len(index.centres)
     panel = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(_PANEL_SIZE))
-    matches = index.search(panel.dropDuplicates(["direction"]), cells, count + 1)
+    matches = index.search(panel.dropDuplicates(["direction"]), len(index.centres), count + 1)
     exact = panel.join(_closest(matches, count + _PANEL_DEPTH), "direction")
-    needs = []
-    for own, found in exact.select("id", "found").collect():
-        peers = [peer for peer in found if peer.peer != own]
-
-        def reached(probes: int) -> float:
-            return sum([peer.similarity for peer in peers if peer.probe < probes][:count])
-
-        enough = reached(cells) - tolerance * min(count, len(peers))
-        needs.append(min((peer.probe + 1 for peer in peers if reached(peer.probe + 1) >= enough), default=1))
+    needs = [
+        _cells_to_visit([peer for peer in found if peer.peer != own], count, tolerance)
+        for own, found in exact.select("id", "found").collect()
+    ]
     return int(np.quantile(needs, coverage, method="higher"))
 
 
 def nearest(
     amounts: DataFrame, width: int, count: int, tolerance: float = 0.01, coverage: float = 0.97
 ) -> DataFrame:
-    """For each ``id``, ``count`` other ids as ``peer``, with ``rank_no`` and the true ``similarity``.
+    """For each ``id``, ``count`` others as ``peer``, with ``rank_no`` and true ``similarity``.
 
     For about the share ``coverage`` of ids, the mean similarity is within ``tolerance`` of the
     best possible. Ids with one direction are searched for once, and only as many of them as can
@@ -160,11 +184,13 @@ def nearest(
     """
     vectors = materialize(unit_vectors(amounts))
     if vectors.isEmpty():
-        return amounts.sparkSession.createDataFrame([], "id string, rank_no int, peer string, similarity double")
+        return amounts.sparkSession.createDataFrame([], _RESULT)
+    # One more than asked for is found throughout, because a vector may find itself.
     indexed = materialize(top_per_group(vectors, ["direction"], ["id"], count + 1))
     directions = indexed.where(F.col("rank_no") == 1).drop("rank_no")
     index = _Index.of(indexed.drop("rank_no"), _centres(directions, width))
-    probes = _probes_needed(index, vectors, count, tolerance, coverage)
+    probes = _calibrate(index, vectors, count, tolerance, coverage)
+    log.info("Searching the nearest %d of %d cells", probes, len(index.centres))
     found = materialize(_closest(index.search(directions, probes, count + 1), count + 1))
     others = F.slice(F.filter("found", lambda entry: entry["peer"] != F.col("id")), 1, count)
     return (

@@ -1,4 +1,4 @@
-"""Dealing rows out to write tasks of equal size, with as few files for each month as that allows."""
+"""Dealing rows out to write tasks of equal size, with few files for each month."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ def spread_months(rows: DataFrame, sizes: Mapping[int, int], row_id: str) -> Dat
     total = sum(sizes.values())
     if total <= _MIN_TASK_ROWS:
         return rows.hint("rebalance", "competencia")
-    task_rows = min(max(math.ceil(total / task_count(rows.sparkSession)), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    even_share = math.ceil(total / task_count(rows.sparkSession))
+    task_rows = min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
 
     def of_month(values: list[int]) -> Column:
         entries = ", ".join(f"{month}, {value}L" for month, value in zip(sizes, values))

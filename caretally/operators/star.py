@@ -73,10 +73,9 @@ class Star:
 
     def view(self) -> DataFrame:
         """The 13-column dashboard view."""
-        stored = list(_VIEW_NAMES.values())
-        return self.rows(*stored).select(
-            *[name if name in stored else F.expr(sql).alias(name) for name, sql in VIEW_COLUMNS.items()]
-        )
+        stored = _VIEW_NAMES.values()
+        derived = {name: F.expr(sql) for name, sql in VIEW_COLUMNS.items() if name not in stored}
+        return self.rows(*stored).withColumns(derived).select(*VIEW_COLUMNS)
 
     def summable(self, *columns: str, over: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
         """The given columns with additive ``facts`` and ``total``, ready to be grouped.

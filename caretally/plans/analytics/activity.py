@@ -18,12 +18,15 @@ CODE = FACILITY.code
 
 def _with_next_month(star: Star) -> DataFrame:
     """Each facility's reported months by number, with the next one in which it reports again."""
-    months = star.monthly_totals(CODE, over=[FACILITY]).withColumn("month", month_number("competencia"))
-    return months.withColumn("next", F.lead("month").over(Window.partitionBy(CODE).orderBy("month")))
+    return (
+        star.monthly_totals(CODE, over=[FACILITY])
+        .withColumn("month", month_number("competencia"))
+        .withColumn("next", F.lead("month").over(Window.partitionBy(CODE).orderBy("month")))
+    )
 
 
 def gaps(star: Star) -> DataFrame:
-    """The runs of months without a fact, from a facility's first report to the star's last month."""
+    """The runs of months without a fact, from a facility's first report to the latest month."""
     horizon = star[FACT].agg(month_number(F.max("competencia"))).scalar()
     return (
         _with_next_month(star)
@@ -67,7 +70,10 @@ def outliers(star: Star, deviations: float = 5, min_months: int = 12) -> DataFra
     return (
         star.monthly_totals(CODE, over=[FACILITY])
         .withColumns(
-            {"months": F.count("*").over(facility), "median_total": F.median("total").over(facility)}
+            {
+                "months": F.count("*").over(facility),
+                "median_total": F.median("total").over(facility),
+            }
         )
         .where(F.col("months") >= min_months)
         .withColumn("median_deviation", F.median(distance).over(facility))

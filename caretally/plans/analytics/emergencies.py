@@ -16,6 +16,7 @@ def rate_sensitivity(star: Star) -> DataFrame:
     """The emergency rate by month and specialty, with and without the uninformed care code."""
     emergency = F.col(CATEGORY) == EMERGENCY
     uninformed = F.col(CARE_TYPE.code) == UNINFORMED_CARE
+    informed_rate = percent(sum_where(emergency & ~uninformed), sum_where(~uninformed))
     return (
         star.summable("competencia", SPECIALTY, CATEGORY, CARE_TYPE.code)
         .groupBy("competencia", SPECIALTY)
@@ -24,7 +25,7 @@ def rate_sensitivity(star: Star) -> DataFrame:
             sum_where(emergency).alias("emergencia"),
             sum_where(uninformed).alias("uninformed"),
             percent(sum_where(emergency), F.sum("total")).alias("dashboard_rate"),
-            percent(sum_where(emergency & ~uninformed), sum_where(~uninformed)).alias("informed_rate"),
+            informed_rate.alias("informed_rate"),
         )
     )
 

@@ -26,7 +26,9 @@ def totals_ignoring_case(star: Star) -> DataFrame:
     return (
         star.totals(NAME)
         .groupBy(caseless(F.col(NAME)).alias("_key"))
-        .agg(F.min(NAME).alias(NAME), F.count("*").alias("spellings"), F.sum("total").alias("total"))
+        .agg(
+            F.min(NAME).alias(NAME), F.count("*").alias("spellings"), F.sum("total").alias("total")
+        )
         .drop("_key")
     )
 
@@ -34,7 +36,9 @@ def totals_ignoring_case(star: Star) -> DataFrame:
 def namesakes(star: Star) -> DataFrame:
     """The codes behind each name that more than one facility bears, with their own totals."""
     totals = materialize(star.totals(NAME, FACILITY.code).drop("facts"))
-    names = totals.groupBy(NAME).agg(F.sum("total").alias("name_total"), F.count("*").alias("codes"))
+    names = totals.groupBy(NAME).agg(
+        F.sum("total").alias("name_total"), F.count("*").alias("codes")
+    )
     return lookup(totals, names.where(F.col("codes") > 1), NAME, spread_by=FACILITY.code)
 
 

@@ -20,7 +20,9 @@ def next_year(star: Star) -> DataFrame:
     With a constant for each season, the slope is that of the values against time once both are
     centred within their season, so the fit needs only sums. A short history gives no rows.
     """
-    totals = materialize(star.monthly_totals(SPECIALTY).withColumn("month", month_number("competencia")))
+    totals = materialize(
+        star.monthly_totals(SPECIALTY).withColumn("month", month_number("competencia"))
+    )
     first, last = totals.agg(F.zeroifnull(F.min("month")), F.zeroifnull(F.max("month"))).first()
     zeros = (
         totals.select(SPECIALTY)
@@ -34,7 +36,8 @@ def next_year(star: Star) -> DataFrame:
         .groupBy(SPECIALTY, "month")
         .agg(F.zeroifnull(F.sum("total")).alias("total"))
     )
-    season, specialty = Window.partitionBy(SPECIALTY, F.col("month") % 12), Window.partitionBy(SPECIALTY)
+    season = Window.partitionBy(SPECIALTY, F.month(month_start(F.col("month"))))
+    specialty = Window.partitionBy(SPECIALTY)
     centred = history.withColumns(
         {"time": F.col("month") - F.avg("month").over(season), "level": F.avg("total").over(season)}
     )

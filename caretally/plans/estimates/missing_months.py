@@ -8,13 +8,14 @@ facilities, and what it returns is a month-by-month matrix, whose size the calen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import month_number, month_start
+from caretally.functions.measures import array_sum, month_number, month_start
 from caretally.model import FACILITY
 from caretally.operators import kernels
 from caretally.operators.star import Star
@@ -27,6 +28,9 @@ _LAST_STEP = 1e-6
 _FLOAT_NOISE = 1e-14
 _MAX_STEPS = 200
 
+# The factor and island of a month in which no facility reported.
+_UNREPORTED = (0.0, -1)
+
 
 def _co_reporting(patterns: DataFrame, months: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """For each two months, the sum over facilities of total times its fitted share of both."""
@@ -75,7 +79,7 @@ def month_factors(patterns: DataFrame, totals: dict[int, int]) -> dict[int, tupl
 def skipped_months(star: Star) -> DataFrame:
     """An estimate for each month between a facility's first and last report that it skipped.
 
-    A month that no chain of facilities connects to the facility cannot be estimated and is left out.
+    A month that no chain of facilities connects to the facility has no estimate and no row.
     """
     cells = star.attended().monthly_totals(FACILITY.code, over=[FACILITY])
     facilities = materialize(
@@ -90,19 +94,21 @@ def skipped_months(star: Star) -> DataFrame:
     fitted = month_factors(facilities.select("months", "total"), totals)
 
     calendar = range(min(fitted, default=0), max(fitted, default=0) + 1)
-    factors, islands = (
-        F.lit(np.array(values)) for values in zip(*[fitted.get(month, (0.0, -1)) for month in calendar])
-    )
+    factors, islands = zip(*[fitted.get(month, _UNREPORTED) for month in calendar])
+
+    def of(values: Sequence, month: Column) -> Column:
+        return F.lit(np.array(values))[month - calendar.start]
+
     first, last, month = F.array_min("months"), F.array_max("months"), F.col("month")
-    exposure = F.aggregate("months", F.lit(0.0), lambda so_far, own: so_far + factors[own - calendar[0]])
+    exposure = array_sum(F.transform("months", lambda own: of(factors, own)))
     return (
         facilities.withColumn("factor", F.col("total") / exposure)
         .withColumn("month", F.explode(F.array_except(F.sequence(first, last), "months")))
-        .where(islands[month - calendar[0]] == islands[first - calendar[0]])
+        .where(of(islands, month) == of(islands, first))
         .select(
             FACILITY.code,
             month_start(month).alias("competencia"),
-            (F.col("factor") * factors[month - calendar[0]]).alias("estimate"),
+            (F.col("factor") * of(factors, month)).alias("estimate"),
             F.size("months").alias("months_reported"),
         )
     )

@@ -52,7 +52,9 @@ def write_view_sample(star: Star, folder: str, one_in: int = PREVIEW_ONE_IN) ->
 def preview(sample: DataFrame, facts: DataFrame, one_in: int = PREVIEW_ONE_IN) -> DataFrame:
     """Category totals scaled up from the sample, for every month that has a fact."""
     scaled = sample.withColumn("total", F.col("quantidade").cast("bigint") * one_in)
-    estimates = scaled.groupBy("competencia").agg(F.count("*").alias("sampled_rows"), *category_totals())
+    estimates = scaled.groupBy("competencia").agg(
+        F.count("*").alias("sampled_rows"), *category_totals()
+    )
     return facts.select("competencia").distinct().join(estimates, "competencia", "left").fillna(0)
 
 

@@ -24,7 +24,7 @@ _EXPECTED_SIGHTINGS = 300
 
 
 def active_counts(star: Star, relative_error: float = 0.018) -> DataFrame:
-    """HyperLogLog counts of facilities and offerings for each specialty by month, year and in all."""
+    """HyperLogLog counts of each specialty's facilities and offerings by month, year and in all."""
     rows = star.rows(SPECIALTY, "competencia", *PAIR).select(
         SPECIALTY,
         F.trunc("competencia", "year").alias("year"),
@@ -38,7 +38,9 @@ def active_counts(star: Star, relative_error: float = 0.018) -> DataFrame:
         F.approx_count_distinct("facility", relative_error).alias("facilities"),
         F.approx_count_distinct("offering", relative_error).alias("offerings"),
     )
-    period = F.coalesce(F.date_format("month", "yyyy-MM"), F.date_format("year", "yyyy"), F.lit("all"))
+    period = F.coalesce(
+        F.date_format("month", "yyyy-MM"), F.date_format("year", "yyyy"), F.lit("all")
+    )
     return counts.select(SPECIALTY, period.alias("period"), "facts", "facilities", "offerings")
 
 
@@ -80,7 +82,9 @@ def frequent_pairs(extract: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFra
         candidates = counts.where(F.col("estimated_rows") * 2 * one_in >= rows)
         is_candidate = F.col("estimated_rows").isNotNull()
         marked = pairs.join(F.broadcast(candidates), PAIR, "left")
-        counts, rows = _counted(marked.select(*[F.when(is_candidate, F.col(key)).alias(key) for key in PAIR]))
+        # All other pairs are counted together under null, which completes the number of rows.
+        pooled = marked.withColumns({key: F.when(is_candidate, F.col(key)) for key in PAIR})
+        counts, rows = _counted(pooled)
     frequent = counts.dropna().where(F.col("estimated_rows") * one_in >= rows)
     return frequent.withColumn("input_rows", F.lit(rows).cast("bigint"))
 

@@ -31,7 +31,7 @@ def dry_run(extract: DataFrame) -> DataFrame:
     offences = validation.row_offences(extract).unionByName(
         validation.member_offences(cleaning.kept_rows(extract))
     )
-    rules = extract.sparkSession.range(0, 1, 1, 1).select(
+    rules = extract.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(validation.RULE_NAMES))).alias("rule_name"),
         F.lit(0).alias("violations"),
     )
@@ -56,7 +56,7 @@ def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @report
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that cannot be loaded as it is, with all its defects, to return to the publisher."""
+    """Every row that cannot be loaded as it is, with all its defects, for the publisher."""
     return cleaning.unsound_rows(read_table(spark, data_dir, EXTRACT))
 
 

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretally.functions.measures import array_sum
 from caretally.model import FACILITY, PROCEDURE
 from caretally.operators import neighbours
 from caretally.operators.star import Star
@@ -25,7 +26,7 @@ _MIN_TASKS = 8
 
 
 def _mix(star: Star, level: str) -> tuple[DataFrame, int]:
-    """Each facility's ``total`` on each ``axis``, a numbered code of the level, and the axes' count.
+    """Each facility's ``total`` by ``axis``, a numbered code of the level, and how many exist.
 
     The codes come from the catalogue of procedures, which does not grow with the data.
     """
@@ -37,7 +38,7 @@ def _mix(star: Star, level: str) -> tuple[DataFrame, int]:
 
 
 def peers(star: Star, count: int = PEERS) -> DataFrame:
-    """For each facility, others whose quantities by procedure subgroup have a high cosine to its."""
+    """For each facility, the others closest to it by cosine of their quantities by subgroup."""
     amounts, width = _mix(star, "cod_subgrupo")
     found = neighbours.nearest(amounts.toDF("id", "axis", "amount"), width, count)
     return found.withColumnsRenamed({"id": CODE, "peer": "peer_codigo"})
@@ -50,7 +51,9 @@ def clusters(star: Star, count: int = CLUSTERS, seed: int = 1) -> DataFrame:
     """
     amounts, width = _mix(star, "cod_grupo")
     axes = F.sequence(F.lit(0), F.lit(width - 1))
-    shares = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("parts", axis)) / F.col("total"))
+    shares = F.transform(
+        axes, lambda axis: F.zeroifnull(F.try_element_at("parts", axis)) / F.col("total")
+    )
     profiles = materialize(
         amounts.groupBy(CODE)
         .agg(
@@ -60,17 +63,14 @@ def clusters(star: Star, count: int = CLUSTERS, seed: int = 1) -> DataFrame:
         .select(CODE, "total", shares.alias("profile"))
     )
     assigned = materialize(_with_label(profiles, count, seed))
+    mean = F.array(*[F.avg(F.col("profile")[axis]) for axis in range(max(width, 1))])
+    largest_first = Window.orderBy(F.desc("size"), "first_code")
     means = (
         assigned.groupBy("label")
-        .agg(
-            F.count("*").alias("size"),
-            F.min(CODE).alias("first_code"),
-            F.array(*[F.avg(F.col("profile")[axis]) for axis in range(max(width, 1))]).alias("mean"),
-        )
-        .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("size"), "first_code")) - 1)
+        .agg(F.count("*").alias("size"), F.min(CODE).alias("first_code"), mean.alias("mean"))
+        .withColumn("cluster_no", F.row_number().over(largest_first) - 1)
     )
-    squares = F.zip_with("profile", "mean", lambda own, mean: F.pow(own - mean, 2))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    distance = array_sum(F.zip_with("profile", "mean", lambda own, usual: F.pow(own - usual, 2)))
     # There are at most ``count`` means.
     return assigned.join(F.broadcast(means), "label").select(
         CODE, "total", "cluster_no", distance.alias("distance")

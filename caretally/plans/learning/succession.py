@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import month_number, month_start
+from caretally.functions.measures import array_sum, month_number, month_start
 from caretally.functions.text import words
 from caretally.model import EXTRACT, FACILITY, PROCEDURE
 from caretally.operators.cleaning import sound_rows
@@ -49,7 +49,7 @@ class Criteria:
 
 
 def _careers(star: Star, extract: DataFrame, criteria: Criteria) -> DataFrame:
-    """Each active code's ``opened`` and ``closed`` month and its ``mix``, largest subgroup first."""
+    """Each active code's ``opened`` and ``closed`` month and its ``mix``, largest part first."""
     grain = [CODE, "competencia", "cod_subgrupo"]
     stored = star.summable(*grain, over=[FACILITY, PROCEDURE]).drop("total")
     delivered = sound_rows(extract).select(*grain, F.lit(1).alias("facts"))
@@ -79,7 +79,8 @@ def _name_keys(names: DataFrame) -> DataFrame:
     worded = materialize(names.select(CODE, words(F.col("nome")).alias("words")).distinct())
     uses = worded.withColumn("word", F.explode("words"))
     bearers = uses.groupBy("word").agg(F.countDistinct(CODE).alias("bearers"))
-    keys = F.array_distinct(F.array(F.array_join("words", " "), F.min(F.struct("bearers", "word"))["word"]))
+    rarest = F.min(F.struct("bearers", "word"))["word"]
+    keys = F.array_distinct(F.array(F.array_join("words", " "), rarest))
     return (
         lookup(uses, bearers, "word", spread_by=CODE)
         .groupBy(CODE, "words")
@@ -112,13 +113,10 @@ def _entrants(careers: DataFrame, name_keys: DataFrame, criteria: Criteria) -> D
 
 
 def _dot(one: Column, other: Column) -> Column:
-    amounts = F.map_from_arrays(other["cod_subgrupo"], other["facts"])
-    return F.aggregate(
-        one,
-        F.lit(0.0),
-        lambda so_far, part: so_far
-        + part["facts"].cast("double") * F.zeroifnull(F.try_element_at(amounts, part["cod_subgrupo"])),
-    )
+    """The dot product of two mixes."""
+    maps = [F.map_from_arrays(mix["cod_subgrupo"], mix["facts"]) for mix in (one, other)]
+    products = F.map_zip_with(*maps, lambda _, left, right: left.cast("double") * right)
+    return array_sum(F.array_compact(F.map_values(products)))
 
 
 def _links(entrants: DataFrame, criteria: Criteria) -> DataFrame:

@@ -18,12 +18,12 @@ from caretally.functions.measures import month_number, sum_or_zero
 from caretally.functions.text import caseless
 from caretally.model import (
     CARE_TYPE,
-    DIMENSIONS,
     ELECTIVE_CARE,
     FACILITY,
     FACT,
     PROCEDURE,
     STANDARD_CARE_CODES,
+    STAR_TABLES,
     UNINFORMED_CARE,
 )
 from caretally.operators.joins import lookup
@@ -66,7 +66,9 @@ class Model:
 def fit(labelled: DataFrame, sweeps: int = 2) -> Model:
     """Fit on rows with the features and a ``label``, which are first counted by feature values."""
     cells = materialize(
-        labelled.groupBy(*FEATURES).agg(F.count("*").alias("cases"), F.sum("label").alias("positives"))
+        labelled.groupBy(*FEATURES).agg(
+            F.count("*").alias("cases"), F.sum("label").alias("positives")
+        )
     )
     cases, positives = cells.agg(sum_or_zero("cases"), sum_or_zero("positives")).first()
     model = Model(positives / cases if 0 < positives < cases else (positives + 0.5) / (cases + 1))
@@ -77,7 +79,9 @@ def fit(labelled: DataFrame, sweeps: int = 2) -> Model:
         gradient = F.sum(F.col("positives") - predicted) - _PENALTY * effect
         curvature = F.sum(predicted * (1 - F.col("probability"))) + _PENALTY
         improved = effect + _clamp(gradient / curvature, _MAX_STEP)
-        model.effects[feature] = materialize(model.score(cells).groupBy(feature).agg(improved.alias(name)))
+        model.effects[feature] = materialize(
+            model.score(cells).groupBy(feature).agg(improved.alias(name))
+        )
     return model
 
 
@@ -90,7 +94,7 @@ def examples(star: Star) -> DataFrame:
     kind = F.substring_index(caseless(F.ltrim("nome")), " ", 1)
     code = F.col(CARE_TYPE.code)
     tables = {
-        FACT: star[FACT].select(FACT.id, "competencia", *[table.id for table in DIMENSIONS]).distinct(),
+        FACT: star[FACT].select("competencia", *[table.id for table in STAR_TABLES]).distinct(),
         FACILITY: star[FACILITY].withColumns(
             {"facility_kind": F.xxhash64(kind), "facility": F.xxhash64(FACILITY.code)}
         ),
@@ -121,9 +125,8 @@ def classify(star: Star, holdout_months: int = HOLDOUT_MONTHS) -> Classification
     trains = label.isNotNull() & (F.col("month") <= (latest or 0) - holdout_months)
     model = fit(rows.where(trains))
     subset = F.when(label.isNull(), "uninformed").otherwise("holdout")
-    scores = materialize(
-        model.score(rows.where(~trains)).select(FACT.id, subset.alias("subset"), "label", "probability")
-    )
+    scored = model.score(rows.where(~trains))
+    scores = materialize(scored.select(FACT.id, subset.alias("subset"), "label", "probability"))
 
     def log_loss(probability: Column) -> Column:
         return -F.avg(label * F.log(probability) + (1 - label) * F.log(1 - probability))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.model import EXTRACT, FILE, Table
+from caretally.model import EXTRACT, FILE, LINE, Table
 from caretally.operators import cleaning
 from caretally.operators.joins import lookup
 from caretally.operators.star import Star
@@ -50,20 +50,20 @@ class MonthlyTotals:
         Only the months that get rows are rewritten, however old they are.
         """
         commit = self._totals.new_commit()
-        fresh = lookup(extract, self.merged_files(), FILE, "left_anti", spread_by="linha")
+        fresh = lookup(extract, self.merged_files(), FILE, "left_anti", spread_by=LINE)
         sound = cleaning.with_category(cleaning.sound_rows(fresh))
+        sums = sound.groupBy(*KEY).agg(F.sum("quantidade").alias("added"))
         with scratch.scope(self._spark):
             changes, _ = run_together(
                 self._spark,
-                lambda: scratch.materialize(sound.groupBy(*KEY).agg(F.sum("quantidade").alias("added"))),
+                lambda: scratch.materialize(sums),
                 lambda: self._files.write(fresh.select(FILE).distinct(), commit),
             )
-            changed = F.col("added").isNotNull()
             merged = self._totals.read_months_of(changes).join(changes, list(KEY), "full")
             updates = {
                 "total": F.zeroifnull("total") + F.zeroifnull("added"),
-                "previous_total": F.when(changed, F.col("total")).otherwise(F.col("previous_total")),
-                "changed_by": F.when(changed, commit).otherwise(F.col("changed_by")),
+                "previous_total": F.nvl2("added", "total", "previous_total"),
+                "changed_by": F.nvl2("added", F.lit(commit), "changed_by"),
             }
             return self._totals.replace_months(merged.withColumns(updates), commit)
 

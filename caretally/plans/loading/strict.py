@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caretally.model import FILE, LINE
 from caretally.operators.validation import count_offences
 from caretally.plans.loading.batch import Batch, stage, store, store_care_types
+from caretally.plans.loading.receipts import ChangedFile
 from caretally.sources import csv_extracts, scratch
 from caretally.sources.csv_extracts import ExtractFile
 from caretally.sources.warehouse import Warehouse
@@ -38,13 +39,14 @@ def listed_files(
 ) -> dict[int, list[ExtractFile]]:
     """The lists of a file table in load order. ``locate`` turns an id and a name into a path."""
     lists: dict[int, list[ExtractFile]] = {}
-    for list_id, file_id, name in sorted(file_lists.select("lote_id", FILE, "nome_arquivo").collect()):
+    entries = file_lists.select("lote_id", FILE, "nome_arquivo").collect()
+    for list_id, file_id, name in sorted(entries):
         lists.setdefault(list_id, []).append(ExtractFile(file_id, locate(file_id, name)))
     return lists
 
 
 def load_files(warehouse: Warehouse, files: Sequence[ExtractFile]) -> ListResult:
-    """Load the files in the given order, or none if one is missing, broken or has a fatal row."""
+    """Load the files in the given order, or none if one is missing, changed or faulty."""
     return load_lists(warehouse, {1: files})[1]
 
 
@@ -61,10 +63,10 @@ def load_lists(
     if len(ids) != len(set(ids)):
         raise ValueError("A file may be listed only once")
     store_care_types(warehouse)
-    results = {
-        list_id: ListResult([f"missing: {file.path}" for file in csv_extracts.missing_files(spark, files)])
-        for list_id, files in lists.items()
-    }
+    results = {}
+    for list_id, files in lists.items():
+        missing = csv_extracts.missing_files(spark, files)
+        results[list_id] = ListResult([f"missing: {file.path}" for file in missing])
     queue = [(key, file) for key, files in lists.items() if results[key].accepted for file in files]
     if queue:
         with scratch.scope(spark):
@@ -89,14 +91,25 @@ class _Run:
         files = [file for _, file in self.queue]
         place = F.array_position(F.lit([file.file_id for file in files]), F.col(FILE)) - 1
         lines = csv_extracts.read_files(self.warehouse.spark, files).withColumn(_PLACE, place)
-        batch = stage(self.warehouse, csv_extracts.records(lines), strict=True, file=_PLACE)
-        self._judge(batch, csv_extracts.broken_lines(lines))
+        batch = self._stage(csv_extracts.records(lines))
+        self._judge(batch, csv_extracts.broken_lines(lines).where(self._standing()))
         receipt = store(self.warehouse, batch.where(self._standing()))
         loaded = dict(receipt.select(FILE, "rows_loaded").collect())
         for list_id, file in self.queue:
             if self.results[list_id].accepted:
                 self.results[list_id].rows_loaded[file.file_id] = loaded.get(file.file_id, 0)
 
+    def _stage(self, records: DataFrame) -> Batch:
+        """Stage the unread records, refusing each list with a file that changed since its load."""
+        while True:
+            try:
+                standing = records.where(self._standing())
+                return stage(self.warehouse, standing, strict=True, file=_PLACE)
+            except ChangedFile as changed:
+                for list_id, file in self.queue:
+                    if file.file_id == changed.file_id:
+                        self.results[list_id].refusals.append(f"changed: {file.path}")
+
     def _judge(self, batch: Batch, broken: DataFrame) -> None:
         """Refuse the lists that have an offence.
 

@@ -24,10 +24,14 @@ def null_counts(star: Star) -> DataFrame:
             star[table]
             .agg(F.count("*").alias("rows_checked"), *counts)
             .unpivot("rows_checked", table.columns, "column_name", "null_rows")
-            .select(F.lit(table.name).alias("table_name"), "column_name", "rows_checked", "null_rows")
+            .withColumn("table_name", F.lit(table.name))
         )
 
-    return union_all([of(table) for table in STAR_TABLES]).withColumn("passed", F.col("null_rows") == 0)
+    return (
+        union_all([of(table) for table in STAR_TABLES])
+        .select("table_name", "column_name", "rows_checked", "null_rows")
+        .withColumn("passed", F.col("null_rows") == 0)
+    )
 
 
 def repeated_keys(star: Star) -> DataFrame:

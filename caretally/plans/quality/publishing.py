@@ -22,7 +22,9 @@ PUBLISHED = "published"
 
 def quarantine_of(table: Table) -> Table:
     """The quarantine of a table. Identical facts share one row, which counts their ``copies``."""
-    return Table(f"quarentena_{table.name}", {**table.types, "outcome": "string", "copies": "bigint"})
+    return Table(
+        f"quarentena_{table.name}", {**table.types, "outcome": "string", "copies": "bigint"}
+    )
 
 
 def judge_members(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -67,7 +69,7 @@ def _published(judged: DataFrame) -> DataFrame:
 
 
 def publish(star: Star, target: Warehouse) -> None:
-    """Write the quarantines, then the valid members, then the valid facts, to an empty warehouse."""
+    """Fill an empty warehouse with the quarantines, the valid members and then the valid facts."""
     spark = target.spark
     target.require_empty([*STAR_TABLES, *map(quarantine_of, STAR_TABLES)])
 

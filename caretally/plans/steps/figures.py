@@ -113,7 +113,8 @@ def format_total(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def format_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates that the dashboard prints when a single facility is chosen, for each facility."""
-    return _printed_by_facility(spark, data_dir).select(NAME, "ambulatorial_text", "emergencia_text")
+    printed = _printed_by_facility(spark, data_dir)
+    return printed.select(NAME, "ambulatorial_text", "emergencia_text")
 
 
 @report

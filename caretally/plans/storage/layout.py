@@ -25,17 +25,12 @@ def write_clustered(facts: DataFrame, folder: str) -> DataFrame:
 
 def access_paths(facts: DataFrame) -> DataFrame:
     """The facts and attendances under each month, each facility id and each care type id."""
-    is_path = {column: F.grouping(column) == 0 for column in FACT_ORDER}
+    path = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in FACT_ORDER])
     value = F.coalesce(*[F.col(column).cast("string") for column in FACT_ORDER], F.lit("none"))
-    return (
-        facts.groupingSets([[column] for column in FACT_ORDER], *FACT_ORDER)
-        .agg(
-            F.coalesce(*[F.when(holds, name) for name, holds in is_path.items()]).alias("column_name"),
-            F.count("*").alias("facts"),
-            F.sum("quantidade").alias("total"),
-        )
-        .select("column_name", value.alias("key_value"), "facts", "total")
+    groups = facts.groupingSets([[column] for column in FACT_ORDER], *FACT_ORDER).agg(
+        path.alias("column_name"), F.count("*").alias("facts"), F.sum("quantidade").alias("total")
     )
+    return groups.select("column_name", value.alias("key_value"), "facts", "total")
 
 
 @report

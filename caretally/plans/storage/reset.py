@@ -17,7 +17,7 @@ def reset(warehouse: Warehouse, database: str) -> None:
 
 
 def row_counts(spark: SparkSession, database: str) -> DataFrame:
-    """The number of ``rows`` in each ``relation`` of the catalog database: four tables and the view."""
+    """The number of ``rows`` in each ``relation`` of the database: four tables and the view."""
 
     def of(relation: str) -> DataFrame:
         rows = spark.table(catalog.qualified(database, relation))

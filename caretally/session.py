@@ -6,19 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+START_UP_SETTINGS = {
     "spark.app.name": "caretally",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording the Python call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the given settings on top of the defaults."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with the given settings, tuned wherever neither they nor the cluster say how."""
+    spark = SparkSession.builder.config(map={**START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -98,7 +98,8 @@ class ReplacedTable(CommittedTable):
         """
         self._own_commits.append(self.write(rows, commit))
         if len(self._own_commits) > VERSIONS_KEPT:
-            file_system, location = folders.resolve(self.spark, self.folder(self._own_commits.pop(0)))
+            oldest = self._own_commits.pop(0)
+            file_system, location = folders.resolve(self.spark, self.folder(oldest))
             file_system.delete(location, True)
         return self._own_commits[-1]
 

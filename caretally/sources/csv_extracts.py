@@ -133,7 +133,9 @@ def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
     """
     if missing := missing_files(spark, files):
         raise FileNotFoundError(", ".join(file.path for file in missing))
-    parts = {(part, file.file_id) for file in files for part in folders.data_files(spark, file.path)}
+    parts = {
+        (part, file.file_id) for file in files for part in folders.data_files(spark, file.path)
+    }
     ids = spark.createDataFrame(sorted(parts), f"_file string, {FILE} bigint")
     paths = sorted({folders.literal(part) for part, _ in parts})
     lines = _split_lines(spark.read.text(paths, lineSep="\n"))

@@ -66,9 +66,8 @@ class Database:
         low, high = self.query(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}").first()
         if low is None:
             return reader.load()
-        return reader.options(
-            partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).load()
+        reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return reader.option("numPartitions", self.connections).load()
 
     def read_star(self) -> Star:
         """The star in the database. Spark compares the text, so the database's collation is moot.

@@ -67,7 +67,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once into a scratch table, and open that in their session or the given one."""
+    """Compute the rows once into a scratch table; open that in their session or the given one."""
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.mode("append").parquet(path)

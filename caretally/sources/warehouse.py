@@ -36,6 +36,7 @@ RECEIPTS = Table(
         FILE: "bigint",
         "last_linha": "bigint",
         "rows_read": "bigint",
+        "checksum": "bigint",
         "rows_loaded": "bigint",
         "last_atendimento_id": "bigint",
     },
@@ -109,7 +110,8 @@ class Warehouse:
         so no fact is ever seen without its members.
         """
         facts = self.facts(loads)
-        return Star({FACT: facts, **{dimension: self.members(dimension) for dimension in DIMENSIONS}})
+        members = {dimension: self.members(dimension) for dimension in DIMENSIONS}
+        return Star({FACT: facts, **members})
 
     def add_members(self, dimension: Dimension, rows: DataFrame, file: str = FILE) -> None:
         """Insert the codes of cleaned rows that the dimension lacks; never update a member."""
@@ -136,6 +138,7 @@ class Warehouse:
             unknown.alias(FILE),
             unknown.alias("last_linha"),
             F.count("*").alias("rows_read"),
+            unknown.alias("checksum"),
             F.count("*").alias("rows_loaded"),
             F.max(FACT.id).alias("last_atendimento_id"),
         )

@@ -1,13 +1,11 @@
 """Keeping a cleaned, typed table up to date from a folder of CSV extracts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import FILE, Table
 from caretally.operators import cleaning
-from caretally.parallel import run_together
+from caretally.parallel import run_for_each
 from caretally.sources import csv_extracts, warehouse
 from caretally.sources.commits import AppendedTable
 from caretally.sources.csv_extracts import BROKEN
@@ -49,8 +47,9 @@ class CsvCleaning(StreamJob):
         records = csv_extracts.records(lines)
         broken = csv_extracts.broken_lines(lines).withColumn("defects", F.lit([BROKEN]))
         set_aside = cleaning.unsound_rows(records).unionByName(broken, allowMissingColumns=True)
-        run_together(
-            self.spark,
-            partial(self.table(AppendedTable, CLEANED).append_once, cleaning.sound_rows(records), number),
-            partial(self.table(AppendedTable, QUARANTINE).append_once, set_aside.hint("rebalance"), number),
-        )
+        outputs = {CLEANED: cleaning.sound_rows(records), QUARANTINE: set_aside.hint("rebalance")}
+
+        def write(layout: Table) -> None:
+            self.table(AppendedTable, layout).append_once(outputs[layout], number)
+
+        run_for_each(self.spark, write, list(outputs))

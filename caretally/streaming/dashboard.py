@@ -52,13 +52,14 @@ class LiveDashboard(StreamJob):
         return dashboard.stamped(dashboard.panels(self._totals.read()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("competencia", *[dimension.id for dimension in DIMENSIONS], "quantidade")
+        ids = [dimension.id for dimension in DIMENSIONS]
+        return stream.select("competencia", *ids, "quantidade")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._totals.has(number):
             added = dashboard.panel_totals(self._read_members().replace(FACT, batch))
-            both = self._totals.read().unionByName(added)
-            totals = both.groupBy("panel", "competencia", "label").agg(F.sum("total").alias("total"))
+            both = self._totals.read().unionByName(added).groupBy("panel", "competencia", "label")
+            totals = both.agg(F.sum("total").alias("total"))
             self._totals.replace(totals, self._totals.new_commit(number))
         self._panels.replace(self._drawn())
 
@@ -66,6 +67,7 @@ class LiveDashboard(StreamJob):
 @report
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts through the live dashboard and return its last refresh."""
-    job = LiveDashboard(spark, scratch.new_folder(spark, "dashboard"), lambda: read_star(spark, data_dir))
+    star = read_star(spark, data_dir)
+    job = LiveDashboard(spark, scratch.new_folder(spark, "dashboard"), lambda: star)
     job.drain(stream_table(spark, data_dir, FACT))
     return job.panels().drop("consultado_text")

@@ -9,7 +9,9 @@ from caretally.sources.commits import AppendedTable
 from caretally.sources.warehouse import Warehouse
 from caretally.streaming.job import StreamJob
 
-BROKEN_LINES = Table("linha_quebrada", {FILE: "bigint", LINE: "bigint", csv_extracts.BROKEN: "string"})
+BROKEN_LINES = Table(
+    "linha_quebrada", {FILE: "bigint", LINE: "bigint", csv_extracts.BROKEN: "string"}
+)
 
 
 class Ingest(StreamJob):
@@ -17,7 +19,7 @@ class Ingest(StreamJob):
 
     A file's lines must arrive together or in ascending order. The warehouse's receipts then tell
     which have been read, so a batch that is delivered again adds nothing, even if the saved
-    progress is lost.
+    progress is lost. Lines that turn up behind those already read stop the stream with an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
@@ -36,5 +38,6 @@ class CsvIngest(Ingest):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         lines = csv_extracts.number_lines(batch)
-        self.table(AppendedTable, BROKEN_LINES).append_once(csv_extracts.broken_lines(lines), number)
+        broken = csv_extracts.broken_lines(lines)
+        self.table(AppendedTable, BROKEN_LINES).append_once(broken, number)
         super().apply(csv_extracts.records(lines), number)

@@ -11,7 +11,8 @@ from caretally.sources.commits import AppendedTable
 from caretally.streaming.job import StreamJob
 
 ANNOUNCEMENTS = Table(
-    "estabelecimento_novo", {FACILITY.code: "string", "nome": "string", FILE: "bigint", LINE: "bigint"}
+    "estabelecimento_novo",
+    {FACILITY.code: "string", "nome": "string", FILE: "bigint", LINE: "bigint"},
 )
 
 

@@ -35,7 +35,18 @@ NAMES = [
 SPECIALTIES = ["Clínicos", "CLÍNICOS", "Exames", "Órteses", "", "*", "x" * 151, None]
 
 ODD_FIELDS = {
-    "ano_mes": [None, "", "000001", "000101", "158210", "999912", "202413", "20241", "202401\n", " 202401"],
+    "ano_mes": [
+        None,
+        "",
+        "000001",
+        "000101",
+        "158210",
+        "999912",
+        "202413",
+        "20241",
+        "202401\n",
+        " 202401",
+    ],
     "estabelecimento_cnes": [
         None,
         "NA",
@@ -54,7 +65,16 @@ ODD_FIELDS = {
         "\N{ARABIC-INDIC DIGIT ONE}000908 Outro dígito",
         "0000909" + " " * 300 + "Longe",
     ],
-    "complexidade": [None, "", "  ", "NA", "é" * 30, "é" * 31, "\t" + "x" * 30 + "\xa0", "\x00x\x00"],
+    "complexidade": [
+        None,
+        "",
+        "  ",
+        "NA",
+        "é" * 30,
+        "é" * 31,
+        "\t" + "x" * 30 + "\xa0",
+        "\x00x\x00",
+    ],
     "cod_grupo": [None, "", "3", "03 "],
     "grupo": [None, "\x1fExames\x85", "\N{ZERO WIDTH SPACE}Exames", "x" * 151, " " * 200],
     "cod_subgrupo": [None, "03011"],
@@ -130,15 +150,37 @@ def csv_lines(random: Random) -> list[tuple]:
 
     good = csv_line(record())
     bare = '202401,0000700 Sem Aspas,Média,03,Clínicos,0301,77,"a ""b"", c",  3,02,NULL,0301\r'
-    broken = ["  ", "," * 12, good[:-1], good + ",", good + "x", good.replace('"03"', '0"3'), '"a"\r"b"']
+    broken = [
+        "  ",
+        "," * 12,
+        good[:-1],
+        good + ",",
+        good + "x",
+        good.replace('"03"', '0"3'),
+        '"a"\r"b"',
+    ]
     odd = [csv_line(_record(random, 0.08)).replace("\n", " ") for _ in range(250)]
     files = {
-        29: ["", "", good, *sound(40), "", bare, csv_line(record(estabelecimento_cnes="N/A")), good],
+        29: [
+            "",
+            "",
+            good,
+            *sound(40),
+            "",
+            bare,
+            csv_line(record(estabelecimento_cnes="N/A")),
+            good,
+        ],
         28: ["só o cabeçalho"],
         27: [""],
         20: ["h", csv_line(record(estabelecimento_cnes="0000801 Recusado")), long_name("0000802")],
         21: ["h", *sound(5), long_name("0000801")],
-        22: ["h", long_name("0000700"), csv_line(record(cod_procedimento="77", grupo="")), *sound(30)],
+        22: [
+            "h",
+            long_name("0000700"),
+            csv_line(record(cod_procedimento="77", grupo="")),
+            *sound(30),
+        ],
         23: ["h", *sound(5), *broken, "," * 11],
         24: ["h", *sound(5)],
         26: ["h", *odd],
@@ -154,7 +196,16 @@ def csv_lines(random: Random) -> list[tuple]:
 
 
 def file_lists() -> list[tuple]:
-    lists = {0: [-3, 2], 1: [29, 28, 27], 2: [20], 3: [21], 4: [22], 5: [23], 6: [24, 25], 7: [26, BIG]}
+    lists = {
+        0: [-3, 2],
+        1: [29, 28, 27],
+        2: [20],
+        3: [21],
+        4: [22],
+        5: [23],
+        6: [24, 25],
+        7: [26, BIG],
+    }
     return [
         (file_id, list_id, f"lote {file_id % 7}.csv", date(2022, 8, 1 + list_id))
         for list_id, files in lists.items()
@@ -188,7 +239,9 @@ def star(random: Random) -> dict[model.Table, list]:
     ]
 
     def id_in(members: list[tuple]) -> int | None:
-        return random.choice([None, 77, -1]) if random.random() < 0.03 else random.choice(members)[0]
+        return random.choice([None, 77, -1]) if random.random() < 0.03 else random.choice(members)[
+            0
+        ]
 
     facts: list[tuple] = []
     for number in range(2500):

@@ -111,7 +111,13 @@ def star_of(spark: SparkSession, visits: Iterable[Mapping]) -> Star:
     for number, visit in enumerate(visits, 1):
         code, subgroup = visit.get("code", "0000001"), visit.get("subgroup", "0301")
         facility = (code, visit.get("name", f"Posto {code}"))
-        procedure = (subgroup, "Consulta", subgroup[:2], visit.get("specialty", "Clínicos"), subgroup)
+        procedure = (
+            subgroup,
+            "Consulta",
+            subgroup[:2],
+            visit.get("specialty", "Clínicos"),
+            subgroup,
+        )
         facts.append(
             (
                 number,

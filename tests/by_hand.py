@@ -41,7 +41,9 @@ def files_of(csv_lines: Iterable[dict]) -> dict[int, list[str]]:
 
 def clean(raw: dict) -> dict:
     """The cleaned row with its ``defects``; ``quantidade`` may be out of range."""
-    row = {name: value.strip() if value and name in STRIPPED else value for name, value in raw.items()}
+    row = {
+        name: value.strip() if value and name in STRIPPED else value for name, value in raw.items()
+    }
     facility = re.match(r"([0-9]{7})\s+(.*)$", raw["estabelecimento_cnes"] or "")
     row["cnes_codigo"], row["nome"] = facility.groups() if facility else (None, None)
     digits = (raw["quantidade"] or "").strip()

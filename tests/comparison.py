@@ -58,6 +58,8 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [
+            (name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert result.dtypes == types, f"{result.dtypes} != {types}"
         assert_same_rows(result.collect(), expected.fetchall())

@@ -33,7 +33,9 @@ def assert_cleaned_as_by_hand(spark, records):
     assert [row.asDict() for row in parsed.orderBy("linha").collect()] == [
         {column: row[column] for column in parsed.columns}
         for row in expected
-        if row["cnes_codigo"] and row["quantidade"] is not None and -(2**31) <= row["quantidade"] < 2**31
+        if row["cnes_codigo"] and row["quantidade"] is not None and -(2**31) <= row[
+            "quantidade"
+        ] < 2**31
     ]
 
 
@@ -42,9 +44,16 @@ def test_white_space_is_what_python_strips():
 
 
 def test_strip_handles_every_kind_of_padding(spark):
-    texts = [f"{left}{core}{right}" for left in ["", *WHITE_SPACE] for core in ("", "a", "à b…") for right in ["", *WHITE_SPACE]]
+    texts = [
+        f"{left}{core}{right}"
+        for left in ["", *WHITE_SPACE]
+        for core in ("", "a", "à b…")
+        for right in ["", *WHITE_SPACE]
+    ]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert [value for (value,) in rows.select(strip(F.col("text"))).collect()] == [text.strip() for text in texts]
+    assert [value for (value,) in rows.select(strip(F.col("text"))).collect()] == [
+        text.strip() for text in texts
+    ]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -57,7 +66,9 @@ def test_each_odd_field_on_an_otherwise_sound_row(spark, ansi):
 @search_settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.fixed_dictionaries({name: noisy(record()[name]) for name in RAW_FIELDS}), min_size=10, max_size=20
+        st.fixed_dictionaries(
+            {name: noisy(record()[name]) for name in RAW_FIELDS}
+        ), min_size=10, max_size=20
     )
 )
 def test_noisy_rows(spark, records):
@@ -66,8 +77,12 @@ def test_noisy_rows(spark, records):
 
 def test_every_row_is_either_sound_or_unsound(spark):
     records = [record(**{name: value}) for name, values in ODD_FIELDS.items() for value in values]
-    extract = frame(spark, EXTRACT, [extract_row(1, line, **fields) for line, fields in enumerate(records)])
-    sound, unsound = (rows(extract).select("linha") for rows in (cleaning.sound_rows, cleaning.unsound_rows))
+    extract = frame(
+        spark, EXTRACT, [extract_row(1, line, **fields) for line, fields in enumerate(records)]
+    )
+    sound, unsound = (
+        rows(extract).select("linha") for rows in (cleaning.sound_rows, cleaning.unsound_rows)
+    )
     assert sorted(row.linha for row in sound.union(unsound).collect()) == list(range(len(records)))
 
 

@@ -18,7 +18,9 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
     warehouse = tmp_path / "warehouse"
     january = write_csv(tmp_path / "jan.csv", [record(quantidade="1500")])
     faulty = write_csv(tmp_path / "faulty.csv", [record(quantidade="-1")])
-    emergency = record(ano_mes="202402", quantidade="500", cod_carater_atendimento="02", grupo="Outro")
+    emergency = record(
+        ano_mes="202402", quantidade="500", cod_carater_atendimento="02", grupo="Outro"
+    )
     write_csv(tmp_path / "landing" / "feb.csv", [emergency, "not a record"])
 
     run("reset", warehouse)

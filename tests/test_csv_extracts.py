@@ -22,15 +22,37 @@ def expected_row(file_id, number, line):
 @pytest.mark.parametrize("split_bytes", ["997", "128m"])
 def test_random_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_path, split_bytes):
     random = Random(1)
-    valid = ["", '""', '""""', '"a,""b"""', " 007 ", "NA", '"N/A"', " NULL", '"nan "', "ç\x85\xff", "\\", '"\r"', "\x00"]
+    valid = [
+        "",
+        '""',
+        '""""',
+        '"a,""b"""',
+        " 007 ",
+        "NA",
+        '"N/A"',
+        " NULL",
+        '"nan "',
+        "ç\x85\xff",
+        "\\",
+        '"\r"',
+        "\x00",
+    ]
     lines = [
-        ",".join(random.choices(valid * 12 + ['"', 'a"b', '"a"b', ' "a"'], k=random.choice([0, 1, 11, 13] + [12] * 9)))
+        ",".join(
+            random.choices(
+                valid * 12 + ['"', 'a"b', '"a"b', ' "a"'],
+                k=random.choice([0, 1, 11, 13] + [12] * 9),
+            )
+        )
         for _ in range(600)
     ]
     path = write_csv(tmp_path / "a.csv", lines, line_end="\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         rows = csv_extracts.read_files(spark, [ExtractFile(4, path)])
-    assert_same_rows(rows.collect(), [expected_row(4, number, line) for number, line in enumerate(lines, 2) if line])
+    assert_same_rows(
+        rows.collect(),
+        [expected_row(4, number, line) for number, line in enumerate(lines, 2) if line],
+    )
 
 
 def test_every_short_run_of_awkward_characters_at_either_end_of_a_line(spark, tmp_path):
@@ -39,16 +61,27 @@ def test_every_short_run_of_awkward_characters_at_either_end_of_a_line(spark, tm
     lines = [*[run + ",x" * 11 for run in runs], *["x," * 11 + run for run in runs]]
     path = write_csv(tmp_path / "a.csv", lines, line_end="\r\n")
     rows = csv_extracts.read_files(spark, [ExtractFile(4, path)])
-    assert_same_rows(rows.collect(), [expected_row(4, number, line) for number, line in enumerate(lines, 2)])
+    assert_same_rows(
+        rows.collect(), [expected_row(4, number, line) for number, line in enumerate(lines, 2)]
+    )
 
 
 def test_each_header_is_skipped_whatever_it_says_and_wherever_it_starts(spark, tmp_path):
     line, header = csv_line(record()), ",".join(RAW_FIELDS)
-    (tmp_path / "late.csv").write_bytes(("\n" * 3000 + f"{line}\n{line}\n{header}").encode("latin-1"))
-    files = [ExtractFile(1, str(tmp_path / "late.csv")), ExtractFile(2, write_csv(tmp_path / "b.csv", [line]))]
+    (tmp_path / "late.csv").write_bytes(
+        ("\n" * 3000 + f"{line}\n{line}\n{header}").encode("latin-1")
+    )
+    files = [
+        ExtractFile(1, str(tmp_path / "late.csv")),
+        ExtractFile(2, write_csv(tmp_path / "b.csv", [line])),
+    ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
         rows = csv_extracts.read_files(spark, files)
-    expected = [expected_row(1, 3002, line), expected_row(1, 3003, header), expected_row(2, 2, line)]
+    expected = [
+        expected_row(1, 3002, line),
+        expected_row(1, 3003, header),
+        expected_row(2, 2, line),
+    ]
     assert_same_rows(rows.collect(), expected)
 
 
@@ -70,13 +103,21 @@ def test_the_parts_of_a_folder_follow_one_another(spark, tmp_path):
 
 def test_a_file_has_the_same_id_whether_listed_or_found(spark, tmp_path):
     names = ["plain.csv", "with space+plus 100%.csv", "[wild]*{card}.csv"]
-    files = [ExtractFile.at(write_csv(tmp_path / name, [record(procedimento=name)])) for name in names]
+    files = [
+        ExtractFile.at(write_csv(tmp_path / name, [record(procedimento=name)])) for name in names
+    ]
     expected = [(file.file_id, name) for file, name in zip(files, names)]
-    for rows in (csv_extracts.read_files(spark, files), csv_extracts.read_folder(spark, str(tmp_path))):
+    for rows in (
+        csv_extracts.read_files(spark, files),
+        csv_extracts.read_folder(spark, str(tmp_path)),
+    ):
         assert_same_rows(rows.select("arquivo_id", "procedimento").collect(), expected)
 
 
 def test_nothing_is_read_if_a_file_is_missing(spark, tmp_path):
-    files = [ExtractFile(1, write_csv(tmp_path / "a.csv", [record()])), ExtractFile(2, str(tmp_path / "b.csv"))]
+    files = [
+        ExtractFile(1, write_csv(tmp_path / "a.csv", [record()])),
+        ExtractFile(2, str(tmp_path / "b.csv")),
+    ]
     with pytest.raises(FileNotFoundError, match="b.csv"):
         csv_extracts.read_files(spark, files)

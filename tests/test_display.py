@@ -40,5 +40,7 @@ def test_a_rate_of_nothing_is_plain_zero(spark):
 
 def test_month_numbers_lead_back_to_the_first_day(spark):
     days = ["0001-01-31", "2023-12-15", "2024-01-01", "9999-12-31"]
-    firsts = evaluate(spark, lambda day: month_start(month_number(day.cast("date"))), "string", days)
+    firsts = evaluate(
+        spark, lambda day: month_start(month_number(day.cast("date"))), "string", days
+    )
     assert [first.isoformat() for first in firsts] == [f"{day[:8]}01" for day in days]

@@ -26,13 +26,15 @@ def test_distinct_counts_are_within_their_error(spark, data_dir):
         SELECT especialidade, period, count(*), count(DISTINCT cnes_codigo),
             count(DISTINCT (cnes_codigo, cod_procedimento))
         FROM (
-            SELECT *, unnest([strftime(competencia, '%Y-%m'), strftime(competencia, '%Y'), 'all']) AS period
+            SELECT *, unnest([(competencia::TEXT)[:7], (competencia::TEXT)[:4], 'all']) AS period
             FROM view_rows
         )
         GROUP BY ALL
         """,
     )
-    found = {row[:2]: row[2:] for row in sketches.approx_active_facilities(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in sketches.approx_active_facilities(spark, data_dir).collect()
+    }
     assert len(found) == len(exact)
     truth = exact.iloc[:, 2:].to_numpy()
     errors = np.abs(np.array([found[row[:2]] for row in exact.itertuples(index=False)]) - truth)
@@ -44,42 +46,64 @@ def test_distinct_counts_are_within_their_error(spark, data_dir):
 def test_repeating_facts_changes_no_distinct_count(spark, medium_dir):
     star = read_star(spark, medium_dir)
     doubled = star.replace(FACT, star[FACT].union(star[FACT]).repartition(5))
-    assert_same_rows(*[sketches.active_counts(each).drop("facts").collect() for each in (star, doubled)])
+    assert_same_rows(
+        *[sketches.active_counts(each).drop("facts").collect() for each in (star, doubled)]
+    )
 
 
 @pytest.mark.parametrize("data_dir", ["large", "awkward"], indirect=True)
 def test_quantiles_stand_near_their_rank(spark, data_dir):
-    rows = query(data_dir, "SELECT * FROM fato_atendimento JOIN dim_procedimento USING (procedimento_id)")
+    rows = query(
+        data_dir, "SELECT * FROM fato_atendimento JOIN dim_procedimento USING (procedimento_id)"
+    )
     quantities = rows.groupby("cod_procedimento").quantidade.apply(sorted)
     found = sketches.approx_quantity_quantiles(spark, data_dir).collect()
     assert len(found) == len(quantities)
     for row in found:
         values = quantities[row.cod_procedimento]
-        assert (row.facts, row.min_quantity, row.max_quantity) == (len(values), values[0], values[-1])
+        assert (row.facts, row.min_quantity, row.max_quantity) == (
+            len(values),
+            values[0],
+            values[-1],
+        )
         for name, share in sketches.QUANTILES.items():
-            first, last = math.floor((share - 0.005) * row.facts), math.ceil((share + 0.005) * row.facts)
+            first, last = math.floor((share - 0.005) * row.facts), math.ceil(
+                (share + 0.005) * row.facts
+            )
             assert row[name] in values[max(first, 1) - 1 : last]
         assert row.p50 <= row.p90 <= row.p99
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "one_in"), [("medium", 5000), ("large", 5000), ("awkward", 100)], indirect=["data_dir"]
+    ("data_dir", "one_in"), [("medium", 5000), ("large", 5000), ("awkward", 100)], indirect=[
+        "data_dir"
+    ]
 )
 def test_frequent_pairs_are_found_and_counted_exactly(spark, data_dir, one_in):
     pairs = query(data_dir, "SELECT cnes_codigo, cod_procedimento FROM kept_rows").dropna()
     counts = Counter(pairs.itertuples(index=False))
-    expected = [(*pair, count, len(pairs)) for pair, count in counts.items() if count * one_in >= len(pairs)]
+    expected = [
+        (*pair, count, len(pairs)) for pair, count in counts.items() if count * one_in >= len(pairs)
+    ]
     assert expected
-    assert_same_rows(sketches.frequent_pairs(read_table(spark, data_dir, EXTRACT), one_in).collect(), expected)
+    assert_same_rows(
+        sketches.frequent_pairs(read_table(spark, data_dir, EXTRACT), one_in).collect(), expected
+    )
 
 
 def test_a_screening_sample_loses_no_pair_at_the_threshold(spark):
-    sizes = {"hot": 100_000, **{f"just {n}": 3000 for n in range(20)}, **{f"short {n}": 2999 for n in range(20)}}
+    sizes = {
+        "hot": 100_000,
+        **{f"just {n}": 3000 for n in range(20)},
+        **{f"short {n}": 2999 for n in range(20)},
+    }
     codes = [code for code, size in sizes.items() for _ in range(size)]
     codes += map(str, range(300_000 - len(codes)))
     rows = [extract_row(1, line, cod_procedimento=code) for line, code in enumerate(codes)]
     found = sketches.frequent_pairs(frame(spark, EXTRACT, rows), one_in=100).collect()
-    assert_same_rows(found, [("0000001", code, size, 300_000) for code, size in sizes.items() if size >= 3000])
+    assert_same_rows(
+        found, [("0000001", code, size, 300_000) for code, size in sizes.items() if size >= 3000]
+    )
 
 
 def test_frequent_pairs_among_mostly_unusable_rows(spark, medium_dir):
@@ -96,9 +120,13 @@ def test_the_audit_sample_is_even_unchanged_and_repeatable(spark, data_dir):
     rows = sorted(tuple(row.values()) for row in read_rows(data_dir, EXTRACT))
     drawn = sorted(sampling.audit_sample(spark, data_dir).collect())
     for file_id in {row[0] for row in rows}:
-        places = {row[1:]: place for place, row in enumerate(row for row in rows if row[0] == file_id)}
+        places = {
+            row[1:]: place for place, row in enumerate(row for row in rows if row[0] == file_id)
+        }
         own = [row for row in drawn if row.arquivo_id == file_id]
-        assert [row[1:3] for row in own] == [(n + 1, len(places)) for n in range(min(100, len(places)))]
+        assert [row[1:3] for row in own] == [
+            (n + 1, len(places)) for n in range(min(100, len(places)))
+        ]
         positions = [places[row[3:]] for row in own]
         assert positions == sorted(set(positions))
         if len(places) >= 1000:
@@ -110,8 +138,12 @@ def test_the_audit_sample_is_even_unchanged_and_repeatable(spark, data_dir):
 
 @on_both
 def test_the_preview_is_within_its_sampling_error(spark, data_dir):
-    view = query(data_dir, "SELECT competencia, categoria, quantidade::DOUBLE AS amount FROM view_rows")
-    months = query(data_dir, "SELECT DISTINCT competencia FROM fato_atendimento").competencia.dt.date
+    view = query(
+        data_dir, "SELECT competencia, categoria, quantidade::DOUBLE AS amount FROM view_rows"
+    )
+    months = query(
+        data_dir, "SELECT DISTINCT competencia FROM fato_atendimento"
+    ).competencia.dt.date
     found = sampling.approx_series_preview(spark, data_dir).collect()
     assert sorted(row.competencia for row in found) == sorted(months)
     assert abs(sum(row.sampled_rows for row in found) - len(view) / 10) <= 2 * math.sqrt(len(view))
@@ -127,7 +159,9 @@ def test_the_preview_is_within_its_sampling_error(spark, data_dir):
 def by_month(rows: pd.DataFrame, key: str) -> pd.DataFrame:
     """Summed quantities with a row for each key and a column for each month, gaps included."""
     rows["month"] = (rows.competencia.dt.year - 2020) * 12 + rows.competencia.dt.month - 1
-    totals = rows.astype({"quantidade": float}).groupby([key, "month"], dropna=False).quantidade.sum()
+    totals = (
+        rows.astype({"quantidade": float}).groupby([key, "month"], dropna=False).quantidade.sum()
+    )
     return totals.unstack().reindex(columns=range(rows.month.min(), rows.month.max() + 1)).fillna(0)
 
 
@@ -151,7 +185,12 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
     for specialty, series in history.iterrows():
         fitted = (design[-12:] @ exact_least_squares(design[:-12], series.to_numpy())).astype(float)
         expected += [
-            (None if pd.isna(specialty) else specialty, month(number), ahead, value if value >= 0.0001 else 0.0)
+            (
+                None if pd.isna(specialty) else specialty,
+                month(number),
+                ahead,
+                value if value >= 0.0001 else 0.0,
+            )
             for ahead, (number, value) in enumerate(zip(months[-12:].tolist(), fitted.tolist()), 1)
         ]
     assert_same_rows(forecast.forecast_specialty_volume(spark, data_dir).collect(), expected)
@@ -159,7 +198,9 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize(("months", "rows"), [(23, 0), (24, 12)])
 def test_a_forecast_needs_two_years(spark, months, rows):
-    assert len(forecast.next_year(star_of(spark, [{"month": 0}, {"month": months - 1}])).collect()) == rows
+    assert len(
+        forecast.next_year(star_of(spark, [{"month": 0}, {"month": months - 1}])).collect()
+    ) == rows
 
 
 @on_both

@@ -1,10 +1,7 @@
 """Peers, clusters, classification and linking, against brute force and held-out facts."""
 
-from random import Random
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from caretally.model import EXTRACT, FACT
 from caretally.operators import neighbours
@@ -34,9 +31,13 @@ def assert_good_peers(found, amounts):
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, -1)
     found = found.toPandas().sort_values(["cnes_codigo", "rank_no"])
-    assert list(zip(found.cnes_codigo, found.rank_no)) == [(code, n) for code in amounts.index for n in range(1, 6)]
+    assert list(zip(found.cnes_codigo, found.rank_no)) == [
+        (code, n) for code in amounts.index for n in range(1, 6)
+    ]
     assert not found.duplicated(["cnes_codigo", "peer_codigo"]).any()
-    true = cosines[amounts.index.get_indexer(found.cnes_codigo), amounts.index.get_indexer(found.peer_codigo)]
+    true = cosines[
+        amounts.index.get_indexer(found.cnes_codigo), amounts.index.get_indexer(found.peer_codigo)
+    ]
     assert np.abs(true - found.similarity).max() < 1e-6
     listed = found.similarity.to_numpy().reshape(-1, 5)
     assert (np.diff(listed) <= 0).all()
@@ -50,22 +51,35 @@ def test_peers_are_nearly_the_best_possible(spark, data_dir):
 
 def test_crowded_cells_are_cut_into_blocks_without_losing_peers(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "_BLOCK_SIZE", 8)
-    assert_good_peers(profiles.similar_facilities(spark, medium_dir), mix(medium_dir, "cod_subgrupo"))
+    assert_good_peers(
+        profiles.similar_facilities(spark, medium_dir), mix(medium_dir, "cod_subgrupo")
+    )
 
 
 @pytest.mark.parametrize("facilities", [1, 3, 500])
 def test_facilities_with_one_profile_are_each_others_peers(spark, facilities):
-    star = star_of(spark, [{"code": f"{number:07d}", "quantity": number + 1} for number in range(facilities)])
+    star = star_of(
+        spark, [{"code": f"{number:07d}", "quantity": number + 1} for number in range(facilities)]
+    )
     found = profiles.peers(star).collect()
-    assert len({(row.cnes_codigo, row.peer_codigo) for row in found}) == facilities * min(5, facilities - 1)
-    assert all(row.similarity == pytest.approx(1) and row.cnes_codigo != row.peer_codigo for row in found)
+    assert len({(row.cnes_codigo, row.peer_codigo) for row in found}) == facilities * min(
+        5, facilities - 1
+    )
+    assert all(
+        row.similarity == pytest.approx(1) and row.cnes_codigo != row.peer_codigo for row in found
+    )
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "large", "awkward"], indirect=True)
 def test_clusters_are_tight_and_stable(spark, data_dir):
     amounts = mix(data_dir, "cod_grupo")
     shares = amounts.div(amounts.sum(axis=1), axis=0)
-    found = profiles.facility_profile_clusters(spark, data_dir).toPandas().set_index("cnes_codigo").sort_index()
+    found = (
+        profiles.facility_profile_clusters(spark, data_dir)
+        .toPandas()
+        .set_index("cnes_codigo")
+        .sort_index()
+    )
     assert found.total.to_dict() == amounts.sum(axis=1).to_dict()
     means = shares.groupby(found.cluster_no).mean()
     assert list(means.index) == list(range(len(means))) and len(means) <= 8
@@ -84,14 +98,18 @@ def test_clusters_do_not_depend_on_how_the_facts_are_stored(spark, medium_dir):
 
 
 def test_a_single_facility_is_a_cluster(spark):
-    assert profiles.clusters(star_of(spark, [{"quantity": 4}])).collect() == [("0000001", 4, 0, 0.0)]
+    assert profiles.clusters(star_of(spark, [{"quantity": 4}])).collect() == [
+        ("0000001", 4, 0, 0.0)
+    ]
 
 
 def log_loss(labels, probabilities):
     return -np.mean(labels * np.log(probabilities) + (1 - labels) * np.log(1 - probabilities))
 
 
-@pytest.mark.parametrize(("data_dir", "has_signal"), [("medium", True), ("awkward", False)], indirect=["data_dir"])
+@pytest.mark.parametrize(
+    ("data_dir", "has_signal"), [("medium", True), ("awkward", False)], indirect=["data_dir"]
+)
 def test_classification_scores_the_right_facts_and_beats_the_baseline(spark, data_dir, has_signal):
     facts = query(
         data_dir,
@@ -102,8 +120,13 @@ def test_classification_scores_the_right_facts_and_beats_the_baseline(spark, dat
         """,
     )
     labelled = facts[facts.care.isin(["01", "02", "03", "04", "05", "06"])]
-    expected = [(row.atendimento_id, "holdout", int(row.care != "01")) for row in labelled[labelled.recent].itertuples()]
-    expected += [(number, "uninformed", None) for number in facts.atendimento_id[facts.care == "99"]]
+    expected = [
+        (row.atendimento_id, "holdout", int(row.care != "01"))
+        for row in labelled[labelled.recent].itertuples()
+    ]
+    expected += [
+        (number, "uninformed", None) for number in facts.atendimento_id[facts.care == "99"]
+    ]
     result = uninformed_care.classify(read_star(spark, data_dir))
     assert_same_rows(result.scores.drop("probability").collect(), expected)
     scores = result.scores.toPandas()
@@ -116,7 +139,11 @@ def test_classification_scores_the_right_facts_and_beats_the_baseline(spark, dat
 
 def test_held_out_labels_do_not_reach_the_model(spark):
     def probabilities(recent_care):
-        visits = [{"month": 0, "care": "02"}, {"month": 9, "care": recent_care}, {"code": "new", "care": "99"}]
+        visits = [
+            {"month": 0, "care": "02"},
+            {"month": 9, "care": recent_care},
+            {"code": "new", "care": "99"},
+        ]
         return uninformed_care.classify(star_of(spark, visits)).scores.drop("label").collect()
 
     assert_same_rows(probabilities("01"), probabilities("02"))
@@ -143,16 +170,26 @@ def test_codes_are_linked_only_when_name_mix_and_timing_all_agree(spark):
         for number in months
     ]
     delivered = [
-        extract_row(1, line, ano_mes=f"{month(number):%Y%m}", estabelecimento_cnes="0000003 Hospital São Brás")
+        extract_row(
+            1,
+            line,
+            ano_mes=f"{month(number):%Y%m}",
+            estabelecimento_cnes="0000003 Hospital São Brás",
+        )
         for line, number in enumerate([12, *list(range(20, 36)) * 3])
     ]
-    found = succession.successions(star_of(spark, visits), frame(spark, EXTRACT, delivered)).collect()
+    found = succession.successions(
+        star_of(spark, visits), frame(spark, EXTRACT, delivered)
+    ).collect()
     assert len(found) == len(careers) + 1
-    assert {row.cnes_codigo: (row.predecessor, row.group_code) for row in found if row.status == "linked"} == {
+    linked = [row for row in found if row.status == "linked"]
+    assert {row.cnes_codigo: (row.predecessor, row.group_code) for row in linked} == {
         "0000001": (None, "0000001"),
         "0000002": ("0000001", "0000001"),
         "0000003": ("0000002", "0000001"),
         "0000041": (None, "0000041"),
         "0000042": ("0000041", "0000041"),
     }
-    assert {row.cnes_codigo for row in found if row.status == "ambiguous"} == {code for code, *_ in careers[10:]}
+    assert {row.cnes_codigo for row in found if row.status == "ambiguous"} == {
+        code for code, *_ in careers[10:]
+    }

@@ -11,6 +11,7 @@ from caretally.plans.loading.batch import stage, store
 from caretally.plans.loading.blocks import Fault, load_until_fault
 from caretally.plans.loading.lineage import before_and_after, contributions
 from caretally.plans.loading.monthly_totals import MonthlyTotals
+from caretally.plans.loading.receipts import ChangedFile
 from caretally.plans.loading.strict import load_files, load_lists
 from caretally.plans.loading.tolerant import load
 from caretally.sources.commits import MonthlyTable
@@ -84,8 +85,34 @@ def test_a_replay_writes_nothing(loaded_at_once, extract):
     assert compared and all(row[2:4] == row[4:6] for row in compared)
 
 
+def test_a_file_may_grow_but_rows_that_were_never_read_are_not_skipped(spark, warehouse):
+    def offer(*lines, **changes):
+        load(warehouse, frame(spark, EXTRACT, [extract_row(1, line, **changes) for line in lines]))
+
+    offer(2, 4)
+    offer(2, 4, 6, 8)
+    offer(6, 8)
+    for lines, changes in [((3,), {}), ((1, 2, 4, 9), {}), ((2, 4), {"quantidade": "6"})]:
+        with pytest.raises(ChangedFile):
+            offer(*lines, **changes)
+    stored = warehouse.facts().select("atendimento_id", "linha")
+    assert sorted(stored.collect()) == [(1, 2), (2, 4), (3, 6), (4, 8)]
+
+
+def test_another_file_under_a_known_name_refuses_its_list(warehouse, tmp_path):
+    def listed(path, **changes):
+        return [ExtractFile.at(write_csv(tmp_path / path, [record(**changes)]))]
+
+    load_files(warehouse, listed("2023/jan.csv", ano_mes="202301"))
+    results = load_lists(warehouse, {1: listed("2024/jan.csv"), 2: listed("2024/feb.csv")})
+    assert results[1].refusals == [f"changed: {tmp_path}/2024/jan.csv"]
+    assert results[2].accepted and warehouse.facts().count() == 2
+
+
 def test_a_load_leaves_no_scratch_tables(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(tmp_path / "shared"))
+    monkeypatch.setattr(
+        "caretally.sources.scratch._shared_root", lambda _: str(tmp_path / "shared")
+    )
     load(warehouse, frame(spark, EXTRACT, [extract_row(1, 1)]))
     assert list((tmp_path / "shared").iterdir()) == []
     assert warehouse.facts().count() == 1
@@ -115,7 +142,11 @@ REFUSALS = [
 
 def test_each_fatal_row_refuses_its_own_list_only(warehouse, tmp_path):
     lists = {
-        number: [ExtractFile(number, write_csv(tmp_path / f"{number}.csv", [record(), record(**changes)]))]
+        number: [
+            ExtractFile(
+                number, write_csv(tmp_path / f"{number}.csv", [record(), record(**changes)])
+            )
+        ]
         for number, (changes, _) in enumerate(REFUSALS)
     }
     results = load_lists(warehouse, lists)
@@ -134,13 +165,26 @@ def test_a_refused_list_counts_as_never_seen(warehouse, tmp_path):
     ]
     lists = {
         number: [
-            ExtractFile(-number, write_csv(tmp_path / f"{number}.csv", [record(estabelecimento_cnes=name) for name in file]))
+            ExtractFile(
+                -number,
+                write_csv(
+                    tmp_path / f"{number}.csv", [record(estabelecimento_cnes=name) for name in file]
+                ),
+            )
         ]
         for number, file in enumerate(names)
     }
-    assert [result.accepted for result in load_lists(warehouse, lists).values()] == [False, False, True, True]
+    assert [result.accepted for result in load_lists(warehouse, lists).values()] == [
+        False,
+        False,
+        True,
+        True,
+    ]
     assert warehouse.members(FACILITY).collect() == [(1, "0000002", "Dois")]
-    assert sorted(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == [(1, -2), (2, -3)]
+    assert sorted(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == [
+        (1, -2),
+        (2, -3),
+    ]
 
 
 @pytest.mark.parametrize(("lines", "reason"), [(None, "missing"), (['"cut off'], "broken_line")])
@@ -172,7 +216,9 @@ def test_blocks_stop_at_the_fault_and_resume_once_it_is_corrected(spark, warehou
         )
 
     stopped = load_until_fault(warehouse, rows("07"), block_rows=3)
-    assert stopped.fault == Fault(file_id=2, line=5**9, rule="care_type", block_no=2, block_start=4**9)
+    assert stopped.fault == Fault(
+        file_id=2, line=5**9, rule="care_type", block_no=2, block_start=4**9
+    )
     assert sorted(stopped.blocks.collect()) == [
         (1, 1, 3, "committed", 2),
         (1, 2, 3, "committed", 3),
@@ -188,24 +234,42 @@ def test_blocks_stop_at_the_fault_and_resume_once_it_is_corrected(spark, warehou
     assert [number for (number,) in ids] == list(range(1, 13))
 
 
-def test_refreshes_during_a_load_see_whole_blocks_only(warehouse, extract, awkward_dir, loaded_at_once):
-    refreshes = sorted(live.load_and_refresh(warehouse, extract, instalments=3, block_rows=100).collect())
+def test_an_unfit_first_row_stops_the_blocks_before_a_later_fault(spark, warehouse):
+    rows = [
+        extract_row(1, 1),
+        extract_row(1, 2, estabelecimento_cnes=f"0000001 {LONG_NAME}"),
+        extract_row(1, 3, estabelecimento_cnes=f"0000002 {LONG_NAME}"),
+        extract_row(1, 4, ano_mes="?"),
+    ]
+    stopped = load_until_fault(warehouse, frame(spark, EXTRACT, rows), block_rows=1)
+    assert (stopped.fault.line, stopped.fault.rule, warehouse.facts().count()) == (3, "name", 2)
+
+
+def test_refreshes_during_a_load_see_whole_blocks_only(
+    warehouse, extract, awkward_dir, loaded_at_once
+):
+    refreshes = sorted(
+        live.load_and_refresh(warehouse, extract, instalments=3, block_rows=100).collect()
+    )
     prefixes = query(
         awkward_dir,
         """
         SELECT sum(count(*)) OVER so_far, sum(count_if(sound)) OVER so_far,
             sum(sum(if(sound, clean_quantidade, 0))) OVER so_far
         FROM (
-            SELECT *, (row_number() OVER (PARTITION BY arquivo_id ORDER BY linha) - 1) // 100 AS block
+            SELECT *, row_number() OVER (PARTITION BY arquivo_id ORDER BY linha) AS place
             FROM assessed_rows
         )
-        GROUP BY arquivo_id, block
-        WINDOW so_far AS (ORDER BY arquivo_id, block)
+        GROUP BY arquivo_id, (place - 1) // 100
+        WINDOW so_far AS (ORDER BY arquivo_id, min(place))
         """,
     )
     states = sorted([(0, 0, 0), *prefixes.itertuples(index=False)])
     seen = [(row.rows_committed, row.facts_seen, row.total) for row in refreshes]
-    assert [row.moment for row in refreshes] == ["before_load", *["members_stored", "facts_committed"] * 3]
+    assert [row.moment for row in refreshes] == [
+        "before_load",
+        *["members_stored", "facts_committed"] * 3,
+    ]
     assert set(seen) <= set(states) and seen[-1] == states[-1] and len(set(seen)) == 4
     assert seen[1::2] == seen[:-1:2]
     assert all(row.consistent for row in refreshes)
@@ -215,7 +279,10 @@ def test_refreshes_during_a_load_see_whole_blocks_only(warehouse, extract, awkwa
 def test_refreshes_start_from_the_stored_star(spark, small_dir):
     refreshes = sorted(live.refresh_during_load(spark, small_dir).collect())
     stored, added = (
-        query(small_dir, f"SELECT sum(quantidade) FROM {rows}").iloc[0, 0] for rows in ("view_rows", "sound_rows")
+        query(small_dir, f"SELECT sum(quantidade) FROM {rows}").iloc[0, 0] for rows in (
+            "view_rows",
+            "sound_rows",
+        )
     )
     assert (refreshes[0].total, refreshes[-1].total) == (stored, stored + added)
     assert all(row.consistent for row in refreshes)
@@ -224,7 +291,9 @@ def test_refreshes_start_from_the_stored_star(spark, small_dir):
 def test_monthly_totals_take_each_file_once_even_across_a_failure(spark, tmp_path, monkeypatch):
     totals = MonthlyTotals(spark, str(tmp_path))
     totals.start_from(star_of(spark, [{"month": 0, "quantity": 10}, {"month": 1, "quantity": 20}]))
-    rows = frame(spark, EXTRACT, [extract_row(1, 1, ano_mes="202001"), extract_row(2, 1, ano_mes="202003")])
+    rows = frame(
+        spark, EXTRACT, [extract_row(1, 1, ano_mes="202001"), extract_row(2, 1, ano_mes="202003")]
+    )
     totals.merge(rows.where(F.col("arquivo_id") == 1))
     with monkeypatch.context() as patched, pytest.raises(PowerCut):
         patched.setattr(MonthlyTable, "replace_months", power_cut)

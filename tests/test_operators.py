@@ -17,8 +17,15 @@ from tests.comparison import assert_same_rows
 @pytest.fixture(scope="module")
 def positions():
     random = Random(3)
-    lines = {-(2**63), 2**63 - 1, *range(-130, 300), *[random.getrandbits(bits) for bits in range(9, 63)]}
-    return sorted((file_id, line) for file_id in (-1, 7, 2**50) for line in lines if random.random() < 0.9)
+    lines = {
+        -(2**63),
+        2**63 - 1,
+        *range(-130, 300),
+        *[random.getrandbits(bits) for bits in range(9, 63)],
+    }
+    return sorted(
+        (file_id, line) for file_id in (-1, 7, 2**50) for line in lines if random.random() < 0.9
+    )
 
 
 def shuffled(spark, positions):
@@ -34,7 +41,9 @@ def test_ordinals_follow_source_order_across_gaps_of_any_size(spark, positions):
 
 @pytest.mark.parametrize("block_rows", [1, 7, 64, 150, 10_000])
 def test_blocks_count_rows_and_not_line_numbers(spark, positions, block_rows):
-    index = source_order.line_index(shuffled(spark, positions), per_file=True, marked=F.col("linha") % 3 == 0)
+    index = source_order.line_index(
+        shuffled(spark, positions), per_file=True, marked=F.col("linha") % 3 == 0
+    )
     expected = []
     for file_id in {file_id for file_id, _ in positions}:
         lines = [line for owner, line in positions if owner == file_id]
@@ -47,7 +56,12 @@ def test_blocks_count_rows_and_not_line_numbers(spark, positions, block_rows):
 
 def test_the_first_row_wins_whole_even_with_nulls(spark):
     rows = spark.createDataFrame(
-        [(2, 1, "k", "a", "a"), (1, 9, "k", "z", None), (1, 10, "k", "b", "b"), (3, 1, "other", None, "c")],
+        [
+            (2, 1, "k", "a", "a"),
+            (1, 9, "k", "z", None),
+            (1, 10, "k", "b", "b"),
+            (3, 1, "other", None, "c"),
+        ],
         "arquivo_id bigint, linha bigint, key string, x string, y string",
     )
     firsts = source_order.first_rows(rows, "key", ["x", "y"])
@@ -84,14 +98,18 @@ def test_a_salted_lookup_equals_a_plain_join(no_broadcast, skewed, how):
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark, no_broadcast, skewed):
     rows, members = skewed
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    ):
         joined = joins.lookup(rows, members.dropDuplicates(["key"]), "key", "left", spread_by="id")
         sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert max(sizes.values()) < 30_000 / 10
 
 
 def test_the_broadcast_check_sees_through_compression(spark, tmp_path):
-    spark.range(200).select(F.repeat(F.lit("x"), 5000).alias("text")).write.parquet(str(tmp_path / "t"))
+    spark.range(200).select(F.repeat(F.lit("x"), 5000).alias("text")).write.parquet(
+        str(tmp_path / "t")
+    )
     members = spark.read.parquet(str(tmp_path / "t"))
     assert joins.fits_broadcast(members)
     with settings(spark, {joins.BROADCAST_SETTING: "100000"}):
@@ -112,19 +130,28 @@ def test_components_of_chains_stars_and_noise(spark):
         merged = groups[left] | groups[right]
         groups.update(dict.fromkeys(merged, merged))
     found = components(spark.createDataFrame(edges * 2, "left bigint, right bigint"))
-    assert_same_rows(found.collect(), [(node, min(group)) for node, group in groups.items() if node != min(group)])
+    assert_same_rows(
+        found.collect(),
+        [(node, min(group)) for node, group in groups.items() if node != min(group)],
+    )
 
 
 @pytest.mark.parametrize("loss_share", [0, 0.3])
 def test_no_facility_that_could_be_listed_is_pruned(spark, loss_share):
     random, specialties = Random(6), "abcde"
     cells = [
-        (f"f{name}", specialty, int(random.paretovariate(1) * 3**scale) * (-1 if random.random() < loss_share else 1))
+        (
+            f"f{name}",
+            specialty,
+            int(random.paretovariate(1) * 3**scale) * (-1 if random.random() < loss_share else 1),
+        )
         for name in range(400)
         for scale, specialty in enumerate(specialties)
         if random.random() < (0.005 if specialty == "c" else 0.6)
     ]
-    rows = spark.createDataFrame(cells, "estabelecimento string, especialidade string, total bigint")
+    rows = spark.createDataFrame(
+        cells, "estabelecimento string, especialidade string, total bigint"
+    )
     kept = {row.estabelecimento for row in contenders(rows, 5).collect()}
     for choice in range(1, 2 ** len(specialties)):
         totals = Counter()

@@ -33,7 +33,9 @@ def star(spark, awkward_dir):
 def test_an_unfinished_write_is_not_read(spark, tmp_path):
     table = commits.AppendedTable(spark, str(tmp_path), NUMBERS)
     finished = table.folder(table.write(spark.range(3)))
-    shutil.copytree(finished, table.folder(table.new_commit()), ignore=shutil.ignore_patterns("*SUCCESS*"))
+    shutil.copytree(
+        finished, table.folder(table.new_commit()), ignore=shutil.ignore_patterns("*SUCCESS*")
+    )
     assert table.read().count() == 3
     for _ in range(2):
         table.append_once(spark.range(2), 1)
@@ -84,10 +86,22 @@ def test_clustered_facts_are_sorted_across_files_and_pruned_by_month(spark, star
         facts = write_clustered(star[FACT], str(tmp_path))
     assert_same_rows(facts.collect(), star[FACT].collect())
     for folder in tmp_path.glob("*/competencia=*"):
-        rows = [row for file in sorted(folder.glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
-        keys = [[(row[key] is not None, row[key]) for key in ("estabelecimento_id", "carater_id")] for row in rows]
+        rows = [
+            row
+            for file in sorted(folder.glob("*.parquet"))
+            for row in pq.ParquetFile(file).read().to_pylist()
+        ]
+        keys = [
+            [(row[key] is not None, row[key]) for key in ("estabelecimento_id", "carater_id")]
+            for row in rows
+        ]
         assert keys == sorted(keys)
-    plan = facts.where("competencia = DATE '2020-03-01'")._jdf.queryExecution().executedPlan().toString()
+    plan = (
+        facts.where("competencia = DATE '2020-03-01'")
+        ._jdf.queryExecution()
+        .executedPlan()
+        .toString()
+    )
     assert "PartitionFilters: [isnotnull(competencia" in plan
 
 
@@ -129,7 +143,9 @@ def test_rows_that_a_lost_task_doubled_are_withdrawn(spark, monkeypatch):
     monkeypatch.setattr(Database, "append", append_with_one_repeated_task)
     database.append_once(spark.range(450), "numbers")
     assert doubled
-    assert sorted(row.id for row in database.read("numbers").collect()) == sorted([*range(3), *range(450)])
+    assert sorted(row.id for row in database.read("numbers").collect()) == sorted(
+        [*range(3), *range(450)]
+    )
 
 
 def test_connection_settings_come_from_the_session_and_are_never_printed(spark):

@@ -49,8 +49,16 @@ def halves(data_dir, table):
 
 def test_ingest_ends_like_one_batch_load(spark, awkward_dir, tmp_path):
     rows, warehouse = read_rows(awkward_dir, EXTRACT), Warehouse.temporary(spark)
-    deliveries = [[row for row in rows if (row["arquivo_id"] > 2) == later] for later in (False, True)]
-    run_deliveries(spark, tmp_path, EXTRACT, deliveries, lambda: Ingest(spark, str(tmp_path / "job"), warehouse))
+    deliveries = [
+        [row for row in rows if (row["arquivo_id"] > 2) == later] for later in (False, True)
+    ]
+    run_deliveries(
+        spark,
+        tmp_path,
+        EXTRACT,
+        deliveries,
+        lambda: Ingest(spark, str(tmp_path / "job"), warehouse),
+    )
     assert len(warehouse.loads()) == 2
     assert warehouse.facts().count() + warehouse.quarantine().count() == len(rows)
     assert_matches_sql(warehouse.facts(), reports.plain_sql(load_star_quarantine), awkward_dir)
@@ -58,7 +66,9 @@ def test_ingest_ends_like_one_batch_load(spark, awkward_dir, tmp_path):
 
 def test_the_live_dashboard_counts_no_batch_twice(spark, awkward_dir, tmp_path):
     def new_job():
-        return dashboard.LiveDashboard(spark, str(tmp_path / "job"), lambda: read_star(spark, awkward_dir))
+        return dashboard.LiveDashboard(
+            spark, str(tmp_path / "job"), lambda: read_star(spark, awkward_dir)
+        )
 
     assert [row.total for row in new_job().panels().collect()] == [0, 0, 0]
     panels = run_deliveries(spark, tmp_path, FACT, halves(awkward_dir, FACT), new_job).panels()
@@ -69,7 +79,9 @@ def test_the_live_dashboard_counts_no_batch_twice(spark, awkward_dir, tmp_path):
 
 
 def test_a_running_dashboard_picks_up_new_facts_by_itself(spark, awkward_dir, tmp_path):
-    job = dashboard.LiveDashboard(spark, str(tmp_path / "job"), lambda: read_star(spark, awkward_dir))
+    job = dashboard.LiveDashboard(
+        spark, str(tmp_path / "job"), lambda: read_star(spark, awkward_dir)
+    )
     landing = tmp_path / f"{FACT.name}.parquet"
     landing.mkdir()
     query = job.start(stream_table(spark, str(tmp_path), FACT), period="200 milliseconds")
@@ -91,7 +103,9 @@ def test_each_request_is_answered_once_from_the_summary_table(spark, awkward_dir
         return requests.RequestAnswers(spark, str(tmp_path / "job"), lambda: summary)
 
     job = run_deliveries(spark, tmp_path, REQUESTS, halves(awkward_dir, REQUESTS), new_job)
-    assert_matches_sql(job.answers(), reports.plain_sql(requests.stream_filter_requests), awkward_dir)
+    assert_matches_sql(
+        job.answers(), reports.plain_sql(requests.stream_filter_requests), awkward_dir
+    )
 
 
 def test_facility_months_are_updated_in_place(spark, awkward_dir, tmp_path):
@@ -114,18 +128,26 @@ def test_quality_counts_add_up_when_files_span_batches(spark, awkward_dir, tmp_p
 
 def test_a_new_facility_is_announced_once_with_its_first_row(spark, tmp_path):
     def new_job():
-        return NewFacilities(spark, str(tmp_path / "job"), lambda: frame(spark, FACILITY, [(1, "0000001", "Um")]))
+        return NewFacilities(
+            spark, str(tmp_path / "job"), lambda: frame(spark, FACILITY, [(1, "0000001", "Um")])
+        )
 
     files = {
         1: {9: "0000002 Depois", 4: "0000002 Primeiro ", 5: "0000001 Conhecido", 6: "ilegível"},
         2: {1: "0000002 De novo", 2: "0000003 "},
     }
     deliveries = [
-        [extract_row(file_id, line, estabelecimento_cnes=field, quantidade=None) for line, field in lines.items()]
+        [
+            extract_row(file_id, line, estabelecimento_cnes=field, quantidade=None)
+            for line, field in lines.items()
+        ]
         for file_id, lines in files.items()
     ]
     job = run_deliveries(spark, tmp_path, EXTRACT, deliveries, new_job)
-    assert sorted(job.announcements().collect()) == [("0000002", "Primeiro ", 1, 4), ("0000003", "", 2, 2)]
+    assert sorted(job.announcements().collect()) == [
+        ("0000002", "Primeiro ", 1, 4),
+        ("0000003", "", 2, 2),
+    ]
 
 
 def deliver_csv_files(spark, landing: Path, new_job):
@@ -138,15 +160,24 @@ def deliver_csv_files(spark, landing: Path, new_job):
 
 
 def test_csv_files_are_cleaned_once_and_bad_lines_set_aside(spark, tmp_path):
-    job = deliver_csv_files(spark, tmp_path / "landing", lambda: CsvCleaning(spark, str(tmp_path / "job")))
+    job = deliver_csv_files(
+        spark, tmp_path / "landing", lambda: CsvCleaning(spark, str(tmp_path / "job"))
+    )
     cleaned = job.cleaned().select("arquivo_id", "procedimento", "quantidade")
     assert sorted(cleaned.collect()) == [(1, 'Ação, tipo "B"', 5), (2, 'Ação, tipo "B"', 5)]
-    set_aside = job.quarantine().orderBy("arquivo_id", "linha").select("linha", "defects", "broken_line")
+    set_aside = (
+        job.quarantine().orderBy("arquivo_id", "linha").select("linha", "defects", "broken_line")
+    )
     assert set_aside.collect() == [(4, ["month"], None), (5, ["broken_line"], '"cortada')] * 2
 
 
 def test_csv_files_are_ingested_once(spark, tmp_path):
     warehouse = Warehouse.temporary(spark)
-    job = deliver_csv_files(spark, tmp_path / "landing", lambda: CsvIngest(spark, str(tmp_path / "job"), warehouse))
-    assert sorted(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == [(1, 2), (2, 1)]
+    job = deliver_csv_files(
+        spark, tmp_path / "landing", lambda: CsvIngest(spark, str(tmp_path / "job"), warehouse)
+    )
+    assert sorted(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == [
+        (1, 2),
+        (2, 1),
+    ]
     assert warehouse.quarantine().count() == job.broken_lines().count() == 2

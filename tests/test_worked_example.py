@@ -92,7 +92,10 @@ def test_series(star):
 
 
 def test_namesakes_merge_and_a_tie_at_the_cut_goes_to_the_smaller_name(star):
-    assert dashboard.busiest(star, 2).collect() == [("Centro de Saúde", 1400), ("Hospital Serra Azul", 100)]
+    assert dashboard.busiest(star, 2).collect() == [
+        ("Centro de Saúde", 1400),
+        ("Hospital Serra Azul", 100),
+    ]
 
 
 def test_filter_options_sort_by_code_point(star):
@@ -120,12 +123,18 @@ def test_filter_options_sort_by_code_point(star):
 def test_headline_figures(star, facilities, specialties, points, printed):
     series = dashboard.series(star.restrict(facilities, specialties))
     assert series.count() == points
-    assert dashboard.headline(series).select(*dashboard.headline_texts().values()).first() == printed
+    assert dashboard.headline(series).select(
+        *dashboard.headline_texts().values()
+    ).first() == printed
 
 
 def test_filters_can_ignore_case_but_never_accents(star):
     def total(name):
-        return dashboard.headline(dashboard.series(star.restrict([name], ignore_case=True))).first().total
+        return (
+            dashboard.headline(dashboard.series(star.restrict([name], ignore_case=True)))
+            .first()
+            .total
+        )
 
     assert (total("UNIDADE IPÊ  "), total("unidade ipe")) == (100, 0)
 
