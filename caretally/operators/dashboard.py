@@ -29,8 +29,12 @@ def filter_options(star: Star) -> DataFrame:
         .unpivot([], [NAME, SPECIALTY], "filter_name", "option_value")
         .distinct()
     )
-    numbered = number_rows(options, ["option_value"], "ordinal", within=["filter_name"])
-    return numbered.select("filter_name", F.col("ordinal").cast("int"), "option_value")
+    numbered = number_rows(options, ["filter_name", "option_value"], "place")
+    two_starts = numbered.groupBy("filter_name").agg(F.min("place").alias("start"))
+    ordinal = (F.col("place") - F.col("start") + 1).cast("int")
+    return numbered.join(F.broadcast(two_starts), "filter_name").select(
+        "filter_name", ordinal.alias("ordinal"), "option_value"
+    )
 
 
 def series(star: Star) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.sources.scratch import materialize
 
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a task from 0.
+ROW_IN_TASK = (1 << 33) - 1
+
 
 def top_per_group(
     rows: DataFrame,
@@ -26,26 +30,27 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def offsets(rows: DataFrame, key: str, size: Column) -> DataFrame:
+    """Each key with ``_offset``, the summed size of the rows with a smaller key.
+
+    This is for keys with few values, such as files or tasks: one row for each is collected, and
+    the result is marked for broadcast.
+    """
+    sums = rows.groupBy(key).agg(F.sum(size).alias("size")).toArrow().sort_by(key)
+    before = pc.subtract(pc.cumulative_sum(sums["size"]), sums["size"])
+    return F.broadcast(rows.sparkSession.createDataFrame(sums.set_column(1, "_offset", before)))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, by an order that leaves no ties.
 
     The rows are sorted in ranges, and each range is offset by the size of those before it.
-    Numbering restarts for each value of ``within``, which is meant for a few non-null labels.
     """
+    place_in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK) + 1
     ranged = materialize(
-        rows.repartitionByRange(*within, *order)
-        .sortWithinPartitions(*within, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
-    )
-    # One row per sort task and label, so the window and the broadcast are both tiny.
-    ranges = ranged.groupBy(*within, "_range").agg(
-        F.count("*").alias("_size"), F.min("_seq").alias("_first")
-    )
-    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
-    shift = so_far - F.col("_size") - F.col("_first") + 1
-    shifts = ranges.select(*within, "_range", shift.alias("_shift"))
-    return ranged.join(F.broadcast(shifts), [*within, "_range"]).select(
-        *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: place_in_range})
     )
+    offset = ranged.join(offsets(ranged, "_range", F.lit(1)), "_range")
+    return offset.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))

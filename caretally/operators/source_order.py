@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.joins import fits_broadcast
+from caretally.operators.ranking import offsets
 from caretally.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
@@ -35,23 +36,23 @@ def _line_bit() -> Column:
 
 
 def _with_rows_before(
-    counts: DataFrame, file: str, per_file: bool, levels: Sequence[int] = _LEVEL_BITS
+    counts: DataFrame, file: str, levels: Sequence[int] = _LEVEL_BITS
 ) -> DataFrame:
-    """Add ``_before``: the sum of ``_rows`` over everything earlier in (file, ``_word``) order."""
+    """Add ``_before``: the sum of ``_rows`` over the same file's lower values of ``_word``."""
     if not levels:
-        top = Window.partitionBy(*[file] * per_file).orderBy(file, "_word")
+        top = Window.partitionBy(file).orderBy("_word")
         return counts.withColumn("_before", F.sum("_rows").over(top) - F.col("_rows"))
     grouped = counts.withColumn("_parent", F.shiftright("_word", levels[0]))
     parents = grouped.groupBy(file, F.col("_parent").alias("_word")).agg(
         F.sum("_rows").alias("_rows")
     )
-    offsets = _with_rows_before(parents, file, per_file, levels[1:]).select(
+    starts = _with_rows_before(parents, file, levels[1:]).select(
         file, F.col("_word").alias("_parent"), F.col("_before").alias("_offset")
     )
     so_far = F.sum("_rows").over(Window.partitionBy(file, "_parent").orderBy("_word"))
     return (
         grouped.withColumn("_before", so_far - F.col("_rows"))
-        .join(offsets, [file, "_parent"])
+        .join(starts, [file, "_parent"])
         .withColumn("_before", F.col("_before") + F.col("_offset"))
         .drop("_parent", "_offset")
     )
@@ -68,7 +69,10 @@ def line_index(
     if marked is not None:
         masks.append(F.bit_or(F.when(marked, _line_bit()).otherwise(0)).alias("_marked"))
     words = materialize(rows.groupBy(file, _word()).agg(*masks, F.count("*").alias("_rows")))
-    return materialize(_with_rows_before(words, file, per_file))
+    if per_file:
+        return materialize(_with_rows_before(words, file))
+    index = _with_rows_before(words, file).join(offsets(words, file, F.col("_rows")), file)
+    return materialize(index.withColumn("_before", F.col("_before") + F.col("_offset")))
 
 
 def with_ordinal(rows: DataFrame, index: DataFrame, name: str, file: str = FILE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,17 +65,15 @@ def clusters(star: Star, count: int = CLUSTERS, seed: int = 1) -> DataFrame:
     )
     assigned = materialize(_with_label(profiles, count, seed))
     mean = F.array(*[F.avg(F.col("profile")[axis]) for axis in range(max(width, 1))])
-    largest_first = Window.orderBy(F.desc("size"), "first_code")
-    means = (
-        assigned.groupBy("label")
-        .agg(F.count("*").alias("size"), F.min(CODE).alias("first_code"), mean.alias("mean"))
-        .withColumn("cluster_no", F.row_number().over(largest_first) - 1)
+    found = assigned.groupBy("label").agg(
+        F.count("*").alias("size"), F.min(CODE).alias("first_code"), mean.alias("mean")
     )
+    # There are at most ``count`` of these rows.
+    means = found.toArrow().sort_by([("size", "descending"), ("first_code", "ascending")])
+    numbered = means.append_column("cluster_no", pa.array(range(len(means)), pa.int32()))
     distance = array_sum(F.zip_with("profile", "mean", lambda own, usual: F.pow(own - usual, 2)))
-    # There are at most ``count`` means.
-    return assigned.join(F.broadcast(means), "label").select(
-        CODE, "total", "cluster_no", distance.alias("distance")
-    )
+    described = assigned.join(F.broadcast(assigned.sparkSession.createDataFrame(numbered)), "label")
+    return described.select(CODE, "total", "cluster_no", distance.alias("distance"))
 
 
 def _with_label(profiles: DataFrame, count: int, seed: int) -> DataFrame:

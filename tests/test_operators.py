@@ -69,11 +69,10 @@ def test_the_first_row_wins_whole_even_with_nulls(spark):
 
 
 def test_rows_are_numbered_across_many_ranges(spark):
-    rows = spark.range(3000).select((F.col("id") % 3).alias("label"), "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(rows, [F.desc("id")], "place", within=["label"])
+        numbered = number_rows(spark.range(3000), [F.desc("id")], "place")
     assert len(numbered.inputFiles()) > 3
-    assert_same_rows(numbered.collect(), [(n % 3, n, 1000 - n // 3) for n in range(3000)])
+    assert_same_rows(numbered.collect(), [(number, 3000 - number) for number in range(3000)])
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark):
