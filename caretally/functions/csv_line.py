@@ -2,7 +2,7 @@
 
 Spark's CSV parser repairs what it reads: it closes a quote that a cut-off line left open, accepts
 stray quotes and loses some NUL characters. A load has to refuse malformed lines and keep every
-byte of the others, so lines are split with a pattern instead.
+byte of the others, so lines are split with string functions instead.
 """
 
 from collections.abc import Sequence
@@ -20,16 +20,28 @@ _FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
 _CONTENT = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 
-def is_record(line: Column, width: int) -> Column:
-    """Whether the line consists of exactly ``width`` well-formed fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+def split_at_quotes(line: Column, width: int) -> Column:
+    """The pieces of a line of ``width`` quoted fields that hold no quote; null for any other line.
 
+    The pieces at odd positions are the contents. Most published lines are like that, and this is
+    much faster than :func:`escaped_fields`.
+    """
+    pieces = F.split(line, '"')
+    outside = F.concat_ws('"', *[F.get(pieces, 2 * place) for place in range(width + 1)])
+    only_commas = '"'.join(["", *"," * (width - 1), ""])
+    return F.when((F.size(pieces) == 2 * width + 1) & (outside == only_commas), pieces)
 
-def split_record(line: Column, width: int, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """The values of a record's fields, or null if the line is not a record."""
-    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
 
-    def value(content: Column) -> Column:
-        return F.when(~content.isin(*null_tokens), F.replace(content, F.lit('""'), F.lit('"')))
+def escaped_fields(line: Column, width: int) -> Column:
+    """The contents of any ``width`` well-formed fields, quotes still doubled; otherwise null."""
+    is_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    return F.when(is_record, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1))
 
-    return F.when(is_record(line, width), F.transform(contents, value))
+
+def unescape(content: Column) -> Column:
+    return F.replace(content, F.lit('""'), F.lit('"'))
+
+
+def value_of(content: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The content of a field, or null if it stands for no value."""
+    return F.when(~content.isin(*null_tokens), content)

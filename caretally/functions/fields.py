@@ -2,6 +2,9 @@
 
 A field that does not parse gives null and never an error, whatever the session's ANSI mode.
 The ``is_`` predicates are false for null.
+
+The patterns below define what is valid. Matching one costs several times as much as reading the
+field, so each function first tries the form that nearly all rows have, with plain comparisons.
 """
 
 from pyspark.sql import Column
@@ -10,47 +13,59 @@ from pyspark.sql import functions as F
 from caretally.functions.text import WHITE_SPACE
 from caretally.model import STANDARD_CARE_CODES, STANDARD_CARE_TYPES
 
+CODE_DIGITS = 7
+
 _SPACE = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]"
 
-# yyyyMM with a year from 0001.
-_MONTH = r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 # An optional sign and digits, padded with any white space.
-_INTEGER = rf"\A *+{_SPACE}*+([+-]?[0-9]++){_SPACE}*+\z"
+_INTEGER = rf"\A{_SPACE}*+([+-]?[0-9]++){_SPACE}*+\z"
 # A standard care code, padded likewise.
 _CARE_CODE = rf"\A{_SPACE}*+(?:{'|'.join(STANDARD_CARE_CODES)}){_SPACE}*+\z"
-# The seven-digit facility code, white space, and a one-line name that may be empty.
-_FACILITY = rf"\A[0-9]{{7}}{_SPACE}++([^\n]*+)\n?\z"
+# The facility code, white space, and a one-line name that may be empty.
+_FACILITY = rf"\A[0-9]{{{CODE_DIGITS}}}{_SPACE}++([^\n]*+)\n?\z"
 
-CODE_DIGITS = 7
+_MONTHS = [f"{month:02d}" for month in range(1, 13)]
+_TO_THE_END = 2**31 - 1
+
+
+def _is_bare(text: Column) -> Column:
+    """Whether the text has only hexadecimal digits, so no sign or padding that a cast forgives."""
+    return F.unhex(text).isNotNull()
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.isNotNull() & text.rlike(pattern)
+def _is_digits(text: Column) -> Column:
+    """Whether a short text has only the digits 0 to 9."""
+    return _is_bare(text) & text.try_cast("int").isNotNull()
 
 
 def is_month(text: Column) -> Column:
-    return _matches(text, _MONTH)
+    """Whether the text is six digits, yyyyMM, with a year from 0001."""
+    after_year = F.substring(text, 5, _TO_THE_END)
+    return _is_digits(text) & after_year.isin(_MONTHS) & ~text.startswith("0000")
 
 
 def parse_month(text: Column) -> Column:
     """``202401`` as the date 2024-01-01."""
-    year, month = F.substring(text, 1, 4), F.substring(text, 5, 2)
-    first_day = F.concat_ws("-", year, month, F.lit("01"))
-    return F.when(is_month(text), first_day.try_cast("date"))
+    number = text.try_cast("int")
+    return F.when(is_month(text), F.make_date((number / 100).cast("int"), number % 100, F.lit(1)))
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text is a whole number of any size; ``18.0`` and ``1_0`` are not."""
-    return _matches(text, _INTEGER)
+    return text.isNotNull() & (_is_digits(F.trim(text)) | text.rlike(_INTEGER))
 
 
 def parse_quantity(text: Column) -> Column:
     """Padded digits as a 32-bit integer."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
+    digits = F.when(_is_bare(F.trim(text)), text).otherwise(F.regexp_extract(text, _INTEGER, 1))
+    return digits.try_cast("int")
 
 
 def is_facility(text: Column) -> Column:
-    return _matches(text, _FACILITY)
+    """Whether the text is a facility code, white space and a name."""
+    spaced = F.substring(text, CODE_DIGITS + 1, 1) == " "
+    usual = spaced & _is_digits(facility_code(text)) & ~text.contains("\n")
+    return text.isNotNull() & (usual | text.rlike(_FACILITY))
 
 
 def facility_code(text: Column) -> Column:
@@ -59,12 +74,16 @@ def facility_code(text: Column) -> Column:
 
 
 def facility_name(text: Column) -> Column:
-    """The name in the field, trailing spaces included; empty if the field is malformed."""
-    return F.regexp_extract(text, _FACILITY, 1)
+    """The name in a field that passed :func:`is_facility`, trailing spaces included."""
+    after_one_space = F.substring(text, CODE_DIGITS + 2, 1).between("!", "~")
+    rest = F.substring(text, CODE_DIGITS + 2, _TO_THE_END)
+    usual = after_one_space & ~text.endswith("\n")
+    return F.when(usual, rest).otherwise(F.regexp_extract(text, _FACILITY, 1))
 
 
 def is_standard_care(text: Column) -> Column:
-    return _matches(text, _CARE_CODE)
+    """Whether the text is one of the seven standard care codes, with or without padding."""
+    return text.isNotNull() & (text.isin(*STANDARD_CARE_CODES) | text.rlike(_CARE_CODE))
 
 
 def care_category(code: Column) -> Column:

@@ -1,5 +1,7 @@
 """White space, lengths and comparison keys of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def words(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)))
 
 
+def hash_of(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's own passes over nulls, so their places are added."""
+    return F.xxhash64(F.lit(seed), *map(F.isnull, columns), *columns)
+
+
 def digest(value: Column) -> Column:
     """A 32-byte fingerprint of an array or struct, to shuffle in place of the value itself."""
     return F.unhex(F.sha2(F.to_json(value), 256))

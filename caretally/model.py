@@ -157,9 +157,12 @@ VIEW_COLUMNS = {
 OUTPATIENT = "Ambulatorial"
 EMERGENCY = "Emergencia"
 
-# The standard care types: code, official label and dashboard category. Labels are spelt as
-# published. Only elective care is outpatient, so "no information" counts as an emergency.
-STANDARD_CARE_TYPES = (
+# A code, its official label and its dashboard category.
+CareType = tuple[str, str, str]
+
+# The standard care types, with labels spelt as published. Only elective care is outpatient, so
+# "no information" counts as an emergency.
+STANDARD_CARE_TYPES: tuple[CareType, ...] = (
     ("01", "Eletivo", OUTPATIENT),
     ("02", "Urgência", EMERGENCY),
     ("03", "Acidente no local trabalho ou a serviço da empresa", EMERGENCY),

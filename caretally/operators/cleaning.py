@@ -1,14 +1,15 @@
 """Turning raw extract rows into typed rows, and naming what is wrong with the others.
 
 A row is *kept* if its facility field is well-formed, and *sound* if it has none of the seven
-:func:`defects`. Nothing here shuffles, so all of it also runs on streams.
+:func:`defects`. Nothing here shuffles, so all of it also runs on streams. The expressions are
+large and never change, so each is built once.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +28,23 @@ STRIPPED_FIELDS = (
 )
 
 
+@cache
 def is_kept() -> Column:
     return fields.is_facility(F.col("estabelecimento_cnes"))
 
 
-def _cleaned_fields() -> dict[str, Column]:
-    facility = F.col("estabelecimento_cnes")
-    cleaned = {
-        "competencia": fields.parse_month(F.col("ano_mes")),
-        "cnes_codigo": fields.facility_code(facility),
-        "nome": fields.facility_name(facility),
-    }
-    for name in RAW_FIELDS[2:]:
-        cleaned[name] = strip(F.col(name)) if name in STRIPPED_FIELDS else F.col(name)
-    cleaned["quantidade"] = fields.parse_quantity(F.col("quantidade"))
-    return cleaned
+@cache
+def _cleaned(name: str) -> tuple[Column, ...]:
+    """The columns that a raw field becomes. Any other column stays as it is."""
+    raw = F.col(name)
+    if name == "ano_mes":
+        return (fields.parse_month(raw).alias("competencia"),)
+    if name == "estabelecimento_cnes":
+        code, label = fields.facility_code(raw), fields.facility_name(raw)
+        return code.alias(FACILITY.code), label.alias("nome")
+    if name == "quantidade":
+        return (fields.parse_quantity(raw).alias(name),)
+    return (strip(raw).alias(name) if name in STRIPPED_FIELDS else raw,)
 
 
 def _overlong(raw: Column, cleaned: Column, limit: int) -> Column:
@@ -59,7 +62,8 @@ def _unfit(limits: Mapping[str, int]) -> Column:
     return F.coalesce(any_of(overlong), F.lit(True))
 
 
-def defects() -> dict[str, Column]:
+@cache
+def defects() -> Mapping[str, Column]:
     """The seven defects of a raw row, as conditions that are never null."""
     facility = F.col("estabelecimento_cnes")
     long_name = _overlong(facility, fields.facility_name(facility), FACILITY.limits["nome"])
@@ -69,11 +73,12 @@ def defects() -> dict[str, Column]:
         "quantity": F.coalesce(fields.parse_quantity(F.col("quantidade")), F.lit(-1)) < 0,
         "care_type": ~fields.is_standard_care(F.col("cod_carater_atendimento")),
         "fact_text": _unfit(FACT.limits),
-        "name": facility.isNotNull() & long_name,
+        "name": long_name & is_kept(),
         "procedure": _unfit(PROCEDURE.limits),
     }
 
 
+@cache
 def is_sound() -> Column:
     return ~any_of(defects())
 
@@ -82,20 +87,20 @@ def any_of(conditions: Mapping[str, Column]) -> Column:
     return reduce(operator.or_, conditions.values())
 
 
-def names_of(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, in their order, on a row where some do."""
-    joined = F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
-    return F.split(joined, ",")
-
+def rows_meeting(rows: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
+    """The rows on which any of the conditions holds, with the list of those that do.
 
-def _carried(extract: DataFrame) -> list[str]:
-    return [name for name in extract.columns if name not in RAW_FIELDS]
+    A filter followed by a projection would spell the conditions out twice, which makes the
+    generated code too long for the JVM to compile. A generator filters and projects in one.
+    """
+    met = F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
+    unless_none = F.explode(F.array_remove(F.array(met), ""))
+    return rows.withColumn(name, unless_none).withColumn(name, F.split(name, ","))
 
 
 def clean(extract: DataFrame) -> DataFrame:
-    """The cleaned form of rows that are known to be kept. Other columns are carried along."""
-    typed = [value.alias(name) for name, value in _cleaned_fields().items()]
-    return extract.select(*_carried(extract), *typed)
+    """Clean whichever raw fields are there. Only a kept row gets a meaningful code and name."""
+    return extract.select([column for name in extract.columns for column in _cleaned(name)])
 
 
 def kept_rows(extract: DataFrame) -> DataFrame:
@@ -113,13 +118,10 @@ def sound_rows(extract: DataFrame) -> DataFrame:
     return clean(extract.where(is_sound()))
 
 
-def with_defects(extract: DataFrame) -> DataFrame:
-    """The raw rows, each with the list of its ``defects``."""
-    return extract.select(*_carried(extract), names_of(defects()).alias("defects"), *RAW_FIELDS)
-
-
 def unsound_rows(extract: DataFrame) -> DataFrame:
-    return with_defects(extract.where(~is_sound()))
+    """The other rows, raw and each with the list of its ``defects``."""
+    carried = [name for name in extract.columns if name not in RAW_FIELDS]
+    return rows_meeting(extract, defects(), "defects").select(*carried, "defects", *RAW_FIELDS)
 
 
 def with_category(rows: DataFrame) -> DataFrame:

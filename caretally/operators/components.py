@@ -1,11 +1,16 @@
 """Connected components of a graph."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.joins import lookup
+from caretally.parallel import run_together
 from caretally.sources.scratch import materialize
 
+_STEPS_PER_PASS = 3
+
 
 def _step(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) -> DataFrame:
     steps = parents.select(F.col("node").alias(column), F.col("parent").alias("_next"))
@@ -19,14 +24,34 @@ def follow(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) ->
 
 
 def _flattened(parents: DataFrame) -> DataFrame:
-    """Point every node of a forest at its root. Each pass halves the depth."""
+    """Point every node of a forest at its root. Each pass cuts the depth to a quarter."""
     while True:
-        jumped = materialize(_step(parents, "parent", parents, "node"))
+        jumped = parents
+        for _ in range(_STEPS_PER_PASS):
+            jumped = _step(jumped.drop("_next"), "parent", parents, "node")
+        jumped = materialize(jumped)
         parents = jumped.select("node", "parent")
         if jumped.where(F.col("_next").isNotNull()).isEmpty():
             return parents
 
 
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end to its smaller, without loops."""
+    ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
+    return materialize(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
+
+
+def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    half_moved = follow(edges, "left", parents, "right")
+    return _distinct_edges(follow(half_moved, "right", parents, "left"))
+
+
+def _merged(roots: DataFrame | None, parents: DataFrame) -> DataFrame:
+    if roots is None:
+        return parents
+    return materialize(follow(roots, "parent", parents, "node").unionByName(parents))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of (``left``, ``right``) edges, with its component's smallest as ``parent``.
 
@@ -34,17 +59,13 @@ def components(edges: DataFrame) -> DataFrame:
     contracts the resulting trees, which at least halves the nodes every second pass. So a chain
     of any length takes a logarithmic number of passes, and no neighbourhood is ever collected.
     """
-
-    def proper(pairs: DataFrame) -> DataFrame:
-        ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
-        return materialize(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
-
-    edges = proper(edges)
-    roots = edges.toDF("node", "parent").limit(0)
+    edges, roots = _distinct_edges(edges), None
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))
         parents = _flattened(materialize(hooks))
-        roots = materialize(follow(roots, "parent", parents, "node").unionByName(parents))
-        half_moved = follow(edges, "left", parents, "right")
-        edges = proper(follow(half_moved, "right", parents, "left"))
-    return roots
+        edges, roots = run_together(
+            edges.sparkSession,
+            partial(_contracted, edges, parents),
+            partial(_merged, roots, parents),
+        )
+    return edges.toDF("node", "parent") if roots is None else roots

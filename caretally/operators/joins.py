@@ -53,10 +53,10 @@ def lookup(
     ``spread_by`` names columns of ``rows`` that vary within a key. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``. The members may be read twice, so materialize costly ones.
     """
-    keys = _listed(on)
+    keys = listed(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
-    return salted_join(rows, members, keys, how, _listed(spread_by))
+    return salted_join(rows, members, keys, how, listed(spread_by))
 
 
 def salted_join(
@@ -97,8 +97,8 @@ def unmatched(groups: DataFrame, known: DataFrame, on: str | Sequence[str]) -> D
     The optimizer would push a plain anti join below the aggregate, where it shuffles every input
     row by a key that may be hot. An outer join stays where it is written.
     """
-    marked = known.select(*_listed(on), F.lit(True).alias("_known"))
-    return groups.join(marked, _listed(on), "left").where(F.col("_known").isNull()).drop("_known")
+    marked = known.select(*listed(on), F.lit(True).alias("_known"))
+    return groups.join(marked, listed(on), "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def union_all(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -106,5 +106,6 @@ def union_all(frames: Sequence[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
-def _listed(names: str | Sequence[str]) -> list[str]:
+def listed(names: str | Sequence[str]) -> list[str]:
+    """One column name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, Dimension
+from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, CareType, Dimension
 from caretally.operators.joins import lookup, unmatched
 from caretally.operators.ranking import number_rows
 from caretally.operators.source_order import first_rows
+from caretally.parallel import run_together
 
 
-def standard_care_types(
-    spark: SparkSession, care_types: Sequence[tuple[str, str, str]] = STANDARD_CARE_TYPES
-) -> DataFrame:
-    """The (code, label, category) list as incoming rows of one file, in listed order."""
-    entries = F.posexplode(F.lit([list(entry) for entry in care_types])).alias(LINE, "entry")
-    values = [F.col("entry")[place].alias(name) for place, name in enumerate(CARE_TYPE.columns[1:])]
-    listed = spark.range(1, numPartitions=1).select(F.col("id").alias(FILE), entries)
-    return listed.select(FILE, LINE, *values)
+def missing_care_types(
+    stored: DataFrame, care_types: Sequence[CareType] = STANDARD_CARE_TYPES
+) -> list[tuple[int, str, str, str]]:
+    """The dimension rows to append for the listed care types whose code is not stored yet."""
+    code = F.col(CARE_TYPE.code)
+    listed = F.when(code.isin([entry[0] for entry in care_types]), code)
+    known, last_id = stored.agg(F.collect_set(listed), F.zeroifnull(F.max(CARE_TYPE.id))).first()
+    missing = [entry for entry in care_types if entry[0] not in known]
+    return [(number, *entry) for number, entry in enumerate(missing, last_id + 1)]
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
@@ -46,8 +49,12 @@ def new_members(
     the order of those first rows.
     """
     unknown = unknown_first_rows(rows, stored, dimension, file)
-    numbered = number_rows(unknown, [file, LINE], dimension.id)
-    next_id = F.col(dimension.id) + highest_id(stored, dimension.id)
+    numbered, last_id = run_together(
+        rows.sparkSession,
+        partial(number_rows, unknown, [file, LINE], dimension.id),
+        partial(highest_id, stored, dimension.id),
+    )
+    next_id = F.col(dimension.id) + last_id
     return numbered.withColumn(dimension.id, next_id).select(*dimension.columns)
 
 

@@ -9,16 +9,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import month_number
 from caretally.parallel import task_count
+from caretally.sources.literals import literal_table
 
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 10_000_000
 
+_MONTH_SPANS = {"_month": "int", "_size": "bigint", "_start": "bigint"}
 
-def month_sizes(rows: DataFrame) -> dict[int, int]:
-    """The number of rows in each month of ``competencia``, by :func:`month_number`."""
-    return dict(sorted(rows.groupBy(month_number("competencia")).count().collect()))
+
+def month_key() -> Column:
+    """``competencia`` as a number, which is what the sizes of months are listed by."""
+    return F.unix_date("competencia")
 
 
 def spread_months(rows: DataFrame, sizes: Mapping[int, int], row_id: str) -> DataFrame:
@@ -32,12 +34,13 @@ def spread_months(rows: DataFrame, sizes: Mapping[int, int], row_id: str) -> Dat
         return rows.hint("rebalance", "competencia")
     even_share = math.ceil(total / task_count(rows.sparkSession))
     task_rows = min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-
-    def of_month(values: list[int]) -> Column:
-        entries = ", ".join(f"{month}, {value}L" for month, value in zip(sizes, values))
-        return F.expr(f"map({entries})")[month_number("competencia")]
-
-    start, size = of_month([0, *accumulate(sizes.values())]), of_month(list(sizes.values()))
-    place = start + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), size)
-    dealt = rows.withColumn("_task", F.floor(place / task_rows).cast("int"))
-    return dealt.repartitionById(math.ceil(total / task_rows), "_task").drop("_task")
+    spans = list(zip(sizes, sizes.values(), accumulate(sizes.values(), initial=0)))
+    one_per_month = F.broadcast(literal_table(rows.sparkSession, spans, _MONTH_SPANS))
+    place = F.col("_start") + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), "_size")
+    return (
+        rows.withColumn("_month", month_key())
+        .join(one_per_month, "_month", "left")
+        .select(*rows.columns, F.floor(place / task_rows).cast("int").alias("_task"))
+        .repartitionById(math.ceil(total / task_rows), "_task")
+        .drop("_task")
+    )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.sources.literals import literal_array
 from caretally.sources.scratch import materialize
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a task from 0.
@@ -30,17 +31,6 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def offsets(rows: DataFrame, key: str, size: Column) -> DataFrame:
-    """Each key with ``_offset``, the summed size of the rows with a smaller key.
-
-    This is for keys with few values, such as files or tasks: one row for each is collected, and
-    the result is marked for broadcast.
-    """
-    sums = rows.groupBy(key).agg(F.sum(size).alias("size")).toArrow().sort_by(key)
-    before = pc.subtract(pc.cumulative_sum(sums["size"]), sums["size"])
-    return F.broadcast(rows.sparkSession.createDataFrame(sums.set_column(1, "_offset", before)))
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, by an order that leaves no ties.
 
@@ -52,5 +42,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: place_in_range})
     )
-    offset = ranged.join(offsets(ranged, "_range", F.lit(1)), "_range")
-    return offset.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
+    if len(ranged.inputFiles()) > 1:
+        sizes = dict(ranged.groupBy("_range").count().collect())
+        in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+        offset = literal_array([0, *accumulate(in_order)], "bigint")[F.col("_range")]
+        ranged = ranged.withColumn(name, F.col(name) + offset)
+    return ranged.drop("_range")

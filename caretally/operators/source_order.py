@@ -16,74 +16,94 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
-from caretally.operators.joins import fits_broadcast
-from caretally.operators.ranking import offsets
+from caretally.operators.joins import fits_broadcast, listed
+from caretally.sources.literals import literal_table
 from caretally.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
 
+# The number of a word, and how many of its lines exist.
+WORD = "_word"
+ROWS = "_rows"
+
 _WORD_BITS = 6
-# Running counts are summed in levels, each window over at most 2**20 rows of the level below.
-_LEVEL_BITS = (20, 20)
+# No window holds more than 2**20 rows. Longer or sparser files are summed in several levels.
+_WINDOW_BITS = 20
 
 
-def _word() -> Column:
-    return F.shiftright(LINE, _WORD_BITS).alias("_word")
+def word_of_line() -> Column:
+    return F.shiftright(LINE, _WORD_BITS)
 
 
 def _line_bit() -> Column:
     return F.expr(f"shiftleft(1L, CAST({LINE} & 63 AS INT))")
 
 
-def _with_rows_before(
-    counts: DataFrame, file: str, levels: Sequence[int] = _LEVEL_BITS
-) -> DataFrame:
-    """Add ``_before``: the sum of ``_rows`` over the same file's lower values of ``_word``."""
-    if not levels:
-        top = Window.partitionBy(file).orderBy("_word")
-        return counts.withColumn("_before", F.sum("_rows").over(top) - F.col("_rows"))
-    grouped = counts.withColumn("_parent", F.shiftright("_word", levels[0]))
-    parents = grouped.groupBy(file, F.col("_parent").alias("_word")).agg(
-        F.sum("_rows").alias("_rows")
-    )
-    starts = _with_rows_before(parents, file, levels[1:]).select(
-        file, F.col("_word").alias("_parent"), F.col("_before").alias("_offset")
-    )
-    so_far = F.sum("_rows").over(Window.partitionBy(file, "_parent").orderBy("_word"))
-    return (
-        grouped.withColumn("_before", so_far - F.col("_rows"))
-        .join(starts, [file, "_parent"])
-        .withColumn("_before", F.col("_before") + F.col("_offset"))
-        .drop("_parent", "_offset")
+def word_contents() -> list[Column]:
+    """The aggregates that make a word of the rows with one :func:`word_of_line`."""
+    return [F.bit_or(_line_bit()).alias("_lines"), F.count("*").alias(ROWS)]
+
+
+def _with_rows_before(counts: DataFrame, file: str, span: int) -> DataFrame:
+    """Add ``_before``: the rows in the same file's lower words, which lie within ``span``."""
+    if span >> _WINDOW_BITS == 0:
+        so_far = F.sum(ROWS).over(Window.partitionBy(file).orderBy(WORD))
+        return counts.withColumn("_before", so_far - F.col(ROWS))
+    grouped = counts.withColumn("_parent", F.shiftright(WORD, _WINDOW_BITS))
+    parents = grouped.groupBy(file, F.col("_parent").alias(WORD)).agg(F.sum(ROWS).alias(ROWS))
+    starts = _with_rows_before(parents, file, span >> _WINDOW_BITS).select(
+        file, F.col(WORD).alias("_parent"), F.col("_before").alias("_offset")
     )
+    so_far = F.sum(ROWS).over(Window.partitionBy(file, "_parent").orderBy(WORD))
+    within = grouped.withColumn("_before", so_far - F.col(ROWS))
+    return _offset_by(within, starts, [file, "_parent"]).drop("_parent")
+
+
+def _offset_by(counts: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
+    moved = counts.join(starts, keys).withColumn("_before", F.col("_before") + F.col("_offset"))
+    return moved.drop("_offset")
+
+
+def index_words(words: DataFrame, file: str = FILE, *, per_file: bool = False) -> DataFrame:
+    """Make stored words a line index, counting through all files or within each."""
+    spans = words.groupBy(file).agg(F.sum(ROWS), F.max(WORD) - F.min(WORD))
+    starts, rows_before, widest = [], 0, 0
+    for file_id, rows, span in sorted(spans.collect()):
+        starts.append((file_id, rows_before))
+        rows_before, widest = rows_before + rows, max(widest, span)
+    needed = [name for name in (file, WORD, ROWS, "_lines", "_marked") if name in words.columns]
+    index = _with_rows_before(words.select(needed), file, widest)
+    if not per_file:
+        one_per_file = literal_table(words.sparkSession, starts, {file: "long", "_offset": "long"})
+        index = _offset_by(index, F.broadcast(one_per_file), [file])
+    return materialize(index)
 
 
 def line_index(
     rows: DataFrame, file: str = FILE, *, per_file: bool = False, marked: Column | None = None
 ) -> DataFrame:
-    """The materialized line index of the rows, counting through all files or within each.
+    """The stored line index of the rows.
 
     With ``marked``, a second mask records the rows for which that condition holds.
     """
-    masks = [F.bit_or(_line_bit()).alias("_lines")]
+    contents = word_contents()
     if marked is not None:
-        masks.append(F.bit_or(F.when(marked, _line_bit()).otherwise(0)).alias("_marked"))
-    words = materialize(rows.groupBy(file, _word()).agg(*masks, F.count("*").alias("_rows")))
-    if per_file:
-        return materialize(_with_rows_before(words, file))
-    index = _with_rows_before(words, file).join(offsets(words, file, F.col("_rows")), file)
-    return materialize(index.withColumn("_before", F.col("_before") + F.col("_offset")))
+        contents.append(F.bit_or(F.when(marked, _line_bit()).otherwise(0)).alias("_marked"))
+    words = materialize(rows.groupBy(file, word_of_line().alias(WORD)).agg(*contents))
+    return index_words(words, file, per_file=per_file)
 
 
 def with_ordinal(rows: DataFrame, index: DataFrame, name: str, file: str = FILE) -> DataFrame:
-    """Add each row's place, from 1, among the rows that the index was built from."""
-    words = index.select(file, "_word", "_lines", "_before")
+    """The rows whose line is in the index, each with its place there, from 1."""
+    words = index.select(file, WORD, "_lines", "_before")
     if fits_broadcast(words):
         words = F.broadcast(words)
+    # The line's own bit becomes the sign, and those of later lines fall off.
     up_to_line = F.expr(f"shiftleft(_lines, CAST(63 - ({LINE} & 63) AS INT))")
     return (
-        rows.select("*", _word())
-        .join(words, [file, "_word"])
+        rows.withColumn(WORD, word_of_line())
+        .join(words, [file, WORD])
+        .where(up_to_line < 0)
         .select(*rows.columns, (F.col("_before") + F.bit_count(up_to_line)).alias(name))
     )
 
@@ -99,14 +119,14 @@ def blocks(index: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     Gives ``block_no``, ``first_linha``, ``last_linha``, ``rows_read`` and ``rows_marked``. Only the
     words at the edge of a block are taken apart line by line, to find where it starts and ends.
     """
-    first, last = F.col("_before") + 1, F.col("_before") + F.col("_rows")
+    first, last = F.col("_before") + 1, F.col("_before") + F.col(ROWS)
     at_edge = block_of(first - 1, block_rows) != block_of(last + 1, block_rows)
     inner = index.where(~at_edge).select(
         FILE,
         block_of(first, block_rows).alias("block_no"),
         # The highest line of the word, in case the file ends here.
-        (F.shiftleft("_word", _WORD_BITS) + (F.length(F.bin("_lines")) - 1)).alias(LINE),
-        "_rows",
+        (F.shiftleft(WORD, _WORD_BITS) + (F.length(F.bin("_lines")) - 1)).alias(LINE),
+        ROWS,
         F.bit_count("_marked").alias("_marks"),
     )
     ordinal = F.col("_before") + F.bit_count(F.expr("shiftleft(_lines, 63 - _bit)"))
@@ -117,8 +137,8 @@ def blocks(index: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         .select(
             FILE,
             block_of(ordinal, block_rows).alias("block_no"),
-            (F.shiftleft("_word", _WORD_BITS) + F.col("_bit")).alias(LINE),
-            F.lit(1).alias("_rows"),
+            (F.shiftleft(WORD, _WORD_BITS) + F.col("_bit")).alias(LINE),
+            F.lit(1).alias(ROWS),
             F.bit_get("_marked", "_bit").alias("_marks"),
         )
     )
@@ -128,20 +148,21 @@ def blocks(index: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         .agg(
             F.min(LINE).alias("first_linha"),
             F.max(LINE).alias("last_linha"),
-            F.sum("_rows").alias("rows_read"),
+            F.sum(ROWS).alias("rows_read"),
             F.sum("_marks").alias("rows_marked"),
         )
     )
 
 
 def first_rows(
-    rows: DataFrame, key: str, attributes: Sequence[str], file: str = FILE
+    rows: DataFrame, key: str | Sequence[str], attributes: Sequence[str], file: str = FILE
 ) -> DataFrame:
     """The position and attributes of each key's first row in source order.
 
     Repeats of a key mostly agree in their attributes, so a hash aggregate collapses them before
     the slower comparison of whole rows.
     """
-    variants = rows.groupBy(key, file, *attributes).agg(F.min(LINE).alias(LINE))
+    keys = listed(key)
+    variants = rows.groupBy(*keys, file, *attributes).agg(F.min(LINE).alias(LINE))
     first = F.min(F.struct(file, LINE, *attributes))
-    return variants.groupBy(key).agg(first.alias("_first")).select(key, "_first.*")
+    return variants.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")

@@ -7,14 +7,15 @@ could not be stored. An *offence* is one row breaking one rule; a row with an of
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.fields import is_integer
+from caretally.functions.fields import facility_code, is_integer
 from caretally.model import FACILITY, FILE, LINE, PROCEDURE, Dimension
-from caretally.operators import cleaning, constraints
-from caretally.operators.joins import union_all
+from caretally.operators import cleaning
+from caretally.operators.joins import union_all, unmatched
 from caretally.operators.source_order import first_rows
 
 RULE_NAMES = (
@@ -31,7 +32,8 @@ RULE_NAMES = (
 _MEMBER_RULES = {FACILITY: "name", PROCEDURE: "procedure"}
 
 
-def _row_rules() -> dict[str, Column]:
+@cache
+def _row_rules() -> Mapping[str, Column]:
     """Unreadable months and quantities count on every row, the other rules on kept rows only."""
     defects, kept = cleaning.defects(), cleaning.is_kept()
     no_month, integer = F.col("ano_mes").isNull(), is_integer(F.col("quantidade"))
@@ -48,27 +50,35 @@ def _row_rules() -> dict[str, Column]:
 
 def row_offences(extract: DataFrame, file: str = FILE) -> DataFrame:
     """``rule_name`` and position of the offences that a raw row commits by itself."""
-    rules = _row_rules()
-    broken = F.explode_outer(cleaning.names_of(rules)).alias("rule_name")
-    return extract.where(cleaning.any_of(rules)).select(broken, file, LINE)
+    offenders = cleaning.rows_meeting(extract, _row_rules(), "rules")
+    return offenders.select(F.explode_outer("rules").alias("rule_name"), file, LINE)
 
 
 def member_offences(
-    kept: DataFrame, stored: Mapping[Dimension, DataFrame] | None = None, file: str = FILE
+    extract: DataFrame, stored: Mapping[Dimension, DataFrame] | None = None, file: str = FILE
 ) -> DataFrame:
-    """``rule_name`` and position of the rows that would insert a null or over-long attribute.
+    """``rule_name`` and position of the raw rows that would insert a null or over-long attribute.
 
-    Only the first row of a code that is not stored yet is ever inserted, so only it can offend.
+    Only the first kept row of a code that is not stored yet is ever inserted, so only it offends.
     """
-    found = []
-    for dimension, rule in _MEMBER_RULES.items():
-        unfit = F.coalesce(cleaning.any_of(constraints.overruns(dimension)), F.lit(True))
-        coded = kept.where(F.col(dimension.code).isNotNull()).withColumn("_unfit", unfit)
-        offenders = first_rows(coded, dimension.code, ["_unfit"], file).where("_unfit")
-        if stored is not None:
-            offenders = offenders.join(stored[dimension], dimension.code, "left_anti")
-        found.append(offenders.select(F.lit(rule).alias("rule_name"), file, LINE))
-    return union_all(found)
+    defects = cleaning.defects()
+    offers = [
+        F.struct(F.lit(rule).alias("rule_name"), code.alias("code"), defects[rule].alias("unfit"))
+        for rule, code in [
+            (_MEMBER_RULES[FACILITY], facility_code(F.col("estabelecimento_cnes"))),
+            (_MEMBER_RULES[PROCEDURE], F.col(PROCEDURE.code)),
+        ]
+    ]
+    member = ["rule_name", "code"]
+    offered = extract.where(cleaning.is_kept()).select(file, LINE, F.inline(F.array(*offers)))
+    offenders = first_rows(offered.dropna(subset="code"), member, ["unfit"], file).where("unfit")
+    if stored is not None:
+        known = [
+            stored[dimension].select(F.lit(rule), dimension.code).toDF(*member)
+            for dimension, rule in _MEMBER_RULES.items()
+        ]
+        offenders = unmatched(offenders, union_all(known), member)
+    return offenders.select("rule_name", file, LINE)
 
 
 def count_offences(offences: DataFrame, file: str = FILE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caretally.model import EXTRACT, FACILITY, FILE, LINE, PROCEDURE
 from caretally.operators import cleaning
 from caretally.operators.dashboard import NAME, POINT, SPECIALTY
+from caretally.operators.grouping import aggregate_together
 from caretally.operators.joins import lookup
 from caretally.operators.source_order import first_rows
 from caretally.operators.star import one_of
@@ -20,9 +21,9 @@ from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_table
 
 
-def _labels(rows: DataFrame, code: str, label: str, chosen: Sequence[str] | None) -> DataFrame:
+def _labels(spellings: DataFrame, code: str, label: str, chosen: Sequence[str] | None) -> DataFrame:
     """The chosen members of a dimension, each labelled by its first row as a load would."""
-    members = first_rows(rows, code, [label]).select(code, label)
+    members = first_rows(cleaning.clean(spellings), code, [label]).select(code, label)
     return materialize(members.where(one_of(label, chosen)))
 
 
@@ -33,23 +34,27 @@ def series_from_extract(
 ) -> DataFrame:
     """Attendances by facility name, specialty, month and category, from the sound rows.
 
-    The figures are those that a load followed by a query gives. The star in between is joined on
-    natural keys, since nobody will see its ids.
+    The figures are those that a load followed by a query gives. One scan finds the members and a
+    second sums the rows, joined on natural keys since nobody will see their ids.
     """
-    sound = cleaning.with_category(cleaning.sound_rows(extract))
-    rows = materialize(
-        sound.withColumnsRenamed({"nome": NAME, "grupo": SPECIALTY}).select(
-            FILE, LINE, FACILITY.code, NAME, PROCEDURE.code, SPECIALTY, *POINT, "quantidade"
-        )
+    sound = extract.where(cleaning.is_sound())
+    of_facilities, of_procedures = aggregate_together(
+        sound,
+        groupings=[[FILE, "estabelecimento_cnes"], [FILE, PROCEDURE.code, "grupo"]],
+        aggregates=[F.min(LINE).alias(LINE)],
     )
     names, groups = run_together(
         extract.sparkSession,
-        partial(_labels, rows, FACILITY.code, NAME, facilities),
-        partial(_labels, rows, PROCEDURE.code, SPECIALTY, specialties),
+        partial(_labels, of_facilities, FACILITY.code, "nome", facilities),
+        partial(_labels, of_procedures, PROCEDURE.code, "grupo", specialties),
+    )
+    rows = cleaning.with_category(cleaning.clean(sound)).drop("nome", "grupo")
+    grouped = lookup(rows, groups, PROCEDURE.code, spread_by=LINE)
+    return (
+        lookup(grouped, names, FACILITY.code, spread_by=LINE)
+        .groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
+        .agg(F.sum("quantidade").alias("total"))
     )
-    grouped = lookup(rows.drop(NAME, SPECIALTY), groups, PROCEDURE.code, spread_by=LINE)
-    named = lookup(grouped, names, FACILITY.code, spread_by=LINE)
-    return named.groupBy(NAME, SPECIALTY, *POINT).agg(F.sum("quantidade").alias("total"))
 
 
 @report

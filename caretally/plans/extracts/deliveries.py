@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import month_number
-from caretally.functions.text import digest
+from caretally.functions.text import hash_of
 from caretally.model import CSV_LINES, EXTRACT, FILE, FILE_LISTS, RAW_FIELDS
 from caretally.operators.cleaning import sound_rows
 from caretally.operators.joins import union_all
@@ -56,15 +56,17 @@ def lateness(extract: DataFrame, file_lists: DataFrame) -> DataFrame:
 def overlaps(extract: DataFrame) -> DataFrame:
     """For each pair of files with equal raw records, how much of the later one is a repeat.
 
-    Records are shuffled as fingerprints and never joined to each other. Each is reduced to its
-    *spread*, the files it occurs in with its copies there, and equal spreads are counted. Only
-    those few distinct spreads are then expanded to pairs of files.
+    Records are shuffled as 128-bit fingerprints and never joined to each other. Each is reduced to
+    its *spread*, the files it occurs in with its copies there, and equal spreads are counted. Only
+    those few distinct spreads are then expanded to the pairs of files that make up the result.
     """
+    record = {f"hash_{seed}": hash_of(RAW_FIELDS, seed) for seed in (1, 2)}
     spreads = (
-        extract.groupBy(digest(F.array(*RAW_FIELDS)).alias("record"), FILE)
+        extract.withColumns(record)
+        .groupBy(*record, FILE)
         .agg(F.count("*").alias("copies"))
-        .repartition("record")
-        .groupBy("record")
+        .repartition(*record)
+        .groupBy(*record)
         .agg(F.collect_list(F.struct(FILE, "copies")).alias("spread"))
         .where(F.size("spread") > 1)
         .groupBy(F.sort_array("spread").alias("spread"))

@@ -28,9 +28,7 @@ def profile(extract: DataFrame) -> DataFrame:
 
 def dry_run(extract: DataFrame) -> DataFrame:
     """For every rule of a strict load into an empty star, its violations and the first of them."""
-    offences = validation.row_offences(extract).unionByName(
-        validation.member_offences(cleaning.kept_rows(extract))
-    )
+    offences = validation.row_offences(extract).unionByName(validation.member_offences(extract))
     rules = extract.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(validation.RULE_NAMES))).alias("rule_name"),
         F.lit(0).alias("violations"),

@@ -7,7 +7,7 @@ import math
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import array_sum
@@ -15,6 +15,7 @@ from caretally.model import FACILITY, PROCEDURE
 from caretally.operators import neighbours
 from caretally.operators.star import Star
 from caretally.reports import report
+from caretally.sources.literals import literal_array
 from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star
 
@@ -33,7 +34,7 @@ def _mix(star: Star, level: str) -> tuple[DataFrame, int]:
     """
     coded = star[PROCEDURE].where(F.col(level).isNotNull())
     codes = sorted(code for (code,) in coded.select(level).distinct().collect())
-    axis = (F.array_position(F.lit(codes).cast("array<string>"), F.col(level)) - 1).cast("int")
+    axis = (F.array_position(literal_array(codes, "string"), F.col(level)) - 1).cast("int")
     numbered = star.attended().replace(PROCEDURE, coded.withColumn("axis", axis))
     return numbered.totals(CODE, "axis", over=[FACILITY, PROCEDURE]).drop("facts"), len(codes)
 

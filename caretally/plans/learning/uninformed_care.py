@@ -23,7 +23,6 @@ from caretally.model import (
     FACT,
     PROCEDURE,
     STANDARD_CARE_CODES,
-    STAR_TABLES,
     UNINFORMED_CARE,
 )
 from caretally.operators.joins import lookup
@@ -94,7 +93,7 @@ def examples(star: Star) -> DataFrame:
     kind = F.substring_index(caseless(F.ltrim("nome")), " ", 1)
     code = F.col(CARE_TYPE.code)
     tables = {
-        FACT: star[FACT].select("competencia", *[table.id for table in STAR_TABLES]).distinct(),
+        FACT: star[FACT],
         FACILITY: star[FACILITY].withColumns(
             {"facility_kind": F.xxhash64(kind), "facility": F.xxhash64(FACILITY.code)}
         ),
@@ -106,7 +105,7 @@ def examples(star: Star) -> DataFrame:
         .withColumn("label", F.when(code != UNINFORMED_CARE, (code != ELECTIVE_CARE).cast("int"))),
     }
     rows = Star(tables).rows(FACT.id, "competencia", "label", *FEATURES)
-    return rows.withColumn("month", month_number("competencia"))
+    return rows.withColumn("month", month_number("competencia")).drop("competencia").distinct()
 
 
 @dataclass(frozen=True)

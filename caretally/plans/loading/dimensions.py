@@ -1,5 +1,7 @@
 """The dimension steps of a load on their own, to see what a delivery would add or miss."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,20 @@ from caretally.model import (
     Dimension,
 )
 from caretally.operators.cleaning import any_of, kept_rows
-from caretally.operators.members import resolve_ids, standard_care_types
+from caretally.operators.members import resolve_ids
 from caretally.reports import report
 from caretally.sources.tables import read_table
 from caretally.sources.warehouse import Warehouse
 
 
-def trial_insert(stored: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """Add the new codes of ``rows`` to a copy of a dimension, and flag them as ``inserted``."""
+def trial_insert(
+    stored: DataFrame, dimension: Dimension, insert: Callable[[Warehouse], None]
+) -> DataFrame:
+    """Let ``insert`` add to a copy of a dimension, and flag what it added as ``inserted``."""
     warehouse = Warehouse.temporary(stored.sparkSession)
     table = warehouse.table(dimension)
     table.write(stored)
-    warehouse.add_members(dimension, rows)
+    insert(warehouse)
     copied, *added = table.commits()
     return (
         table.read([copied])
@@ -34,25 +38,29 @@ def trial_insert(stored: DataFrame, dimension: Dimension, rows: DataFrame) -> Da
     )
 
 
+def _with_delivered_members(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    incoming = kept_rows(read_table(spark, data_dir, EXTRACT))
+    stored = read_table(spark, data_dir, dimension)
+    return trial_insert(stored, dimension, lambda copy: copy.add_members(dimension, incoming))
+
+
 @report
 def ensure_care_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The care types after inserting the standard ones that are not stored yet."""
     stored = read_table(spark, data_dir, CARE_TYPE)
-    return trial_insert(stored, CARE_TYPE, standard_care_types(spark))
+    return trial_insert(stored, CARE_TYPE, Warehouse.add_care_types)
 
 
 @report
 def upsert_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities after inserting the extracts' new codes, each with its first name."""
-    incoming = kept_rows(read_table(spark, data_dir, EXTRACT))
-    return trial_insert(read_table(spark, data_dir, FACILITY), FACILITY, incoming)
+    return _with_delivered_members(spark, data_dir, FACILITY)
 
 
 @report
 def upsert_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures after inserting the extracts' new codes, each as its first row has it."""
-    incoming = kept_rows(read_table(spark, data_dir, EXTRACT))
-    return trial_insert(read_table(spark, data_dir, PROCEDURE), PROCEDURE, incoming)
+    return _with_delivered_members(spark, data_dir, PROCEDURE)
 
 
 @report

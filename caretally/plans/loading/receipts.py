@@ -1,12 +1,20 @@
 """Receipts: what each load has read of each file, so that no line is loaded twice or lost."""
 
+from collections import defaultdict
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions.text import hash_of
 from caretally.model import FILE, LINE, RAW_FIELDS
-from caretally.operators.joins import lookup, unmatched
+from caretally.operators.joins import lookup
+from caretally.sources.literals import literal_table
 from caretally.sources.warehouse import Warehouse
 
+# What a stretch of a file is recognised by when it comes again.
+_STRETCH = (FILE, "last_linha", "rows_read", "checksum")
+
 
 class ChangedFile(ValueError):
     """A file does not hold the lines that were loaded under its id before."""
@@ -16,11 +24,10 @@ class ChangedFile(ValueError):
         self.file_id = file_id
 
 
-def evidence() -> list[Column]:
-    """The aggregates by which a stretch of raw rows is recognised when it comes again."""
-    # A hash passes over nulls, so they are given a value that keeps the other fields in place.
-    fields = [F.coalesce(name, F.lit("\0")) for name in RAW_FIELDS]
-    return [F.count("*").alias("rows_read"), F.bit_xor(F.xxhash64(LINE, *fields)).alias("checksum")]
+@cache
+def fingerprint() -> Column:
+    """A hash of a raw row. The checksum of a stretch of rows is the XOR of theirs."""
+    return hash_of([LINE, *RAW_FIELDS])
 
 
 def unread_rows(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
@@ -29,21 +36,36 @@ def unread_rows(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     The other rows must be exactly what those loads read. If they are not, because the file was
     edited, shares its id with another or arrived out of order, :class:`ChangedFile` is raised
     instead of skipping rows that were never stored.
+
+    One row for each file and load is collected. File ids are spelt out in the filters, so that
+    the check skips the new files and the load skips the old ones.
     """
-    receipts = warehouse.receipts().where(F.col(FILE).isNotNull())
-    if receipts.isEmpty():
+    loads = warehouse.loads()
+    if not loads:
         return extract
-    marks = receipts.groupBy(FILE).agg(F.collect_list("last_linha").alias("_marks"))
-    marked = lookup(extract, marks, FILE, "left", spread_by=LINE)
-    was_read = F.col(LINE) <= F.array_max("_marks")
+    read = set(warehouse.receipts(loads).select(*_STRETCH).dropna().collect())
+    if not read:
+        return extract
+    marks = defaultdict(list)
+    for stretch in read:
+        marks[stretch[FILE]].append(stretch.last_linha)
+    types = {FILE: "bigint", "_marks": "array<bigint>"}
+    known = literal_table(warehouse.spark, list(marks.items()), types)
+    marked = lookup(extract, known, FILE, "left", spread_by=LINE)
+
     own_mark = F.array_min(F.filter("_marks", lambda mark: mark >= F.col(LINE)))
-    # The ids are spelt out so that the scan can skip the files that are new.
-    known = [file_id for (file_id,) in marks.select(FILE).collect()]
-    replayed = (
-        marked.where(F.col(FILE).isin(known) & was_read)
+    offered = (
+        marked.where(F.col(FILE).isin(list(marks)))
         .groupBy(FILE, own_mark.alias("last_linha"))
-        .agg(*evidence())
+        .agg(F.count("*"), F.bit_xor(fingerprint()))
+        .collect()
     )
-    if changed := unmatched(replayed, receipts, replayed.columns).first():
-        raise ChangedFile(changed[FILE])
-    return marked.where(F.col("_marks").isNull() | ~was_read).drop("_marks")
+    grown = {stretch[FILE] for stretch in offered if stretch.last_linha is None}
+    for stretch in offered:
+        if stretch.last_linha is not None and stretch not in read:
+            raise ChangedFile(stretch[FILE])
+
+    if grown:
+        was_read = F.col(LINE) <= F.array_max("_marks")
+        extract = marked.where(F.col("_marks").isNull() | ~was_read).drop("_marks")
+    return extract.where(~F.col(FILE).isin(list({stretch[FILE] for stretch in offered} - grown)))

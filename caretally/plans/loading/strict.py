@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.validation import count_offences
-from caretally.plans.loading.batch import Batch, stage, store, store_care_types
+from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.sources import csv_extracts, scratch
 from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.literals import literal_array
 from caretally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def load_lists(
     ids = [file.file_id for files in lists.values() for file in files]
     if len(ids) != len(set(ids)):
         raise ValueError("A file may be listed only once")
-    store_care_types(warehouse)
+    warehouse.add_care_types()
     results = {}
     for list_id, files in lists.items():
         missing = csv_extracts.missing_files(spark, files)
@@ -89,9 +90,10 @@ class _Run:
 
     def load(self) -> None:
         files = [file for _, file in self.queue]
-        place = F.array_position(F.lit([file.file_id for file in files]), F.col(FILE)) - 1
+        ids = literal_array([file.file_id for file in files], "bigint")
+        place = F.array_position(ids, F.col(FILE)) - 1
         lines = csv_extracts.read_files(self.warehouse.spark, files).withColumn(_PLACE, place)
-        batch = self._stage(csv_extracts.records(lines))
+        batch = self._unread(csv_extracts.records(lines))
         self._judge(batch, csv_extracts.broken_lines(lines).where(self._standing()))
         receipt = store(self.warehouse, batch.where(self._standing()))
         loaded = dict(receipt.select(FILE, "rows_loaded").collect())
@@ -99,12 +101,12 @@ class _Run:
             if self.results[list_id].accepted:
                 self.results[list_id].rows_loaded[file.file_id] = loaded.get(file.file_id, 0)
 
-    def _stage(self, records: DataFrame) -> Batch:
-        """Stage the unread records, refusing each list with a file that changed since its load."""
+    def _unread(self, records: DataFrame) -> Batch:
+        """The unread records, after refusing each list with a file that changed since its load."""
         while True:
             try:
                 standing = records.where(self._standing())
-                return stage(self.warehouse, standing, strict=True, file=_PLACE)
+                return Batch.unread(self.warehouse, standing, strict=True, file=_PLACE)
             except ChangedFile as changed:
                 for list_id, file in self.queue:
                     if file.file_id == changed.file_id:

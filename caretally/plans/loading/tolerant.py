@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from caretally.model import EXTRACT, FILE, FILE_LISTS
 from caretally.operators import cleaning
-from caretally.parallel import run_together
-from caretally.plans.loading.batch import stage, store
+from caretally.plans.loading.batch import Batch, store
 from caretally.reports import report
-from caretally.sources import scratch
 from caretally.sources.tables import read_star, read_table
 from caretally.sources.warehouse import Warehouse
 
@@ -19,8 +17,7 @@ def load(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     Sound rows become facts, numbered in source order after the stored ones. The others go to the
     quarantine with their defects and create no member.
     """
-    with scratch.scope(warehouse.spark):
-        return store(warehouse, stage(warehouse, extract))
+    return store(warehouse, Batch.unread(warehouse, extract))
 
 
 def reconcile(warehouse: Warehouse, extract: DataFrame, file_lists: DataFrame) -> DataFrame:
@@ -28,11 +25,9 @@ def reconcile(warehouse: Warehouse, extract: DataFrame, file_lists: DataFrame) -
 
     The extract and the fact table are counted independently of the load's own receipts.
     """
-    defects = cleaning.defects()
-    dropped = defects.pop("facility")
-    outcome = F.when(dropped, "dropped").when(cleaning.any_of(defects), "rejected")
+    outcome = F.when(cleaning.is_sound(), "sound").when(cleaning.is_kept(), "rejected")
     delivered = (
-        extract.select(FILE, outcome.alias("outcome"))
+        extract.select(FILE, outcome.otherwise("dropped").alias("outcome"))
         .groupBy(FILE)
         .agg(
             F.count("*").alias("raw_rows"),
@@ -66,13 +61,8 @@ def load_star_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the extracts to a copy of the stored star and return the new facts."""
     warehouse = Warehouse.temporary(spark)
-    with scratch.scope(spark):
-        batch, _ = run_together(
-            spark,
-            lambda: stage(warehouse, read_table(spark, data_dir, EXTRACT)),
-            lambda: warehouse.import_star(read_star(spark, data_dir)),
-        )
-        store(warehouse, batch)
+    warehouse.import_star(read_star(spark, data_dir))
+    load(warehouse, read_table(spark, data_dir, EXTRACT))
     return warehouse.facts(warehouse.loads()[1:])
 
 

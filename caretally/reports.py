@@ -15,6 +15,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.session import tuned
+
 Report = Callable[[SparkSession, str], DataFrame]
 
 _REPORTS: dict[str, Report] = {}
@@ -34,9 +36,9 @@ _SHARED_SQL = (
 
 
 def report(function: Report) -> Report:
-    """Offer the function on the command line under its own name."""
-    _REPORTS[function.__name__] = function
-    return function
+    """Make the function an entry point, offered on the command line under its own name."""
+    _REPORTS[function.__name__] = tuned(function)
+    return _REPORTS[function.__name__]
 
 
 def available() -> dict[str, Report]:
@@ -48,7 +50,7 @@ def available() -> dict[str, Report]:
 
 def plain_sql(function: Report) -> str | None:
     """The SQL statement of a report, complete with the definitions it uses, if it has one."""
-    file = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    file = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")
     return with_definitions(file.read_text(encoding="utf-8")) if file.exists() else None
 
 

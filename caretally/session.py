@@ -1,10 +1,11 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Session settings. None of them changes a result, and the library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 START_UP_SETTINGS = {
     "spark.app.name": "caretally",
@@ -21,10 +22,25 @@ TUNING = {
 }
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the given settings, tuned wherever neither they nor the cluster say how."""
-    spark = SparkSession.builder.config(map={**START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply each of the ``TUNING`` settings that neither the user nor the cluster has set."""
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def tuned(entry_point: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an entry point :func:`tune` the session that is its first argument."""
+
+    @wraps(entry_point)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return entry_point(tune(spark), *arguments, **options)
+
+    return run
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A tuned session with the given settings."""
+    builder = SparkSession.builder.config(map={**START_UP_SETTINGS, **(settings or {})})
+    return tune(builder.getOrCreate())

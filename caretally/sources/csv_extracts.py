@@ -59,13 +59,19 @@ def _plain_path(uri: Column) -> Column:
 
 def _parsed(lines: DataFrame, content: Column, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns of each line, and its bytes as twelve fields or as a broken line."""
-    line, record = F.col("_line"), F.col("_record")
-    values = {name: record[place] for place, name in enumerate(RAW_FIELDS)}
+    line, simple, escaped = F.col("_line"), F.col("_simple"), F.col("_escaped")
+    width = len(RAW_FIELDS)
+    contents = {
+        name: F.coalesce(F.get(simple, 2 * place + 1), csv_line.unescape(F.get(escaped, place)))
+        for place, name in enumerate(RAW_FIELDS)
+    }
     return (
         lines.select(*kept, F.decode(content, ENCODING).alias("_line"))
-        .withColumn("_record", csv_line.split_record(line, len(RAW_FIELDS)))
-        .withColumns({**values, BROKEN: F.when(record.isNull(), line)})
-        .drop("_line", "_record")
+        .withColumn("_simple", csv_line.split_at_quotes(line, width))
+        .withColumn("_escaped", F.when(simple.isNull(), csv_line.escaped_fields(line, width)))
+        .withColumns({**contents, BROKEN: F.when(simple.isNull() & escaped.isNull(), line)})
+        .withColumns({name: csv_line.value_of(F.col(name)) for name in RAW_FIELDS})
+        .drop("_line", "_simple", "_escaped")
     )
 
 

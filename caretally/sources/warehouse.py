@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.model import (
@@ -17,16 +17,19 @@ from caretally.model import (
     FACT,
     FILE,
     LINE,
+    STANDARD_CARE_TYPES,
     STAR_TABLES,
+    CareType,
     Dimension,
     Table,
 )
-from caretally.operators.members import new_members
-from caretally.operators.partitioning import month_sizes, spread_months
+from caretally.operators.members import highest_id, missing_care_types, new_members
+from caretally.operators.partitioning import month_key, spread_months
 from caretally.operators.star import Star
 from caretally.parallel import run_together
 from caretally.sources import folders, scratch
 from caretally.sources.commits import MONTH, AppendedTable
+from caretally.sources.literals import literal_table
 
 LOADED_FACT = FACT.with_columns(**{FILE: "bigint", LINE: "bigint"})
 QUARANTINE = Table("quarentena", {**EXTRACT.types, "defects": "array<string>"})
@@ -113,6 +116,16 @@ class Warehouse:
         members = {dimension: self.members(dimension) for dimension in DIMENSIONS}
         return Star({FACT: facts, **members})
 
+    def last_fact_id(self) -> int:
+        """The highest fact id in use, 0 if there is none. The facts themselves are not read."""
+        loads = self.loads()
+        return highest_id(self.receipts(loads), "last_atendimento_id") if loads else 0
+
+    def add_care_types(self, care_types: Sequence[CareType] = STANDARD_CARE_TYPES) -> None:
+        """Insert the listed care types that the dimension lacks; never update a stored one."""
+        if missing := missing_care_types(self.members(CARE_TYPE), care_types):
+            self.table(CARE_TYPE).write(literal_table(self.spark, missing, CARE_TYPE.types))
+
     def add_members(self, dimension: Dimension, rows: DataFrame, file: str = FILE) -> None:
         """Insert the codes of cleaned rows that the dimension lacks; never update a member."""
         with scratch.scope(self.spark):
@@ -120,6 +133,12 @@ class Warehouse:
             if not added.isEmpty():
                 self.table(dimension).write(added)
 
+    def write_receipt(self, files: Sequence[Row], last_fact_id: int, commit: str) -> None:
+        """Record what the load with this commit takes from each file, and where its ids end."""
+        entries = [{**file.asDict(), "last_atendimento_id": last_fact_id} for file in files]
+        rows = [[entry.get(name) for name in RECEIPTS.columns] for entry in entries]
+        self.table(RECEIPTS).write(literal_table(self.spark, rows, RECEIPTS.types), commit)
+
     def commit_facts(self, facts: DataFrame, months: Mapping[int, int], commit: str) -> None:
         """Write facts by month, in tasks of equal size. ``months`` counts the facts of each."""
         arranged = spread_months(facts, months, FACT.id).sortWithinPartitions(*FACT_ORDER)
@@ -133,19 +152,15 @@ class Warehouse:
         """Fill an empty warehouse with a star from elsewhere, keeping its rows and ids."""
         self.require_empty(STAR_TABLES)
         commit = self.table(LOADED_FACT).new_commit()
-        unknown = F.lit(None).cast("bigint")
-        receipt = star[FACT].agg(
-            unknown.alias(FILE),
-            unknown.alias("last_linha"),
-            F.count("*").alias("rows_read"),
-            unknown.alias("checksum"),
-            F.count("*").alias("rows_loaded"),
-            F.max(FACT.id).alias("last_atendimento_id"),
-        )
-        months, *_ = run_together(
+        by_month = star[FACT].groupBy(month_key()).agg(F.count("*"), F.max(FACT.id))
+        counts, *_ = run_together(
             self.spark,
-            partial(month_sizes, star[FACT]),
-            partial(self.table(RECEIPTS).write, receipt, commit),
+            by_month.collect,
             *[partial(self.table(dimension).write, star[dimension]) for dimension in DIMENSIONS],
         )
+        months = {month: facts for month, facts, _ in counts}
+        last_id = max((highest or 0 for *_, highest in counts), default=0)
+        facts = sum(months.values())
+        self.write_receipt([Row(rows_read=facts, rows_loaded=facts)], last_id, commit)
+        unknown = F.lit(None).cast("bigint")
         self.commit_facts(star[FACT].withColumns({FILE: unknown, LINE: unknown}), months, commit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, DIMENSIONS, EXTRACT, FACILITY, PROCEDURE
 from caretally.plans.loading import live
-from caretally.plans.loading.batch import stage, store
+from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.blocks import Fault, load_until_fault
 from caretally.plans.loading.lineage import before_and_after, contributions
 from caretally.plans.loading.monthly_totals import MonthlyTotals
@@ -67,7 +67,7 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, warehouse, extrac
     load(warehouse, extract.where("arquivo_id < 0"))
     facts, members = warehouse.facts().count(), warehouse.members(FACILITY).count()
     with pytest.raises(PowerCut):
-        store(warehouse, stage(warehouse, extract), before_facts=power_cut)
+        store(warehouse, Batch.unread(warehouse, extract), before_facts=power_cut)
     assert warehouse.members(FACILITY).count() > members
     assert warehouse.facts().count() == facts and warehouse.quarantine().isEmpty()
     load(Warehouse(spark, warehouse.root), extract)
