@@ -1,13 +1,18 @@
 """Answering a whole table of dashboard requests at once.
 
-Requests are reduced to their distinct *filter states* and the facts to a *summary*. The two meet
-in equi-joins on the chosen values, so the work grows with what was asked for and never with
-requests times facilities. Filter values stay data throughout.
+Requests are reduced to their distinct *filter states*, and the facts to *cells*, their totals by
+facility name and specialty. A state *picks* the *scopes* that it needs: each facility that it
+chose, or else each specialty that it chose, or else everything. A cell is offered under the scopes
+that it belongs to. The two meet in one equi-join on the scope, so the work grows with what was
+asked for and never with requests times facilities. Filter values stay data throughout.
+
+Wherever a function takes ``rows``, these are view rows or any summary of them with a ``total``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +20,15 @@ from pyspark.sql import functions as F
 from caretally.functions.measures import category_totals
 from caretally.functions.text import digest
 from caretally.operators.dashboard import NAME, SPECIALTY, TOP_COUNT
-from caretally.operators.joins import lookup
+from caretally.operators.joins import fits_broadcast, lookup, salted_join, union_all
 from caretally.operators.ranking import top_per_group
 from caretally.parallel import run_together, task_count
 from caretally.sources.scratch import materialize
 
 STATE = "filter_state"
 
-# A scope is one specialty or all of them. The prefixes keep the two kinds apart.
-_ALL, _ONLY = "*", "="
+# The scope of all facts, and the prefixes that keep the other two kinds of scope apart.
+_EVERYTHING, _FACILITY, _SPECIALTY = "*", "@", "="
 
 
 def _choice(column: str) -> Column:
@@ -38,130 +43,140 @@ def with_state(requests: DataFrame) -> DataFrame:
     return canonical.withColumn(STATE, digest(F.array(*lists)))
 
 
-def filter_states(requests: DataFrame) -> DataFrame:
-    """The distinct filter states, spread over all tasks because each fans out in the joins."""
-    states = with_state(requests).select(STATE, "unidades", "especialidades").distinct()
-    return states.repartition(task_count(requests.sparkSession), STATE)
+def _facility_scope(name: Column) -> Column:
+    return F.concat(F.lit(_FACILITY), name)
 
 
-def _scope(specialty: Column) -> Column:
-    return F.concat(F.lit(_ONLY), specialty)
+def _specialty_scope(specialty: Column) -> Column:
+    return F.concat(F.lit(_SPECIALTY), specialty)
 
 
-def _scopes_wanted() -> Column:
-    return F.coalesce(F.transform("especialidades", _scope), F.array(F.lit(_ALL)))
+def _specialties_wanted() -> Column:
+    return F.coalesce(F.transform("especialidades", _specialty_scope), F.lit([_EVERYTHING]))
 
 
-def _scopes_served() -> Column:
-    return F.array_compact(F.array(F.lit(_ALL), _scope(F.col(SPECIALTY))))
+def _specialties_served() -> Column:
+    """A null specialty gives a null scope, which no pick matches."""
+    return F.array(F.lit(_EVERYTHING), _specialty_scope(F.col(SPECIALTY)))
 
 
-def _state_totals(
-    states: DataFrame, by_name: DataFrame, by_scope: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """``total`` by state and keys.
+def picks_of(requests: DataFrame) -> DataFrame:
+    """Each filter state once for each ``scope`` that it picks, or once with null if it has none.
 
-    States that name facilities read ``by_name``. The others read the far smaller ``by_scope``.
+    The pick of a facility carries the ``especialidades`` that narrow it.
     """
-    picks = states.select(STATE, "especialidades", F.explode("unidades").alias(NAME))
-    named = lookup(picks, by_name, NAME, spread_by=STATE).where(
-        F.col("especialidades").isNull() | F.array_contains("especialidades", F.col(SPECIALTY))
-    )
-    scopes = states.where(F.col("unidades").isNull()).select(
-        STATE, F.explode(_scopes_wanted()).alias("scope")
+    states = with_state(requests).select(STATE, "unidades", "especialidades").distinct()
+    scopes = F.coalesce(F.transform("unidades", _facility_scope), _specialties_wanted())
+    narrowing = F.when(F.col("unidades").isNotNull(), F.col("especialidades"))
+    return materialize(
+        states.select(
+            STATE, narrowing.alias("especialidades"), F.explode_outer(scopes).alias("scope")
+        )
     )
-    unnamed = lookup(scopes, materialize(by_scope), "scope", spread_by=STATE)
 
-    def added(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(STATE, *keys).agg(F.sum("total").alias("total"))
-
-    return added(named).unionByName(added(unnamed))
 
+def _picked_totals(
+    picks: DataFrame, cells: DataFrame, scopes: Column, keys: Sequence[str]
+) -> DataFrame:
+    """``total`` by state and keys, over the cells whose ``scopes`` the state picks.
 
-def totals_by_state(states: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``total`` for each state and value of ``keys``, from a stored summary that has those keys."""
-    by_scope = (
-        summary.select(F.explode(_scopes_served()).alias("scope"), *keys, "total")
-        .groupBy("scope", *keys)
-        .agg(F.sum("total").alias("total"))
+    A popular scope is spread over tasks either way: by its cells if the picks are broadcast, and
+    by its states if they are not.
+    """
+    offered = cells.select(F.explode(scopes).alias("scope"), SPECIALTY, *keys, "total")
+    if fits_broadcast(picks):
+        picked = offered.join(F.broadcast(picks), "scope")
+    else:
+        picked = salted_join(picks, offered, ["scope"], "inner", spread_by=[STATE])
+    narrowing = F.col("especialidades")
+    matching = picked.where(narrowing.isNull() | F.array_contains(narrowing, F.col(SPECIALTY)))
+    return matching.groupBy(STATE, *keys).agg(F.sum("total").alias("total"))
+
+
+def cells_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``total`` by facility name, specialty and keys, and the same ``overall`` facilities."""
+    grain = [SPECIALTY, *keys]
+    return rows.groupingSets([[NAME, *grain], grain], NAME, *grain).agg(
+        (F.grouping(NAME) == 1).alias("overall"), F.sum("total").alias("total")
     )
-    return _state_totals(states, summary.select(NAME, SPECIALTY, *keys, "total"), by_scope, keys)
 
 
-def contenders(cells: DataFrame, count: int) -> DataFrame:
-    """Keep the facilities that can be among the ``count`` busiest for some set of specialties.
+def totals_by_state(picks: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``total`` for each state and value of the keys, from the :func:`cells_of` those keys."""
+    own = F.array(_facility_scope(F.col(NAME)))
+    scopes = F.when(F.col("overall"), _specialties_served()).otherwise(own)
+    return _picked_totals(picks, cells, scopes, keys)
+
+
+def with_contention(cells: DataFrame, count: int) -> DataFrame:
+    """Add ``contends``: whether some set of specialties can put the facility in the top ``count``.
 
     ``cells`` holds one total for each name and specialty. A specialty's *floor* is a total that
     ``count`` facilities reach in every set that contains it. A facility can make the list of a set
     only by reaching the highest floor among its own specialties in that set, and so only with
     specialties whose floors are no higher. One that can do that nowhere is never listed, and
-    dropping it changes no answer.
+    leaving it out changes no answer.
     """
     facility = Window.partitionBy(NAME)
     gain, loss = F.greatest("total", F.lit(0)), F.least("total", F.lit(0))
-    assured = cells.withColumn("floor", gain + F.sum(loss).over(facility))
+    # As a struct, a null specialty is a key like any other.
+    keyed = cells.withColumn("key", F.struct(SPECIALTY))
+    assured = keyed.withColumn("floor", gain + F.sum(loss).over(facility))
     floors = (
-        top_per_group(assured, [SPECIALTY], [F.desc("floor")], count)
+        top_per_group(assured, ["key"], [F.desc("floor")], count)
         .where(F.col("rank_no") == count)
-        .select(SPECIALTY, "floor")
+        .select("key", "floor")
     )
     reaches = F.coalesce(F.sum(gain).over(facility.orderBy("floor")) >= F.col("floor"), F.lit(True))
     return (
-        lookup(cells, materialize(floors), SPECIALTY, "left", spread_by=NAME)
+        lookup(keyed, floors, "key", "left", spread_by=NAME)
         .withColumn("reaches", reaches)
-        .withColumn("contends", F.max("reaches").over(facility))
-        .where("contends")
-        .select(*cells.columns)
+        .select(*cells.columns, F.max("reaches").over(facility).alias("contends"))
     )
 
 
-def top_by_state(states: DataFrame, summary: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """``top`` for each state that matches something: its busiest facilities, in ranking order."""
-    cells = materialize(summary.groupBy(NAME, SPECIALTY).agg(F.sum("total").alias("total")))
-    ranking = [F.desc("total"), NAME]
-    overall = cells.groupBy(NAME).agg(F.sum("total").alias("total")).orderBy(*ranking).limit(count)
-    by_scope = (
-        contenders(cells.where(F.col(SPECIALTY).isNotNull()), count)
-        .select(_scope(F.col(SPECIALTY)).alias("scope"), NAME, "total")
-        .unionByName(overall.withColumn("scope", F.lit(_ALL)))
-    )
-    ranked = top_per_group(_state_totals(states, cells, by_scope, [NAME]), [STATE], ranking, count)
-    return ranked.groupBy(STATE).agg(
-        F.sort_array(F.collect_list(F.struct("rank_no", NAME, "total"))).alias("top")
-    )
+def leaders_by_state(picks: DataFrame, rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """Each state's busiest facility names, with their ``total`` and ``rank_no``.
+
+    A state that chose no facility meets only the facilities that contend.
+    """
+    cells = materialize(rows.groupBy(NAME, SPECIALTY).agg(F.sum("total").alias("total")))
+    own = F.array(_facility_scope(F.col(NAME)))
+    scopes = F.when(F.col("contends"), F.concat(own, _specialties_served())).otherwise(own)
+    totals = _picked_totals(picks, with_contention(cells, count), scopes, [NAME])
+    return top_per_group(totals, [STATE], [F.desc("total"), NAME], count)
 
 
-def per_request(requests: DataFrame, *answers: DataFrame) -> DataFrame:
-    """Hand stored answers, one row for each state, back to every request with that state."""
-    asked = with_state(requests).select("consulta_id", "consultado_em", STATE)
-    asked = asked.repartition(task_count(requests.sparkSession), "consulta_id")
-    for answer in answers:
-        asked = lookup(asked, answer, STATE, "left", spread_by="consulta_id")
-    return asked.drop(STATE)
+def per_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Hand answers, at most one row for each state, back to every request with that state."""
+    spread = requests.repartition(task_count(requests.sparkSession), "consulta_id")
+    asked = with_state(spread).select("consulta_id", "consultado_em", STATE)
+    return lookup(asked, materialize(answers), STATE, "left", spread_by="consulta_id").drop(STATE)
 
 
 def answer(
-    requests: DataFrame, summary: DataFrame, keys: Sequence[str], count: int = TOP_COUNT
+    requests: DataFrame, rows: DataFrame, keys: Sequence[str], count: int = TOP_COUNT
 ) -> DataFrame:
     """One row for each request, also where nothing matches.
 
-    Gives ``total``, ``ambulatorial``, ``emergencia``, ``top``, and ``points``: the number of
-    distinct values of ``keys``, which must include the category.
+    Gives ``total``, ``ambulatorial``, ``emergencia``, ``top``, the busiest facilities in ranking
+    order, and ``points``, the number of distinct values of the keys. Those include the category.
     """
-    states = filter_states(requests)
-
-    def figures() -> DataFrame:
-        points = totals_by_state(states, summary, keys).groupBy(STATE)
-        return materialize(points.agg(*category_totals(), F.count("*").alias("points")))
-
-    answers = run_together(
-        requests.sparkSession, figures, lambda: materialize(top_by_state(states, summary, count))
-    )
-    return (
-        per_request(requests, *answers)
-        .fillna(0, ["total", "ambulatorial", "emergencia", "points"])
-        .withColumn("top", F.coalesce("top", F.array()))
+    picks, cells = run_together(
+        requests.sparkSession,
+        partial(picks_of, requests),
+        partial(materialize, cells_of(rows, keys)),
     )
+    leaders = leaders_by_state(picks, cells.where(~F.col("overall")), count)
+    parts = [
+        picks.select(STATE),
+        totals_by_state(picks, cells, keys),
+        leaders.select(STATE, F.struct("rank_no", NAME, "total").alias("leader")),
+    ]
+    by_state = union_all(parts, fill_missing=True).groupBy(STATE)
+    top = F.sort_array(F.collect_list("leader"))
+    answers = by_state.agg(*category_totals(), F.count("total").alias("points"), top.alias("top"))
+    return per_request(requests, answers)
 
 
 def demand_by_name(requests: DataFrame, specialties: DataFrame) -> DataFrame:
@@ -169,13 +184,13 @@ def demand_by_name(requests: DataFrame, specialties: DataFrame) -> DataFrame:
 
     Only the known ``specialties`` are kept, which bounds the size of a row.
     """
-    known = specialties.select(F.explode(_scopes_served()).alias("scope")).distinct()
+    known = specialties.select(F.explode(_specialties_served()).alias("scope")).distinct()
     by_choice = (
         with_state(requests)
         .select(F.explode("unidades").alias(NAME), "especialidades")
         .groupBy(NAME, "especialidades")
         .count()
-        .select(NAME, F.explode(_scopes_wanted()).alias("scope"), "count")
+        .select(NAME, F.explode(_specialties_wanted()).alias("scope"), "count")
     )
     return (
         lookup(by_choice, known, "scope", "left_semi", spread_by=NAME)
@@ -189,7 +204,7 @@ def demand_by_name(requests: DataFrame, specialties: DataFrame) -> DataFrame:
 def demand_for(specialty: Column) -> Column:
     """How many of the requests behind a ``demand`` value a row of this specialty matches."""
     for_all, for_this = (
-        F.coalesce(F.try_element_at("demand", scope), F.lit(0))
-        for scope in (F.lit(_ALL), _scope(specialty))
+        F.zeroifnull(F.try_element_at("demand", scope))
+        for scope in (F.lit(_EVERYTHING), _specialty_scope(specialty))
     )
     return for_all + for_this

@@ -1,4 +1,7 @@
-"""The dashboard's answers to every request in a table."""
+"""The dashboard's answers to every request in a table.
+
+``rows`` are what :meth:`Star.summable` gives, or a stored summary with the same columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +26,36 @@ from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star, read_table
 
 
-def series_per_request(requests: DataFrame, summary: DataFrame) -> DataFrame:
+def total_per_request(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each request's number of attendances, 0 if nothing matches."""
+    totals = matching.totals_by_state(matching.picks_of(requests), matching.cells_of(rows, []), [])
+    answered = matching.per_request(requests, totals)
+    return answered.select("consulta_id", F.zeroifnull("total").alias("total"))
+
+
+def series_per_request(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Each request's attendances by month and category, numbered in that order."""
-    points = matching.totals_by_state(matching.filter_states(requests), summary, POINT)
+    cells = matching.cells_of(rows, POINT)
+    points = matching.totals_by_state(matching.picks_of(requests), cells, POINT)
     # The calendar bounds a series, so it travels back to its requests as one row.
     series = points.groupBy(STATE).agg(
         F.sort_array(F.collect_list(F.struct(*POINT, "total"))).alias("series")
     )
     return (
-        matching.per_request(requests, materialize(series))
+        matching.per_request(requests, series)
         .select("consulta_id", F.posexplode("series").alias("place", "point"))
         .select("consulta_id", "point.*", (F.col("place") + 1).alias("ordinal"))
     )
 
 
-def top_per_request(requests: DataFrame, summary: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+def top_per_request(requests: DataFrame, rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each request's busiest facilities, with their place in the ranking and in the bar chart."""
-    tops = matching.top_by_state(matching.filter_states(requests), summary, count)
-    bars = F.transform(
-        "top", lambda bar: F.struct(*[bar[part].alias(part) for part in ("total", NAME, "rank_no")])
+    leaders = matching.leaders_by_state(matching.picks_of(requests), rows, count)
+    charts = leaders.groupBy(STATE).agg(
+        F.sort_array(F.collect_list(F.struct("total", NAME, "rank_no"))).alias("chart")
     )
-    charts = tops.select(STATE, F.sort_array(bars).alias("chart"))
     return (
-        matching.per_request(requests, materialize(charts))
+        matching.per_request(requests, charts)
         .select("consulta_id", F.posexplode("chart").alias("place", "bar"))
         .select(
             "consulta_id",
@@ -57,11 +67,11 @@ def top_per_request(requests: DataFrame, summary: DataFrame, count: int = TOP_CO
     )
 
 
-def display_per_request(requests: DataFrame, summary: DataFrame) -> DataFrame:
+def display_per_request(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Each request's headline figures, busiest facilities and time stamp, as displayed."""
     rates, texts = category_rates(), headline_texts()
     return (
-        matching.answer(requests, summary, POINT)
+        matching.answer(requests, rows, POINT)
         .withColumns(rates)
         .withColumns(texts)
         .select(
@@ -93,28 +103,28 @@ def requested_rows(requests: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def _summary(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    return materialize(read_star(spark, data_dir).totals(NAME, SPECIALTY, *keys).drop("facts"))
+def _view_rows(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return read_star(spark, data_dir).summable(NAME, SPECIALTY, *keys)
 
 
 @report
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly outpatient and emergency series of every dashboard request."""
     requests = read_table(spark, data_dir, REQUESTS)
-    return series_per_request(requests, _summary(spark, data_dir, *POINT))
+    return series_per_request(requests, _view_rows(spark, data_dir, *POINT))
 
 
 @report
 def top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest facilities of every dashboard request."""
-    return top_per_request(read_table(spark, data_dir, REQUESTS), _summary(spark, data_dir))
+    return top_per_request(read_table(spark, data_dir, REQUESTS), _view_rows(spark, data_dir))
 
 
 @report
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard request answered as it is displayed."""
     requests = read_table(spark, data_dir, REQUESTS)
-    return display_per_request(requests, _summary(spark, data_dir, *POINT))
+    return display_per_request(requests, _view_rows(spark, data_dir, *POINT))
 
 
 @report

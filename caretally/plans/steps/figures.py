@@ -1,7 +1,5 @@
 """The steps from the view to the printed figures."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,6 @@ from caretally.reports import report
 from caretally.sources.tables import read_star, read_table
 
 
-def _latest_choice(spark: SparkSession, data_dir: str, *filters: str) -> list[list[str] | None]:
-    """The values of the given filters in the latest request that set all of them."""
-    requests = read_table(spark, data_dir, REQUESTS)
-    for column in filters:
-        requests = requests.where(F.size(column) > 0)
-    latest = requests.orderBy(F.desc("consultado_em"), F.desc("consulta_id")).first()
-    # Where there is no such request nothing was chosen, and a lone null matches nothing.
-    return [latest[column] if latest else [None] for column in filters]
-
-
 def _printed_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = read_star(spark, data_dir).summable(NAME, CATEGORY).groupBy(NAME)
     figures = totals.agg(*category_totals()).withColumns(category_rates())
@@ -47,27 +35,6 @@ def distinct_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(spark, data_dir).totals(SPECIALTY).select(SPECIALTY)
 
 
-@report
-def filter_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view rows of the facilities that were chosen last."""
-    (facilities,) = _latest_choice(spark, data_dir, "unidades")
-    return read_star(spark, data_dir).restrict(facilities=facilities).view()
-
-
-@report
-def filter_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view rows of the specialties that were chosen last."""
-    (specialties,) = _latest_choice(spark, data_dir, "especialidades")
-    return read_star(spark, data_dir).restrict(specialties=specialties).view()
-
-
-@report
-def filter_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view rows of the latest request that chose both facilities and specialties."""
-    facilities, specialties = _latest_choice(spark, data_dir, "unidades", "especialidades")
-    return read_star(spark, data_dir).restrict(facilities, specialties).view()
-
-
 @report
 def sorted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfiltered monthly series, in the order of the line chart."""

@@ -1,10 +1,3 @@
-WITH latest AS (
-    SELECT * FROM filtro_painel WHERE len(unidades) > 0 AND len(especialidades) > 0
-    ORDER BY consultado_em DESC, consulta_id DESC LIMIT 1
-)
-SELECT atendimento_id, competencia, year(competencia)::INT AS ano, month(competencia)::INT AS mes,
-    cnes_codigo, estabelecimento, cod_procedimento, procedimento, especialidade, complexidade,
-    carater_atendimento, categoria_atendimento, quantidade
-FROM view_rows
-WHERE estabelecimento IN (SELECT unnest(unidades) FROM latest)
-    AND especialidade IN (SELECT unnest(especialidades) FROM latest)
+SELECT consulta_id, coalesce(sum(quantidade), 0)::BIGINT AS total
+FROM filtro_painel LEFT JOIN matched_rows USING (consulta_id)
+GROUP BY ALL

@@ -1,9 +1,5 @@
-WITH latest AS (
-    SELECT * FROM filtro_painel WHERE len(unidades) > 0
-    ORDER BY consultado_em DESC, consulta_id DESC LIMIT 1
-)
-SELECT atendimento_id, competencia, year(competencia)::INT AS ano, month(competencia)::INT AS mes,
-    cnes_codigo, estabelecimento, cod_procedimento, procedimento, especialidade, complexidade,
-    carater_atendimento, categoria_atendimento, quantidade
-FROM view_rows
-WHERE estabelecimento IN (SELECT unnest(unidades) FROM latest)
+SELECT consulta_id, coalesce(sum(quantidade), 0)::BIGINT AS total
+FROM filtro_painel
+LEFT JOIN (SELECT estabelecimento, sum(quantidade) AS quantidade FROM view_rows GROUP BY ALL)
+    ON coalesce(len(unidades), 0) = 0 OR list_contains(unidades, estabelecimento)
+GROUP BY ALL

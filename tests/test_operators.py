@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caretally.operators import joins, source_order
 from caretally.operators.components import components
 from caretally.operators.ranking import number_rows, top_per_group
-from caretally.operators.requests import contenders
+from caretally.operators.requests import with_contention
 from tests.builders import settings
 from tests.comparison import assert_same_rows
 
@@ -151,7 +151,7 @@ def test_no_facility_that_could_be_listed_is_pruned(spark, loss_share):
     rows = spark.createDataFrame(
         cells, "estabelecimento string, especialidade string, total bigint"
     )
-    kept = {row.estabelecimento for row in contenders(rows, 5).collect()}
+    kept = {row.estabelecimento for row in with_contention(rows, 5).collect() if row.contends}
     for choice in range(1, 2 ** len(specialties)):
         totals = Counter()
         for name, specialty, total in cells:
