@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,12 @@ from caretally.functions.display import format_rate, format_total
 from caretally.operators import dashboard
 from caretally.plans.loading.strict import load_files
 from caretally.plans.quality import checks
+from caretally.plans.storage.relational import export_loads
 from caretally.plans.storage.reset import reset
 from caretally.session import get_session
 from caretally.sources import catalog, csv_extracts
 from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.database import SETTINGS_PREFIX, Database
 from caretally.sources.warehouse import Warehouse
 from caretally.streaming.ingest import CsvIngest
 from caretally.streaming.job import DEFAULT_PERIOD
@@ -94,9 +98,24 @@ def _check(spark: SparkSession, options: Namespace) -> int:
     return int(any(counts.values()))
 
 
+def _export(spark: SparkSession, options: Namespace) -> int:
+    """Append new members and facts to the database that spark.caretally.jdbc.* describes."""
+    database = Database.from_settings(spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database's JDBC address")
+    for table, rows in export_loads(Warehouse(spark, options.warehouse), database).items():
+        print(f"{table}: {rows} rows exported")
+    return 0
+
+
 def _report(spark: SparkSession, options: Namespace) -> int:
-    """Run a report on a folder of Parquet tables."""
-    result = reports.available()[options.name](spark, options.data_dir)
+    """Run a report on a warehouse or on a folder of Parquet tables."""
+    report = reports.available()[options.name]
+    if options.target:
+        if "target" not in inspect.signature(report).parameters:
+            raise SystemExit(f"{options.name} stores nothing, so it takes no --target")
+        report = partial(report, target=options.target)
+    result = report(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -142,11 +161,13 @@ def _parser() -> ArgumentParser:
     board.add_argument("--every", type=float, metavar="SECONDS", help="refresh until interrupted")
 
     add(_check)
+    add(_export)
 
     commands.add_parser("reports", help="List the reports.")
     report = add(_report, warehouse=False)
     report.add_argument("name", choices=reports.available(), metavar="name", help="see 'reports'")
-    report.add_argument("data_dir", help="a folder with one <table>.parquet for each table")
+    report.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet tables")
+    report.add_argument("--target", help="keep what the report stores in this folder")
     report.add_argument("--output", help="write the whole result to this new Parquet folder")
     report.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     return parser

@@ -97,7 +97,7 @@ def unmatched(groups: DataFrame, known: DataFrame, on: str | Sequence[str]) -> D
     The optimizer would push a plain anti join below the aggregate, where it shuffles every input
     row by a key that may be hot. An outer join stays where it is written.
     """
-    marked = known.select(*listed(on), F.lit(True).alias("_known"))
+    marked = known.select(*listed(on)).distinct().withColumn("_known", F.lit(True))
     return groups.join(marked, listed(on), "left").where(F.col("_known").isNull()).drop("_known")
 
 

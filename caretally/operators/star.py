@@ -13,6 +13,7 @@ from caretally.model import DIMENSIONS, FACILITY, FACT, PROCEDURE, VIEW_COLUMNS,
 from caretally.operators.joins import fits_broadcast, lookup
 
 _VIEW_NAMES = {source: name for name, source in VIEW_COLUMNS.items() if source.isidentifier()}
+_MAX_LISTED_IDS = 1000
 
 
 def one_of(column: str, values: Sequence[str | None] | None, ignore_case: bool = False) -> Column:
@@ -55,8 +56,20 @@ class Star:
         match regardless of case and trailing spaces.
         """
         named = self.where(FACILITY, one_of("nome", facilities, ignore_case))
+        if facilities:
+            named = named._skipping_other_facilities()
         return named.where(PROCEDURE, one_of("grupo", specialties, ignore_case))
 
+    def _skipping_other_facilities(self) -> Star:
+        """Stored facts are sorted by facility, so a short list of ids lets the scan skip most.
+
+        If there are too many to list, the join alone does the filtering.
+        """
+        ids = [number for (number,) in self[FACILITY].select(FACILITY.id).take(_MAX_LISTED_IDS + 1)]
+        if len(ids) > _MAX_LISTED_IDS:
+            return self
+        return self.where(FACT, F.col(FACILITY.id).isin(ids))
+
     def _members(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         named = self[dimension].withColumnsRenamed(_VIEW_NAMES)
         return named.select(*[name for name in named.columns if name in (dimension.id, *columns)])

@@ -29,6 +29,9 @@ def write_summary(spark: SparkSession, star: Star, folder: str) -> DataFrame:
 
 
 @report
-def dashboard_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store and return the totals by month, facility name, specialty and category."""
-    return write_summary(spark, read_star(spark, data_dir), scratch.new_folder(spark, "summary"))
+    folder = target or scratch.new_folder(spark, "summary")
+    return write_summary(spark, read_star(spark, data_dir), folder)

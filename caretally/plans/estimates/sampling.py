@@ -65,7 +65,10 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @report
-def approx_series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_series_preview(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The monthly series estimated from a stored one-tenth sample of the view."""
     star = read_star(spark, data_dir)
-    return preview(write_view_sample(star, scratch.new_folder(spark, "sample")), star[FACT])
+    sample = write_view_sample(star, target or scratch.new_folder(spark, "sample"))
+    return preview(sample, star[FACT])

@@ -34,9 +34,12 @@ class MonthlyTotals:
         self._totals = MonthlyTable(spark, f"{folder}/{TOTALS.name}", TOTALS)
         self._files = AppendedTable(spark, f"{folder}/{MERGED_FILES.name}", MERGED_FILES)
 
+    def started(self) -> bool:
+        return bool(self._totals.commits())
+
     def start_from(self, star: Star) -> None:
         """Write the starting totals, those of the star's view rows."""
-        if self._totals.commits():
+        if self.started():
             raise ValueError(f"There are totals in {self._totals.path} already")
         history = {name: F.lit(None).cast(TOTALS.types[name]) for name in TOTALS.columns[-2:]}
         self._totals.replace_months(star.totals(*KEY).withColumns(history))
@@ -85,8 +88,11 @@ class MonthlyTotals:
 
 
 @report
-def merge_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_monthly_totals(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the extracts into the stored star's monthly totals and show what changed."""
-    totals = MonthlyTotals(spark, scratch.new_folder(spark, "totals"))
-    totals.start_from(read_star(spark, data_dir))
+    totals = MonthlyTotals(spark, target or scratch.new_folder(spark, "totals"))
+    if not totals.started():
+        totals.start_from(read_star(spark, data_dir))
     return totals.effect_of(totals.merge(read_table(spark, data_dir, EXTRACT)))

@@ -50,25 +50,31 @@ def reconcile(warehouse: Warehouse, extract: DataFrame, file_lists: DataFrame) -
 
 
 @report
-def load_star_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star_quarantine(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Backfill an empty star from all extracts and return its facts."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     load(warehouse, read_table(spark, data_dir, EXTRACT))
     return warehouse.facts()
 
 
 @report
-def load_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star_incremental(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Add the extracts to a copy of the stored star and return the new facts."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.import_star(read_star(spark, data_dir))
+    warehouse = Warehouse.at(spark, target)
+    if not warehouse.loads():
+        warehouse.import_star(read_star(spark, data_dir))
+    earlier = len(warehouse.loads())
     load(warehouse, read_table(spark, data_dir, EXTRACT))
-    return warehouse.facts(warehouse.loads()[1:])
+    return warehouse.facts(warehouse.loads()[earlier:])
 
 
 @report
-def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the extracts, then compare each file's rows with the facts stored from it."""
-    warehouse, extract = Warehouse.temporary(spark), read_table(spark, data_dir, EXTRACT)
+    warehouse, extract = Warehouse.at(spark, target), read_table(spark, data_dir, EXTRACT)
     load(warehouse, extract)
     return reconcile(warehouse, extract, read_table(spark, data_dir, FILE_LISTS))

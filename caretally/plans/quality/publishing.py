@@ -110,8 +110,8 @@ def outcomes(target: Warehouse) -> DataFrame:
 
 
 @report
-def publish_valid_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_valid_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the rows that satisfy all constraints, quarantine the rest, and count both."""
-    target = Warehouse.temporary(spark)
-    publish(read_star(spark, data_dir), target)
-    return outcomes(target)
+    warehouse = Warehouse.at(spark, target)
+    publish(read_star(spark, data_dir), warehouse)
+    return outcomes(warehouse)

@@ -47,6 +47,8 @@ def repair(star: Star, target: Warehouse) -> DataFrame:
 
 
 @report
-def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_members(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write a star with one member for each code, and list the facts that were repointed."""
-    return repair(read_star(spark, data_dir), Warehouse.temporary(spark))
+    return repair(read_star(spark, data_dir), Warehouse.at(spark, target))

@@ -34,7 +34,7 @@ def access_paths(facts: DataFrame) -> DataFrame:
 
 
 @report
-def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the facts by month, facility and care type, and summarise the written table."""
     facts = read_table(spark, data_dir, FACT)
-    return access_paths(write_clustered(facts, scratch.new_folder(spark, "facts")))
+    return access_paths(write_clustered(facts, target or scratch.new_folder(spark, "facts")))

@@ -1,5 +1,8 @@
 """Reports: jobs that take a session and a data folder and return a table.
 
+A report never changes its data folder. One that stores something takes a ``target`` folder to keep
+it in, and uses scratch space if it gets none.
+
 Where a report's result can be stated in plain SQL, ``<report>.sql`` lies beside its code. That
 SQL is written for DuckDB, makes no attempt to be fast, and serves as an independent check.
 """

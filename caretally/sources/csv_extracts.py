@@ -65,12 +65,15 @@ def _parsed(lines: DataFrame, content: Column, *kept: Column | str) -> DataFrame
         name: F.coalesce(F.get(simple, 2 * place + 1), csv_line.unescape(F.get(escaped, place)))
         for place, name in enumerate(RAW_FIELDS)
     }
+    # Coming from a generator, the column stops a filter on it from copying the whole parse.
+    broken = F.explode(F.array(F.when(simple.isNull() & escaped.isNull(), line)))
     return (
         lines.select(*kept, F.decode(content, ENCODING).alias("_line"))
         .withColumn("_simple", csv_line.split_at_quotes(line, width))
         .withColumn("_escaped", F.when(simple.isNull(), csv_line.escaped_fields(line, width)))
-        .withColumns({**contents, BROKEN: F.when(simple.isNull() & escaped.isNull(), line)})
+        .withColumns(contents)
         .withColumns({name: csv_line.value_of(F.col(name)) for name in RAW_FIELDS})
+        .withColumn(BROKEN, broken)
         .drop("_line", "_simple", "_escaped")
     )
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.model import DIMENSIONS, FACT
+from caretally.model import FACT, STAR_TABLES, Table
 from caretally.operators.star import Star
+from caretally.parallel import run_for_each
 from caretally.sources import scratch
 
 SETTINGS_PREFIX = "spark.caretally.jdbc."
@@ -50,35 +52,58 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, {"url": f"jdbc:derby:{folder}/data;create=true"})
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.options})
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.options}
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
-        return self._reader().option("query", sql).load()
+        return self.spark.read.format("jdbc").options(**self._read_options(), query=sql).load()
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read over several connections by ranges of the integer column ``split_by``."""
-        reader = self._reader().option("dbtable", table)
-        if split_by is None:
-            return reader.load()
-        column = self._quoted(split_by)
-        low, high = self.query(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}").first()
-        if low is None:
-            return reader.load()
-        reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.option("numPartitions", self.connections).load()
+        ranges = self._ranges(table, self._quoted(split_by)) if split_by else None
+        url, options = self.options["url"], self._read_options()
+        rows = self.spark.read.jdbc(url, table, predicates=ranges, properties=options)
+        return rows.coalesce(self.connections)
+
+    def _ranges(self, table: str, column: str) -> list[str] | None:
+        """Conditions that cut the table into ranges of at most twice a connection's share of rows.
+
+        Ids have gaps of any size, so ranges of equal width are counted and full ones cut again.
+        """
+        extent = f"MIN({column}) lo, MAX({column}) hi, COUNT(*) n"
+        lowest, highest, total = self.query(f"SELECT {extent} FROM {table}").first()
+        too_many = total * 2 / max(self.connections, 3)
+
+        def starts(low: int, high: int, rows: int) -> list[int]:
+            if rows <= too_many or low == high:
+                return [low]
+            width = (high - low) // max(self.connections, 2) + 1
+            ends = range(int(low + width), int(high) + 1, int(width))
+            cases = " ".join(f"WHEN {column} < {end} THEN {n}" for n, end in enumerate(ends))
+            pieces = self.query(
+                f"SELECT {extent} FROM (SELECT {column}, CASE {cases} ELSE -1 END piece "
+                f"FROM {table} WHERE {column} BETWEEN {low} AND {high}) pieces GROUP BY piece"
+            )
+            return [start for piece in sorted(pieces.collect()) for start in starts(*piece)]
+
+        cuts = starts(lowest, highest, total)[1:]
+        if not cuts:
+            return None
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
     def read_star(self) -> Star:
         """The star in the database. Spark compares the text, so the database's collation is moot.
 
         The dimensions are copied once, which also keeps filters on them out of the database.
         """
-        members = {
-            dimension: scratch.materialize(self.read(dimension.name, dimension.id))
-            for dimension in DIMENSIONS
-        }
-        return Star({FACT: self.read(FACT.name, FACT.id), **members})
+
+        def opened(table: Table) -> DataFrame:
+            rows = self.read(table.name, table.id).select(*table.columns)
+            return rows if table is FACT else scratch.materialize(rows)
+
+        return Star(run_for_each(self.spark, opened, STAR_TABLES))
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
         """Append rows in bounded batches, creating the table if it is absent.
@@ -89,26 +114,35 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options).mode("append")
         writer.options(dbtable=table, batchsize=batch_rows, numPartitions=self.connections).save()
 
-    def append_once(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
-        """Append every row exactly once, even if executors are lost.
+    def append_once(self, rows: DataFrame, table: str, export_id: int | None = None) -> int:
+        """Append every row exactly once, even if executors are lost; return how many were added.
 
         The rows carry an extra ``export_id`` column. If the table then holds the wrong number of
-        rows with that id, or the write fails, those rows are withdrawn.
+        rows with that id, or the write fails, those rows are withdrawn. Under a fixed id, an export
+        that is complete is not repeated, and one that was cut short is done again.
         """
-        export_id, expected = secrets.randbits(62), rows.count()
-        tagged = rows.withColumn(EXPORT_ID, F.lit(export_id).cast("bigint"))
-        exported = f"FROM {table} WHERE {self._quoted(EXPORT_ID)} = {export_id}"
+        export_id = secrets.randbits(62) if export_id is None else export_id
+        tagged, expected = rows.withColumn(EXPORT_ID, F.lit(export_id).cast("bigint")), rows.count()
+        exported = f"FROM {table} WHERE {self._quoted(EXPORT_ID)} = {export_id:d}"
+
+        def count_exported() -> int:
+            return self.query(f"SELECT COUNT(*) n {exported}").first()[0]
+
         self.append(tagged.limit(0), table)
+        stored = count_exported()
+        if stored == expected:
+            return 0
+        if stored:
+            self._execute(f"DELETE {exported}")
         for _ in range(_ATTEMPTS):
-            stored = None
             try:
-                self.append(tagged, table, batch_rows)
-                stored = self.query(f"SELECT COUNT(*) n {exported}").first()[0]
+                self.append(tagged, table)
+                stored = count_exported()
             finally:
                 if stored != expected:
                     self._execute(f"DELETE {exported}")
             if stored == expected:
-                return
+                return expected
         raise RuntimeError(f"Could not append {expected} rows to {table} exactly once")
 
     def _quoted(self, column: str) -> str:

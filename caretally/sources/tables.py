@@ -1,20 +1,28 @@
-"""A data folder: one ``<table>.parquet`` file or folder for each table of the model."""
+"""A data folder: one ``<table>.parquet`` file or folder for each table of the model.
+
+The folder of a warehouse serves as a data folder too, for the four tables of the star.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.model import STAR_TABLES, Table
 from caretally.operators.star import Star
 from caretally.sources import folders
+from caretally.sources.warehouse import Warehouse
 
 BYTES_PER_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table under its declared schema; nothing is inferred."""
+    warehouse = Warehouse(spark, str(data_dir))
+    if table in STAR_TABLES and warehouse.exists():
+        return warehouse.table(table).read()
     return spark.read.schema(table.ddl).parquet(folders.literal(f"{data_dir}/{table.name}.parquet"))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The facts are opened first, so a load that is under way cannot leave them without members."""
     return Star({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
 
 

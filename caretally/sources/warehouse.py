@@ -68,8 +68,20 @@ class Warehouse:
         """A new, empty warehouse in scratch space."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse under the folder, or a temporary one if no folder is given."""
+        return cls(spark, root) if root else cls.temporary(spark)
+
+    def exists(self) -> bool:
+        """Whether anything was ever stored under the folder."""
+        return bool(self._generations())
+
+    def _generations(self) -> list[str]:
+        return folders.find(self.spark, self.root, f"{_GENERATION}*")
+
     def _generation(self) -> int:
-        found = folders.find(self.spark, self.root, f"{_GENERATION}*")
+        found = self._generations()
         return int(found[-1].removeprefix(_GENERATION)) if found else 0
 
     def _folder(self, generation: int) -> str:

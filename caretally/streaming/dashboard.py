@@ -65,9 +65,11 @@ class LiveDashboard(StreamJob):
 
 
 @report
-def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the facts through the live dashboard and return its last refresh."""
     star = read_star(spark, data_dir)
-    job = LiveDashboard(spark, scratch.new_folder(spark, "dashboard"), lambda: star)
+    job = LiveDashboard(spark, target or scratch.new_folder(spark, "dashboard"), lambda: star)
     job.drain(stream_table(spark, data_dir, FACT))
     return job.panels().drop("consultado_text")

@@ -47,8 +47,10 @@ class FacilityMonthTotals(StreamJob):
 
 
 @report
-def stream_facility_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_facility_month_totals(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the extracts into totals by facility and month, and return the maintained table."""
-    job = FacilityMonthTotals(spark, scratch.new_folder(spark, "facility-months"))
+    job = FacilityMonthTotals(spark, target or scratch.new_folder(spark, "facility-months"))
     job.drain(stream_table(spark, data_dir, EXTRACT))
     return job.totals()

@@ -45,8 +45,10 @@ class QualityMonitor(StreamJob):
 
 
 @report
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the extracts through the quality monitor and return its final counts."""
-    job = QualityMonitor(spark, scratch.new_folder(spark, "quality"))
+    job = QualityMonitor(spark, target or scratch.new_folder(spark, "quality"))
     job.drain(stream_table(spark, data_dir, EXTRACT))
     return job.counts()

@@ -51,9 +51,11 @@ class RequestAnswers(StreamJob):
 
 
 @report
-def stream_filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_filter_requests(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stream the dashboard requests against the stored star and return all answers."""
     summary = scratch.materialize(read_star(spark, data_dir).totals(NAME, SPECIALTY, CATEGORY))
-    job = RequestAnswers(spark, scratch.new_folder(spark, "answers"), lambda: summary)
+    job = RequestAnswers(spark, target or scratch.new_folder(spark, "answers"), lambda: summary)
     job.drain(stream_table(spark, data_dir, REQUESTS))
     return job.answers()

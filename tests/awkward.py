@@ -239,9 +239,9 @@ def star(random: Random) -> dict[model.Table, list]:
     ]
 
     def id_in(members: list[tuple]) -> int | None:
-        return random.choice([None, 77, -1]) if random.random() < 0.03 else random.choice(members)[
-            0
-        ]
+        if random.random() < 0.03:
+            return random.choice([None, 77, -1])
+        return random.choice(members)[0]
 
     facts: list[tuple] = []
     for number in range(2500):

@@ -13,7 +13,8 @@ from tests.builders import settings, write_folder
 def spark(tmp_path_factory):
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

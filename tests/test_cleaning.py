@@ -1,6 +1,7 @@
 """Cleaning against a row-at-a-time version. The garbled fields are made up for the tests."""
 
 import sys
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -22,6 +23,9 @@ def noisy(value: str):
     return st.one_of(st.just(value), NOISE, st.tuples(NOISE, st.just(value), NOISE).map("".join))
 
 
+NOISY_RECORDS = st.fixed_dictionaries({name: noisy(record()[name]) for name in RAW_FIELDS})
+
+
 def assert_cleaned_as_by_hand(spark, records):
     rows = [extract_row(1, line, **fields) for line, fields in enumerate(records)]
     expected = [by_hand.clean(row) for row in rows]
@@ -30,12 +34,11 @@ def assert_cleaned_as_by_hand(spark, records):
         {**raw, "defects": row["defects"]} for raw, row in zip(rows, expected) if row["defects"]
     ]
     parsed = cleaning.parsed_rows(extract)
+    usable = [row for row in expected if row["cnes_codigo"] and row["quantidade"] is not None]
     assert [row.asDict() for row in parsed.orderBy("linha").collect()] == [
         {column: row[column] for column in parsed.columns}
-        for row in expected
-        if row["cnes_codigo"] and row["quantidade"] is not None and -(2**31) <= row[
-            "quantidade"
-        ] < 2**31
+        for row in usable
+        if -(2**31) <= row["quantidade"] < 2**31
     ]
 
 
@@ -63,14 +66,20 @@ def test_each_odd_field_on_an_otherwise_sound_row(spark, ansi):
         assert_cleaned_as_by_hand(spark, [record(), *records])
 
 
+def test_every_near_miss_of_a_parsed_field(spark):
+    characters = ["", *"\x00\t\n\x1f !+-./0129:AFaef~\x7f\x85\xa0é\N{FULLWIDTH DIGIT ONE}"]
+    parsed = ("ano_mes", "estabelecimento_cnes", "quantidade", "cod_carater_atendimento")
+    records = [
+        record(**{name: usual[:place] + character + usual[place + replaced :]})
+        for name, usual in record().items()
+        if name in parsed
+        for place, character, replaced in product(range(len(usual) + 1), characters, (0, 1))
+    ]
+    assert_cleaned_as_by_hand(spark, records)
+
+
 @search_settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.fixed_dictionaries(
-            {name: noisy(record()[name]) for name in RAW_FIELDS}
-        ), min_size=10, max_size=20
-    )
-)
+@given(st.lists(NOISY_RECORDS, min_size=10, max_size=20))
 def test_noisy_rows(spark, records):
     assert_cleaned_as_by_hand(spark, records)
 

@@ -2,7 +2,10 @@ import pytest
 
 from caretally import reports
 from caretally.cli import main
-from tests.builders import record, write_csv
+from caretally.model import EXTRACT
+from caretally.sources.database import Database
+from caretally.sources.warehouse import Warehouse
+from tests.builders import extract_row, record, settings, write_csv, write_table
 
 
 @pytest.fixture
@@ -41,6 +44,10 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
         "top\t\tPosto Aurora\t2.000",
     ]
 
+    assert "|Posto Aurora   |2000 |" in run("report", "facility_totals", warehouse)
+    with settings(spark, {"spark.caretally.jdbc.url": Database.embedded(spark).options["url"]}):
+        assert "fato_atendimento: 2 rows exported" in run("export", warehouse)
+
     run("register", warehouse)
     assert spark.table("caretally.vw_atendimentos_dashboard").count() == 2
     run("reset", warehouse)
@@ -52,3 +59,15 @@ def test_reports_are_listed_printed_and_written(run, spark, small_dir, tmp_path)
     assert "dim_procedimento" in run("report", "check_not_null", small_dir)
     run("report", "check_not_null", small_dir, "--output", tmp_path / "nulls")
     assert spark.read.parquet(str(tmp_path / "nulls")).count() == 21
+
+
+def test_a_report_with_a_target_carries_on_from_its_last_run(run, spark, tmp_path):
+    tables, target = tmp_path / "tables", tmp_path / "warehouse"
+    for file_id in (1, 2):
+        part = tables / f"{EXTRACT.name}.parquet" / f"{file_id}.parquet"
+        write_table(part, EXTRACT, [extract_row(file_id, 2)])
+        run("report", "load_star_quarantine", tables, "--target", target)
+    warehouse = Warehouse(spark, str(target))
+    assert len(warehouse.loads()) == warehouse.facts().count() == 2
+    with pytest.raises(SystemExit, match="stores nothing"):
+        run("report", "clean_extract", tables, "--target", target)

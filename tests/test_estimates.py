@@ -67,17 +67,16 @@ def test_quantiles_stand_near_their_rank(spark, data_dir):
             values[-1],
         )
         for name, share in sketches.QUANTILES.items():
-            first, last = math.floor((share - 0.005) * row.facts), math.ceil(
-                (share + 0.005) * row.facts
-            )
+            first = math.floor((share - 0.005) * row.facts)
+            last = math.ceil((share + 0.005) * row.facts)
             assert row[name] in values[max(first, 1) - 1 : last]
         assert row.p50 <= row.p90 <= row.p99
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "one_in"), [("medium", 5000), ("large", 5000), ("awkward", 100)], indirect=[
-        "data_dir"
-    ]
+    ("data_dir", "one_in"),
+    [("medium", 5000), ("large", 5000), ("awkward", 100)],
+    indirect=["data_dir"],
 )
 def test_frequent_pairs_are_found_and_counted_exactly(spark, data_dir, one_in):
     pairs = query(data_dir, "SELECT cnes_codigo, cod_procedimento FROM kept_rows").dropna()
@@ -198,9 +197,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize(("months", "rows"), [(23, 0), (24, 12)])
 def test_a_forecast_needs_two_years(spark, months, rows):
-    assert len(
-        forecast.next_year(star_of(spark, [{"month": 0}, {"month": months - 1}])).collect()
-    ) == rows
+    star = star_of(spark, [{"month": 0}, {"month": months - 1}])
+    assert len(forecast.next_year(star).collect()) == rows
 
 
 @on_both

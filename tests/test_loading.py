@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, DIMENSIONS, EXTRACT, FACILITY, PROCEDURE
@@ -74,6 +75,23 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, warehouse, extrac
     assert_same_contents(warehouse, loaded_at_once)
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(warehouse, extract, loaded_at_once):
+    def fail_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    load(warehouse, extract.repartition(3, "linha").mapInArrow(fail_on_first_attempt, EXTRACT.ddl))
+    assert_same_contents(warehouse, loaded_at_once)
+
+
+def test_a_receipt_accounts_for_every_row_of_each_file(spark, warehouse):
+    rows = [extract_row(1, 2), extract_row(1, 9, quantidade="?"), extract_row(4, 3, ano_mes=None)]
+    receipt = load(warehouse, frame(spark, EXTRACT, rows)).drop("checksum")
+    assert sorted(receipt.collect()) == [(1, 9, 2, 1, 1), (4, 3, 1, 0, 1)]
+
+
 def test_a_replay_writes_nothing(loaded_at_once, extract):
     def files():
         return sorted(Path(loaded_at_once.root.removeprefix("file:")).rglob("*"))
@@ -279,10 +297,8 @@ def test_refreshes_during_a_load_see_whole_blocks_only(
 def test_refreshes_start_from_the_stored_star(spark, small_dir):
     refreshes = sorted(live.refresh_during_load(spark, small_dir).collect())
     stored, added = (
-        query(small_dir, f"SELECT sum(quantidade) FROM {rows}").iloc[0, 0] for rows in (
-            "view_rows",
-            "sound_rows",
-        )
+        query(small_dir, f"SELECT sum(quantidade) FROM {rows}").iloc[0, 0]
+        for rows in ("view_rows", "sound_rows")
     )
     assert (refreshes[0].total, refreshes[-1].total) == (stored, stored + added)
     assert all(row.consistent for row in refreshes)

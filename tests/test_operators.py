@@ -1,6 +1,7 @@
 """The general operators against brute-force versions."""
 
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators import joins, source_order
 from caretally.operators.components import components
+from caretally.operators.grouping import aggregate_together
 from caretally.operators.ranking import number_rows, top_per_group
 from caretally.operators.requests import with_contention
 from tests.builders import settings
@@ -39,6 +41,22 @@ def test_ordinals_follow_source_order_across_gaps_of_any_size(spark, positions):
     assert_same_rows(numbered.collect(), [(*row, place) for place, row in enumerate(positions, 1)])
 
 
+def test_rows_outside_the_index_get_no_ordinal(spark, no_broadcast, positions):
+    index = source_order.line_index(shuffled(spark, positions[::3]))
+    numbered = source_order.with_ordinal(shuffled(spark, positions), index, "ordinal")
+    expected = [(*row, place) for place, row in enumerate(positions[::3], 1)]
+    assert_same_rows(numbered.collect(), expected)
+
+
+def test_aggregating_together_tells_a_null_key_from_one_left_out(spark):
+    values = [None, "a", "b"]
+    rows = spark.createDataFrame(list(product(values, values, [1, 2])), "x string, y string, n int")
+    groupings, total = [["x"], ["y", "x"], ["y"]], F.sum("n").alias("total")
+    for keys, found in zip(groupings, aggregate_together(rows, groupings, [total])):
+        expected = rows.groupBy(keys).agg(total)
+        assert_same_rows(found.select(expected.columns).collect(), expected.collect())
+
+
 @pytest.mark.parametrize("block_rows", [1, 7, 64, 150, 10_000])
 def test_blocks_count_rows_and_not_line_numbers(spark, positions, block_rows):
     index = source_order.line_index(

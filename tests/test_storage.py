@@ -1,25 +1,27 @@
 """Committed tables, the catalog, the fact layout, repairs and the relational database."""
 
 import shutil
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.model import FACT, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
+from caretally.model import EXTRACT, FACT, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
 from caretally.plans.dashboard.summary import write_summary
+from caretally.plans.loading.tolerant import load
 from caretally.plans.quality import checks
 from caretally.plans.quality.publishing import publish
 from caretally.plans.quality.repair import merge_members, repair
 from caretally.plans.storage.layout import write_clustered
-from caretally.plans.storage.relational import specialty_series
+from caretally.plans.storage.relational import export_loads, specialty_series
 from caretally.plans.storage.reset import reset, row_counts
 from caretally.sources import catalog, commits, scratch
 from caretally.sources.database import Database
 from caretally.sources.tables import read_star
 from caretally.sources.warehouse import Warehouse
-from tests.builders import settings, star_of
+from tests.builders import extract_row, frame, settings, star_of
 from tests.comparison import assert_same_rows
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -96,12 +98,8 @@ def test_clustered_facts_are_sorted_across_files_and_pruned_by_month(spark, star
             for row in rows
         ]
         assert keys == sorted(keys)
-    plan = (
-        facts.where("competencia = DATE '2020-03-01'")
-        ._jdf.queryExecution()
-        .executedPlan()
-        .toString()
-    )
+    one_month = facts.where("competencia = DATE '2020-03-01'")
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(competencia" in plan
 
 
@@ -131,6 +129,36 @@ def test_a_star_in_a_database_gives_the_same_series(spark, star):
     assert database.read(FACT.name, split_by=FACT.id).rdd.getNumPartitions() == database.connections
 
 
+def test_a_database_table_is_read_evenly_whatever_the_gaps_in_its_ids(spark):
+    ids = [None, -(2**63), *range(600), *range(2**40, 2**40 + 200), 2**63 - 1]
+    database = Database.embedded(spark)
+    database.append(spark.createDataFrame([(number,) for number in ids], NUMBERS.ddl), NUMBERS.name)
+    rows = database.read(NUMBERS.name, split_by="id").select("id", F.spark_partition_id()).collect()
+    assert Counter(number for number, _ in rows) == Counter(ids)
+    assert max(Counter(task for _, task in rows).values()) < len(ids) / 2
+
+
+def test_each_load_is_exported_once_and_a_broken_export_is_redone(spark, monkeypatch):
+    warehouse, database = Warehouse.temporary(spark), Database.embedded(spark)
+    append = Database.append
+    warehouse.import_star(star_of(spark, [{"quantity": 1}, {"quantity": 2}]))
+    assert list(export_loads(warehouse, database).values()) == [1, 1, 7, 2]
+    load(warehouse, frame(spark, EXTRACT, [extract_row(1, 1), extract_row(1, 2)]))
+
+    def append_one_row(self, rows, table):
+        append(self, rows.limit(1), table)
+
+    def lose_the_connection(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Database, "append", append_one_row)
+        patched.setattr(Database, "_execute", lose_the_connection)
+        export_loads(warehouse, database)
+    assert list(export_loads(warehouse, database).values()) == [0, 0, 0, 2]
+    assert_same_rows(database.read_star().view().collect(), warehouse.star().view().collect())
+
+
 def test_rows_that_a_lost_task_doubled_are_withdrawn(spark, monkeypatch):
     database, append, doubled = Database.embedded(spark), Database.append, []
     database.append_once(spark.range(3), "numbers")

@@ -123,18 +123,14 @@ def test_filter_options_sort_by_code_point(star):
 def test_headline_figures(star, facilities, specialties, points, printed):
     series = dashboard.series(star.restrict(facilities, specialties))
     assert series.count() == points
-    assert dashboard.headline(series).select(
-        *dashboard.headline_texts().values()
-    ).first() == printed
+    texts = dashboard.headline_texts().values()
+    assert dashboard.headline(series).select(*texts).first() == printed
 
 
 def test_filters_can_ignore_case_but_never_accents(star):
     def total(name):
-        return (
-            dashboard.headline(dashboard.series(star.restrict([name], ignore_case=True)))
-            .first()
-            .total
-        )
+        series = dashboard.series(star.restrict([name], ignore_case=True))
+        return dashboard.headline(series).first().total
 
     assert (total("UNIDADE IPÊ  "), total("unidade ipe")) == (100, 0)
 
