@@ -123,6 +123,15 @@ def _report(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _describe_reports(chosen: str | None) -> None:
+    descriptions = {name: inspect.getdoc(report) for name, report in reports.available().items()}
+    if chosen:
+        print(descriptions[chosen])
+    else:
+        for name, description in descriptions.items():
+            print(f"{name}: {description.splitlines()[0]}")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="caretally", description="Monthly health-care attendances on Spark."
@@ -163,7 +172,8 @@ def _parser() -> ArgumentParser:
     add(_check)
     add(_export)
 
-    commands.add_parser("reports", help="List the reports.")
+    listing = commands.add_parser("reports", help="List the reports, or describe one.")
+    listing.add_argument("name", nargs="?", choices=reports.available(), metavar="name")
     report = add(_report, warehouse=False)
     report.add_argument("name", choices=reports.available(), metavar="name", help="see 'reports'")
     report.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet tables")
@@ -176,8 +186,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "reports":
-        for name, report in reports.available().items():
-            print(f"{name}: {report.__doc__.splitlines()[0]}")
+        _describe_reports(options.name)
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("caretally").setLevel(logging.INFO)

@@ -3,8 +3,8 @@
 A field that does not parse gives null and never an error, whatever the session's ANSI mode.
 The ``is_`` predicates are false for null.
 
-The patterns below define what is valid. Matching one costs several times as much as reading the
-field, so each function first tries the form that nearly all rows have, with plain comparisons.
+The patterns below define what is valid. Those that allow any white space cost several times as
+much as reading the field, so the form that nearly all rows have is first tried without them.
 """
 
 from pyspark.sql import Column
@@ -17,6 +17,8 @@ CODE_DIGITS = 7
 
 _SPACE = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]"
 
+# yyyyMM with a year from 0001.
+_MONTH = r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 # An optional sign and digits, padded with any white space.
 _INTEGER = rf"\A{_SPACE}*+([+-]?[0-9]++){_SPACE}*+\z"
 # A standard care code, padded likewise.
@@ -24,7 +26,6 @@ _CARE_CODE = rf"\A{_SPACE}*+(?:{'|'.join(STANDARD_CARE_CODES)}){_SPACE}*+\z"
 # The facility code, white space, and a one-line name that may be empty.
 _FACILITY = rf"\A[0-9]{{{CODE_DIGITS}}}{_SPACE}++([^\n]*+)\n?\z"
 
-_MONTHS = [f"{month:02d}" for month in range(1, 13)]
 _TO_THE_END = 2**31 - 1
 
 
@@ -40,8 +41,7 @@ def _is_digits(text: Column) -> Column:
 
 def is_month(text: Column) -> Column:
     """Whether the text is six digits, yyyyMM, with a year from 0001."""
-    after_year = F.substring(text, 5, _TO_THE_END)
-    return _is_digits(text) & after_year.isin(_MONTHS) & ~text.startswith("0000")
+    return text.isNotNull() & text.rlike(_MONTH)
 
 
 def parse_month(text: Column) -> Column:

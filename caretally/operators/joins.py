@@ -66,7 +66,8 @@ def salted_join(
 
     Only keys with more than one task's share are split. There are fewer of those than tasks,
     which bounds both their broadcast and the extra copies of members. The salt is a hash of the
-    row, so a retried task sends every row where it went before.
+    row and of the task that holds it. That separates even identical rows, and a retried task
+    sends every row where it went before.
     """
     spark = rows.sparkSession
     tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -86,7 +87,7 @@ def salted_join(
         marked = side.withColumn("_slot", slot).join(hot, "_slot", "left")
         return marked.withColumn("_salt", salt).drop("_slot", "_ways")
 
-    spread = salted(rows, F.pmod(F.hash(*spread_by), ways))
+    spread = salted(rows, F.pmod(F.hash(*spread_by, F.spark_partition_id()), ways))
     copied = salted(members, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

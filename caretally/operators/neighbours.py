@@ -29,6 +29,7 @@ from caretally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Above the square root of ten million, which is how many seven-digit facility codes there can be.
 _MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 12
 _CENTRE_STEPS = 5

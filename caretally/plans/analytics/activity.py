@@ -85,17 +85,30 @@ def outliers(star: Star, deviations: float = 5, min_months: int = 12) -> DataFra
 
 @report
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of months in which a facility reported nothing, which the sparse series hides."""
+    """The runs of months in which a facility reported nothing, which the sparse series hides.
+
+    One row for each facility code and run. A run is ``ongoing`` if it lasts into the latest month
+    of the facts, which usually means that the facility has closed.
+    """
     return gaps(read_star(spark, data_dir))
 
 
 @report
 def facility_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's monthly total against the previous month, the previous year and its trend."""
+    """Each facility's monthly total against the previous month, the previous year and its trend.
+
+    One row for each facility code and month between its first and last report, silent months as 0.
+    ``year_change_pct`` is null where there is nothing to compare with.
+    """
     return changes(read_star(spark, data_dir))
 
 
 @report
 def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facility months whose volume is far from that facility's usual level."""
+    """Facility months whose volume is far from that facility's usual level.
+
+    These are often keying errors. A month is listed as ``high`` or ``low`` if it lies more than
+    five median deviations from the median of a facility that has reported in at least twelve
+    months.
+    """
     return outliers(read_star(spark, data_dir))

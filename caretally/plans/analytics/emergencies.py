@@ -68,17 +68,29 @@ def by_complexity(star: Star) -> DataFrame:
 
 @report
 def emergency_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the emergency rate owes to counting "no information" as an emergency."""
+    """How much the emergency rate owes to counting "no information" as an emergency.
+
+    One row for each month and specialty. ``dashboard_rate`` is the percentage that users see, and
+    ``informed_rate`` is what it would be without care code 99.
+    """
     return rate_sensitivity(read_star(spark, data_dir))
 
 
 @report
 def case_mix_emergency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's emergency attendances against what its mix of procedures predicts."""
+    """Each facility's emergency attendances against what its mix of procedures predicts.
+
+    One row for each facility code, over positive quantities. A ``ratio`` above 1 means more
+    emergencies than the same procedures have on average, so facilities of different kinds can be
+    compared.
+    """
     return observed_against_expected(read_star(spark, data_dir))
 
 
 @report
 def complexity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly split of attendances by complexity level."""
+    """The monthly split of attendances by complexity level.
+
+    One row for each month and level as stored, with its category totals and its ``month_share``.
+    """
     return by_complexity(read_star(spark, data_dir))

@@ -85,17 +85,30 @@ def concentration(star: Star) -> DataFrame:
 
 @report
 def procedure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly attendances by procedure group, subgroup and procedure."""
+    """Yearly attendances by procedure group, subgroup and procedure.
+
+    ``depth`` runs from 0 for the whole year to 3 for a procedure, and tells a subtotal from a code
+    that is stored as null. ``parent_share`` is the row's part of the level above.
+    """
     return hierarchy(read_star(spark, data_dir))
 
 
 @report
 def top_procedures_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's ten most performed procedures."""
+    """Each facility's ten most performed procedures.
+
+    A tie goes to the smaller code. ``facility_share`` is taken of all that the facility did, not
+    just of these ten.
+    """
     return main_procedures(read_star(spark, data_dir))
 
 
 @report
 def procedure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each procedure depends on a few facilities."""
+    """How far each procedure depends on a few facilities.
+
+    One row for each procedure code, over positive quantities. ``concentration`` is the Herfindahl
+    index of the facilities' shares, and ``providers_for_half`` is how few of them do half of the
+    work.
+    """
     return concentration(read_star(spark, data_dir))

@@ -43,5 +43,9 @@ def monthly_leaders(star: Star, count: int = TOP_COUNT) -> DataFrame:
 
 @report
 def top_facilities_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest facilities of every month and specialty, and where each stood before."""
+    """The ten busiest facilities of every month and specialty, and where each stood before.
+
+    ``previous_rank`` is the place in the month before, however low, or null if the name had no
+    facts there.
+    """
     return monthly_leaders(read_star(spark, data_dir))

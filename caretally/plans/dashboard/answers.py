@@ -109,25 +109,41 @@ def _view_rows(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 @report
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly outpatient and emergency series of every dashboard request."""
+    """The monthly outpatient and emergency series of every dashboard request.
+
+    One row for each request, month and category that has a matching fact, with ``ordinal`` as its
+    place in the line chart.
+    """
     requests = read_table(spark, data_dir, REQUESTS)
     return series_per_request(requests, _view_rows(spark, data_dir, *POINT))
 
 
 @report
 def top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest facilities of every dashboard request."""
+    """The ten busiest facilities of every dashboard request.
+
+    ``rank_no`` counts from the largest total and ``chart_ordinal`` from the smallest, as the bar
+    chart is drawn. Both put the smaller name first in a tie.
+    """
     return top_per_request(read_table(spark, data_dir, REQUESTS), _view_rows(spark, data_dir))
 
 
 @report
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard request answered as it is displayed."""
+    """Every dashboard request answered as it is displayed.
+
+    One row for each request, with zeros if nothing matches: the total and both rates as numbers and
+    as text, the length of the series, the busiest facilities and the time stamp.
+    """
     requests = read_table(spark, data_dir, REQUESTS)
     return display_per_request(requests, _view_rows(spark, data_dir, *POINT))
 
 
 @report
 def filtered_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail rows behind all dashboard requests that chose facilities."""
+    """The detail rows behind all dashboard requests that chose facilities.
+
+    This is the drill-down for checking a figure. A view row appears once, and ``requests`` says how
+    many requests it contributed to.
+    """
     return requested_rows(read_table(spark, data_dir, REQUESTS), read_star(spark, data_dir))

@@ -64,5 +64,9 @@ def extract_to_dashboard(
     facilities: Sequence[str] | None = None,
     specialties: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Monthly outpatient and emergency totals of every facility and specialty, from raw rows."""
+    """Monthly outpatient and emergency totals of every facility and specialty, from raw rows.
+
+    This previews a delivery without storing anything. Unsound rows are left out, and the two
+    optional lists work like the dashboard's filters.
+    """
     return series_from_extract(read_table(spark, data_dir, EXTRACT), facilities, specialties)

@@ -44,17 +44,28 @@ def namesakes(star: Star) -> DataFrame:
 
 @report
 def facility_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full facility league table, with outpatient and emergency totals and rates."""
+    """The full facility league table, with outpatient and emergency totals and rates.
+
+    One row for each facility name. ``rank_no`` has no gaps, and a tie goes to the smaller name.
+    """
     return league_table(read_star(spark, data_dir))
 
 
 @report
 def facility_totals_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facility totals as a case-insensitive database would group them."""
+    """Facility totals as a case-insensitive database would group them.
+
+    Use it to reconcile with figures from such a database. Each row goes by the smallest of its
+    ``spellings``.
+    """
     return totals_ignoring_case(read_star(spark, data_dir))
 
 
 @report
 def shared_facility_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct facilities that the dashboard merges because they have the same name."""
+    """Distinct facilities that the dashboard merges because they have the same name.
+
+    One row for each such name and code, with the code's own ``total`` beside the ``name_total``
+    that users see.
+    """
     return namesakes(read_star(spark, data_dir))

@@ -15,14 +15,21 @@ from caretally.sources.tables import read_star
 
 @report
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denormalised view, also registered for SQL as ``vw_atendimentos_dashboard``."""
+    """The denormalised view, also registered for SQL as ``vw_atendimentos_dashboard``.
+
+    One row for each fact whose three ids all have a member. Values are shown as stored.
+    """
     read_star(spark, data_dir).view().createOrReplaceTempView(VIEW_NAME)
     return spark.table(VIEW_NAME)
 
 
 @report
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted facility names and specialties that the dashboard offers as filters."""
+    """The sorted facility names and specialties that the dashboard offers as filters.
+
+    Only values with a view row are offered. ``ordinal`` is the place in the list named by
+    ``filter_name``.
+    """
     return dashboard.filter_options(read_star(spark, data_dir))
 
 

@@ -32,6 +32,10 @@ def write_summary(spark: SparkSession, star: Star, folder: str) -> DataFrame:
 def dashboard_summary_table(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store and return the totals by month, facility name, specialty and category."""
+    """Store and return the totals by month, facility name, specialty and category.
+
+    Any choice of filters gives the same figures from this table as from the facts, at a fraction of
+    the cost.
+    """
     folder = target or scratch.new_folder(spark, "summary")
     return write_summary(spark, read_star(spark, data_dir), folder)

@@ -58,5 +58,9 @@ def next_year(star: Star) -> DataFrame:
 
 @report
 def forecast_specialty_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next twelve months of attendances in each specialty, from trend and season."""
+    """The next twelve months of attendances in each specialty, from trend and season.
+
+    Months without facts count as 0, a forecast is never negative, and less than two years of
+    history give no rows.
+    """
     return next_year(read_star(spark, data_dir))

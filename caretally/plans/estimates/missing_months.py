@@ -116,5 +116,9 @@ def skipped_months(star: Star) -> DataFrame:
 
 @report
 def estimate_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attendances of months that a facility skipped, from its size and each month's level."""
+    """The attendances of months that a facility skipped, from its size and each month's level.
+
+    Use it to judge how much a total is understated. ``months_reported`` says how much evidence
+    there is for the facility's size.
+    """
     return skipped_months(read_star(spark, data_dir))

@@ -60,7 +60,10 @@ def preview(sample: DataFrame, facts: DataFrame, one_in: int = PREVIEW_ONE_IN) -
 
 @report
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hundred raw records drawn at random from each file, to check by hand before a load."""
+    """A hundred raw records drawn at random from each file, to check by hand before a load.
+
+    Faulty rows are as likely to be drawn as sound ones, and the same input gives the same draw.
+    """
     return draw_per_file(read_table(spark, data_dir, EXTRACT))
 
 
@@ -68,7 +71,11 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_series_preview(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The monthly series estimated from a stored one-tenth sample of the view."""
+    """The monthly series estimated from a stored one-tenth sample of the view.
+
+    The totals are scaled up tenfold. ``sampled_rows`` shows how many rows each month's figures rest
+    on.
+    """
     star = read_star(spark, data_dir)
     sample = write_view_sample(star, target or scratch.new_folder(spark, "sample"))
     return preview(sample, star[FACT])

@@ -91,17 +91,29 @@ def frequent_pairs(extract: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFra
 
 @report
 def approx_active_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many facilities, and facility-procedure pairs, are active in each specialty."""
+    """About how many facilities, and facility-procedure pairs, are active in each specialty.
+
+    ``period`` is a month, a year or ``all``. ``facts`` is exact, and the two distinct counts have a
+    standard error below 2%.
+    """
     return active_counts(read_star(spark, data_dir))
 
 
 @report
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme quantities of each procedure, as plausibility limits for new extracts."""
+    """Typical and extreme quantities of each procedure, as plausibility limits for new extracts.
+
+    One row for each procedure code. The count and the extremes are exact, and each quantile is a
+    quantity that occurs, within 0.05% of the true rank.
+    """
     return quantity_limits(read_star(spark, data_dir))
 
 
 @report
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facility and procedure combinations that fill the most extract rows."""
+    """The facility and procedure combinations that fill the most extract rows.
+
+    Lists each pair with at least one row in 5,000 of the ``input_rows``, which points to the keys
+    that will be hot in a load.
+    """
     return frequent_pairs(read_table(spark, data_dir, EXTRACT))

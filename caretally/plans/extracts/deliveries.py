@@ -87,18 +87,30 @@ def overlaps(extract: DataFrame) -> DataFrame:
 
 @report
 def check_file_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the expected files with those that arrived, and hold back incomplete lists."""
+    """Compare the expected files with those that arrived, and hold back incomplete lists.
+
+    One row for each file that is listed or delivered, with its ``status``. ``load_ordinal`` is the
+    order in which to load the ready ones.
+    """
     deliveries = [read_table(spark, data_dir, table) for table in (EXTRACT, CSV_LINES)]
     return arrival_status(read_table(spark, data_dir, FILE_LISTS), deliveries)
 
 
 @report
 def late_rows_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each file belongs to earlier months, and so how far back totals still move."""
+    """How much of each file belongs to earlier months, and so how far back totals still move.
+
+    One row for each listed file and ``lag_months``, over sound rows. A lag of 0 is on time, and a
+    negative one is ahead of the file's month.
+    """
     return lateness(read_table(spark, data_dir, EXTRACT), read_table(spark, data_dir, FILE_LISTS))
 
 
 @report
 def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that send an earlier file's records again, which a load would count twice."""
+    """Files that send an earlier file's records again, which a load would count twice.
+
+    One row for each two files that have a raw record in common. A ``later_share`` of 1 means that
+    the later file brings nothing new.
+    """
     return overlaps(read_table(spark, data_dir, EXTRACT))

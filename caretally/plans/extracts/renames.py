@@ -76,11 +76,19 @@ def name_versions(sound: DataFrame) -> DataFrame:
 
 @report
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later names and groups that a load silently discards."""
+    """The later names and groups that a load silently discards.
+
+    One row for each member, attribute and value other than the ``kept_value``, with how often and
+    where it first occurs.
+    """
     return discarded_values(sound_rows(read_table(spark, data_dir, EXTRACT)))
 
 
 @report
 def facility_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility code's names over time, with their periods of validity."""
+    """Each facility code's names over time, with their periods of validity.
+
+    ``valid_to`` is exclusive, and null for the current name. A name that comes back is a new
+    version.
+    """
     return name_versions(sound_rows(read_table(spark, data_dir, EXTRACT)))

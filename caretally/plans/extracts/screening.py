@@ -48,23 +48,37 @@ def dry_run(extract: DataFrame) -> DataFrame:
 
 @report
 def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract rows as typed rows, without those whose facility or quantity does not parse."""
+    """The extract rows as typed rows, without those whose facility or quantity does not parse.
+
+    The facility field is split into code and name, five text fields lose their padding, and a month
+    that does not parse becomes null. Codes and lengths are not judged here.
+    """
     return cleaning.parsed_rows(read_table(spark, data_dir, EXTRACT))
 
 
 @report
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that cannot be loaded as it is, with all its defects, for the publisher."""
+    """Every row that cannot be loaded as it is, with all its defects, for the publisher.
+
+    The fields are as delivered. :func:`cleaning.defects` defines the names in ``defects``.
+    """
     return cleaning.unsound_rows(read_table(spark, data_dir, EXTRACT))
 
 
 @report
 def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each file for nulls in the used fields and for malformed facility fields."""
+    """Check each file for nulls in the used fields and for malformed facility fields.
+
+    One row for each file and check, passed or not. It is a quick first look at raw values, before
+    the dry run of a load.
+    """
     return profile(read_table(spark, data_dir, EXTRACT))
 
 
 @report
 def validate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, rule by rule, the rows that would stop a strict load, and point to the first."""
+    """Count, rule by rule, the rows that would stop a strict load, and point to the first.
+
+    All eight rules get a row. A load into an empty star succeeds exactly if all of them show 0.
+    """
     return dry_run(read_table(spark, data_dir, EXTRACT))

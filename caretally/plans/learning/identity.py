@@ -44,6 +44,9 @@ def groups_by_name(names: DataFrame) -> DataFrame:
 
 @report
 def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes chained by shared names, as candidates for one renamed or re-registered facility."""
+    """Codes chained by shared names, as candidates for one renamed or re-registered facility.
+
+    One row for each stored or delivered code. ``group_code`` is the smallest code of its group.
+    """
     facilities, extract = (read_table(spark, data_dir, table) for table in (FACILITY, EXTRACT))
     return groups_by_name(names_borne(facilities, extract))

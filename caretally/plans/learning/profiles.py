@@ -91,11 +91,19 @@ def _with_label(profiles: DataFrame, count: int, seed: int) -> DataFrame:
 
 @report
 def similar_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five peers for every facility with a similar mix of procedures, for fair comparison."""
+    """Five peers for every facility with a similar mix of procedures, for fair comparison.
+
+    ``similarity`` is the exact cosine of the two facilities' quantities by subgroup. The search is
+    approximate, so a slightly closer peer may exist.
+    """
     return peers(read_star(spark, data_dir))
 
 
 @report
 def facility_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight types of facility, learnt from the mix of procedure groups that each performs."""
+    """Eight types of facility, learnt from the mix of procedure groups that each performs.
+
+    One row for each facility code, over positive quantities. Size plays no part. A large
+    ``distance`` marks a facility that fits no type well.
+    """
     return clusters(read_star(spark, data_dir))

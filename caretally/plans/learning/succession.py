@@ -179,5 +179,9 @@ def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria())
 
 @report
 def link_reregistered_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which codes are one facility, by name, mix of procedures and one taking over from another."""
+    """Which codes are one facility, by name, mix of procedures and one taking over from another.
+
+    Summing by ``group_code`` gives such a facility an unbroken history. See :func:`successions` for
+    the columns and :class:`Criteria` for the thresholds.
+    """
     return successions(read_star(spark, data_dir), read_table(spark, data_dir, EXTRACT))

@@ -46,26 +46,42 @@ def _with_delivered_members(spark: SparkSession, data_dir: str, dimension: Dimen
 
 @report
 def ensure_care_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The care types after inserting the standard ones that are not stored yet."""
+    """The care types after inserting the standard ones that are not stored yet.
+
+    Stored rows are kept as they are, even with another label. The new ones are flagged as
+    ``inserted``.
+    """
     stored = read_table(spark, data_dir, CARE_TYPE)
     return trial_insert(stored, CARE_TYPE, Warehouse.add_care_types)
 
 
 @report
 def upsert_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities after inserting the extracts' new codes, each with its first name."""
+    """The facilities after inserting the extracts' new codes, each with its first name.
+
+    A known code keeps its stored name. New ids follow the highest stored one, in order of first
+    appearance.
+    """
     return _with_delivered_members(spark, data_dir, FACILITY)
 
 
 @report
 def upsert_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The procedures after inserting the extracts' new codes, each as its first row has it."""
+    """The procedures after inserting the extracts' new codes, each as its first row has it.
+
+    A known code keeps its stored attributes, and a null on a first row is not filled in from later
+    ones.
+    """
     return _with_delivered_members(spark, data_dir, PROCEDURE)
 
 
 @report
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ids of each kept extract row, null where a code is unknown."""
+    """The stored ids of each kept extract row, null where a code is unknown.
+
+    Nothing is inserted, so the rows that are not ``resolved`` are those that a load would need new
+    members for, or would refuse.
+    """
     stored = {dimension: read_table(spark, data_dir, dimension) for dimension in DIMENSIONS}
     unknown = {dimension.id: F.col(dimension.id).isNull() for dimension in DIMENSIONS}
     resolved = resolve_ids(kept_rows(read_table(spark, data_dir, EXTRACT)), stored)

@@ -91,7 +91,11 @@ class MonthlyTotals:
 def merge_monthly_totals(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Merge the extracts into the stored star's monthly totals and show what changed."""
+    """Merge the extracts into the stored star's monthly totals and show what changed.
+
+    ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``. Late rows restate their own
+    month, and a file that was merged before is skipped.
+    """
     totals = MonthlyTotals(spark, target or scratch.new_folder(spark, "totals"))
     if not totals.started():
         totals.start_from(read_star(spark, data_dir))

@@ -53,7 +53,11 @@ def reconcile(warehouse: Warehouse, extract: DataFrame, file_lists: DataFrame) -
 def load_star_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Backfill an empty star from all extracts and return its facts."""
+    """Backfill an empty star from all extracts and return its facts.
+
+    Each fact carries the file and line it came from. Unsound rows go to the warehouse's quarantine
+    instead of stopping the load.
+    """
     warehouse = Warehouse.at(spark, target)
     load(warehouse, read_table(spark, data_dir, EXTRACT))
     return warehouse.facts()
@@ -63,7 +67,11 @@ def load_star_quarantine(
 def load_star_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Add the extracts to a copy of the stored star and return the new facts."""
+    """Add the extracts to a copy of the stored star and return the new facts.
+
+    Stored members are reused and ids continue after the stored ones. The copy is made only if the
+    target holds no load yet.
+    """
     warehouse = Warehouse.at(spark, target)
     if not warehouse.loads():
         warehouse.import_star(read_star(spark, data_dir))
@@ -74,7 +82,11 @@ def load_star_incremental(
 
 @report
 def reconcile_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the extracts, then compare each file's rows with the facts stored from it."""
+    """Load the extracts, then compare each file's rows with the facts stored from it.
+
+    Every raw row is dropped for its facility field, rejected for another defect, or stored. A file
+    is ``complete`` if all were stored.
+    """
     warehouse, extract = Warehouse.at(spark, target), read_table(spark, data_dir, EXTRACT)
     load(warehouse, extract)
     return reconcile(warehouse, extract, read_table(spark, data_dir, FILE_LISTS))

@@ -132,25 +132,37 @@ def repeated_grain(facts: DataFrame) -> DataFrame:
 
 @report
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the rule that no stored column may be null."""
+    """Audit the rule that no stored column may be null.
+
+    One row for each column of the four tables, passed or not. Empty text is not null.
+    """
     return null_counts(read_star(spark, data_dir))
 
 
 @report
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that break the four primary keys and three natural keys."""
+    """The values that break the four primary keys and three natural keys.
+
+    One row for each key and repeated value, with its number of ``copies``.
+    """
     return repeated_keys(read_star(spark, data_dir))
 
 
 @report
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact ids that point to no member, and what the dashboard loses through each."""
+    """Fact ids that point to no member, and what the dashboard loses through each.
+
+    One row for each column and missing id. Null ids are left to the audit of nulls.
+    """
     return orphans(read_star(spark, data_dir))
 
 
 @report
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows with a negative quantity or a category other than the two standard ones."""
+    """Stored rows with a negative quantity or a category other than the two standard ones.
+
+    Copies of one fact share a row.
+    """
     return bad_values(read_star(spark, data_dir))
 
 
@@ -162,11 +174,18 @@ def check_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @report
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored text that is longer than its declared limit."""
+    """Stored text that is longer than its declared limit.
+
+    One row for each offending row and column. Lengths are in code points, not bytes.
+    """
     return long_texts(read_star(spark, data_dir))
 
 
 @report
 def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of the documented fact grain that are stored in more than one row."""
+    """Combinations of the documented fact grain that are stored in more than one row.
+
+    ``distinct_ids`` below ``facts`` means that a row was written twice, and not just delivered
+    twice. Nothing is removed.
+    """
     return repeated_grain(read_table(spark, data_dir, FACT))

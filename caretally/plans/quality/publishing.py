@@ -111,7 +111,12 @@ def outcomes(target: Warehouse) -> DataFrame:
 
 @report
 def publish_valid_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the rows that satisfy all constraints, quarantine the rest, and count both."""
+    """Publish the rows that satisfy all constraints, quarantine the rest, and count both.
+
+    A row's ``outcome`` is the first of ``null_value``, ``too_long``, ``bad_value``, ``orphan`` and
+    ``duplicate`` that applies, or else ``published``. A fact is an orphan too if its member was
+    held back.
+    """
     warehouse = Warehouse.at(spark, target)
     publish(read_star(spark, data_dir), warehouse)
     return outcomes(warehouse)

@@ -50,5 +50,9 @@ def repair(star: Star, target: Warehouse) -> DataFrame:
 def merge_duplicate_members(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write a star with one member for each code, and list the facts that were repointed."""
+    """Write a star with one member for each code, and list the facts that were repointed.
+
+    The lowest id of a code survives. No fact is added or lost, and null and orphan ids are left as
+    they are.
+    """
     return repair(read_star(spark, data_dir), Warehouse.at(spark, target))

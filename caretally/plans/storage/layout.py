@@ -15,11 +15,13 @@ def write_clustered(facts: DataFrame, folder: str) -> DataFrame:
     """Store the facts with a folder for each month, sorted across files by facility and care type.
 
     A filter on the month then skips folders, and one on the ids skips files and row groups. The
-    fact id is the last key of the ranges, so a facility with most of a month still spans tasks.
+    last keys of the ranges are the fact id and the task that read the row, so a facility that holds
+    most of a month still spans tasks, and so do the copies of one fact.
     """
     table = ReplacedTable(facts.sparkSession, folder, FACT)
     order = [*FACT_ORDER, FACT.id]
-    table.write(facts.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=[MONTH])
+    ranged = facts.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
+    table.write(ranged.sortWithinPartitions(*order), partition_by=[MONTH])
     return table.read()
 
 
@@ -35,6 +37,10 @@ def access_paths(facts: DataFrame) -> DataFrame:
 
 @report
 def fact_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rewrite the facts by month, facility and care type, and summarise the written table."""
+    """Rewrite the facts by month, facility and care type, and summarise the written table.
+
+    One row for each value of those three columns. Under each column the rows add up to the whole
+    table, which shows that nothing was lost.
+    """
     facts = read_table(spark, data_dir, FACT)
     return access_paths(write_clustered(facts, target or scratch.new_folder(spark, "facts")))

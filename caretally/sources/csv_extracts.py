@@ -19,6 +19,7 @@ from caretally.functions import csv_line
 from caretally.model import FILE, LINE, RAW_FIELDS
 from caretally.operators.joins import lookup
 from caretally.sources import folders
+from caretally.sources.literals import literal_table
 from caretally.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
@@ -140,12 +141,11 @@ def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
     Gives the file, the line, the twelve fields and ``broken_line``, which holds the text of a
     line that is not a record and is null otherwise.
     """
-    if missing := missing_files(spark, files):
-        raise FileNotFoundError(", ".join(file.path for file in missing))
-    parts = {
-        (part, file.file_id) for file in files for part in folders.data_files(spark, file.path)
-    }
-    ids = spark.createDataFrame(sorted(parts), f"_file string, {FILE} bigint")
+    arrived = {file: folders.data_files(spark, file.path) for file in files}
+    if missing := [file.path for file, found in arrived.items() if not found]:
+        raise FileNotFoundError(", ".join(missing))
+    parts = [(part, file.file_id) for file, found in arrived.items() for part in found]
+    ids = literal_table(spark, parts, {"_file": "string", FILE: "bigint"})
     paths = sorted({folders.literal(part) for part, _ in parts})
     lines = _split_lines(spark.read.text(paths, lineSep="\n"))
     return number_lines(lines, lambda splits: splits.join(ids, "_file"))

@@ -68,7 +68,11 @@ class LiveDashboard(StreamJob):
 def stream_dashboard_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the facts through the live dashboard and return its last refresh."""
+    """Stream the facts through the live dashboard and return its last refresh.
+
+    The panels are those of an unfiltered ``dashboard_snapshot``. With a target, the next run reads
+    only the files that are new.
+    """
     star = read_star(spark, data_dir)
     job = LiveDashboard(spark, target or scratch.new_folder(spark, "dashboard"), lambda: star)
     job.drain(stream_table(spark, data_dir, FACT))

@@ -50,7 +50,11 @@ class FacilityMonthTotals(StreamJob):
 def stream_facility_month_totals(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the extracts into totals by facility and month, and return the maintained table."""
+    """Stream the extracts into totals by facility and month, and return the maintained table.
+
+    Only sound rows count, however late. With a target, the next run reads only the files that are
+    new.
+    """
     job = FacilityMonthTotals(spark, target or scratch.new_folder(spark, "facility-months"))
     job.drain(stream_table(spark, data_dir, EXTRACT))
     return job.totals()

@@ -48,7 +48,11 @@ class QualityMonitor(StreamJob):
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the extracts through the quality monitor and return its final counts."""
+    """Stream the extracts through the quality monitor and return its final counts.
+
+    One row for each file. A row with several defects counts under each of them, and once in
+    ``defect_share``.
+    """
     job = QualityMonitor(spark, target or scratch.new_folder(spark, "quality"))
     job.drain(stream_table(spark, data_dir, EXTRACT))
     return job.counts()

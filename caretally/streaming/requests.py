@@ -54,7 +54,11 @@ class RequestAnswers(StreamJob):
 def stream_filter_requests(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the dashboard requests against the stored star and return all answers."""
+    """Stream the dashboard requests against the stored star and return all answers.
+
+    One row for each request, with its totals and its busiest facility. With a target, the next run
+    answers only the requests that are new.
+    """
     summary = scratch.materialize(read_star(spark, data_dir).totals(NAME, SPECIALTY, CATEGORY))
     job = RequestAnswers(spark, target or scratch.new_folder(spark, "answers"), lambda: summary)
     job.drain(stream_table(spark, data_dir, REQUESTS))

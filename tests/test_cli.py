@@ -56,6 +56,7 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
 
 def test_reports_are_listed_printed_and_written(run, spark, small_dir, tmp_path):
     assert len(run("reports").splitlines()) == len(reports.available())
+    assert "Empty text is not null" in run("reports", "check_not_null")
     assert "dim_procedimento" in run("report", "check_not_null", small_dir)
     run("report", "check_not_null", small_dir, "--output", tmp_path / "nulls")
     assert spark.read.parquet(str(tmp_path / "nulls")).count() == 21

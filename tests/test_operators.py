@@ -123,6 +123,14 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, no_broadcast, skewed):
     assert max(sizes.values()) < 30_000 / 10
 
 
+def test_a_salted_lookup_spreads_copies_of_one_row(spark, no_broadcast):
+    copies = spark.range(30_000, numPartitions=30).selectExpr("1L AS key", "7 AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup(copies, spark.range(3).toDF("key"), "key", "left", spread_by="id")
+        sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 30_000 and max(sizes.values()) < 30_000 / 3
+
+
 def test_the_broadcast_check_sees_through_compression(spark, tmp_path):
     spark.range(200).select(F.repeat(F.lit("x"), 5000).alias("text")).write.parquet(
         str(tmp_path / "t")
