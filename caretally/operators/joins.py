@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,20 +47,43 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str | Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to their members, however many members there are and however hot one key is.
 
-    ``spread_by`` names columns of ``rows`` that vary within a key. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``. The members may be read twice, so materialize costly ones.
+    Args:
+        members: They may be read twice, so materialize costly ones.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        spread_by: Columns of ``rows`` that vary within a key.
+        keys_like: Where to look for hot keys, if that is cheaper to read than ``rows``.
     """
     keys = listed(on)
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
-    return salted_join(rows, members, keys, how, listed(spread_by))
+    return salted_join(rows, members, keys, how, listed(spread_by), keys_like)
+
+
+def lookup_each(
+    rows: DataFrame,
+    members_by_key: Mapping[str, DataFrame],
+    how: str = "inner",
+    *,
+    spread_by: str | Sequence[str],
+) -> DataFrame:
+    """One :func:`lookup` for each key. No join is run an extra time to find the next hot keys."""
+    joined = rows
+    for key, members in members_by_key.items():
+        joined = lookup(joined, members, key, how, spread_by=spread_by, keys_like=rows)
+    return joined
 
 
 def salted_join(
-    rows: DataFrame, members: DataFrame, keys: list[str], how: str, spread_by: list[str]
+    rows: DataFrame,
+    members: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: list[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which each key is split over as many tasks as its share of rows needs.
 
@@ -74,7 +97,8 @@ def salted_join(
     slices = 4 * tasks
     # Keys are counted by hash slot, so the count stays small when nearly every key is different.
     slot = F.pmod(F.xxhash64(*keys), F.lit(64 * slices))
-    counts = materialize(rows.groupBy(slot.alias("_slot")).count())
+    counted = rows if keys_like is None else keys_like
+    counts = materialize(counted.groupBy(slot.alias("_slot")).count())
     all_rows = counts.agg(F.sum("count")).first()[0] or 1
     hot = F.broadcast(
         counts.select(

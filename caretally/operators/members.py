@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, CareType, Dimension
-from caretally.operators.joins import lookup, unmatched
+from caretally.operators.joins import lookup, lookup_each, unmatched
 from caretally.operators.ranking import number_rows
 from caretally.operators.source_order import first_rows
 from caretally.parallel import run_together
@@ -71,7 +71,5 @@ def with_first_id(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 def resolve_ids(rows: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add the id of each given dimension to cleaned rows; an unknown code gives null."""
-    for dimension, members in stored.items():
-        ids = ids_by_code(members, dimension)
-        rows = lookup(rows, ids, dimension.code, "left", spread_by=LINE)
-    return rows
+    ids = {dimension.code: ids_by_code(members, dimension) for dimension, members in stored.items()}
+    return lookup_each(rows, ids, "left", spread_by=LINE)

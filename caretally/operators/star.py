@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.text import caseless
 from caretally.model import DIMENSIONS, FACILITY, FACT, PROCEDURE, VIEW_COLUMNS, Dimension, Table
-from caretally.operators.joins import fits_broadcast, lookup
+from caretally.operators.joins import fits_broadcast, lookup_each
 
 _VIEW_NAMES = {source: name for name, source in VIEW_COLUMNS.items() if source.isidentifier()}
 _MAX_LISTED_IDS = 1000
@@ -79,10 +79,8 @@ class Star:
 
         Dimension columns go by their names in the view.
         """
-        rows = self[FACT]
-        for dimension in over:
-            rows = lookup(rows, self._members(dimension, columns), dimension.id, spread_by=FACT.id)
-        return rows.select(*columns)
+        members = {dimension.id: self._members(dimension, columns) for dimension in over}
+        return lookup_each(self[FACT], members, spread_by=FACT.id).select(*columns)
 
     def view(self) -> DataFrame:
         """The 13-column dashboard view."""

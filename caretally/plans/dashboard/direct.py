@@ -49,12 +49,10 @@ def series_from_extract(
         partial(_labels, of_procedures, PROCEDURE.code, "grupo", specialties),
     )
     rows = cleaning.with_category(cleaning.clean(sound)).drop("nome", "grupo")
-    grouped = lookup(rows, groups, PROCEDURE.code, spread_by=LINE)
-    return (
-        lookup(grouped, names, FACILITY.code, spread_by=LINE)
-        .groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
-        .agg(F.sum("quantidade").alias("total"))
-    )
+    for code, labels in ((PROCEDURE.code, groups), (FACILITY.code, names)):
+        rows = lookup(rows, labels, code, spread_by=LINE, keys_like=cleaning.clean(extract))
+    grouped = rows.groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
+    return grouped.agg(F.sum("quantidade").alias("total"))
 
 
 @report

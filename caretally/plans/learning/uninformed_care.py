@@ -25,7 +25,7 @@ from caretally.model import (
     STANDARD_CARE_CODES,
     UNINFORMED_CARE,
 )
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup_each
 from caretally.operators.star import Star
 from caretally.reports import report
 from caretally.sources.scratch import materialize
@@ -55,11 +55,10 @@ class Model:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the ``<feature>_effect`` of each fitted feature."""
-        logit = F.lit(math.log(self.base_rate / (1 - self.base_rate)))
-        for feature, effects in self.effects.items():
-            rows = lookup(rows, effects, feature, "left", spread_by=FEATURES)
-            logit += F.zeroifnull(f"{feature}_effect")
-        return rows.withColumn("probability", 1 / (1 + F.exp(-_clamp(logit, _MAX_LOGIT))))
+        base = F.lit(math.log(self.base_rate / (1 - self.base_rate)))
+        logit = sum((F.zeroifnull(f"{feature}_effect") for feature in self.effects), base)
+        scored = lookup_each(rows, self.effects, "left", spread_by=FEATURES)
+        return scored.withColumn("probability", 1 / (1 + F.exp(-_clamp(logit, _MAX_LOGIT))))
 
 
 def fit(labelled: DataFrame, sweeps: int = 2) -> Model:

@@ -47,7 +47,7 @@ def judge_facts(star: Star) -> DataFrame:
     missing = {}
     for dimension in DIMENSIONS:
         ids = star[dimension].select(dimension.id, F.lit(True).alias(dimension.name))
-        facts = lookup(facts, ids, dimension.id, "left", spread_by=FACT.id)
+        facts = lookup(facts, ids, dimension.id, "left", spread_by=FACT.id, keys_like=star[FACT])
         missing[dimension.name] = F.col(dimension.name).isNull()
     outcome = constraints.first_breach(FACT).when(any_of(missing), "orphan").otherwise(PUBLISHED)
     return facts.select(*FACT.columns, outcome.alias("outcome"), "copies")

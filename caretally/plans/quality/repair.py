@@ -32,7 +32,7 @@ def merge_members(star: Star) -> Star:
             dimension.id: F.coalesce("first_id", dimension.id),
             "changed_ids": F.col("changed_ids") + F.col("first_id").isNotNull().cast("int"),
         }
-        moved = lookup(facts, moves, dimension.id, "left", spread_by=FACT.id)
+        moved = lookup(facts, moves, dimension.id, "left", spread_by=FACT.id, keys_like=star[FACT])
         facts = moved.withColumns(repointed).select(*facts.columns)
         star = star.replace(dimension, members.where(survives).select(*dimension.columns))
     return star.replace(FACT, facts)
