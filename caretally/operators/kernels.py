@@ -28,16 +28,24 @@ def dense(vectors: pa.Table, width: int) -> np.ndarray:
 def share_products(
     months: np.ndarray, factors: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Split each row's ``total`` over its ``months`` by their factors; sum the outer products."""
-    products = np.zeros((len(months), len(months)))
+    """For each two months, sum the amount of one times the share of the other.
+
+    A row has ``amounts`` in its ``months``, whose factors give the shares. The sums are taken of
+    the ``observed`` amounts, and of the ``fitted`` ones: the row's total split by the shares.
+    """
+    observed, fitted = np.zeros((2, len(months), len(months)))
     for batch in batches:
         places = np.searchsorted(months, batch["months"].flatten().to_numpy())
-        shares = np.zeros((len(batch), len(months)))
-        shares[_row_of_each_element(batch["months"]), places] = factors[places]
+        cells = _row_of_each_element(batch["months"]), places
+        amounts, shares = np.zeros((2, len(batch), len(months)))
+        amounts[cells], shares[cells] = batch["amounts"].flatten().to_numpy(), factors[places]
         shares /= shares.sum(axis=1, keepdims=True)
-        products += (shares.T * batch["total"].to_numpy()) @ shares
-    rows, columns = (places.astype(np.int32) for places in np.nonzero(products))
-    yield pa.record_batch({"row": rows, "column": columns, "product": products[rows, columns]})
+        observed += amounts.T @ shares
+        fitted += (shares.T * amounts.sum(axis=1)) @ shares
+    pairs = rows, columns = np.nonzero(fitted)
+    yield pa.record_batch(
+        {"row": rows, "column": columns, "observed": observed[pairs], "fitted": fitted[pairs]}
+    )
 
 
 def nearest_cells(

@@ -3,11 +3,12 @@
 The model is ``attendances = facility factor * month factor``, with factors that reproduce every
 facility's and every month's total over the cells that were reported. A facility's factor follows
 from the month factors, so only those are solved for. Each Newton step is one Spark pass over the
-facilities, and what it returns is a month-by-month matrix, whose size the calendar bounds.
+facilities, and it returns two month-by-month matrices, whose size the calendar bounds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -32,15 +33,23 @@ _MAX_STEPS = 200
 _UNREPORTED = (0.0, -1)
 
 
-def _co_reporting(patterns: DataFrame, months: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For each two months, the sum over facilities of total times its fitted share of both."""
+def _misfit(
+    patterns: DataFrame, months: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far the fit falls short of each month's total, and how closely each two months are tied.
+
+    The shortfall is summed from what the fit moves between months. Taking it as the difference of
+    two totals would drown it in rounding error wherever one cell is huge.
+    """
     products = patterns.mapInArrow(
-        partial(kernels.share_products, months, factors), "row int, column int, product double"
+        partial(kernels.share_products, months, factors),
+        "row bigint, column bigint, observed double, fitted double",
     )
-    matrix = np.zeros((len(months), len(months)))
-    for row, column, product in products.groupBy("row", "column").sum("product").collect():
-        matrix[row, column] = product
-    return matrix
+    sums = products.groupBy("row", "column").sum("observed", "fitted")
+    moved, ties = np.zeros((2, len(months), len(months)))
+    for row, column, observed, fitted in sums.collect():
+        moved[row, column], ties[row, column] = observed, fitted
+    return np.array([math.fsum(balances) for balances in moved - moved.T]), ties
 
 
 def _islands(linked: np.ndarray) -> np.ndarray:
@@ -59,11 +68,11 @@ def month_factors(patterns: DataFrame, totals: dict[int, int]) -> dict[int, tupl
     wanted = np.array([totals[month] for month in months], dtype=float)
     factors = wanted / wanted.mean()
     for _ in range(_MAX_STEPS):
-        matrix = _co_reporting(patterns, months, factors)
-        linked, shortfall = matrix > 0, wanted - matrix.sum(axis=1)
+        shortfall, ties = _misfit(patterns, months, factors)
+        linked = ties > 0
         islands = _islands(linked)
-        np.fill_diagonal(matrix, 0)
-        curvature = np.diag(matrix.sum(axis=1)) - matrix
+        np.fill_diagonal(ties, 0)
+        curvature = np.diag(ties.sum(axis=1)) - ties
         # An island's scale is arbitrary, so its first month is held still.
         free = islands != np.arange(len(months))
         step = np.zeros(len(months))
@@ -91,7 +100,8 @@ def skipped_months(star: Star) -> DataFrame:
         )
     ).withColumn("months", F.col("cells.month"))
     totals = dict(facilities.select(F.inline("cells")).groupBy("month").sum("total").collect())
-    fitted = month_factors(facilities.select("months", "total"), totals)
+    patterns = facilities.select("months", F.col("cells.total").alias("amounts"))
+    fitted = month_factors(patterns, totals)
 
     calendar = range(min(fitted, default=0), max(fitted, default=0) + 1)
     factors, islands = zip(*[fitted.get(month, _UNREPORTED) for month in calendar])
