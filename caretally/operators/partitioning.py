@@ -15,7 +15,8 @@ from caretally.sources.literals import literal_table
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 10_000_000
 
-_MONTH_SPANS = {"_month": "int", "_size": "bigint", "_start": "bigint"}
+# These numbers are data and not literals, so that successive loads share their compiled code.
+_MONTH_SPANS = {"_month": "int", "_size": "bigint", "_start": "bigint", "_task_rows": "bigint"}
 
 
 def month_key() -> Column:
@@ -34,13 +35,14 @@ def spread_months(rows: DataFrame, sizes: Mapping[int, int], row_id: str) -> Dat
         return rows.hint("rebalance", "competencia")
     even_share = math.ceil(total / task_count(rows.sparkSession))
     task_rows = min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-    spans = list(zip(sizes, sizes.values(), accumulate(sizes.values(), initial=0)))
+    starts = accumulate(sizes.values(), initial=0)
+    spans = [(month, size, start, task_rows) for (month, size), start in zip(sizes.items(), starts)]
     one_per_month = F.broadcast(literal_table(rows.sparkSession, spans, _MONTH_SPANS))
     place = F.col("_start") + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), "_size")
     return (
         rows.withColumn("_month", month_key())
         .join(one_per_month, "_month", "left")
-        .select(*rows.columns, F.floor(place / task_rows).cast("int").alias("_task"))
+        .select(*rows.columns, F.floor(place / F.col("_task_rows")).cast("int").alias("_task"))
         .repartitionById(math.ceil(total / task_rows), "_task")
         .drop("_task")
     )

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.joins import fits_broadcast, listed
-from caretally.sources.literals import literal_table
+from caretally.sources.literals import literal_array, literal_table
 from caretally.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
+PLACE = "file_place"
 
 # The number of a word, and how many of its lines exist.
 WORD = "_word"
@@ -31,6 +32,12 @@ _WORD_BITS = 6
 _WINDOW_BITS = 20
 
 
+def with_file_place(rows: DataFrame, file_ids: Sequence[int]) -> DataFrame:
+    """Add ``PLACE``, from 0, to order the files as they are listed and not by their ids."""
+    listed_ids = literal_array(file_ids, "bigint")
+    return rows.withColumn(PLACE, F.array_position(listed_ids, F.col(FILE)) - 1)
+
+
 def word_of_line() -> Column:
     return F.shiftright(LINE, _WORD_BITS)
 
@@ -64,10 +71,12 @@ def _offset_by(counts: DataFrame, starts: DataFrame, keys: list[str]) -> DataFra
     return moved.drop("_offset")
 
 
-def index_words(words: DataFrame, file: str = FILE, *, per_file: bool = False) -> DataFrame:
-    """Make stored words a line index, counting through all files or within each."""
+def index_words(
+    words: DataFrame, file: str = FILE, *, per_file: bool = False, after: int = 0
+) -> DataFrame:
+    """Make stored words a line index, which counts within each file or on from ``after``."""
     spans = words.groupBy(file).agg(F.sum(ROWS), F.max(WORD) - F.min(WORD))
-    starts, rows_before, widest = [], 0, 0
+    starts, rows_before, widest = [], after, 0
     for file_id, rows, span in sorted(spans.collect()):
         starts.append((file_id, rows_before))
         rows_before, widest = rows_before + rows, max(widest, span)

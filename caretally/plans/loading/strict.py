@@ -10,18 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
+from caretally.operators.source_order import PLACE, with_file_place
 from caretally.operators.validation import count_offences
 from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.sources import csv_extracts, scratch
 from caretally.sources.csv_extracts import ExtractFile
-from caretally.sources.literals import literal_array
 from caretally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_PLACE = "file_place"
-
 
 @dataclass
 class ListResult:
@@ -90,9 +88,8 @@ class _Run:
 
     def load(self) -> None:
         files = [file for _, file in self.queue]
-        ids = literal_array([file.file_id for file in files], "bigint")
-        place = F.array_position(ids, F.col(FILE)) - 1
-        lines = csv_extracts.read_files(self.warehouse.spark, files).withColumn(_PLACE, place)
+        lines = csv_extracts.read_files(self.warehouse.spark, files)
+        lines = with_file_place(lines, [file.file_id for file in files])
         batch = self._unread(csv_extracts.records(lines))
         self._judge(batch, csv_extracts.broken_lines(lines).where(self._standing()))
         receipt = store(self.warehouse, batch.where(self._standing()))
@@ -106,7 +103,7 @@ class _Run:
         while True:
             try:
                 standing = records.where(self._standing())
-                return Batch.unread(self.warehouse, standing, strict=True, file=_PLACE)
+                return Batch.unread(self.warehouse, standing, strict=True, file=PLACE)
             except ChangedFile as changed:
                 for list_id, file in self.queue:
                     if file.file_id == changed.file_id:
@@ -118,7 +115,7 @@ class _Run:
         Whether a row is the first of its code depends on which earlier lists stand. Of the lists
         that offend in that way only the earliest is certain to, so the rest are judged again.
         """
-        unreadable = broken.select(F.lit(csv_extracts.BROKEN).alias("rule_name"), _PLACE, LINE)
+        unreadable = broken.select(F.lit(csv_extracts.BROKEN).alias("rule_name"), PLACE, LINE)
         for list_id, reasons in self._reasons(batch.row_offences().unionByName(unreadable)).items():
             self.results[list_id].refusals = reasons
         while found := self._reasons(batch.where(self._standing()).member_offences(self.warehouse)):
@@ -127,12 +124,12 @@ class _Run:
 
     def _standing(self) -> Column:
         places = [place for place, (key, _) in enumerate(self.queue) if self.results[key].accepted]
-        return F.col(_PLACE).isin(places)
+        return F.col(PLACE).isin(places)
 
     def _reasons(self, offences: DataFrame) -> dict[int, list[str]]:
         """A message for each file and broken rule, by list, in load order."""
         reasons: dict[int, list[str]] = {}
-        for place, rule, count, line in sorted(count_offences(offences, _PLACE).collect()):
+        for place, rule, count, line in sorted(count_offences(offences, PLACE).collect()):
             list_id, file = self.queue[place]
             message = f"{rule}: {count} in {file.path}, first on line {line}"
             reasons.setdefault(list_id, []).append(message)

@@ -13,6 +13,8 @@ START_UP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default 100, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 TUNING = {

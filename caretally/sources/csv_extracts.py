@@ -25,6 +25,7 @@ from caretally.sources.scratch import materialize
 ENCODING = "ISO-8859-1"
 BROKEN = "broken_line"
 
+_COLUMNS = [FILE, LINE, *RAW_FIELDS, BROKEN]
 _FOLDER_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _ID_FOLDER = rf"/{FILE}=(-?[0-9]+)/"
 _ID_HEX_DIGITS = 15
@@ -89,6 +90,7 @@ def _split_lines(text: DataFrame) -> DataFrame:
         content,
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.unix_millis("_metadata.file_modification_time").alias("_written"),
         (F.octet_length(content) > 0).alias("_filled"),
     )
 
@@ -101,9 +103,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parsed(body, F.col("conteudo"), FILE, LINE)
 
 
-def number_lines(
-    lines: DataFrame, identify: Callable[[DataFrame], DataFrame] = _with_id_from_path
-) -> DataFrame:
+def _numbered(lines: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give scanned lines their file and line number, and drop headers and empty lines.
 
     A task knows only a line's place in its own split. The lines are therefore written out once,
@@ -120,16 +120,34 @@ def number_lines(
     offsets = (
         identify(splits.withColumn("_file", _plain_path(F.col("_path"))))
         .withColumn("_shift", so_far - F.col("_size") - F.col("_first") + 1)
-        .select("_path", "_split", FILE, "_shift", header.alias("_header"))
+        .withColumn("_id_given", F.col("_file").rlike(_ID_FOLDER))
+        .select("_path", "_split", FILE, "_id_given", "_shift", header.alias("_header"))
     )
     return (
         lookup(placed.where("_filled"), materialize(offsets), ["_path", "_split"], spread_by="_seq")
         .withColumn(LINE, F.col("_seq") + F.col("_shift"))
         .where(F.col(LINE) != F.col("_header"))
-        .select(FILE, LINE, *RAW_FIELDS, BROKEN)
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """A batch of :func:`stream_folder` with the columns that :func:`read_files` gives."""
+    return _numbered(lines, _with_id_from_path).select(_COLUMNS)
+
+
+def number_arrivals(lines: DataFrame) -> tuple[DataFrame, list[int]]:
+    """:func:`number_lines`, and the ids of the batch's files in the order in which to load them.
+
+    Files in ``arquivo_id=N`` folders come first, by id. The others follow by the time at which
+    they were written, and then by path.
+    """
+    numbered = _numbered(lines, _with_id_from_path)
+    arrival = F.min(F.when(~F.col("_id_given"), F.struct("_written", "_path")))
+    files = numbered.groupBy(FILE).agg(arrival.alias("arrival")).collect()
+    files.sort(key=lambda file: (file.arrival or (), file[FILE]))
+    return numbered.select(_COLUMNS), [file[FILE] for file in files]
+
+
 def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[ExtractFile]:
     """The extracts that have not arrived: absent, or without a single byte."""
     return [file for file in files if not folders.data_files(spark, file.path)]
@@ -148,7 +166,7 @@ def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
     ids = literal_table(spark, parts, {"_file": "string", FILE: "bigint"})
     paths = sorted({folders.literal(part) for part, _ in parts})
     lines = _split_lines(spark.read.text(paths, lineSep="\n"))
-    return number_lines(lines, lambda splits: splits.join(ids, "_file"))
+    return _numbered(lines, lambda splits: splits.join(ids, "_file")).select(_COLUMNS)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

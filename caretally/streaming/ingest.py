@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.model import FILE, LINE, Table
+from caretally.operators.source_order import PLACE, with_file_place
+from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
 from caretally.sources.commits import AppendedTable
@@ -37,7 +39,8 @@ class CsvIngest(Ingest):
         return self.table(AppendedTable, BROKEN_LINES).read()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = csv_extracts.number_lines(batch)
+        lines, load_order = csv_extracts.number_arrivals(batch)
         broken = csv_extracts.broken_lines(lines)
         self.table(AppendedTable, BROKEN_LINES).append_once(broken, number)
-        super().apply(csv_extracts.records(lines), number)
+        records = with_file_place(csv_extracts.records(lines), load_order)
+        store(self.warehouse, Batch.unread(self.warehouse, records, file=PLACE))

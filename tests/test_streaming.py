@@ -1,5 +1,6 @@
 """Streams over several deliveries, each run failing once after it has applied its batch."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -181,3 +182,15 @@ def test_csv_files_are_ingested_once(spark, tmp_path):
         (2, 1),
     ]
     assert warehouse.quarantine().count() == job.broken_lines().count() == 2
+
+
+def test_csv_files_that_arrive_together_are_loaded_as_they_were_written(spark, tmp_path):
+    warehouse, names = Warehouse.temporary(spark), ["102023", "112023", "122023", "012024"]
+    for place, name in enumerate(names, 1):
+        line = record(estabelecimento_cnes=f"0000001 Nome de {name}", quantidade=str(place))
+        written = 1_700_000_000 + place
+        os.utime(write_csv(tmp_path / "landing" / f"{name}.csv", [line]), (written, written))
+    job = CsvIngest(spark, str(tmp_path / "job"), warehouse)
+    job.drain(csv_extracts.stream_folder(spark, str(tmp_path / "landing")))
+    facts = warehouse.star().rows("atendimento_id", "quantidade", "estabelecimento").collect()
+    assert sorted(facts) == [(place, place, "Nome de 102023") for place in (1, 2, 3, 4)]
