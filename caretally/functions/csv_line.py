@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretally.functions.text import is_among
+
 # Field contents that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "nan")
 
@@ -44,4 +46,4 @@ def unescape(content: Column) -> Column:
 
 def value_of(content: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The content of a field, or null if it stands for no value."""
-    return F.when(~content.isin(*null_tokens), content)
+    return F.when(~is_among(content, null_tokens), content)

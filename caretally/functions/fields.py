@@ -10,7 +10,7 @@ much as reading the field, so the form that nearly all rows have is first tried
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.text import WHITE_SPACE
+from caretally.functions.text import WHITE_SPACE, is_among
 from caretally.model import STANDARD_CARE_CODES, STANDARD_CARE_TYPES
 
 CODE_DIGITS = 7
@@ -57,7 +57,8 @@ def is_integer(text: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Padded digits as a 32-bit integer."""
-    digits = F.when(_is_bare(F.trim(text)), text).otherwise(F.regexp_extract(text, _INTEGER, 1))
+    unpadded = F.regexp_extract(text, _INTEGER, 1)
+    digits = F.when(_is_bare(F.trim(text)), text).when(text.rlike(_INTEGER), unpadded)
     return digits.try_cast("int")
 
 
@@ -81,9 +82,15 @@ def facility_name(text: Column) -> Column:
     return F.when(usual, rest).otherwise(F.regexp_extract(text, _FACILITY, 1))
 
 
+def has_long_name(text: Column, limit: int) -> Column:
+    """Whether the text is a well-formed facility whose name is longer than the limit."""
+    name = F.regexp_extract(text, _FACILITY, 1)
+    return text.isNotNull() & (F.octet_length(text) > limit) & (F.length(name) > limit)
+
+
 def is_standard_care(text: Column) -> Column:
     """Whether the text is one of the seven standard care codes, with or without padding."""
-    return text.isNotNull() & (text.isin(*STANDARD_CARE_CODES) | text.rlike(_CARE_CODE))
+    return text.isNotNull() & (is_among(text, STANDARD_CARE_CODES) | text.rlike(_CARE_CODE))
 
 
 def care_category(code: Column) -> Column:

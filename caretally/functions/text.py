@@ -38,6 +38,11 @@ def longer_than(text: Column, limit: int) -> Column:
     return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 
+def is_among(text: Column, values: Sequence[str]) -> Column:
+    """Like ``isin``, but compiled to a loop, which keeps the code for a whole row short."""
+    return F.array_contains(F.lit(list(values)), text)
+
+
 def caseless(text: Column) -> Column:
     """The key under which a case-insensitive, space-padding database compares the text."""
     return F.lower(F.rtrim(text))

@@ -47,33 +47,34 @@ def _cleaned(name: str) -> tuple[Column, ...]:
     return (strip(raw).alias(name) if name in STRIPPED_FIELDS else raw,)
 
 
-def _overlong(raw: Column, cleaned: Column, limit: int) -> Column:
-    """Cleaning only shortens text, so it is skipped where the raw bytes are within the limit."""
-    return (F.octet_length(raw) > limit) & (F.length(cleaned) > limit)
-
-
 def _unfit(limits: Mapping[str, int]) -> Column:
-    """Whether any of the raw fields is null, or over its limit once cleaned."""
+    """Whether any of the raw fields is null, or over its limit once cleaned.
+
+    Cleaning only shortens text, so it is skipped where the raw bytes are within the limit.
+    """
     overlong = {}
     for name, limit in limits.items():
         raw = F.col(name)
         cleaned = F.btrim(raw, F.lit(WHITE_SPACE)) if name in STRIPPED_FIELDS else raw
-        overlong[name] = _overlong(raw, cleaned, limit)
+        overlong[name] = (F.octet_length(raw) > limit) & (F.length(cleaned) > limit)
     return F.coalesce(any_of(overlong), F.lit(True))
 
 
 @cache
 def defects() -> Mapping[str, Column]:
-    """The seven defects of a raw row, as conditions that are never null."""
-    facility = F.col("estabelecimento_cnes")
-    long_name = _overlong(facility, fields.facility_name(facility), FACILITY.limits["nome"])
+    """The seven defects of a raw row, as conditions that are never null.
+
+    ``facility`` and ``month`` mean that the field does not parse, and ``quantity`` also that it is
+    negative. ``care_type`` is a code that is not standard. ``fact_text``, ``name`` and
+    ``procedure`` are text that the fact, the facility or the procedure table could not hold.
+    """
     return {
         "facility": ~is_kept(),
         "month": ~fields.is_month(F.col("ano_mes")),
         "quantity": F.coalesce(fields.parse_quantity(F.col("quantidade")), F.lit(-1)) < 0,
         "care_type": ~fields.is_standard_care(F.col("cod_carater_atendimento")),
         "fact_text": _unfit(FACT.limits),
-        "name": long_name & is_kept(),
+        "name": fields.has_long_name(F.col("estabelecimento_cnes"), FACILITY.limits["nome"]),
         "procedure": _unfit(PROCEDURE.limits),
     }
 

@@ -61,13 +61,11 @@ def member_offences(
 
     Only the first kept row of a code that is not stored yet is ever inserted, so only it offends.
     """
-    defects = cleaning.defects()
+    defects, facility = cleaning.defects(), F.col("estabelecimento_cnes")
+    codes = {"name": facility_code(facility), "procedure": F.col(PROCEDURE.code)}
     offers = [
         F.struct(F.lit(rule).alias("rule_name"), code.alias("code"), defects[rule].alias("unfit"))
-        for rule, code in [
-            (_MEMBER_RULES[FACILITY], facility_code(F.col("estabelecimento_cnes"))),
-            (_MEMBER_RULES[PROCEDURE], F.col(PROCEDURE.code)),
-        ]
+        for rule, code in codes.items()
     ]
     member = ["rule_name", "code"]
     offered = extract.where(cleaning.is_kept()).select(file, LINE, F.inline(F.array(*offers)))

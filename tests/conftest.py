@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
+            "spark.stage.maxConsecutiveAttempts": "200",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

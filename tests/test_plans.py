@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from caretally import reports, session
 from caretally.model import EXTRACT, FACT
-from caretally.operators import dashboard
+from caretally.operators import cleaning, dashboard
 from caretally.plans.loading.batch import Batch, store
+from caretally.sources import csv_extracts
 from caretally.sources.tables import read_star
 from caretally.sources.warehouse import Warehouse
-from tests.builders import extract_row, frame, settings, star_of
+from tests.builders import extract_row, frame, record, settings, star_of, write_csv
 
 # The JVM interprets, and never compiles, a method with more bytes of code than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -27,6 +28,16 @@ def explain(capsys):
     return text_of
 
 
+@pytest.fixture
+def longest_method(spark, explain):
+    def size_in(result):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            code = explain(result, "codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+    return size_in
+
+
 def fact_scans(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if "ReadSchema" in node and FACT.name in node]
 
@@ -55,11 +66,14 @@ def test_facilities_too_many_to_list_are_all_counted(spark, monkeypatch):
     "name",
     ["clean_extract", "late_rows_by_lag", "rejected_rows", "union_extracts", "validate_extract"],
 )
-def test_the_code_for_each_raw_row_is_short_enough_to_be_compiled(spark, small_dir, explain, name):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = explain(reports.available()[name](spark, small_dir), "codegen")
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
-    assert max(sizes) < LARGEST_COMPILED_METHOD
+def test_the_code_for_a_raw_row_is_short_enough_to_compile(spark, small_dir, longest_method, name):
+    assert longest_method(reports.available()[name](spark, small_dir)) < LARGEST_COMPILED_METHOD
+
+
+def test_the_code_to_clean_csv_records_is_short_enough_to_compile(spark, tmp_path, longest_method):
+    write_csv(tmp_path / "a.csv", [record()])
+    records = csv_extracts.records(csv_extracts.read_folder(spark, str(tmp_path)))
+    assert longest_method(cleaning.sound_rows(records)) < LARGEST_COMPILED_METHOD
 
 
 def test_a_load_makes_no_copy_of_its_input(spark, tmp_path, monkeypatch):
