@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from caretally import reports
 from caretally.functions.display import format_rate, format_total
 from caretally.operators import dashboard
+from caretally.plans.dashboard.rollups import dashboard_star, roll_up
 from caretally.plans.loading.strict import load_files
 from caretally.plans.quality import checks
 from caretally.plans.storage.relational import export_loads
 from caretally.plans.storage.reset import reset
 from caretally.session import get_session
 from caretally.sources import catalog, csv_extracts
-from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.csv_extracts import USUAL, Dialect, ExtractFile
 from caretally.sources.database import SETTINGS_PREFIX, Database
 from caretally.sources.warehouse import Warehouse
 from caretally.streaming.ingest import CsvIngest
@@ -30,6 +31,10 @@ from caretally.streaming.job import DEFAULT_PERIOD
 DEFAULT_DATABASE = "caretally"
 
 
+def _dialect(options: Namespace) -> Dialect:
+    return Dialect((*USUAL.null_tokens, *options.null), options.multi_line)
+
+
 def _reset(spark: SparkSession, options: Namespace) -> int:
     """Create the warehouse, or empty an existing one."""
     reset(Warehouse(spark, options.warehouse), options.database)
@@ -45,7 +50,7 @@ def _register(spark: SparkSession, options: Namespace) -> int:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load CSV files in the given order: all of them, or none if any is missing or faulty."""
     files = [ExtractFile.at(path) for path in options.files]
-    result = load_files(Warehouse(spark, options.warehouse), files)
+    result = load_files(Warehouse(spark, options.warehouse), files, _dialect(options))
     if not result.accepted:
         print("Nothing was loaded.", *result.refusals, sep="\n")
         return 1
@@ -56,8 +61,9 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _watch(spark: SparkSession, options: Namespace) -> int:
     """Load CSV files as they arrive in a folder, setting bad lines aside."""
-    job = CsvIngest(spark, options.progress, Warehouse(spark, options.warehouse))
-    stream = csv_extracts.stream_folder(spark, options.folder)
+    dialect = _dialect(options)
+    job = CsvIngest(spark, options.progress, Warehouse(spark, options.warehouse), dialect)
+    stream = csv_extracts.stream_folder(spark, options.folder, dialect)
     if options.once:
         job.drain(stream)
     else:
@@ -65,9 +71,15 @@ def _watch(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _rollup(spark: SparkSession, options: Namespace) -> int:
+    """Sum the new loads once, so that the dashboard no longer reads their facts."""
+    print(f"{roll_up(Warehouse(spark, options.warehouse))} loads rolled up")
+    return 0
+
+
 def _options(spark: SparkSession, options: Namespace) -> int:
     """List the facility names and specialties that the dashboard can be filtered by."""
-    offered = dashboard.filter_options(Warehouse(spark, options.warehouse).star())
+    offered = dashboard.filter_options(dashboard_star(Warehouse(spark, options.warehouse)))
     for row in offered.orderBy("filter_name", "ordinal").toLocalIterator():
         print(row.filter_name, row.option_value, sep="\t")
     return 0
@@ -77,7 +89,7 @@ def _dashboard(spark: SparkSession, options: Namespace) -> int:
     """Print the headline figures, the monthly series and the busiest facilities."""
     figure = F.coalesce(format_rate(F.col("rate")), format_total(F.col("total")))
     while True:
-        star = Warehouse(spark, options.warehouse).star()
+        star = dashboard_star(Warehouse(spark, options.warehouse))
         chosen = star.restrict(options.facility, options.specialty, options.ignore_case)
         panels = dashboard.stamped(dashboard.panels(dashboard.panel_totals(chosen)))
         rows = sorted(panels.withColumn("figure", figure).collect())
@@ -153,7 +165,8 @@ def _parser() -> ArgumentParser:
             "--database", default=DEFAULT_DATABASE, help="its name in the catalog"
         )
 
-    add(_load).add_argument("files", nargs="+", help="Latin-1 CSV files, or folders of their parts")
+    load = add(_load)
+    load.add_argument("files", nargs="+", help="Latin-1 CSV files, or folders of their parts")
 
     watch = add(_watch)
     watch.add_argument("folder", help="the folder that files arrive in")
@@ -161,6 +174,19 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--period", default=DEFAULT_PERIOD, help="how often to look for files")
     watch.add_argument("--once", action="store_true", help="stop when nothing is left to load")
 
+    for reader in (load, watch):
+        reader.add_argument(
+            "--multi-line", action="store_true", help="allow line breaks in quoted fields"
+        )
+        reader.add_argument(
+            "--null",
+            action="append",
+            default=[],
+            metavar="TEXT",
+            help="another field content that means no value; may be repeated",
+        )
+
+    add(_rollup)
     add(_options)
 
     board = add(_dashboard)

@@ -34,10 +34,15 @@ def split_at_quotes(line: Column, width: int) -> Column:
     return F.when((F.size(pieces) == 2 * width + 1) & (outside == only_commas), pieces)
 
 
+def is_record(line: Column, width: int) -> Column:
+    """Whether the text is exactly ``width`` well-formed fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+
+
 def escaped_fields(line: Column, width: int) -> Column:
     """The contents of any ``width`` well-formed fields, quotes still doubled; otherwise null."""
-    is_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    return F.when(is_record, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1))
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)
+    return F.when(is_record(line, width), contents)
 
 
 def unescape(content: Column) -> Column:

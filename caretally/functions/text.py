@@ -40,7 +40,7 @@ def longer_than(text: Column, limit: int) -> Column:
 
 def is_among(text: Column, values: Sequence[str]) -> Column:
     """Like ``isin``, but compiled to a loop, which keeps the code for a whole row short."""
-    return F.array_contains(F.lit(list(values)), text)
+    return F.array_contains(F.lit(list(values)).cast("array<string>"), text)
 
 
 def caseless(text: Column) -> Column:

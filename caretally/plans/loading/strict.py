@@ -15,7 +15,7 @@ from caretally.operators.validation import count_offences
 from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.sources import csv_extracts, scratch
-from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.csv_extracts import USUAL, Dialect, ExtractFile
 from caretally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,15 @@ def listed_files(
     return lists
 
 
-def load_files(warehouse: Warehouse, files: Sequence[ExtractFile]) -> ListResult:
+def load_files(
+    warehouse: Warehouse, files: Sequence[ExtractFile], dialect: Dialect = USUAL
+) -> ListResult:
     """Load the files in the given order, or none if one is missing, changed or faulty."""
-    return load_lists(warehouse, {1: files})[1]
+    return load_lists(warehouse, {1: files}, dialect)[1]
 
 
 def load_lists(
-    warehouse: Warehouse, lists: Mapping[int, Sequence[ExtractFile]]
+    warehouse: Warehouse, lists: Mapping[int, Sequence[ExtractFile]], dialect: Dialect = USUAL
 ) -> dict[int, ListResult]:
     """Load several lists with the outcome of running them one after another.
 
@@ -68,8 +70,8 @@ def load_lists(
         results[list_id] = ListResult([f"missing: {file.path}" for file in missing])
     queue = [(key, file) for key, files in lists.items() if results[key].accepted for file in files]
     if queue:
-        with scratch.scope(spark):
-            _Run(warehouse, queue, results).load()
+        with warehouse.writing(), scratch.scope(spark):
+            _Run(warehouse, queue, results).load(dialect)
     for list_id, result in results.items():
         if result.accepted:
             log.info("List %s loaded, rows by file: %s", list_id, result.rows_loaded)
@@ -86,9 +88,9 @@ class _Run:
     queue: list[tuple[int, ExtractFile]]
     results: dict[int, ListResult]
 
-    def load(self) -> None:
+    def load(self, dialect: Dialect) -> None:
         files = [file for _, file in self.queue]
-        lines = csv_extracts.read_files(self.warehouse.spark, files)
+        lines = csv_extracts.read_files(self.warehouse.spark, files, dialect)
         lines = with_file_place(lines, [file.file_id for file in files])
         batch = self._unread(csv_extracts.records(lines))
         self._judge(batch, csv_extracts.broken_lines(lines).where(self._standing()))

@@ -17,7 +17,8 @@ def load(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     Sound rows become facts, numbered in source order after the stored ones. The others go to the
     quarantine with their defects and create no member.
     """
-    return store(warehouse, Batch.unread(warehouse, extract))
+    with warehouse.writing():
+        return store(warehouse, Batch.unread(warehouse, extract))
 
 
 def reconcile(warehouse: Warehouse, extract: DataFrame, file_lists: DataFrame) -> DataFrame:

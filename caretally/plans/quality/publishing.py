@@ -71,7 +71,6 @@ def _published(judged: DataFrame) -> DataFrame:
 def publish(star: Star, target: Warehouse) -> None:
     """Fill an empty warehouse with the quarantines, the valid members and then the valid facts."""
     spark = target.spark
-    target.require_empty([*STAR_TABLES, *map(quarantine_of, STAR_TABLES)])
 
     def members_of(dimension: Dimension) -> DataFrame:
         return scratch.materialize(judge_members(star[dimension], dimension))
@@ -79,7 +78,8 @@ def publish(star: Star, target: Warehouse) -> None:
     def hold_back(table: Table) -> None:
         target.table(quarantine_of(table)).write(_held_back(judged[table]).hint("rebalance"))
 
-    with scratch.scope(spark):
+    with target.writing(), scratch.scope(spark):
+        target.require_empty([*STAR_TABLES, *map(quarantine_of, STAR_TABLES)])
         judged = run_for_each(spark, members_of, DIMENSIONS)
         valid = Star({dimension: _published(rows) for dimension, rows in judged.items()})
         judged[FACT] = scratch.materialize(judge_facts(valid.replace(FACT, star[FACT])))

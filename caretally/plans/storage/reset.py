@@ -11,9 +11,10 @@ from caretally.sources.warehouse import Warehouse
 
 def reset(warehouse: Warehouse, database: str) -> None:
     """Leave four empty tables and the dashboard view, whatever was or was not there before."""
-    catalog.unregister(warehouse.spark, database)
-    warehouse.start_over()
-    catalog.register(warehouse, database)
+    with warehouse.writing():
+        catalog.unregister(warehouse.spark, database)
+        warehouse.start_over()
+        catalog.register(warehouse, database)
 
 
 def row_counts(spark: SparkSession, database: str) -> DataFrame:

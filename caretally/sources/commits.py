@@ -21,6 +21,10 @@ MONTH = "competencia"
 VERSIONS_KEPT = 20
 
 
+def number_of(commit: str) -> int:
+    return int(commit.partition("_")[0])
+
+
 class CommittedTable:
     """The folder of one table. Subclasses say how its commits add up to its contents."""
 
@@ -41,7 +45,7 @@ class CommittedTable:
     def new_commit(self, number: int | None = None) -> str:
         """A name for the next write. The random part keeps it clear of failed attempts."""
         if number is None:
-            number = max((int(name.partition("_")[0]) for name in self.commits()), default=-1) + 1
+            number = max(map(number_of, self.commits()), default=-1) + 1
         return f"{number:010d}_{uuid.uuid4().hex[:8]}"
 
     def folder(self, commit: str) -> str:

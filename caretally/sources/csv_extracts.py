@@ -2,7 +2,7 @@
 
 An extract is one CSV file, or a folder of CSV parts that each have a header and follow one another
 in name order. Files are split over tasks like any text, and every row still gets its exact line
-number. Lines end in LF or CRLF, and a record is always one line.
+number. Lines end in LF or CRLF, and a record is one line unless the :class:`Dialect` allows more.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import csv_line
 from caretally.model import FILE, LINE, RAW_FIELDS
+from caretally.operators.continuation import join_fragments
 from caretally.operators.joins import lookup
 from caretally.sources import folders
 from caretally.sources.literals import literal_table
@@ -31,6 +32,23 @@ _ID_FOLDER = rf"/{FILE}=(-?[0-9]+)/"
 _ID_HEX_DIGITS = 15
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a publisher writes its files.
+
+    Attributes:
+        null_tokens: The field contents that mean "no value".
+        multi_line: Whether a quoted field may hold line breaks. Such a record goes by the number
+            of its first line.
+    """
+
+    null_tokens: Sequence[str] = csv_line.NULL_TOKENS
+    multi_line: bool = False
+
+
+USUAL = Dialect()
+
+
 @dataclass(frozen=True)
 class ExtractFile:
     """Where an extract lies, and the id that the warehouse knows it by."""
@@ -59,35 +77,39 @@ def _plain_path(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _parsed(lines: DataFrame, content: Column, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns of each line, and its bytes as twelve fields or as a broken line."""
+def _parsed(lines: DataFrame, text: Column, dialect: Dialect, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns of each line, and its text as twelve fields or as a broken line."""
     line, simple, escaped = F.col("_line"), F.col("_simple"), F.col("_escaped")
     width = len(RAW_FIELDS)
     contents = {
         name: F.coalesce(F.get(simple, 2 * place + 1), csv_line.unescape(F.get(escaped, place)))
         for place, name in enumerate(RAW_FIELDS)
     }
+    values = {name: csv_line.value_of(F.col(name), dialect.null_tokens) for name in RAW_FIELDS}
     # Coming from a generator, the column stops a filter on it from copying the whole parse.
     broken = F.explode(F.array(F.when(simple.isNull() & escaped.isNull(), line)))
     return (
-        lines.select(*kept, F.decode(content, ENCODING).alias("_line"))
+        lines.select(*kept, text.alias("_line"))
         .withColumn("_simple", csv_line.split_at_quotes(line, width))
         .withColumn("_escaped", F.when(simple.isNull(), csv_line.escaped_fields(line, width)))
         .withColumns(contents)
-        .withColumns({name: csv_line.value_of(F.col(name)) for name in RAW_FIELDS})
+        .withColumns(values)
         .withColumn(BROKEN, broken)
         .drop("_line", "_simple", "_escaped")
     )
 
 
-def _split_lines(text: DataFrame) -> DataFrame:
+def _split_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
     """Every line of a text scan, parsed and with its split; headers and empty lines included."""
     raw = F.col("value").cast("binary")
     without_return = raw.substr(F.lit(1), F.octet_length(raw) - 1)
-    content = F.when(F.endswith(raw, F.lit(b"\r")), without_return).otherwise(raw)
+    has_return = F.endswith(raw, F.lit(b"\r"))
+    content = F.when(has_return, without_return).otherwise(raw)
     return _parsed(
         text,
-        content,
+        F.decode(content, ENCODING),
+        dialect,
+        has_return.alias("_has_return"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.unix_millis("_metadata.file_modification_time").alias("_written"),
@@ -100,11 +122,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.octet_length("conteudo") > 0)
     headers = materialize(filled.groupBy(FILE).agg(F.min(LINE).alias(LINE)))
     body = lookup(filled, headers, [FILE, LINE], "left_anti", spread_by=LINE)
-    return _parsed(body, F.col("conteudo"), FILE, LINE)
+    return _parsed(body, F.decode("conteudo", ENCODING), USUAL, FILE, LINE)
 
 
 def _numbered(lines: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Give scanned lines their file and line number, and drop headers and empty lines.
+    """Give scanned lines their file and line number, and drop the headers.
 
     A task knows only a line's place in its own split. The lines are therefore written out once,
     which fixes the splits, and each split is then offset by the lines of the splits before it.
@@ -124,18 +146,29 @@ def _numbered(lines: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> D
         .select("_path", "_split", FILE, "_id_given", "_shift", header.alias("_header"))
     )
     return (
-        lookup(placed.where("_filled"), materialize(offsets), ["_path", "_split"], spread_by="_seq")
+        lookup(placed, materialize(offsets), ["_path", "_split"], spread_by="_seq")
         .withColumn(LINE, F.col("_seq") + F.col("_shift"))
         .where(F.col(LINE) != F.col("_header"))
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def _finished(numbered: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records and the broken lines among the numbered lines."""
+    if not dialect.multi_line:
+        return numbered.where("_filled").select(_COLUMNS)
+    ending = F.when(F.col("_has_return"), "\r\n").otherwise("\n").alias("ending")
+    fragments = broken_lines(numbered).select(FILE, LINE, F.col(BROKEN).alias("text"), ending)
+    texts = join_fragments(materialize(fragments), len(RAW_FIELDS)).where(F.col("text") != "")
+    reread = materialize(_parsed(texts, F.col("text"), dialect, FILE, LINE))
+    return numbered.where(F.col(BROKEN).isNull()).select(_COLUMNS).unionByName(reread)
+
+
+def number_lines(lines: DataFrame, dialect: Dialect = USUAL) -> DataFrame:
     """A batch of :func:`stream_folder` with the columns that :func:`read_files` gives."""
-    return _numbered(lines, _with_id_from_path).select(_COLUMNS)
+    return _finished(_numbered(lines, _with_id_from_path), dialect)
 
 
-def number_arrivals(lines: DataFrame) -> tuple[DataFrame, list[int]]:
+def number_arrivals(lines: DataFrame, dialect: Dialect = USUAL) -> tuple[DataFrame, list[int]]:
     """:func:`number_lines`, and the ids of the batch's files in the order in which to load them.
 
     Files in ``arquivo_id=N`` folders come first, by id. The others follow by the time at which
@@ -145,7 +178,7 @@ def number_arrivals(lines: DataFrame) -> tuple[DataFrame, list[int]]:
     arrival = F.min(F.when(~F.col("_id_given"), F.struct("_written", "_path")))
     files = numbered.groupBy(FILE).agg(arrival.alias("arrival")).collect()
     files.sort(key=lambda file: (file.arrival or (), file[FILE]))
-    return numbered.select(_COLUMNS), [file[FILE] for file in files]
+    return _finished(numbered, dialect), [file[FILE] for file in files]
 
 
 def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[ExtractFile]:
@@ -153,7 +186,9 @@ def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[Ext
     return [file for file in files if not folders.data_files(spark, file.path)]
 
 
-def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
+def read_files(
+    spark: SparkSession, files: Sequence[ExtractFile], dialect: Dialect = USUAL
+) -> DataFrame:
     """Read the listed extracts in one scan, or none of them if one is missing.
 
     Gives the file, the line, the twelve fields and ``broken_line``, which holds the text of a
@@ -165,18 +200,21 @@ def read_files(spark: SparkSession, files: Sequence[ExtractFile]) -> DataFrame:
     parts = [(part, file.file_id) for file, found in arrived.items() for part in found]
     ids = literal_table(spark, parts, {"_file": "string", FILE: "bigint"})
     paths = sorted({folders.literal(part) for part, _ in parts})
-    lines = _split_lines(spark.read.text(paths, lineSep="\n"))
-    return _numbered(lines, lambda splits: splits.join(ids, "_file")).select(_COLUMNS)
+    lines = _split_lines(spark.read.text(paths, lineSep="\n"), dialect)
+    return _finished(_numbered(lines, lambda splits: splits.join(ids, "_file")), dialect)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, dialect: Dialect = USUAL) -> DataFrame:
     """Read every extract under a folder, like :func:`read_files`."""
-    return number_lines(_split_lines(spark.read.text(folder, **_FOLDER_OPTIONS)))
+    return number_lines(_split_lines(spark.read.text(folder, **_FOLDER_OPTIONS), dialect), dialect)
+
 
+def stream_folder(spark: SparkSession, folder: str, dialect: Dialect = USUAL) -> DataFrame:
+    """The split lines of extracts as they arrive.
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The split lines of extracts as they arrive. Pass each batch to :func:`number_lines`."""
-    return _split_lines(spark.readStream.text(folder, **_FOLDER_OPTIONS))
+    Pass each batch to :func:`number_lines`, with the same dialect.
+    """
+    return _split_lines(spark.readStream.text(folder, **_FOLDER_OPTIONS), dialect)
 
 
 def records(lines: DataFrame) -> DataFrame:

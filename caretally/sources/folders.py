@@ -29,6 +29,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in matches)
 
 
+def written_at(spark: SparkSession, folder: str, pattern: str) -> dict[str, float]:
+    """When each of the folder's files that match the pattern was last written, in seconds."""
+    file_system, location = resolve(spark, f"{literal(folder)}/{pattern}")
+    statuses = file_system.globStatus(location) or ()
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The full paths of the non-empty, visible files that a file or folder path stands for."""
     file_system, location = resolve(spark, path)

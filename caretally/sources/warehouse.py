@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +28,7 @@ from caretally.operators.members import highest_id, missing_care_types, new_memb
 from caretally.operators.partitioning import month_key, spread_months
 from caretally.operators.star import Star
 from caretally.parallel import run_together
-from caretally.sources import folders, scratch
+from caretally.sources import folders, scratch, turns
 from caretally.sources.commits import MONTH, AppendedTable
 from caretally.sources.literals import literal_table
 
@@ -57,7 +58,7 @@ class Warehouse:
 
     A load takes effect with the write of its facts. Its members are stored before that and stay
     unused until then. Its receipt and quarantine are also written first, under the name that the
-    facts will get, and are read only once those facts exist. There is one writer at a time.
+    facts will get, and are read only once those facts exist. Writers take turns.
     """
 
     spark: SparkSession
@@ -73,6 +74,13 @@ class Warehouse:
         """The warehouse under the folder, or a temporary one if no folder is given."""
         return cls(spark, root) if root else cls.temporary(spark)
 
+    def writing(self) -> AbstractContextManager[None]:
+        """A block in which no other job changes the warehouse. Readers never wait for it.
+
+        Hold it from the first look at what is stored, on which new ids depend, to the last write.
+        """
+        return turns.turn(self.spark, self.root)
+
     def exists(self) -> bool:
         """Whether anything was ever stored under the folder."""
         return bool(self._generations())
@@ -92,7 +100,8 @@ class Warehouse:
 
         The earlier generation's folder is no longer read and is left for its owner to remove.
         """
-        folders.make(self.spark, self._folder(self._generation() + 1))
+        with self.writing():
+            folders.make(self.spark, self._folder(self._generation() + 1))
 
     def table(self, layout: Table) -> AppendedTable:
         path = f"{self._folder(self._generation())}/{layout.name}"
@@ -135,12 +144,13 @@ class Warehouse:
 
     def add_care_types(self, care_types: Sequence[CareType] = STANDARD_CARE_TYPES) -> None:
         """Insert the listed care types that the dimension lacks; never update a stored one."""
-        if missing := missing_care_types(self.members(CARE_TYPE), care_types):
-            self.table(CARE_TYPE).write(literal_table(self.spark, missing, CARE_TYPE.types))
+        with self.writing():
+            if missing := missing_care_types(self.members(CARE_TYPE), care_types):
+                self.table(CARE_TYPE).write(literal_table(self.spark, missing, CARE_TYPE.types))
 
     def add_members(self, dimension: Dimension, rows: DataFrame, file: str = FILE) -> None:
         """Insert the codes of cleaned rows that the dimension lacks; never update a member."""
-        with scratch.scope(self.spark):
+        with self.writing(), scratch.scope(self.spark):
             added = new_members(rows, self.members(dimension), dimension, file)
             if not added.isEmpty():
                 self.table(dimension).write(added)
@@ -154,7 +164,8 @@ class Warehouse:
     def commit_facts(self, facts: DataFrame, months: Mapping[int, int], commit: str) -> None:
         """Write facts by month, in tasks of equal size. ``months`` counts the facts of each."""
         arranged = spread_months(facts, months, FACT.id).sortWithinPartitions(*FACT_ORDER)
-        self.table(LOADED_FACT).write(arranged, commit, partition_by=[MONTH])
+        with self.writing():
+            self.table(LOADED_FACT).write(arranged, commit, partition_by=[MONTH])
 
     def require_empty(self, layouts: Sequence[Table]) -> None:
         if any(self.table(layout).commits() for layout in layouts):
@@ -162,7 +173,11 @@ class Warehouse:
 
     def import_star(self, star: Star) -> None:
         """Fill an empty warehouse with a star from elsewhere, keeping its rows and ids."""
-        self.require_empty(STAR_TABLES)
+        with self.writing():
+            self.require_empty(STAR_TABLES)
+            self._copy(star)
+
+    def _copy(self, star: Star) -> None:
         commit = self.table(LOADED_FACT).new_commit()
         by_month = star[FACT].groupBy(month_key()).agg(F.count("*"), F.max(FACT.id))
         counts, *_ = run_together(

@@ -1,6 +1,6 @@
 """Keeping a cleaned, typed table up to date from a folder of CSV extracts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.model import FILE, Table
@@ -8,7 +8,7 @@ from caretally.operators import cleaning
 from caretally.parallel import run_for_each
 from caretally.sources import csv_extracts, warehouse
 from caretally.sources.commits import AppendedTable
-from caretally.sources.csv_extracts import BROKEN
+from caretally.sources.csv_extracts import BROKEN, USUAL, Dialect
 from caretally.streaming.job import StreamJob
 
 CLEANED = Table(
@@ -35,6 +35,10 @@ QUARANTINE = warehouse.QUARANTINE.with_columns(**{BROKEN: "string"})
 class CsvCleaning(StreamJob):
     """Cleans the files of :func:`csv_extracts.stream_folder`, each once. No line stops it."""
 
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = USUAL):
+        super().__init__(spark, folder)
+        self.dialect = dialect
+
     def cleaned(self) -> DataFrame:
         return self.table(AppendedTable, CLEANED).read()
 
@@ -43,7 +47,7 @@ class CsvCleaning(StreamJob):
         return self.table(AppendedTable, QUARANTINE).read()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = csv_extracts.number_lines(batch)
+        lines = csv_extracts.number_lines(batch, self.dialect)
         records = csv_extracts.records(lines)
         broken = csv_extracts.broken_lines(lines).withColumn("defects", F.lit([BROKEN]))
         set_aside = cleaning.unsound_rows(records).unionByName(broken, allowMissingColumns=True)

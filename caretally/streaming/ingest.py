@@ -8,6 +8,7 @@ from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
 from caretally.sources.commits import AppendedTable
+from caretally.sources.csv_extracts import USUAL, Dialect
 from caretally.sources.warehouse import Warehouse
 from caretally.streaming.job import StreamJob
 
@@ -35,12 +36,19 @@ class Ingest(StreamJob):
 class CsvIngest(Ingest):
     """Loads the files of :func:`csv_extracts.stream_folder`, setting broken lines aside."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, warehouse: Warehouse, dialect: Dialect = USUAL
+    ):
+        super().__init__(spark, folder, warehouse)
+        self.dialect = dialect
+
     def broken_lines(self) -> DataFrame:
         return self.table(AppendedTable, BROKEN_LINES).read()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines, load_order = csv_extracts.number_arrivals(batch)
+        lines, load_order = csv_extracts.number_arrivals(batch, self.dialect)
         broken = csv_extracts.broken_lines(lines)
         self.table(AppendedTable, BROKEN_LINES).append_once(broken, number)
         records = with_file_place(csv_extracts.records(lines), load_order)
-        store(self.warehouse, Batch.unread(self.warehouse, records, file=PLACE))
+        with self.warehouse.writing():
+            store(self.warehouse, Batch.unread(self.warehouse, records, file=PLACE))

@@ -30,6 +30,7 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
     assert "quantity_range: 1" in run("load", warehouse, january, faulty, status=1)
     assert "1 rows loaded" in run("load", warehouse, january)
     assert "0 rows loaded" in run("load", warehouse, january)
+    assert run("rollup", warehouse) == "1 loads rolled up\n"
     run("watch", warehouse, tmp_path / "landing", tmp_path / "progress", "--once")
     run("check", warehouse)
 
@@ -54,6 +55,17 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
     assert "Total\t0\n" in run("dashboard", warehouse)
 
 
+def test_both_loaders_take_a_dialect(run, spark, tmp_path):
+    records = [record(procedimento="Consulta\nlonga"), record(estabelecimento_cnes="0000009 ?")]
+    path = write_csv(tmp_path / "landing" / "jan.csv", records)
+    dialect = ["--multi-line", "--null", "0000009 ?"]
+    run("load", tmp_path / "listed", path, *dialect)
+    run("watch", tmp_path / "found", tmp_path / "landing", tmp_path / "state", "--once", *dialect)
+    for name in ("listed", "found"):
+        star = Warehouse(spark, str(tmp_path / name)).star()
+        assert star.rows("procedimento").collect() == [("Consulta\nlonga",)]
+
+
 def test_reports_are_listed_printed_and_written(run, spark, small_dir, tmp_path):
     assert len(run("reports").splitlines()) == len(reports.available())
     assert "Empty text is not null" in run("reports", "check_not_null")

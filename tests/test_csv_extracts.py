@@ -6,8 +6,9 @@ from random import Random
 import pytest
 
 from caretally.model import RAW_FIELDS
+from caretally.operators.continuation import join_fragments
 from caretally.sources import csv_extracts
-from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.csv_extracts import Dialect, ExtractFile
 from tests import by_hand
 from tests.builders import csv_line, record, settings, write_csv
 from tests.comparison import assert_same_rows
@@ -91,6 +92,45 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert csv_extracts.read_files(spark, [ExtractFile(1, path)]).first().procedimento == text
 
 
+@pytest.mark.parametrize(("split_bytes", "line_end"), [("4001", "\r\n"), ("128m", "\n")])
+def test_records_with_line_breaks_survive_among_broken_lines(
+    spark, tmp_path, split_bytes, line_end
+):
+    random, lines, expected, number = Random(2), [], [], 2
+    texts = ["a\nb", "\n", 'x"\r\n\r\n"y', "ç,\n\n,", "plain", "end\n"]
+    for _ in range(700):
+        changed = random.sample(RAW_FIELDS, random.randrange(3))
+        fields = record(**{name: random.choice(texts) for name in changed})
+        line = random.choice([csv_line(fields)] * 8 + ['"202401","cut off', "short,line", ""])
+        if line == csv_line(fields):
+            expected.append((4, number, *fields.values(), None))
+        elif line:
+            expected.append(expected_row(4, number, line))
+        lines.append(line)
+        number += line.count("\n") + 1
+    path = write_csv(tmp_path / "a.csv", lines, line_end)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = csv_extracts.read_files(spark, [ExtractFile(4, path)], Dialect(multi_line=True))
+    assert_same_rows(rows.collect(), expected)
+
+
+def test_no_line_is_lost_or_used_twice_when_records_are_joined(spark):
+    too_long, overlapping, longest = ['"a', "b", "c", 'd"'], ['"e', '"', 'f"'], ['"g', "h", 'i"']
+    fragments = spark.createDataFrame(
+        [(1, line, text, "\n") for line, text in enumerate([*too_long, *overlapping, *longest])],
+        "arquivo_id bigint, linha bigint, text string, ending string",
+    )
+    joined = sorted(join_fragments(fragments, width=1, max_lines=3).collect())
+    assert [row.text for row in joined] == [*too_long, '"e\n"', 'f"', '"g\nh\ni"']
+
+
+@pytest.mark.parametrize(("tokens", "expected"), [(["-"], (None, "NA")), ([], ("-", "NA"))])
+def test_the_dialect_says_which_contents_are_null(spark, tmp_path, tokens, expected):
+    write_csv(tmp_path / "a.csv", [record(grupo="-", procedimento="NA")])
+    rows = csv_extracts.read_folder(spark, str(tmp_path), Dialect(null_tokens=tokens))
+    assert rows.select("grupo", "procedimento").collect() == [expected]
+
+
 def test_the_parts_of_a_folder_follow_one_another(spark, tmp_path):
     folder = tmp_path / "arquivo_id=12"
     write_csv(folder / "part-1.csv", [record(quantidade="3")])
