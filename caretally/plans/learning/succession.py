@@ -149,7 +149,8 @@ def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria())
     """Every active code with its span, its group, and its predecessor and the evidence for that.
 
     ``status`` is ``linked`` in a group of several codes, ``ambiguous`` if the code could be part
-    of a succession but has look-alikes on both sides, and otherwise ``distinct``.
+    of a succession but has look-alikes on both sides, and ``distinct`` only if it was compared
+    with every code that shares a name key and a handover with it.
     """
     careers, name_keys = run_together(
         extract.sparkSession,
@@ -158,8 +159,7 @@ def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria())
     )
     entrants = materialize(_entrants(careers, name_keys, criteria))
     links = materialize(_links(entrants, criteria))
-    finest = F.size("leading") == F.least(F.size("mix"), F.lit(_LEADING_SUBGROUPS))
-    crowded = entrants.where(finest & (F.col("smaller_side") > 1)).groupBy(CODE).count()
+    crowded = entrants.where(F.col("smaller_side") > 1).groupBy(CODE).count()
     status = F.when(F.col("group_size") > 1, "linked").when(F.col("count") > 0, "ambiguous")
     return (
         grouped(careers.drop("mix"), links.select(CODE, "predecessor").toDF("left", "right"))

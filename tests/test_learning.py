@@ -193,3 +193,14 @@ def test_codes_are_linked_only_when_name_mix_and_timing_all_agree(spark):
     assert {row.cnes_codigo for row in found if row.status == "ambiguous"} == {
         code for code, *_ in careers[10:]
     }
+
+
+def test_namesakes_that_were_never_compared_are_not_called_distinct(spark):
+    careers = {"0301": range(10), "0302": range(10), "0303": range(10, 20), "0304": range(10, 20)}
+    visits = [
+        {"code": f"000{subgroup}", "name": "Unidade Móvel", "month": number, "subgroup": subgroup}
+        for subgroup, months in careers.items()
+        for number in months
+    ]
+    found = succession.successions(star_of(spark, visits), frame(spark, EXTRACT, []))
+    assert [row.status for row in found.collect()] == ["ambiguous"] * 4

@@ -1,4 +1,4 @@
-"""Linking of re-registered facilities, measured on real histories that the test cuts in two.
+"""Linking of re-registered facilities, measured on stored histories that the test cuts in two.
 
 The new codes and the changes of name are made up for the test.
 """
@@ -50,7 +50,6 @@ def test_nearly_all_planted_successions_are_found_and_hardly_any_others(spark, p
     found = succession.successions(star, frame(spark, EXTRACT, [])).dropna(subset="predecessor")
     links = set(map(tuple, found.select(FACILITY.code, "predecessor").collect()))
     right = len(links & predecessors.items())
-    print(f"{right} right of {len(links)} found and {len(predecessors)} planted")
     assert len(predecessors) >= 100
     assert right >= 0.98 * len(links)
     assert right >= 0.9 * len(predecessors)
