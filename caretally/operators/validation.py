@@ -6,7 +6,7 @@ could not be stored. An *offence* is one row breaking one rule; a row with an of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,21 @@ def row_offences(extract: DataFrame, file: str = FILE) -> DataFrame:
     return offenders.select(F.explode_outer("rules").alias("rule_name"), file, LINE)
 
 
+def _offers(rows: DataFrame, dimensions: Iterable[Dimension], file: str) -> DataFrame:
+    """The ``code`` that each kept raw row offers each dimension, and whether it is ``unfit``."""
+    facility = facility_code(F.col("estabelecimento_cnes"))
+    codes = {FACILITY: facility, PROCEDURE: F.col(PROCEDURE.code)}
+    offers = [
+        F.struct(
+            F.lit(_MEMBER_RULES[dimension]).alias("rule_name"),
+            codes[dimension].alias("code"),
+            cleaning.defects()[_MEMBER_RULES[dimension]].alias("unfit"),
+        )
+        for dimension in dimensions
+    ]
+    return rows.select(file, LINE, F.inline(F.array(*offers)))
+
+
 def member_offences(
     extract: DataFrame, stored: Mapping[Dimension, DataFrame] | None = None, file: str = FILE
 ) -> DataFrame:
@@ -61,14 +76,22 @@ def member_offences(
 
     Only the first kept row of a code that is not stored yet is ever inserted, so only it offends.
     """
-    defects, facility = cleaning.defects(), F.col("estabelecimento_cnes")
-    codes = {"name": facility_code(facility), "procedure": F.col(PROCEDURE.code)}
-    offers = [
-        F.struct(F.lit(rule).alias("rule_name"), code.alias("code"), defects[rule].alias("unfit"))
-        for rule, code in codes.items()
-    ]
+    offered = _offers(extract.where(cleaning.is_kept()), _MEMBER_RULES, file)
+    return _unfit_inserts(offered, stored, file)
+
+
+def spelling_offences(
+    spellings: Mapping[Dimension, DataFrame], stored: Mapping[Dimension, DataFrame], file: str
+) -> DataFrame:
+    """:func:`member_offences` from just the first kept row of each raw version of a member."""
+    offered = [_offers(rows, [dimension], file) for dimension, rows in spellings.items()]
+    return _unfit_inserts(union_all(offered), stored, file)
+
+
+def _unfit_inserts(
+    offered: DataFrame, stored: Mapping[Dimension, DataFrame] | None, file: str
+) -> DataFrame:
     member = ["rule_name", "code"]
-    offered = extract.where(cleaning.is_kept()).select(file, LINE, F.inline(F.array(*offers)))
     offenders = first_rows(offered.dropna(subset="code"), member, ["unfit"], file).where("unfit")
     if stored is not None:
         known = [

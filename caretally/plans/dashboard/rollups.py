@@ -18,7 +18,7 @@ from caretally.plans.loading.tolerant import load
 from caretally.reports import report
 from caretally.sources import scratch
 from caretally.sources.commits import MONTH, number_of
-from caretally.sources.tables import read_star, read_table
+from caretally.sources.tables import read_table, working_copy
 from caretally.sources.warehouse import Warehouse
 
 _GRAIN = {MONTH: "date", **{dimension.id: "bigint" for dimension in DIMENSIONS}}
@@ -82,9 +82,7 @@ def dashboard_after_load(
     This is the monthly routine in one job. The panels are those of ``dashboard_snapshot``. With a
     target, the next run loads and sums only the files that are new.
     """
-    warehouse = Warehouse.at(spark, target)
-    if not warehouse.loads():
-        warehouse.import_star(read_star(spark, data_dir))
+    warehouse = working_copy(spark, data_dir, target)
     load(warehouse, read_table(spark, data_dir, EXTRACT))
     roll_up(warehouse)
     return dashboard.panels(dashboard.panel_totals(dashboard_star(warehouse)))

@@ -11,7 +11,7 @@ from caretally.operators.joins import lookup
 from caretally.operators.star import Star
 from caretally.parallel import run_together
 from caretally.reports import report
-from caretally.sources import scratch
+from caretally.sources import scratch, turns
 from caretally.sources.commits import AppendedTable, MonthlyTable
 from caretally.sources.tables import read_star, read_table
 
@@ -31,6 +31,7 @@ class MonthlyTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._folder = folder
         self._totals = MonthlyTable(spark, f"{folder}/{TOTALS.name}", TOTALS)
         self._files = AppendedTable(spark, f"{folder}/{MERGED_FILES.name}", MERGED_FILES)
 
@@ -52,23 +53,26 @@ class MonthlyTotals:
 
         Only the months that get rows are rewritten, however old they are.
         """
+        with turns.turn(self._spark, self._folder), scratch.scope(self._spark):
+            return self._merge(extract)
+
+    def _merge(self, extract: DataFrame) -> str:
         commit = self._totals.new_commit()
         fresh = lookup(extract, self.merged_files(), FILE, "left_anti", spread_by=LINE)
         sound = cleaning.with_category(cleaning.sound_rows(fresh))
         sums = sound.groupBy(*KEY).agg(F.sum("quantidade").alias("added"))
-        with scratch.scope(self._spark):
-            changes, _ = run_together(
-                self._spark,
-                lambda: scratch.materialize(sums),
-                lambda: self._files.write(fresh.select(FILE).distinct(), commit),
-            )
-            merged = self._totals.read_months_of(changes).join(changes, list(KEY), "full")
-            updates = {
-                "total": F.zeroifnull("total") + F.zeroifnull("added"),
-                "previous_total": F.nvl2("added", "total", "previous_total"),
-                "changed_by": F.nvl2("added", F.lit(commit), "changed_by"),
-            }
-            return self._totals.replace_months(merged.withColumns(updates), commit)
+        changes, _ = run_together(
+            self._spark,
+            lambda: scratch.materialize(sums),
+            lambda: self._files.write(fresh.select(FILE).distinct(), commit),
+        )
+        merged = self._totals.read_months_of(changes).join(changes, list(KEY), "full")
+        updates = {
+            "total": F.zeroifnull("total") + F.zeroifnull("added"),
+            "previous_total": F.nvl2("added", "total", "previous_total"),
+            "changed_by": F.nvl2("added", F.lit(commit), "changed_by"),
+        }
+        return self._totals.replace_months(merged.withColumns(updates), commit)
 
     def read(self) -> DataFrame:
         return self._totals.read().select(*KEY, "total")

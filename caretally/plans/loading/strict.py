@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.source_order import PLACE, with_file_place
-from caretally.operators.validation import count_offences
+from caretally.operators.validation import count_offences, row_offences, spelling_offences
 from caretally.plans.loading.batch import Batch, store
+from caretally.plans.loading.census import Census
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.sources import csv_extracts, scratch
 from caretally.sources.csv_extracts import USUAL, Dialect, ExtractFile
@@ -93,8 +94,10 @@ class _Run:
         lines = csv_extracts.read_files(self.warehouse.spark, files, dialect)
         lines = with_file_place(lines, [file.file_id for file in files])
         batch = self._unread(csv_extracts.records(lines))
-        self._judge(batch, csv_extracts.broken_lines(lines).where(self._standing()))
-        receipt = store(self.warehouse, batch.where(self._standing()))
+        census = batch.census()
+        self._judge(census, csv_extracts.broken_lines(lines).where(self._standing()))
+        standing = self._standing()
+        receipt = store(self.warehouse, batch.where(standing), census=census.of_files(standing))
         loaded = dict(receipt.select(FILE, "rows_loaded").collect())
         for list_id, file in self.queue:
             if self.results[list_id].accepted:
@@ -111,19 +114,24 @@ class _Run:
                     if file.file_id == changed.file_id:
                         self.results[list_id].refusals.append(f"changed: {file.path}")
 
-    def _judge(self, batch: Batch, broken: DataFrame) -> None:
-        """Refuse the lists that have an offence.
+    def _judge(self, census: Census, broken: DataFrame) -> None:
+        """Refuse the lists that have an offence, without reading their records again.
 
         Whether a row is the first of its code depends on which earlier lists stand. Of the lists
         that offend in that way only the earliest is certain to, so the rest are judged again.
         """
         unreadable = broken.select(F.lit(csv_extracts.BROKEN).alias("rule_name"), PLACE, LINE)
-        for list_id, reasons in self._reasons(batch.row_offences().unionByName(unreadable)).items():
+        by_themselves = row_offences(census.unsound, PLACE).unionByName(unreadable)
+        for list_id, reasons in self._reasons(by_themselves).items():
             self.results[list_id].refusals = reasons
-        while found := self._reasons(batch.where(self._standing()).member_offences(self.warehouse)):
+        while found := self._reasons(self._member_offences(census.of_files(self._standing()))):
             earliest = next(iter(found))
             self.results[earliest].refusals = found[earliest]
 
+    def _member_offences(self, census: Census) -> DataFrame:
+        stored = {dimension: self.warehouse.members(dimension) for dimension in census.spellings}
+        return spelling_offences(census.spellings, stored, PLACE)
+
     def _standing(self) -> Column:
         places = [place for place, (key, _) in enumerate(self.queue) if self.results[key].accepted]
         return F.col(PLACE).isin(places)

@@ -7,7 +7,7 @@ from caretally.model import EXTRACT, FILE, FILE_LISTS
 from caretally.operators import cleaning
 from caretally.plans.loading.batch import Batch, store
 from caretally.reports import report
-from caretally.sources.tables import read_star, read_table
+from caretally.sources.tables import read_table, working_copy
 from caretally.sources.warehouse import Warehouse
 
 
@@ -73,9 +73,7 @@ def load_star_incremental(
     Stored members are reused and ids continue after the stored ones. The copy is made only if the
     target holds no load yet.
     """
-    warehouse = Warehouse.at(spark, target)
-    if not warehouse.loads():
-        warehouse.import_star(read_star(spark, data_dir))
+    warehouse = working_copy(spark, data_dir, target)
     earlier = len(warehouse.loads())
     load(warehouse, read_table(spark, data_dir, EXTRACT))
     return warehouse.facts(warehouse.loads()[earlier:])

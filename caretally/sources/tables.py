@@ -26,6 +26,15 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star({table: read_table(spark, data_dir, table) for table in STAR_TABLES})
 
 
+def working_copy(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
+    """A warehouse that began as a copy of the folder's star. One with loads is taken as it is."""
+    warehouse = Warehouse.at(spark, target)
+    with warehouse.writing():
+        if not warehouse.loads():
+            warehouse.import_star(read_star(spark, data_dir))
+    return warehouse
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:

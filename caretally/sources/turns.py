@@ -45,10 +45,11 @@ class _Ticket:
         self._file_system, self._location = folders.resolve(spark, f"{folder}/{self._name}")
         self._valid_until = 0.0
 
-    def _write(self) -> None:
+    def _write(self) -> float:
+        """Write the ticket and return the time until which others will respect it."""
         began = time.time()
         self._file_system.create(self._location, True).close()
-        self._valid_until = began + self._lapse
+        return began + self._lapse
 
     def _is_alone(self) -> bool:
         """Ages are told by the file system's clock, so the writers' clocks need not agree."""
@@ -60,17 +61,19 @@ class _Ticket:
         return time.time() < self._valid_until
 
     def wait_for_turn(self) -> None:
-        self._write()
+        self._valid_until = self._write()
         while not self._is_alone():
             self.withdraw()
             log.info("Waiting for another writer in %s", self._folder)
             time.sleep(random.uniform(0, _LONGEST_PAUSE))
-            self._write()
+            self._valid_until = self._write()
 
     def renew_until(self, done: threading.Event) -> None:
         while not done.wait(self._lapse / _RENEWALS_PER_LAPSE) and self.is_valid():
             try:
-                self._write()
+                extended = self._write()
+                if self.is_valid():
+                    self._valid_until = extended
             except Py4JJavaError as error:
                 log.warning("Could not renew the ticket in %s: %s", self._folder, error)
 
