@@ -1,8 +1,8 @@
-"""Distinct counts, quantiles and frequent pairs with a shuffle that does not grow with the rows."""
+"""Distinct counts, quantiles and frequent pairs from summaries far smaller than the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import sum_or_zero
@@ -21,6 +21,7 @@ FREQUENT_ONE_IN = 5000
 
 # How often a pair that is just frequent is expected in the screening sample.
 _EXPECTED_SIGHTINGS = 300
+_BAND_BITS = 16
 
 
 def active_counts(star: Star, relative_error: float = 0.018) -> DataFrame:
@@ -44,17 +45,40 @@ def active_counts(star: Star, relative_error: float = 0.018) -> DataFrame:
     return counts.select(SPECIALTY, period.alias("period"), "facts", "facilities", "offerings")
 
 
-def quantity_limits(star: Star, accuracy: int = 2000) -> DataFrame:
-    """Each procedure's exact extremes, and quantiles whose rank is off by at most 1 / accuracy."""
-    quantiles = F.percentile_approx("quantidade", list(QUANTILES.values()), accuracy)
+def quantity_limits(star: Star) -> DataFrame:
+    """Each procedure's extremes and quantiles, read off the histogram of its quantities.
+
+    Quantities repeat so much that their histogram is smaller than a sketch, and it needs no sort of
+    the facts. It is summed in two levels, so no window holds more than 65,536 rows.
+    """
+    code, facts = PROCEDURE.code, F.col("facts")
+    histogram = materialize(star.totals(code, "quantidade", over=[PROCEDURE]).drop("total"))
+    banded = histogram.withColumn("band", F.shiftright("quantidade", _BAND_BITS))
+    procedure = Window.partitionBy(code)
+    bands = (
+        banded.groupBy(code, "band")
+        .agg(F.sum(facts).alias("facts"))
+        .select(
+            code,
+            "band",
+            (F.sum(facts).over(procedure.orderBy("band")) - facts).alias("below"),
+            F.sum(facts).over(procedure).alias("all_facts"),
+        )
+    )
+    within_band = F.sum(facts).over(Window.partitionBy(code, "band").orderBy("quantidade"))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("place") >= share * F.col("all_facts"), F.col("quantidade")))
+
     return (
-        star.rows(PROCEDURE.code, "quantidade", over=[PROCEDURE])
-        .groupBy(PROCEDURE.code)
+        banded.join(bands, [code, "band"])
+        .withColumn("place", F.col("below") + within_band)
+        .groupBy(code)
         .agg(
-            F.count("*").alias("facts"),
+            F.sum(facts).alias("facts"),
             F.min("quantidade").alias("min_quantity"),
             F.max("quantidade").alias("max_quantity"),
-            *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)],
+            *[quantile(share).alias(name) for name, share in QUANTILES.items()],
         )
     )
 
@@ -103,8 +127,8 @@ def approx_active_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme quantities of each procedure, as plausibility limits for new extracts.
 
-    One row for each procedure code. The count and the extremes are exact, and each quantile is a
-    quantity that occurs, within 0.05% of the true rank.
+    One row for each procedure code. Each quantile is the smallest quantity that occurs with at
+    least that share of the procedure's facts at or below it.
     """
     return quantity_limits(read_star(spark, data_dir))
 

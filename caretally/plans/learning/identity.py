@@ -16,8 +16,12 @@ CODE = FACILITY.code
 
 
 def names_borne(facilities: DataFrame, extract: DataFrame) -> DataFrame:
-    """Each code with each stripped name that it is stored or delivered under."""
-    spellings = facilities.select(CODE, "nome").union(kept_rows(extract).select(CODE, "nome"))
+    """Each code with each stripped name that it is stored or delivered under.
+
+    The distinct fields are stored first, or the optimizer would parse the field of every row.
+    """
+    fields = materialize(extract.select("estabelecimento_cnes").distinct())
+    spellings = facilities.select(CODE, "nome").union(kept_rows(fields).select(CODE, "nome"))
     return spellings.select(CODE, strip(F.col("nome")).alias("nome")).distinct()
 
 

@@ -73,6 +73,12 @@ def test_quantiles_stand_near_their_rank(spark, data_dir):
         assert row.p50 <= row.p90 <= row.p99
 
 
+def test_quantiles_are_exact_over_the_whole_range_of_quantities(spark):
+    values = [-(2**31), *[-1] * 30, *range(0, 68 * 30_000, 30_000), 2**31 - 1]
+    found = sketches.quantity_limits(star_of(spark, [{"quantity": value} for value in values]))
+    assert found.collect() == [("0301", 100, *[values[place] for place in (0, 99, 49, 89, 98)])]
+
+
 @pytest.mark.parametrize(
     ("data_dir", "one_in"),
     [("medium", 5000), ("large", 5000), ("awkward", 100)],
