@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.llm.arrays import stretches
+from caretally.llm.arrays import offsets_of, stretches
 from caretally.sources import folders, scratch
 
 # Tasks work on about this much text at a time, so that their arrays stay in the CPU's caches.
 SLICE_BYTES = 1 << 20
+VECTOR_ROWS = "slot long, amount long"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
@@ -70,6 +71,39 @@ def slices(
             yield batch[start:stop]
 
 
+def regroup(batches: Iterable[pa.RecordBatch], weight: str, limit: int) -> Iterator[pa.Table]:
+    """The rows in tables whose weights add up to about ``limit``, wherever the batches end."""
+    held, current, seen = [], 0, 0
+    for batch in batches:
+        reached = seen + offsets_of(batch[weight].to_numpy())
+        numbers, seen = reached[:-1] // limit, reached[-1]
+        for number, start, rows in zip(*np.unique(numbers, return_index=True, return_counts=True)):
+            if number != current:
+                yield pa.Table.from_batches(held)
+                held, current = [], number
+            held.append(batch.slice(start, rows))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def summed_vector(parts: DataFrame, length: int) -> np.ndarray:
+    """Add up the (``slot``, ``amount``) rows of :func:`vector_rows` from all tasks."""
+    slots, sums = parts.groupBy("slot").sum("amount").toArrow().columns
+    vector = np.zeros(length, np.int64)
+    vector[slots.to_numpy()] = sums.to_numpy()
+    return vector
+
+
+def vector_rows(vector: np.ndarray) -> pa.RecordBatch:
+    """The non-zero entries of a task's integer vector, as rows of ``VECTOR_ROWS``."""
+    return pa.record_batch({"slot": np.flatnonzero(vector), "amount": vector[vector != 0]})
+
+
+def chance(draw: Column) -> Column:
+    """A hash as a number that is spread evenly from 0 up to 1."""
+    return F.pmod(draw, F.lit(1 << 52)) / (1 << 52)
+
+
 def arrow_function(
     function: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.llm import frames
 from caretally.llm.arrays import Ragged, offsets_of
 from caretally.llm.bm25 import Bm25, InvertedIndex
-from caretally.llm.frames import arrow_function, prepare, sizes_of, slices, text_of
+from caretally.llm.frames import arrow_function, prepare, regroup, slices, text_of
 from caretally.llm.ranges import range_sorted
 from caretally.llm.subwords import Subwords
 from caretally.sources.scratch import materialize
@@ -36,13 +37,10 @@ def _corpus_scoring(tokens: DataFrame, subwords: Subwords) -> Bm25:
             ids = Ragged.from_binary(batch["ids"], subwords.kind)
             documents_with += np.bincount(ids.tally()[0].values, minlength=subwords.size)
             documents, length = documents + len(ids), length + len(ids.values)
-        counts = np.append(documents_with, [documents, length])
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+        yield frames.vector_rows(np.append(documents_with, [documents, length]))
 
-    partial_counts = tokens.select("ids").mapInArrow(count, "slot long, count long")
-    slots, sums = partial_counts.groupBy("slot").sum("count").toArrow().columns
-    counts = np.zeros(subwords.size + 2, np.int64)
-    counts[slots.to_numpy()] = sums.to_numpy()
+    partial_counts = tokens.select("ids").mapInArrow(count, frames.VECTOR_ROWS)
+    counts = frames.summed_vector(partial_counts, subwords.size + 2)
     return Bm25.from_counts(counts[:-2], *counts[-2:].tolist())
 
 
@@ -75,21 +73,6 @@ def fill_windows(
         sequence += 1
 
 
-def _index_shards(batches: Iterator[pa.RecordBatch], width: int, limit: int) -> Iterator[pa.Table]:
-    """Regroup the rows into tables of about ``limit`` tokens, wherever the batches happen to end."""
-    held, current, seen = [], 0, 0
-    for batch in batches:
-        reached = seen + offsets_of(sizes_of(batch["ids"]) // width + _DOCUMENT_OVERHEAD)
-        numbers, seen = reached[:-1] // limit, reached[-1]
-        for number, start, rows in zip(*np.unique(numbers, return_index=True, return_counts=True)):
-            if number != current:
-                yield pa.Table.from_batches(held)
-                held, current = [], number
-            held.append(batch.slice(start, rows))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _pack_range(
     scoring: Bm25,
     kind: np.dtype,
@@ -100,7 +83,7 @@ def _pack_range(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     sequences_before = 0
-    for shard in _index_shards(batches, kind.itemsize, shard_tokens):
+    for shard in regroup(batches, "weight", shard_tokens):
         ids = Ragged.from_binary(shard["ids"], kind)
         pieces = fill_windows(InvertedIndex(ids, scoring), ids.lengths.tolist(), window, query_terms)
         documents, starts, lengths, sequences, offsets, scores = map(np.array, zip(*pieces))
@@ -154,11 +137,8 @@ def pack_documents(
         F.col(key).cast("long").alias("doc_id"),
         subwords.packed_ids(text_of(text), end_id).alias("ids"),
     )
-    tokens = materialize(
-        encoded.withColumns(
-            {"tokens": F.length("ids") / kind.itemsize, "draw": F.xxhash64("doc_id", "ids")}
-        )
-    )
+    weight = (F.length("ids") / kind.itemsize).cast("long") + _DOCUMENT_OVERHEAD
+    tokens = materialize(encoded.withColumns({"weight": weight, "draw": F.xxhash64("*")}))
     scoring = _corpus_scoring(tokens, subwords)
 
     def subjects(column: pa.Array) -> pa.Array:
@@ -167,7 +147,7 @@ def pack_documents(
     by_subject = range_sorted(
         tokens,
         F.struct(arrow_function(subjects, "long")("ids").alias("subject"), "draw"),
-        weight=F.col("tokens") + _DOCUMENT_OVERHEAD,
+        weight=F.col("weight"),
         draw=F.col("draw"),
         shard_weight=_INDEXES_PER_TASK * shard_tokens,
     )

@@ -10,6 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.llm.frames import chance
+
 # Shards grow beyond their intended weight rather than exceed this number, which bounds the sample.
 MAX_SHARDS = 1 << 15
 _DRAWS_PER_SHARD = 32
@@ -30,8 +32,7 @@ def _cuts(rows: DataFrame, key: Column, weight: Column, draw: Column, target: in
     shards = min(math.ceil(total / target), MAX_SHARDS)
     if shards < 2:
         return []
-    chance = F.pmod(draw, F.lit(1 << 52)) / (1 << 52)
-    drawn = rows.where(chance < weight * (shards * _DRAWS_PER_SHARD / total))
+    drawn = rows.where(chance(draw) < weight * (shards * _DRAWS_PER_SHARD / total))
     keys = drawn.select(key.alias("key")).distinct().select("key", F.to_json("key")).collect()
     keys.sort()
     places = {len(keys) * shard // shards for shard in range(1, shards)} - {0}
@@ -49,7 +50,13 @@ def _cuts_reached(key: Column, cuts: Column, count: int) -> Column:
 
 
 def range_sorted(
-    rows: DataFrame, key: Column, *, weight: Column, draw: Column, shard_weight: int
+    rows: DataFrame,
+    key: Column,
+    *,
+    weight: Column,
+    draw: Column,
+    shard_weight: int,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows with their ``shard``. Each partition holds one shard, sorted by the key.
 
@@ -57,8 +64,9 @@ def range_sorted(
         key: A struct of booleans and integers without nulls. Equal keys share a shard.
         draw: A hash of the row, which decides whether it helps to place the cuts.
         shard_weight: The summed weight that a shard should have.
+        keys_like: Where to find the same keys and weights, if that is cheaper to read twice.
     """
-    cuts = _cuts(rows, key, weight, draw, shard_weight)
+    cuts = _cuts(rows if keys_like is None else keys_like, key, weight, draw, shard_weight)
     keyed = rows.withColumn("_key", key)
     kind = keyed.schema["_key"].dataType.simpleString()
     listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{kind}>")
