@@ -7,11 +7,12 @@ job go to the tokenizer; the ids of all others are copied.
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from caretally.llm.texts import hash_bytes, is_space
 ENCODING_SLICE_BYTES = 4 << 20
 CACHED_IDS = 1 << 23
 
-_PIECES_PER_CALL = 512
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # The last byte but one of every multi-byte white space character is among these.
 _SPACE_LEADS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _STOPS = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
@@ -104,14 +105,40 @@ class PieceCache:
         return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, texts.offsets)])
 
 
-def _encode_strings(tokenizer: Tokenizer, kind, strings: list[str]) -> Ragged:
-    values, lengths = [np.zeros(0, kind)], []
-    for start in range(0, len(strings), _PIECES_PER_CALL):
-        some = strings[start : start + _PIECES_PER_CALL]
-        ids = [row.ids for row in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths += map(len, ids)
-        values.append(np.fromiter(chain.from_iterable(ids), kind))
-    return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
+def _rows(ids: Iterable[list[int]]) -> Ragged:
+    values, ends = array("I"), array("q", [0])
+    for row in ids:
+        values.extend(row)
+        ends.append(len(values))
+    return Ragged(np.array(values, np.uint32), np.array(ends, np.int64))
+
+
+def _encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Ragged]:
+    """A plain word goes straight to the tokenizer's model, spelt as its first steps would spell it.
+
+    Those steps keep track of offsets, and for one word they take longer than the merges.
+    """
+
+    def spelling(text: str) -> str:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        splitter = tokenizer.pre_tokenizer
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    spellings = {ord(letter): spelling(letter) for letter in _PLAIN_LETTERS}
+    spellings[ord(" ")] = spelling(" a").removesuffix(spelling("a"))
+    is_plain, tokenize = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode(piece: str) -> list[int]:
+        if is_plain(piece):
+            return [token.id for token in tokenize(piece.translate(spellings))]
+        return _encode_whole(tokenizer, piece)
+
+    return lambda pieces: _rows(map(encode, pieces))
 
 
 @dataclass(frozen=True)
@@ -158,9 +185,13 @@ def _encoder(subwords: Subwords) -> Callable[[Ragged], Ragged]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = partial(_encode_strings, tokenizer, subwords.kind)
-    by_piece = PieceCache(encode, subwords.kind)
+    by_piece = PieceCache(_piece_encoder(tokenizer), subwords.kind)
     probed = by_piece(Ragged.from_binary(pa.array([_PROBE])))
-    if np.array_equal(probed.values, encode([_PROBE]).values):
+    if probed.values.tolist() == _encode_whole(tokenizer, _PROBE):
         return by_piece
-    return lambda texts: encode(texts.to_binary().cast(pa.string()).to_pylist())
+
+    def by_text(texts: Ragged) -> Ragged:
+        ids = _rows(_encode_whole(tokenizer, text.as_py().decode()) for text in texts.to_binary())
+        return ids.holding(ids.values.astype(subwords.kind))
+
+    return by_text
