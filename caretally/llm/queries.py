@@ -9,13 +9,26 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.llm import jaccard_join, language_id, packing, quality
+from caretally.llm import (
+    byte_bpe,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    packing,
+    quality,
+    token_store,
+    toxicity,
+    warc,
+)
 from caretally.llm.parity_sketch import Similarity
 from caretally.llm.subwords import tokenizer_path
 from caretally.session import tuned
-from caretally.sources import folders
+from caretally.sources import folders, scratch
 
 END_ID = 2
+# The id of <|endoftext|> in the vocabulary with word ends.
+WORD_BPE_END_OF_TEXT = 49407
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +48,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(documents.select("doc_id", "text"), profiles).drop("text")
 
 
+@tuned
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A seventh are ``held_out`` of training."""
+    return lm_scoring.score_documents(
+        read_corpus_table(spark, data_dir, "documents"),
+        tokenizer_path("word_bpe_49k.json"),
+        end_id=WORD_BPE_END_OF_TEXT,
+        held_out=_in_fold(2, 7),
+    )
+
+
 @tuned
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where texts link if their four-word shingles are 85% alike."""
@@ -43,6 +67,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.group_near_duplicates(documents, similarity).drop("digest")
 
 
+@tuned
+def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, to scratch space by default, and list what they hold."""
+    target = target or scratch.new_folder(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), target)
+    return warc.read_archives(spark, target).drop("payload")
+
+
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     tokenizer = tokenizer_path("word_bpe_49k.json")
@@ -55,6 +87,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_for_training(read_corpus_table(spark, data_dir, "documents"))
 
 
+@tuned
+def stored_token_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a token store, to scratch space by default, and fetch every document by its key."""
+    store = token_store.write_token_store(
+        read_corpus_table(spark, data_dir, "documents"),
+        target or scratch.new_folder(spark, "tokens"),
+        tokenizer_path("byte_bpe_50k.json"),
+        end_id=END_ID,
+    )
+    return store.fetch_all(spark).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 @tuned
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A fifth are ``held_out`` of training, to measure accuracy on."""
@@ -62,3 +106,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = documents.select("doc_id", "text", "lang", _in_fold(0, 5).alias("held_out"))
     models = language_id.fit_languages(documents.where(~F.col("held_out")))
     return language_id.identify_language(documents, models).drop("text", "lang")
+
+
+@tuned
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third are ``held_out``, to measure accuracy on."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = documents.select("doc_id", "text", _in_fold(1, 3).alias("held_out"))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    return scored.select("doc_id", "held_out", "score", "predicted", "worst_saving", "worst_offset")
+
+
+@tuned
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text and decode it again; return digests of the ids and of the decoded bytes."""
+    codec = byte_bpe.BytePairCodec.load(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+@tuned
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group, where those of one label link from a cosine of 0.93."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_dedup.group_similar_vectors(embeddings, 0.93, within="label")
