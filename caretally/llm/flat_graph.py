@@ -15,6 +15,7 @@ from caretally.llm.arrays import offsets_of, run_starts
 _LLOYD_STEPS = 10
 _MEDOIDS, _MEDOID_COSINE = 8, 0.9
 _SEARCHES_TOGETHER = 256
+_WIDENED_TOGETHER = 64
 _PAIRS_TOGETHER = 1 << 14
 
 
