@@ -20,6 +20,8 @@ from caretally.llm.arrays import Ragged, spans
 _TOKENS_PER_BATCH = 4096
 # Scores are clipped to this size, which is cheaper than subtracting each row's largest.
 _SCORE_LIMIT = 40
+# Without this decay, attention settles on single positions early and gets no gradient after that.
+_MATCH_DECAY = 2.0
 
 
 @dataclass(frozen=True)
@@ -219,7 +221,7 @@ class Trainer:
 
     def learn(self, documents: Ragged) -> None:
         """One pass over every token of the documents."""
-        weights = self.model.weights
+        weights, match = self.model.weights, self.model.shape.split(self.model.weights)["match"]
         for windows in cut_windows(documents, self.model.shape.window, 0, self._random):
             rate = self._rate * max(1 - self._steps / self._expected_steps, 0.1)
             # The small constant keeps the moments of unused embeddings from becoming denormal.
@@ -228,3 +230,4 @@ class Trainer:
             self._square += 0.01 * (gradient * gradient - self._square)
             rate *= math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
             weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
+            match *= 1 - rate * _MATCH_DECAY
