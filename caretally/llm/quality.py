@@ -60,8 +60,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.25
     noise_factor: float = 2.0
 
 
@@ -90,7 +90,11 @@ def _character_counts(content: Ragged) -> np.ndarray:
 
 
 def _tally(max_word_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count classes and short words by language and panel. A null item stands for longer words."""
+    """By language and panel, count short words and sum the roots of each text's class shares.
+
+    A null item stands for all other words. Roots are summed because their mean, like the distance
+    itself, is little moved by a few texts that are full of symbols.
+    """
     for batch in slices(batches, "text", 8 << 20):
         content = Ragged.from_binary(batch["text"])
         words = texts.split_words(texts.ascii_lower(content))
@@ -114,13 +118,14 @@ def _tally(max_word_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         pieces = [Ragged.from_binary(part["text"]) for part in slices([batch], "text")]
         counts = np.concatenate([_character_counts(piece) for piece in pieces])
         cells = groups[:, None] * counts.shape[1] + np.arange(counts.shape[1])
-        yield rows("class", pa.array(CHARACTER_CLASSES), cells.ravel(), counts.ravel())
+        roots = np.rint(np.sqrt(counts * counts.sum(axis=1, keepdims=True)))
+        yield rows("class", pa.array(CHARACTER_CLASSES), cells.ravel(), roots.ravel())
 
         codes, distinct = factorize(hashes.values)
         examples = np.zeros(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
         spelt = words.contents(examples).to_binary().cast(pa.string())
-        short = pc.less_equal(pc.utf8_length(spelt), max_word_chars)
+        short = pc.match_substring_regex(spelt, rf"^[\pL\pM]{{1,{max_word_chars}}}$")
         items = pc.if_else(short, spelt, None).dictionary_encode("encode")
         cells = groups.repeat(hashes.lengths) * len(items.dictionary)
         yield rows("word", items.dictionary, cells + items.indices.to_numpy()[codes])
@@ -133,6 +138,10 @@ def _median(shares: Column, panels: Column) -> Column:
     return sum(F.coalesce(share, F.lit(0.0)) for share in middle) / 2
 
 
+def _from_roots(roots: list[float]) -> tuple[float, ...]:
+    return tuple((root / math.hypot(*roots)) ** 2 for root in roots)
+
+
 def fit_profiles(
     documents: DataFrame,
     *,
@@ -144,7 +153,7 @@ def fit_profiles(
 ) -> list[LanguageProfile]:
     """Learn the profile of each of the ``max_languages`` largest languages from all its documents.
 
-    Common words are the most frequent ones of at most ``max_word_chars`` characters, with A to Z
+    Common words are the most frequent ones of at most ``max_word_chars`` letters, with A to Z
     in lower case. Documents are dealt into nine panels by a min-hash, so that copies and most near
     copies share one, and each share is the median over the panels. A text that is repeated without
     end therefore cannot pass for the language.
@@ -197,7 +206,7 @@ def fit_profiles(
     return [
         LanguageProfile(
             name,
-            tuple(kinds["class"].get(item, 0.0) for item in CHARACTER_CLASSES),
+            _from_roots([kinds["class"].get(item, 0.0) for item in CHARACTER_CLASSES]),
             dict(list(kinds["word"].items())[:common_words]),
         )
         for name, kinds in found.items()
@@ -232,12 +241,11 @@ def _word_counts(coded: Ragged, distinct: np.ndarray, common: Sequence[str]) ->
     return coded.holding(bins[coded.values]).histograms(len(common) + 1)
 
 
-def _compare(counts: np.ndarray, expected: Sequence[float], limit: float, noise_factor: float):
+def _compare(counts: np.ndarray, expected: Sequence[float], limit: float, noise: np.ndarray):
     """Each row's distance from the expected shares, and that distance as a share of its limit."""
-    sizes = np.maximum(counts.sum(axis=1), 1)
-    distances = jensen_shannon(counts / sizes[:, None], np.array(expected) / sum(expected))
-    by_chance = (len(expected) - 1) / (8 * math.log(2) * sizes)
-    return distances, distances / np.sqrt(limit**2 + noise_factor * by_chance)
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    distances = jensen_shannon(shares, np.array(expected) / sum(expected))
+    return distances, distances / np.sqrt(limit**2 + (len(expected) - 1) * noise)
 
 
 def _judge(profiles: Sequence[LanguageProfile], rules: QualityRules, column: pa.Array) -> pa.Array:
@@ -250,16 +258,18 @@ def _judge(profiles: Sequence[LanguageProfile], rules: QualityRules, column: pa.
     codes, distinct = factorize(texts.split_words(texts.ascii_lower(content)).hashes().values)
     nearest, least_excess = np.full(len(content), -1), np.full(len(content), np.inf)
     distances = np.zeros((2, len(content)))
+    # By chance, each bin adds 1 / (8 n ln 2) to the divergence of a sample of n words.
+    noise = rules.noise_factor / (8 * math.log(2) * np.maximum(n_words, 1))
     for place, profile in enumerate(profiles):
         shares = list(profile.word_shares.values())
         by_class, class_excess = _compare(
-            classes, profile.character_shares, rules.max_character_distance, rules.noise_factor
+            classes, profile.character_shares, rules.max_character_distance, noise
         )
         by_word, word_excess = _compare(
             _word_counts(Ragged(codes, words.offsets), distinct, list(profile.word_shares)),
             [*shares, max(1 - sum(shares), 0)],
             rules.max_word_distance,
-            rules.noise_factor,
+            noise,
         )
         excess = np.maximum(class_excess, word_excess)
         nearer = (excess < least_excess) & ~too_short

@@ -82,10 +82,11 @@ def split_lines(texts: Ragged) -> Parts:
 def window_hashes(items: Ragged, width: int) -> Ragged:
     """A hash of every run of ``width`` consecutive items within a row."""
     count = max(len(items.values) - width + 1, 0)
-    hashes = items.values[:count].astype(np.uint64)
+    values = items.values.astype(np.uint64, copy=False)
+    hashes = values[:count].copy()
     for shift in range(1, width):
         hashes *= GOLDEN
-        hashes += items.values[shift : shift + count]
+        hashes += values[shift : shift + count]
     windows = np.maximum(items.lengths - width + 1, 0)
     inside = np.ones(len(items.values), bool)
     inside[spans(items.offsets[:-1] + windows, items.lengths - windows)] = False
