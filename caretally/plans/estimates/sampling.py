@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import category_totals
 from caretally.model import EXTRACT, FACT, FILE, LINE, RAW_FIELDS, Table
-from caretally.operators.joins import lookup
 from caretally.operators.ranking import top_per_group
 from caretally.operators.star import Star
 from caretally.reports import report
@@ -27,16 +26,12 @@ def lot(*identity: str, seed: int = 0) -> Column:
 def draw_per_file(extract: DataFrame, rows: int = AUDIT_ROWS, seed: int = 0) -> DataFrame:
     """From each file, the given number of rows with the lowest lots.
 
-    Only rows with a lot low enough to have a chance are sorted. The cut expects four times the
-    rows needed and 200 more; the odds of it leaving too few are below 1e-80.
+    Each task keeps only that many rows of a file, so no file is ever sorted in one place.
     """
     sizes = scratch.materialize(extract.groupBy(FILE).agg(F.count("*").alias("file_rows")))
-    ticket = lot(FILE, LINE, seed=seed)
-    likely = lookup(extract, sizes, FILE, spread_by=LINE).where(
-        ticket * F.col("file_rows") < 4 * rows + 200
-    )
+    drawn = top_per_group(extract, [FILE], [lot(FILE, LINE, seed=seed), LINE], rows)
     draw_no = F.row_number().over(Window.partitionBy(FILE).orderBy(LINE))
-    return top_per_group(likely, [FILE], [ticket, LINE], rows).select(
+    return drawn.join(sizes, FILE).select(
         FILE, draw_no.alias("draw_no"), "file_rows", LINE, *RAW_FIELDS
     )
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import sum_or_zero
-from caretally.model import EXTRACT, FACILITY, FILE, LINE, PROCEDURE
+from caretally.model import EXTRACT, FACILITY, PROCEDURE
 from caretally.operators.cleaning import kept_rows
 from caretally.operators.dashboard import SPECIALTY
 from caretally.operators.star import Star
-from caretally.plans.estimates.sampling import lot
 from caretally.reports import report
 from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star, read_table
@@ -19,8 +18,8 @@ PAIR = [FACILITY.code, PROCEDURE.code]
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 FREQUENT_ONE_IN = 5000
 
-# How often a pair that is just frequent is expected in the screening sample.
-_EXPECTED_SIGHTINGS = 300
+# With this many slots for each pair that could be frequent, few slots fill up by chance.
+_SLOTS_PER_SHARE = 16
 _BAND_BITS = 16
 
 
@@ -83,34 +82,24 @@ def quantity_limits(star: Star) -> DataFrame:
     )
 
 
-def _counted(pairs: DataFrame) -> tuple[DataFrame, int]:
-    counts = materialize(pairs.groupBy(*PAIR).agg(F.count("*").alias("estimated_rows")))
-    return counts, counts.agg(sum_or_zero("estimated_rows")).first()[0]
-
-
 def frequent_pairs(extract: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """The facility and procedure pairs that fill at least one row in ``one_in``.
 
-    A sample of fixed size names the candidates: the pairs with at least half that share in it, of
-    which there can be only ``2 * one_in``. All rows are then counted against them, so the counts
-    are exact. The odds of a frequent pair going unnoticed are below 1e-8.
+    All rows are first counted by the hash slot of their pair, which takes a fixed number of
+    counters. A frequent pair makes its slot frequent, and at most ``one_in`` slots can be. Only the
+    pairs of those slots are then counted, so none is missed and the counts are exact.
     """
-    pairs = kept_rows(extract).where(F.col(PROCEDURE.code).isNotNull())
-    wanted = _EXPECTED_SIGHTINGS * one_in
-    rate = wanted / max(extract.count(), 1)
-    counts, rows = _counted(pairs.where(lot(FILE, LINE) < rate))
-    while rate < 1 and rows < wanted / 2:
-        rate *= wanted / max(rows, 1)
-        counts, rows = _counted(pairs.where(lot(FILE, LINE) < rate))
-    if rate < 1:
-        candidates = counts.where(F.col("estimated_rows") * 2 * one_in >= rows)
-        is_candidate = F.col("estimated_rows").isNotNull()
-        marked = pairs.join(F.broadcast(candidates), PAIR, "left")
-        # All other pairs are counted together under null, which completes the number of rows.
-        pooled = marked.withColumns({key: F.when(is_candidate, F.col(key)) for key in PAIR})
-        counts, rows = _counted(pooled)
-    frequent = counts.dropna().where(F.col("estimated_rows") * one_in >= rows)
-    return frequent.withColumn("input_rows", F.lit(rows).cast("bigint"))
+    slot = F.pmod(F.xxhash64(*PAIR), F.lit(_SLOTS_PER_SHARE * one_in))
+    pairs = kept_rows(extract).where(F.col(PROCEDURE.code).isNotNull()).withColumn("slot", slot)
+    slots = materialize(pairs.groupBy("slot").count())
+    rows = slots.agg(sum_or_zero("count")).first()[0]
+    return (
+        pairs.join(F.broadcast(slots.where(F.col("count") * one_in >= rows)), "slot", "left_semi")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") * one_in >= rows)
+        .withColumn("input_rows", F.lit(rows).cast("bigint"))
+    )
 
 
 @report

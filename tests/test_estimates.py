@@ -96,7 +96,7 @@ def test_frequent_pairs_are_found_and_counted_exactly(spark, data_dir, one_in):
     )
 
 
-def test_a_screening_sample_loses_no_pair_at_the_threshold(spark):
+def test_screening_by_slot_loses_no_pair_at_the_threshold(spark):
     sizes = {
         "hot": 100_000,
         **{f"just {n}": 3000 for n in range(20)},
