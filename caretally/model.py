@@ -83,6 +83,18 @@ REQUESTS = Table(
         "especialidades": "array<string>",
     },
 )
+# The attendances of a neighbouring region, which arrive typed and without dimensions.
+REGIONAL = Table(
+    "producao_regional",
+    {
+        "producao_id": "bigint",
+        "competencia": "date",
+        "cnes_codigo": "string",
+        "nome": "string",
+        "cod_subgrupo": "string",
+        "quantidade": "int",
+    },
+)
 
 FACILITY = Dimension(
     "dim_estabelecimento",

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from caretally.parallel import task_count
+from caretally.parallel import run_for_each, task_count
 from caretally.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.caretally.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
-# The optimizer's estimate counts compressed bytes. It is trusted only this far below the limit.
-_ESTIMATE_MARGIN = 64
+# Rows that the optimizer puts at no more than this are measured by one task, without a shuffle.
+_ONE_TASK_BYTES = 1 << 20
 _FIELD_OVERHEAD = 16
+_SIZES_REMEMBERED = 256
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -30,14 +32,49 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)) + _FIELD_OVERHEAD
 
 
+@dataclass(frozen=True, eq=False)
+class _Contents:
+    """Rows that equal others if they come from the same files by the same plan."""
+
+    rows: DataFrame
+    plan: int
+    files: frozenset[str]
+    estimate: int
+
+    def __eq__(self, other: _Contents) -> bool:
+        return hash(self) == hash(other) and self.rows.sameSemantics(other.rows)
+
+    def __hash__(self) -> int:
+        return hash((self.plan, self.files, self.estimate))
+
+
+@lru_cache(maxsize=_SIZES_REMEMBERED)
+def _measured_bytes(contents: _Contents) -> int:
+    rows = contents.rows.coalesce(1) if contents.estimate <= _ONE_TASK_BYTES else contents.rows
+    sizes = rows.agg(*[F.sum(_field_bytes(field)) for field in rows.schema]).first()
+    return sum(size or 0 for size in sizes)
+
+
 def fits_broadcast(members: DataFrame) -> bool:
-    """Whether the rows are within the broadcast limit. Unless they are tiny, they are measured."""
+    """Whether the rows are within the broadcast limit.
+
+    They are measured, because the optimizer only knows their compressed size, which may be
+    thousands of times smaller. The same rows are measured only once.
+    """
     limit = int(members.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    if limit < 0:
+        return False
     estimate = int(str(members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate * _ESTIMATE_MARGIN <= limit:
-        return True
-    sizes = members.agg(*[F.sum(_field_bytes(field)) for field in members.schema]).first()
-    return sum(size or 0 for size in sizes) <= limit
+    contents = _Contents(members, members.semanticHash(), frozenset(members.inputFiles()), estimate)
+    return _measured_bytes(contents) <= limit
+
+
+def each_fits_broadcast(members_by_key: Mapping[str, DataFrame]) -> dict[str, bool]:
+    """:func:`fits_broadcast` for several tables, which are measured side by side."""
+    if not members_by_key:
+        return {}
+    spark = next(iter(members_by_key.values())).sparkSession
+    return run_for_each(spark, lambda key: fits_broadcast(members_by_key[key]), list(members_by_key))
 
 
 def lookup(
@@ -71,9 +108,12 @@ def lookup_each(
     spread_by: str | Sequence[str],
 ) -> DataFrame:
     """One :func:`lookup` for each key. No join is run an extra time to find the next hot keys."""
-    joined = rows
+    joined, fits = rows, each_fits_broadcast(members_by_key)
     for key, members in members_by_key.items():
-        joined = lookup(joined, members, key, how, spread_by=spread_by, keys_like=rows)
+        if fits[key]:
+            joined = joined.join(F.broadcast(members), key, how)
+        else:
+            joined = salted_join(joined, members, [key], how, listed(spread_by), rows)
     return joined
 
 

@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_VECTORS_TOGETHER = 128
+
 
 def _row_of_each_element(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
@@ -48,31 +50,47 @@ def share_products(
     )
 
 
-def nearest_cells(
-    centres: np.ndarray,
-    sizes: np.ndarray,
-    probes: int,
-    wanted: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Add ``cells``: the ``probes`` nearest, or as many as hold ``wanted`` vectors if more."""
+def home_cells(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``cell`` whose centre is nearest to each vector, and its ``angle`` from that."""
     for batch in batches:
         closeness = dense(pa.table(batch), centres.shape[1]) @ centres.T
-        order = np.argsort(-closeness, axis=1, kind="stable").astype(np.int32)
-        held_before = sizes[order].cumsum(axis=1) - sizes[order]
-        taken = (np.arange(len(centres)) < probes) | (held_before < wanted)
-        offsets = np.concatenate([[0], taken.sum(axis=1).cumsum()]).astype(np.int32)
-        yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, order[taken]))
+        cells, angles = closeness.argmax(axis=1), np.arccos(closeness.max(axis=1).clip(-1, 1))
+        yield batch.append_column("cell", pa.array(cells)).append_column("angle", pa.array(angles))
+
+
+def cells_to_visit(
+    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each vector for every ``cell`` on offer that may hold a cosine above its ``floor``.
+
+    ``nearness`` ranks a vector's cells from 0. No resident of a cell is closer to the vector than
+    the cell's radius allows, nor than the border between that cell and the vector's own.
+    """
+    for whole in batches:
+        for batch in pa.table(whole).to_batches(_VECTORS_TOGETHER):
+            closeness = dense(pa.table(batch), centres.shape[1]) @ centres.T
+            rows, offered = _row_of_each_element(batch["cells"]), batch["cells"].flatten()
+            cells, radii = (offered.field(name).to_numpy() for name in ("cell", "radius"))
+            own, to_cell = closeness.argmax(axis=1)[rows], closeness[rows, cells]
+            apart = np.linalg.norm(centres[own] - centres[cells], axis=1)
+            to_border = np.arcsin(((closeness[rows, own] - to_cell) / (apart + 1e-9)).clip(0, 1))
+            best = np.cos(np.maximum(np.arccos(to_cell.clip(-1, 1)) - radii, to_border))
+            nearness = np.argsort(np.lexsort([cells, -to_cell, rows])) - np.searchsorted(rows, rows)
+            worth = best >= batch["floor"].to_numpy()[rows] - 1e-7
+            visits = batch.drop_columns(["cells", "floor"]).take(rows[worth])
+            yield visits.append_column("cell", pa.array(cells[worth])).append_column(
+                "nearness", pa.array(nearness[worth])
+            )
 
 
 def best_matches(visitors: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
-    """Each visitor's columns, once for each of the ``count`` residents most similar to it."""
+    """Each visitor's direction, once for each of the ``count`` residents most similar to it."""
     similarity = dense(visitors, width) @ dense(residents, width).T
     count = min(count, len(residents))
     best = np.argpartition(-similarity, count - 1, axis=1)[:, :count].ravel()
     rows = np.repeat(np.arange(len(visitors)), count)
     return (
-        visitors.select(["direction", "probe"])
+        visitors.select(["direction"])
         .take(rows)
         .append_column("peer", residents["id"].take(best))
         .append_column("similarity", pa.array(np.minimum(similarity[rows, best], 1.0)))

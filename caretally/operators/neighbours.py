@@ -1,23 +1,22 @@
 """Nearest neighbours by cosine similarity, without comparing all pairs.
 
-The vectors are divided among about sqrt(n) cells around k-means centres, and each looks for its
-neighbours in the cells nearest to it. How many cells that takes is measured, not assumed: a panel
-of vectors is searched exactly, and the search is widened until the panel meets the tolerance.
+The vectors are divided among about sqrt(n) cells around k-means centres. Each first searches the
+few cells nearest to it. It then widens its own search to every cell that could still hold a better
+neighbour, so the result is within the tolerance for every vector and at every size.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from caretally.functions.measures import array_sum
 from caretally.functions.text import digest
@@ -27,175 +26,154 @@ from caretally.operators.ranking import top_per_group
 from caretally.parallel import task_count
 from caretally.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# Above the square root of ten million, which is how many seven-digit facility codes there can be.
-_MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 12
+_FIRST_CELLS = 3
+# Better centres only shorten the search, so k-means need not converge.
 _CENTRE_STEPS = 5
-_PANEL_SIZE = 400
-_PANEL_DEPTH = 40
+_VECTORS_PER_TASK = 50_000
 # About the most vectors, from either side, that one task compares at a time.
 _BLOCK_SIZE = 2048
 
-_BLOCK = ("cell", "resident_part", "visitor_part")
-_MATCHES = "direction binary, probe int, peer string, similarity double"
-_RESULT = "id string, rank_no int, peer string, similarity double"
+_CELL = ["space", "cell"]
+_BLOCK = [*_CELL, "resident_part", "visitor_part"]
+_VECTOR = ["space", "direction", "axes", "weights"]
+_MATCHES = "direction binary, peer string, similarity double"
 
 
 def unit_vectors(amounts: DataFrame) -> DataFrame:
-    """Sparse unit vectors from positive (``id``, ``axis``, ``amount``) rows.
+    """Sparse unit vectors from positive (``space``, ``id``, ``axis``, ``amount``) rows.
 
-    Vectors that point the same way, to nine decimals, share a ``direction``.
+    Vectors of one space that point the same way, to nine decimals, share a ``direction``.
     """
     parts = F.sort_array(F.collect_list(F.struct("axis", "amount")))
     squares = F.transform("parts.amount", lambda amount: F.pow(amount, 2))
     weights = F.transform("parts.amount", lambda amount: F.bround(amount / F.col("length"), 9))
-    return (
-        amounts.groupBy("id")
+    return materialize(
+        amounts.groupBy("space", "id")
         .agg(parts.alias("parts"))
         .withColumn("length", F.sqrt(array_sum(squares)))
-        .select("id", F.col("parts.axis").alias("axes"), weights.alias("weights"))
-        .withColumn("direction", digest(F.struct("axes", "weights")))
+        .select("space", "id", F.col("parts.axis").alias("axes"), weights.alias("weights"))
+        .withColumn("direction", digest(F.struct("space", "axes", "weights")))
     )
 
 
-def _centres(directions: DataFrame, width: int) -> np.ndarray:
-    """Spherical k-means centres, fitted on a sample whose size is bounded."""
-    cells = min(math.isqrt(directions.count()), _MAX_CELLS)
-    drawn = directions.orderBy("direction").limit(cells * _SAMPLE_PER_CELL)
-    sample = kernels.dense(drawn.select("axes", "weights").toArrow(), width)
-    centres = sample[:cells]
-    for _ in range(_CENTRE_STEPS):
-        sums = np.zeros_like(centres)
-        for chunk in np.array_split(sample, math.ceil(len(sample) / _BLOCK_SIZE)):
-            np.add.at(sums, (chunk @ centres.T).argmax(axis=1), chunk)
-        sums = sums[sums.any(axis=1)]
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
-def _visits(
-    vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, wanted: int
-) -> DataFrame:
-    """Each vector once for each ``cell`` that it visits; ``probe`` is 0 for the nearest."""
-    schema = StructType([*vectors.schema, StructField("cells", ArrayType(IntegerType()))])
-    route = partial(kernels.nearest_cells, centres, sizes, probes, wanted)
-    routed = materialize(vectors.mapInArrow(route, schema))
-    return routed.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
-
-
-def _cell_sizes(visits: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(visits.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
-
-
-def _parts(sizes: np.ndarray) -> Column:
-    """Into how many parts the row's cell must be cut, given the size of every cell."""
-    return F.lit(np.ceil(sizes / _BLOCK_SIZE).astype(np.int32))[F.col("cell")]
+def _centres(vectors: DataFrame, width: int) -> np.ndarray:
+    """Unit centres from k-means on all the vectors."""
+    count, parts = vectors.count(), F.map_from_arrays("axes", "weights")
+    axes = F.sequence(F.lit(0), F.lit(width - 1))
+    dense = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("parts", axis)))
+    # K-means draws its starting points by position, so the layout must depend on the rows alone.
+    arranged = (
+        vectors.repartition(math.ceil(count / _VECTORS_PER_TASK), "direction")
+        .sortWithinPartitions("direction")
+        .withColumn("parts", F.explode(F.array(parts)))
+        .select(array_to_vector(dense).alias("features"))
+    )
+    cells = max(math.isqrt(count), 2)
+    means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", seed=1)
+    centres = np.array(means.setMaxIter(_CENTRE_STEPS).fit(arranged).clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
-def _every(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+def _parts(name: str) -> Column:
+    return F.ceil(F.count("*") / _BLOCK_SIZE).alias(name)
 
 
-def _in_blocks(rows: DataFrame, resident_part: Column, visitor_part: Column) -> GroupedData:
-    placed = rows.withColumns({"resident_part": resident_part, "visitor_part": visitor_part})
-    return placed.repartition(task_count(rows.sparkSession), *_BLOCK).groupBy(*_BLOCK)
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Vectors as the ``residents`` of the cell whose centre is nearest to them."""
+    """Vectors as the ``residents`` of their nearest cell, and the radius and parts of each cell."""
 
     centres: np.ndarray
     residents: DataFrame
-    sizes: np.ndarray
+    cells: DataFrame
 
     @classmethod
-    def of(cls, vectors: DataFrame, centres: np.ndarray) -> _Index:
-        residents = _visits(vectors, centres, np.ones(len(centres)), probes=1, wanted=1)
-        return cls(centres, residents.drop("probe"), _cell_sizes(residents, len(centres)))
-
-    def search(self, queries: DataFrame, probes: int, count: int) -> DataFrame:
-        """For each query, the best ``count`` of every block of the cells it visits.
-
-        A crowded cell is cut into parts on both sides, so it spreads over many tasks.
-        """
-        cells, width = self.centres.shape
-        visitors = _visits(queries.drop("id"), self.centres, self.sizes, probes, count)
-        resident_parts, visitor_parts = _parts(self.sizes), _parts(_cell_sizes(visitors, cells))
-        visiting = _in_blocks(
-            visitors.where(resident_parts > 0),
-            resident_part=_every(resident_parts),
-            visitor_part=F.pmod(F.hash("direction"), visitor_parts),
+    def of(cls, vectors: DataFrame, width: int) -> _Index:
+        centres, schema = _centres(vectors, width), vectors.schema.toDDL()
+        settle = partial(kernels.home_cells, centres)
+        residents = materialize(vectors.mapInArrow(settle, f"{schema}, cell long, angle double"))
+        extents = F.max("angle").alias("radius"), _parts("resident_parts")
+        return cls(centres, residents, materialize(residents.groupBy(*_CELL).agg(*extents)))
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once for each cell of its space that may hold a cosine above its ``floor``."""
+        offers = self.cells.groupBy("space").agg(
+            F.collect_list(F.struct("cell", "radius")).alias("cells")
+        )
+        offered = lookup(queries, offers, "space", spread_by="direction")
+        return offered.select(*_VECTOR, "floor", "cells").mapInArrow(
+            partial(kernels.cells_to_visit, self.centres),
+            f"{queries.select(_VECTOR).schema.toDDL()}, cell long, nearness long",
         )
-        residing = _in_blocks(
-            self.residents.where(visitor_parts > 0),
-            resident_part=F.pmod(F.hash("id"), resident_parts),
-            visitor_part=_every(visitor_parts),
+
+    def search(self, visits: DataFrame, count: int) -> DataFrame:
+        """The best ``count`` of each visit. A crowded cell is cut into parts on both sides."""
+        visits, width = materialize(visits), self.centres.shape[1]
+        layouts = materialize(
+            visits.groupBy(*_CELL).agg(_parts("visitor_parts")).join(self.cells, _CELL)
         )
 
+        def in_blocks(rows: DataFrame, key: str, own: str, other: str):
+            placed = lookup(rows, layouts, _CELL, spread_by=key).select(
+                *[F.col(name).alias(name) for name in (*_CELL, key, "axes", "weights")],
+                F.pmod(F.hash(key), F.col(f"{own}s")).alias(own),
+                _every(f"{other}s").alias(other),
+            )
+            return placed.repartition(task_count(rows.sparkSession), *_BLOCK).groupBy(*_BLOCK)
+
         def compare(left: pa.Table, right: pa.Table) -> pa.Table:
             return kernels.best_matches(left, right.sort_by("id"), width, count)
 
+        visiting = in_blocks(visits, "direction", "visitor_part", "resident_part")
+        residing = in_blocks(self.residents, "id", "resident_part", "visitor_part")
         return visiting.cogroup(residing).applyInArrow(compare, _MATCHES)
 
 
-def _closest(matches: DataFrame, count: int) -> DataFrame:
-    """For each direction, its ``found`` peers, the most similar first."""
-    ranked = top_per_group(matches, ["direction"], [F.desc("similarity"), "peer"], count)
-    found = F.sort_array(F.collect_list(F.struct("rank_no", "peer", "similarity", "probe")))
-    return ranked.groupBy("direction").agg(found.alias("found"))
-
-
-def _cells_to_visit(peers: Sequence[Row], count: int, tolerance: float) -> int:
-    """How many cells one vector must visit to come within the tolerance of its true best peers."""
-
-    def reached(probes: float) -> float:
-        return sum([peer.similarity for peer in peers if peer.probe < probes][:count])
-
-    enough = reached(math.inf) - tolerance * min(count, len(peers))
-    choices = {peer.probe + 1 for peer in peers}
-    return min((probes for probes in choices if reached(probes) >= enough), default=1)
-
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, ["direction"], [F.desc("similarity"), "peer"], count)
 
-def _calibrate(
-    index: _Index, vectors: DataFrame, count: int, tolerance: float, coverage: float
-) -> int:
-    """The fewest cells with which the share ``coverage`` of a panel stays within the tolerance."""
-    panel = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(_PANEL_SIZE))
-    matches = index.search(panel.dropDuplicates(["direction"]), len(index.centres), count + 1)
-    exact = panel.join(_closest(matches, count + _PANEL_DEPTH), "direction")
-    needs = [
-        _cells_to_visit([peer for peer in found if peer.peer != own], count, tolerance)
-        for own, found in exact.select("id", "found").collect()
-    ]
-    return int(np.quantile(needs, coverage, method="higher"))
 
-
-def nearest(
-    amounts: DataFrame, width: int, count: int, tolerance: float = 0.01, coverage: float = 0.97
+def search(
+    queries: DataFrame, vectors: DataFrame, width: int, count: int, tolerance: float = 0
 ) -> DataFrame:
-    """For each ``id``, ``count`` others as ``peer``, with ``rank_no`` and true ``similarity``.
+    """For each query's ``space`` and ``id``, the ``found`` vectors of that space, best first.
 
-    For about the share ``coverage`` of ids, the mean similarity is within ``tolerance`` of the
-    best possible. Ids with one direction are searched for once, and only as many of them as can
-    ever be listed are indexed, so a large group of copies costs no more than a small one.
+    Both sides are :func:`unit_vectors`. Each entry has a ``peer`` and its true ``similarity``,
+    which is within the tolerance of the best possible at that rank. Queries with one direction are
+    searched for once, and only as many equal vectors as can ever be listed are indexed, so a large
+    group of copies costs no more than a small one.
     """
-    vectors = materialize(unit_vectors(amounts))
     if vectors.isEmpty():
-        return amounts.sparkSession.createDataFrame([], _RESULT)
-    # One more than asked for is found throughout, because a vector may find itself.
-    indexed = materialize(top_per_group(vectors, ["direction"], ["id"], count + 1))
-    directions = indexed.where(F.col("rank_no") == 1).drop("rank_no")
-    index = _Index.of(indexed.drop("rank_no"), _centres(directions, width))
-    probes = _calibrate(index, vectors, count, tolerance, coverage)
-    log.info("Searching the nearest %d of %d cells", probes, len(index.centres))
-    found = materialize(_closest(index.search(directions, probes, count + 1), count + 1))
+        nothing = F.lit(None).cast("array<struct<rank_no int, peer string, similarity double>>")
+        return queries.select("space", "id", nothing.alias("found")).limit(0)
+    index = _Index.of(materialize(top_per_group(vectors, ["direction"], ["id"], count)), width)
+    directions = queries.select(_VECTOR).distinct()
+    is_first, no_floor = F.col("nearness") < _FIRST_CELLS, F.lit(-1.0)
+
+    nearby = index.visits(directions.withColumn("floor", no_floor)).where(is_first)
+    first = materialize(_best(index.search(nearby, count), count))
+    last_listed = first.where(F.col("rank_no") == count)
+    floored = directions.join(last_listed, "direction", "left").withColumn(
+        "floor", F.coalesce(F.col("similarity") + tolerance, no_floor)
+    )
+    further = index.search(index.visits(floored).where(~is_first), count)
+
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "peer", "similarity")))
+    ranked = _best(first.drop("rank_no").unionByName(further), count)
+    found = materialize(ranked.groupBy("direction").agg(in_order.alias("found")))
+    return lookup(queries, found, "direction", spread_by="id").select("space", "id", "found")
+
+
+def nearest(amounts: DataFrame, width: int, count: int, tolerance: float = 0.0199) -> DataFrame:
+    """For each ``id``, ``count`` others as ``peer``, with ``rank_no`` and true ``similarity``."""
+    vectors = unit_vectors(amounts.withColumn("space", F.lit(0)))
+    # One more than asked for is found, because a vector may find itself.
     others = F.slice(F.filter("found", lambda entry: entry["peer"] != F.col("id")), 1, count)
     return (
-        lookup(vectors.select("id", "direction"), found, "direction", spread_by="id")
+        search(vectors, vectors, width, count + 1, tolerance)
         .select("id", F.posexplode(others).alias("place", "entry"))
         .select("id", (F.col("place") + 1).alias("rank_no"), "entry.peer", "entry.similarity")
     )

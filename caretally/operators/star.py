@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from caretally.functions.text import caseless
 from caretally.model import DIMENSIONS, FACILITY, FACT, PROCEDURE, VIEW_COLUMNS, Dimension, Table
-from caretally.operators.joins import fits_broadcast, lookup_each
+from caretally.operators.joins import each_fits_broadcast, lookup_each
 
 _VIEW_NAMES = {source: name for name, source in VIEW_COLUMNS.items() if source.isidentifier()}
-_MAX_LISTED_IDS = 1000
 
 
 def one_of(column: str, values: Sequence[str | None] | None, ignore_case: bool = False) -> Column:
@@ -61,14 +60,9 @@ class Star:
         return named.where(PROCEDURE, one_of("grupo", specialties, ignore_case))
 
     def _skipping_other_facilities(self) -> Star:
-        """Stored facts are sorted by facility, so a short list of ids lets the scan skip most.
-
-        If there are too many to list, the join alone does the filtering.
-        """
-        ids = [number for (number,) in self[FACILITY].select(FACILITY.id).take(_MAX_LISTED_IDS + 1)]
-        if len(ids) > _MAX_LISTED_IDS:
-            return self
-        return self.where(FACT, F.col(FACILITY.id).isin(ids))
+        """Stored facts are sorted by facility, so the range of the ids lets the scan skip others."""
+        lowest, highest = self[FACILITY].agg(F.min(FACILITY.id), F.max(FACILITY.id)).first()
+        return self.where(FACT, F.col(FACILITY.id).between(lowest, highest))
 
     def _members(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         named = self[dimension].withColumnsRenamed(_VIEW_NAMES)
@@ -96,13 +90,13 @@ class Star:
         shrinks its busiest member to a few rows.
         """
         rows = self[FACT].withColumns({"facts": F.lit(1), "total": F.col("quantidade")})
+        members_by_id = {dimension.id: self._members(dimension, columns) for dimension in over}
         large = {}
-        for dimension in over:
-            members = self._members(dimension, columns)
-            if fits_broadcast(members):
-                rows = rows.join(F.broadcast(members), dimension.id)
+        for key, fits in each_fits_broadcast(members_by_id).items():
+            if fits:
+                rows = rows.join(F.broadcast(members_by_id[key]), key)
             else:
-                large[dimension.id] = members
+                large[key] = members_by_id[key]
         if large:
             grain = [name for name in rows.columns if name in columns or name in large]
             rows = _add_up(rows, grain)

@@ -1,34 +1,37 @@
 """Deciding which facility codes are one facility that was registered again.
 
 A code succeeds another if it opens about when the other closes, under a similar name and with a
-similar mix of procedures. Codes meet in *blocks*: the same name key, month of handover and leading
-procedure subgroups. A block proposes links only where one of its sides is a single code, which
-keeps the work linear. A crowded block is split by more of the leading subgroups, and codes that
-still cannot be told apart are reported as ambiguous instead of being paired by guesswork.
+similar mix of procedures. Codes meet in *blocks*: the same name key and month of handover. Where one
+side of a block is a few codes, they are scored against all of the other side. In a crowd of
+namesakes, each code is scored against the few whose mixes are nearest to its own, which are found
+exactly and without forming all pairs. Codes whose best offers tie are reported as ambiguous.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import array_sum, month_number, month_start
-from caretally.functions.text import words
-from caretally.model import EXTRACT, FACILITY, PROCEDURE
+from caretally.functions.text import strip, words
+from caretally.model import EXTRACT, FACILITY, PROCEDURE, REGIONAL
+from caretally.operators import neighbours
 from caretally.operators.cleaning import sound_rows
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup, union_all
 from caretally.operators.ranking import top_per_group
 from caretally.operators.star import Star
 from caretally.parallel import run_together
 from caretally.plans.learning.identity import CODE, grouped, names_borne
 from caretally.reports import report
+from caretally.sources.literals import literal_array
 from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star, read_table
 
-_BLOCK = ["name_key", "handover", "leading"]
-_LEADING_SUBGROUPS = 3
+# A word this long is still recognised with one letter wrong, missing or added.
+_MISSPELT_FROM = 7
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class Criteria:
 
     ``silent_months`` without a report make a code closed. Its successor opens from
     ``overlap_months`` before its last month to ``gap_months`` after it. A code's earliest rows, up
-    to ``stray_share`` of them, are taken for late rows and do not count as its opening.
+    to ``stray_share`` of them, are taken for late rows and do not count as its opening. In a
+    crowd, a code is scored against its ``rivals`` nearest mixes.
     """
 
     silent_months: int = 3
@@ -46,16 +50,13 @@ class Criteria:
     stray_share: float = 0.04
     name_similarity: float = 0.6
     mix_similarity: float = 0.5
+    rivals: int = 5
 
 
-def _careers(star: Star, extract: DataFrame, criteria: Criteria) -> DataFrame:
+def _careers(activity: DataFrame, criteria: Criteria) -> DataFrame:
     """Each active code's ``opened`` and ``closed`` month and its ``mix``, largest part first."""
-    grain = [CODE, "competencia", "cod_subgrupo"]
-    stored = star.summable(*grain, over=[FACILITY, PROCEDURE]).drop("total")
-    delivered = sound_rows(extract).select(*grain, F.lit(1).alias("facts"))
     tallies = (
-        stored.unionByName(delivered)
-        .withColumn("month", month_number("competencia"))
+        activity.withColumn("month", month_number("competencia"))
         .groupingSets([[CODE, "month"], [CODE, "cod_subgrupo"]], CODE, "month", "cod_subgrupo")
         .agg(F.sum("facts").alias("facts"))
     )
@@ -75,21 +76,33 @@ def _careers(star: Star, extract: DataFrame, criteria: Criteria) -> DataFrame:
 
 
 def _name_keys(names: DataFrame) -> DataFrame:
-    """Two keys for each code's ``words``: all of them, and the one that the fewest codes use."""
+    """The keys of each code's ``words``: all of them, and the one that the fewest codes use.
+
+    Two such rarest words also meet if they are equal but for one letter.
+    """
     worded = materialize(names.select(CODE, words(F.col("nome")).alias("words")).distinct())
     uses = worded.withColumn("word", F.explode("words"))
     bearers = uses.groupBy("word").agg(F.countDistinct(CODE).alias("bearers"))
-    rarest = F.min(F.struct("bearers", "word"))["word"]
-    keys = F.array_distinct(F.array(F.array_join("words", " "), rarest))
-    return (
+    marked = materialize(
         lookup(uses, bearers, "word", spread_by=CODE)
         .groupBy(CODE, "words")
-        .agg(F.explode(keys).alias("name_key"))
+        .agg(F.min(F.struct("bearers", "word"))["word"].alias("rarest"))
     )
+    word = F.col("rarest")
+    shortened = F.transform(
+        F.sequence(F.lit(1), F.length(word) + 1), lambda place: F.overlay(word, F.lit(""), place, 1)
+    )
+    variants = marked.where(F.length(word) >= _MISSPELT_FROM).withColumn(
+        "name_key", F.explode(shortened)
+    )
+    bridges = variants.groupBy("name_key").agg((F.min(word) != F.max(word)).alias("bridges"))
+    misspelt = lookup(variants, bridges.where("bridges"), "name_key", "left_semi", spread_by=CODE)
+    as_spelt = marked.withColumn("name_key", F.explode(F.array(F.array_join("words", " "), word)))
+    return as_spelt.unionByName(misspelt).drop("rarest").distinct()
 
 
 def _entrants(careers: DataFrame, name_keys: DataFrame, criteria: Criteria) -> DataFrame:
-    """One row for each block that a closing or an opening code enters, with the block's sizes."""
+    """One row for each ``block`` that a code enters, ``closing`` or not, and its smaller side."""
     start, horizon = careers.agg(F.min("opened"), F.max("closed")).first()
     closed, keyed = F.col("closed"), lookup(name_keys, careers, CODE, spread_by="name_key")
     window = F.sequence(closed - criteria.overlap_months, closed + criteria.gap_months)
@@ -99,17 +112,47 @@ def _entrants(careers: DataFrame, name_keys: DataFrame, criteria: Criteria) -> D
     opening = keyed.where(F.col("opened") > F.lit(start)).select(
         "*", F.lit(False).alias("closing"), F.col("opened").alias("handover")
     )
-    leading = [F.slice("mix.cod_subgrupo", 1, depth) for depth in range(_LEADING_SUBGROUPS + 1)]
-    entrants = closing.unionByName(opening).withColumn(
-        "leading", F.explode(F.array_distinct(F.array(*leading)))
-    )
-    sides = entrants.select(*_BLOCK, "closing", CODE).distinct()
+    block = F.xxhash64("name_key", "handover").alias("block")
+    entrants = materialize(closing.unionByName(opening).select(block, "closing", CODE).distinct())
     blocks = (
-        sides.groupBy(*_BLOCK)
+        entrants.groupBy("block")
         .agg(F.least(F.count_if("closing"), F.count_if(~F.col("closing"))).alias("smaller_side"))
         .where(F.col("smaller_side") > 0)
     )
-    return lookup(entrants, materialize(blocks), _BLOCK, spread_by=CODE)
+    return lookup(entrants, materialize(blocks), "block", spread_by=CODE)
+
+
+def _nearest_mixes(crowds: DataFrame, careers: DataFrame, count: int) -> DataFrame:
+    """Pair each code of a block with those on its other side whose mixes are nearest."""
+    parts = careers.select(CODE, F.inline("mix"))
+    subgroups = sorted(code for (code,) in parts.select("cod_subgrupo").distinct().collect())
+    axis = F.array_position(literal_array(subgroups, "string"), F.col("cod_subgrupo")) - 1
+    amounts = crowds.join(parts, CODE).withColumn("axis", axis.cast("int"))
+    amounts = amounts.withColumnsRenamed({"block": "space", CODE: "id", "facts": "amount"})
+    old, new = (neighbours.unit_vectors(amounts.where(side)) for side in ("closing", "NOT closing"))
+
+    def pairs(queries: DataFrame, vectors: DataFrame, *names: str) -> DataFrame:
+        found = neighbours.search(queries, vectors, len(subgroups), count)
+        return found.select("id", F.explode("found.peer")).toDF(*names)
+
+    return union_all(
+        run_together(
+            crowds.sparkSession,
+            partial(pairs, new, old, CODE, "predecessor"),
+            partial(pairs, old, new, "predecessor", CODE),
+        )
+    )
+
+
+def _candidates(entrants: DataFrame, careers: DataFrame, rivals: int) -> DataFrame:
+    """(code, ``predecessor``) pairs, at most ``rivals`` for each entrant."""
+    crowded = F.col("smaller_side") > rivals
+    few = entrants.where(~crowded)
+    closing = few.where("closing").select("block", F.col(CODE).alias("predecessor"))
+    pairs = few.where("NOT closing").join(closing, "block").select(CODE, "predecessor")
+    if not entrants.where(crowded).isEmpty():
+        pairs = pairs.unionByName(_nearest_mixes(entrants.where(crowded), careers, rivals))
+    return pairs.distinct()
 
 
 def _dot(one: Column, other: Column) -> Column:
@@ -119,52 +162,88 @@ def _dot(one: Column, other: Column) -> Column:
     return array_sum(F.array_compact(F.map_values(products)))
 
 
-def _links(entrants: DataFrame, criteria: Criteria) -> DataFrame:
-    """The successions that meet the criteria and are the best on offer for both of their codes."""
-    clear = entrants.where(F.col("smaller_side") == 1)
-    entry = F.struct(CODE, "words", "opened", "closed", "mix")
-    pairs = (
-        clear.where("closing")
-        .select(*_BLOCK, entry.alias("old"))
-        .join(clear.where(~F.col("closing")).select(*_BLOCK, entry.alias("new")), _BLOCK)
+def _jaccard(one: Column, other: Column) -> Column:
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+
+
+def _trigrams(name_words: Column) -> Column:
+    def of_word(word: Column) -> Column:
+        padded = F.concat(F.lit(" "), word, F.lit(" "))
+        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.substring(padded, at, 3))
+
+    return F.flatten(F.transform(name_words, of_word))
+
+
+def _offers(pairs: DataFrame, careers: DataFrame, names: DataFrame, criteria: Criteria) -> DataFrame:
+    """The pairs that meet the criteria, with their evidence and its ``merit``.
+
+    Names are as alike as their words or, if that is more, the letter triples of their words.
+    """
+    entries = names.select(CODE, "words").distinct().join(careers, CODE)
+    entry = F.struct("words", _trigrams(F.col("words")).alias("triples"), "opened", "closed", "mix")
+    described = pairs.join(entries.select(CODE, entry.alias("new")), CODE).join(
+        entries.select(F.col(CODE).alias("predecessor"), entry.alias("old")), "predecessor"
     )
     old, new = F.col("old"), F.col("new")
-    shared_words = F.size(F.array_intersect(old["words"], new["words"]))
+    alike = F.greatest(*[_jaccard(old[part], new[part]) for part in ("words", "triples")])
     lengths = F.sqrt(_dot(old["mix"], old["mix"]) * _dot(new["mix"], new["mix"]))
-    scored = pairs.where((old["opened"] < new["opened"]) & (old["closed"] < new["closed"])).select(
-        new[CODE].alias(CODE),
-        old[CODE].alias("predecessor"),
-        (new["opened"] - old["closed"]).alias("months_apart"),
-        (shared_words / F.size(F.array_union(old["words"], new["words"]))).alias("name_similarity"),
-        F.try_divide(_dot(old["mix"], new["mix"]), lengths).alias("mix_similarity"),
-    )
     name, mix = F.col("name_similarity"), F.col("mix_similarity")
-    passed = scored.where((name >= criteria.name_similarity) & (mix >= criteria.mix_similarity))
-    merit = [(name * mix).desc(), F.abs(F.col("months_apart") - 1), "predecessor", CODE]
-    best_offers = top_per_group(passed, [CODE], merit, 1)
-    return top_per_group(best_offers, ["predecessor"], merit, 1).drop("rank_no")
+    promptness = -F.abs(F.col("months_apart") - 1)
+    return (
+        described.where((old["opened"] < new["opened"]) & (old["closed"] < new["closed"]))
+        .groupBy(CODE, "predecessor", (new["opened"] - old["closed"]).alias("months_apart"))
+        .agg(
+            F.max(alike).alias("name_similarity"),
+            F.max(F.try_divide(_dot(old["mix"], new["mix"]), lengths)).alias("mix_similarity"),
+        )
+        .where((name >= criteria.name_similarity) & (mix >= criteria.mix_similarity))
+        .withColumn("merit", F.struct(F.round(name * mix, 9).alias("fit"), promptness.alias("time")))
+    )
 
 
-def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def _match(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers that are accepted, and those left between codes that could not decide.
+
+    An offer is accepted if both its codes prefer it to every other. That is repeated among the
+    codes that are left, so a code whose first choice is taken gets its second.
+    """
+    accepted = [offers.limit(0)]
+    while True:
+        best = offers
+        for side in (CODE, "predecessor"):
+            two_best = top_per_group(offers, [side], [F.desc("merit")], 2)
+            clear = two_best.groupBy(side).agg(
+                F.max("merit").alias("merit"), (F.count("*") == F.countDistinct("merit")).alias("clear")
+            )
+            best = best.join(clear.where("clear"), [side, "merit"], "left_semi")
+        best = materialize(best)
+        if best.isEmpty():
+            return union_all(accepted).drop("merit"), offers
+        accepted.append(best)
+        left = offers.join(best, CODE, "left_anti").join(best, "predecessor", "left_anti")
+        offers = materialize(left)
+
+
+def link_codes(activity: DataFrame, names: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """Every active code with its span, its group, and its predecessor and the evidence for that.
 
-    ``status`` is ``linked`` in a group of several codes, ``ambiguous`` if the code could be part
-    of a succession but has look-alikes on both sides, and ``distinct`` only if it was compared
-    with every code that shares a name key and a handover with it.
+    ``activity`` counts ``facts`` by code, month and subgroup, and ``names`` pairs codes with each
+    ``nome`` that they bore. ``status`` is ``linked`` in a group of several codes, ``ambiguous`` if
+    the code has offers but a tie keeps it from being linked, and otherwise ``distinct``.
     """
     careers, name_keys = run_together(
-        extract.sparkSession,
-        lambda: materialize(_careers(star, extract, criteria)),
-        lambda: materialize(_name_keys(names_borne(star[FACILITY], extract))),
+        activity.sparkSession,
+        lambda: materialize(_careers(activity, criteria)),
+        lambda: materialize(_name_keys(names)),
     )
-    entrants = materialize(_entrants(careers, name_keys, criteria))
-    links = materialize(_links(entrants, criteria))
-    crowded = entrants.where(F.col("smaller_side") > 1).groupBy(CODE).count()
+    pairs = _candidates(_entrants(careers, name_keys, criteria), careers, criteria.rivals)
+    links, undecided = _match(materialize(_offers(pairs, careers, name_keys, criteria)))
+    tied = undecided.select(F.explode(F.array(CODE, "predecessor")).alias(CODE)).groupBy(CODE).count()
     status = F.when(F.col("group_size") > 1, "linked").when(F.col("count") > 0, "ambiguous")
     return (
         grouped(careers.drop("mix"), links.select(CODE, "predecessor").toDF("left", "right"))
         .join(links, CODE, "left")
-        .join(crowded, CODE, "left")
+        .join(tied, CODE, "left")
         .select(
             CODE,
             "group_code",
@@ -177,11 +256,31 @@ def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria())
     )
 
 
+def successions(star: Star, extract: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """:func:`link_codes` for the codes of a star and of the extracts that are to follow it."""
+    grain = [CODE, "competencia", "cod_subgrupo"]
+    stored = star.summable(*grain, over=[FACILITY, PROCEDURE]).drop("total")
+    delivered = sound_rows(extract).select(*grain, F.lit(1).alias("facts"))
+    return link_codes(stored.unionByName(delivered), names_borne(star[FACILITY], extract), criteria)
+
+
 @report
 def link_reregistered_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which codes are one facility, by name, mix of procedures and one taking over from another.
 
-    Summing by ``group_code`` gives such a facility an unbroken history. See :func:`successions` for
+    Summing by ``group_code`` gives such a facility an unbroken history. See :func:`link_codes` for
     the columns and :class:`Criteria` for the thresholds.
     """
     return successions(read_star(spark, data_dir), read_table(spark, data_dir, EXTRACT))
+
+
+@report
+def link_regional_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes of the neighbouring region are one facility that was registered again.
+
+    Only rows with a positive quantity show that a code is open. The columns are those of
+    ``link_reregistered_facilities``.
+    """
+    rows = read_table(spark, data_dir, REGIONAL).where(F.col("quantidade") > 0)
+    activity = rows.withColumns({"cod_subgrupo": strip(F.col("cod_subgrupo")), "facts": F.lit(1)})
+    return link_codes(activity, materialize(rows.select(CODE, "nome").dropna().distinct()))

@@ -61,8 +61,11 @@ class Model:
         return scored.withColumn("probability", 1 / (1 + F.exp(-_clamp(logit, _MAX_LOGIT))))
 
 
-def fit(labelled: DataFrame, sweeps: int = 2) -> Model:
-    """Fit on rows with the features and a ``label``, which are first counted by feature values."""
+def fit(labelled: DataFrame, tolerance: float = 0.005) -> Model:
+    """Fit on rows with the features and a ``label``, which are first counted by feature values.
+
+    All features are swept until a sweep lowers the mean log loss by less than the tolerance.
+    """
     cells = materialize(
         labelled.groupBy(*FEATURES).agg(
             F.count("*").alias("cases"), F.sum("label").alias("positives")
@@ -70,8 +73,23 @@ def fit(labelled: DataFrame, sweeps: int = 2) -> Model:
     )
     cases, positives = cells.agg(sum_or_zero("cases"), sum_or_zero("positives")).first()
     model = Model(positives / cases if 0 < positives < cases else (positives + 0.5) / (cases + 1))
+    earlier, loss = math.inf, _mean_loss(model, cells)
+    while earlier - loss >= tolerance:
+        _sweep(model, cells)
+        earlier, loss = loss, _mean_loss(model, cells)
+    return model
+
+
+def _mean_loss(model: Model, cells: DataFrame) -> float:
+    positives, probability = F.col("positives"), F.col("probability")
+    logs = positives * F.log(probability) + (F.col("cases") - positives) * F.log(1 - probability)
+    return model.score(cells).agg(-F.sum(logs) / F.sum("cases")).first()[0] or 0.0
+
+
+def _sweep(model: Model, cells: DataFrame) -> None:
+    """One Newton step for each feature in turn."""
     predicted = F.col("cases") * F.col("probability")
-    for feature in FEATURES * sweeps:
+    for feature in FEATURES:
         name = f"{feature}_effect"
         effect = F.max(name) if feature in model.effects else F.lit(0.0)
         gradient = F.sum(F.col("positives") - predicted) - _PENALTY * effect
@@ -80,7 +98,6 @@ def fit(labelled: DataFrame, sweeps: int = 2) -> Model:
         model.effects[feature] = materialize(
             model.score(cells).groupBy(feature).agg(improved.alias(name))
         )
-    return model
 
 
 def examples(star: Star) -> DataFrame:

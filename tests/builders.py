@@ -17,7 +17,14 @@ from caretally import model
 from caretally.model import CARE_TYPE, EXTRACT, FACILITY, FACT, PROCEDURE, RAW_FIELDS, Table
 from caretally.operators.star import Star
 
-TABLES = (EXTRACT, model.CSV_LINES, model.FILE_LISTS, model.REQUESTS, *model.STAR_TABLES)
+TABLES = (
+    EXTRACT,
+    model.CSV_LINES,
+    model.FILE_LISTS,
+    model.REQUESTS,
+    model.REGIONAL,
+    *model.STAR_TABLES,
+)
 
 ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),

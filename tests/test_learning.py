@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from caretally.model import EXTRACT, FACT
+from caretally.model import EXTRACT, FACT, REGIONAL
 from caretally.operators import neighbours
 from caretally.plans.learning import profiles, succession, uninformed_care
 from caretally.sources.tables import read_star
-from tests.builders import extract_row, frame, month, star_of
+from tests.builders import extract_row, frame, month, star_of, write_folder
 from tests.comparison import assert_same_rows, query
 
 
@@ -41,7 +41,7 @@ def assert_good_peers(found, amounts):
     assert np.abs(true - found.similarity).max() < 1e-6
     listed = found.similarity.to_numpy().reshape(-1, 5)
     assert (np.diff(listed) <= 0).all()
-    assert (np.sort(cosines)[:, -5:].mean(axis=1) - listed.mean(axis=1) <= 0.02).mean() >= 0.95
+    assert (np.sort(cosines)[:, -5:].mean(axis=1) - listed.mean(axis=1) <= 0.02).all()
 
 
 @pytest.mark.parametrize("data_dir", ["small", "large", "awkward"], indirect=True)
@@ -195,12 +195,58 @@ def test_codes_are_linked_only_when_name_mix_and_timing_all_agree(spark):
     }
 
 
-def test_namesakes_that_were_never_compared_are_not_called_distinct(spark):
-    careers = {"0301": range(10), "0302": range(10), "0303": range(10, 20), "0304": range(10, 20)}
+def namesakes(spark, mixes):
+    """Link codes of one name, given as counts by subgroup. Those from 2000000 on open later."""
     visits = [
-        {"code": f"000{subgroup}", "name": "Unidade Móvel", "month": number, "subgroup": subgroup}
-        for subgroup, months in careers.items()
-        for number in months
+        {"code": code, "name": "Unidade Móvel", "month": number, "subgroup": f"03{place:02d}"}
+        for code, counts in mixes.items()
+        for number in (range(5) if code < "2" else range(5, 10))
+        for place, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    return succession.successions(star_of(spark, visits), frame(spark, EXTRACT, [])).collect()
+
+
+def test_namesakes_with_different_mixes_are_distinct(spark):
+    mixes = {"1000001": [1], "1000002": [0, 1], "2000001": [0, 0, 1], "2000002": [0, 0, 0, 1]}
+    assert [row.status for row in namesakes(spark, mixes)] == ["distinct"] * 4
+
+
+@pytest.mark.parametrize("crowd", [2, 64])
+def test_namesakes_with_the_same_leading_subgroups_find_their_own_successors(
+    spark, monkeypatch, crowd
+):
+    scored, offers = [], succession._offers
+
+    def count_pairs(pairs, *rest):
+        scored.append(pairs.count())
+        return offers(pairs, *rest)
+
+    monkeypatch.setattr(succession, "_offers", count_pairs)
+    mixes = {
+        f"{side}{number:06d}": [6, 5, 4, *[3 * (number >> bit & 1) for bit in range(6)]]
+        for side in "12"
+        for number in range(crowd)
+    }
+    links = {row.cnes_codigo: row.predecessor for row in namesakes(spark, mixes) if row.predecessor}
+    assert links == {f"2{number:06d}": f"1{number:06d}" for number in range(crowd)}
+    assert scored[0] <= 2 * crowd * succession.Criteria().rivals
+
+
+def test_regional_codes_are_linked_across_respellings_and_idle_rows(spark, tmp_path):
+    careers = [
+        ("0000001", "Policlínica Melmabetânia", range(0, 8), "0301"),
+        ("0000002", " POLI. MELMABETANIA", range(8, 16), " 0301 "),
+        ("0000003", "Poli. Melmabetnia", range(17, 30), "0301"),
+        ("0000004", None, range(8, 30), None),
+        ("0000005", "Policlínica Jonecanhol", range(8, 30), "0301"),
+        ("0000006", "Policlínica Zuvapivés", range(0, 8), "0301"),
+    ]
+    rows = [
+        (len(careers) * number + place, month(number), code, name, subgroup, int(number in months))
+        for place, (code, name, months, subgroup) in enumerate(careers)
+        for number in range(30)
     ]
-    found = succession.successions(star_of(spark, visits), frame(spark, EXTRACT, []))
-    assert [row.status for row in found.collect()] == ["ambiguous"] * 4
+    found = succession.link_regional_facilities(spark, write_folder(tmp_path, {REGIONAL: rows}))
+    links = found.select("cnes_codigo", "predecessor").dropna().collect()
+    assert dict(links) == {"0000002": "0000001", "0000003": "0000002"}
