@@ -9,13 +9,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally import reports
 from caretally.functions.display import format_rate, format_total
 from caretally.operators import dashboard
+from caretally.operators.source_order import BLOCK_ROWS
 from caretally.plans.dashboard.rollups import dashboard_star, roll_up
+from caretally.plans.loading.csv_blocks import load_lists_in_blocks
 from caretally.plans.loading.strict import load_files
 from caretally.plans.quality import checks
 from caretally.plans.storage.relational import export_loads
@@ -25,14 +27,15 @@ from caretally.sources import catalog, csv_extracts
 from caretally.sources.csv_extracts import USUAL, Dialect, ExtractFile
 from caretally.sources.database import SETTINGS_PREFIX, Database
 from caretally.sources.warehouse import Warehouse
+from caretally.streaming.dashboard import WarehouseDashboard
 from caretally.streaming.ingest import CsvIngest
-from caretally.streaming.job import DEFAULT_PERIOD
+from caretally.streaming.job import DEFAULT_PERIOD, StreamJob
 
 DEFAULT_DATABASE = "caretally"
 
 
 def _dialect(options: Namespace) -> Dialect:
-    return Dialect((*USUAL.null_tokens, *options.null), options.multi_line)
+    return Dialect((*USUAL.null_tokens, *options.null), options.multi_line, options.cr)
 
 
 def _reset(spark: SparkSession, options: Namespace) -> int:
@@ -50,6 +53,8 @@ def _register(spark: SparkSession, options: Namespace) -> int:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load CSV files in the given order: all of them, or none if any is missing or faulty."""
     files = [ExtractFile.at(path) for path in options.files]
+    if options.in_blocks:
+        return _load_in_blocks(Warehouse(spark, options.warehouse), files, options)
     result = load_files(Warehouse(spark, options.warehouse), files, _dialect(options))
     if not result.accepted:
         print("Nothing was loaded.", *result.refusals, sep="\n")
@@ -59,11 +64,13 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
-def _watch(spark: SparkSession, options: Namespace) -> int:
-    """Load CSV files as they arrive in a folder, setting bad lines aside."""
-    dialect = _dialect(options)
-    job = CsvIngest(spark, options.progress, Warehouse(spark, options.warehouse), dialect)
-    stream = csv_extracts.stream_folder(spark, options.folder, dialect)
+def _load_in_blocks(warehouse: Warehouse, files: list[ExtractFile], options: Namespace) -> int:
+    tell = partial(print, flush=True)
+    blocks = load_lists_in_blocks(warehouse, {1: files}, _dialect(options), options.in_blocks, tell)
+    return int(not blocks.where(F.col("status") != "committed").isEmpty())
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, options: Namespace) -> int:
     if options.once:
         job.drain(stream)
     else:
@@ -71,6 +78,20 @@ def _watch(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _watch(spark: SparkSession, options: Namespace) -> int:
+    """Load CSV files as they arrive in a folder, setting bad lines aside."""
+    dialect = _dialect(options)
+    job = CsvIngest(spark, options.progress, Warehouse(spark, options.warehouse), dialect)
+    return _run_stream(job, csv_extracts.stream_folder(spark, options.folder, dialect), options)
+
+
+def _follow(spark: SparkSession, options: Namespace) -> int:
+    """Keep stored dashboard panels current as loads finish."""
+    warehouse = Warehouse(spark, options.warehouse)
+    job = WarehouseDashboard(warehouse, options.results, options.facility, options.specialty)
+    return _run_stream(job, warehouse.finished_loads(), options)
+
+
 def _rollup(spark: SparkSession, options: Namespace) -> int:
     """Sum the new loads once, so that the dashboard no longer reads their facts."""
     print(f"{roll_up(Warehouse(spark, options.warehouse))} loads rolled up")
@@ -127,11 +148,11 @@ def _report(spark: SparkSession, options: Namespace) -> int:
         if "target" not in inspect.signature(report).parameters:
             raise SystemExit(f"{options.name} stores nothing, so it takes no --target")
         report = partial(report, target=options.target)
-    result = report(spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    with reports.fresh(report, spark, options.data_dir) as result:
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=False)
     return 0
 
 
@@ -167,14 +188,28 @@ def _parser() -> ArgumentParser:
 
     load = add(_load)
     load.add_argument("files", nargs="+", help="Latin-1 CSV files, or folders of their parts")
+    load.add_argument(
+        "--in-blocks",
+        nargs="?",
+        type=int,
+        const=BLOCK_ROWS,
+        metavar="ROWS",
+        help="report progress by block, and keep the blocks before a faulty one",
+    )
 
     watch = add(_watch)
     watch.add_argument("folder", help="the folder that files arrive in")
     watch.add_argument("progress", help="a folder for the stream's progress and its broken lines")
-    watch.add_argument("--period", default=DEFAULT_PERIOD, help="how often to look for files")
-    watch.add_argument("--once", action="store_true", help="stop when nothing is left to load")
+
+    follow = add(_follow)
+    follow.add_argument("results", help="a folder for the stream's progress and the panels")
+
+    for stream in (watch, follow):
+        stream.add_argument("--period", default=DEFAULT_PERIOD, help="how often to look for input")
+        stream.add_argument("--once", action="store_true", help="stop when no input is left")
 
     for reader in (load, watch):
+        reader.add_argument("--cr", action="store_true", help="lines end in a carriage return alone")
         reader.add_argument(
             "--multi-line", action="store_true", help="allow line breaks in quoted fields"
         )
@@ -190,8 +225,9 @@ def _parser() -> ArgumentParser:
     add(_options)
 
     board = add(_dashboard)
-    board.add_argument("--facility", action="append", help="a facility name; may be repeated")
-    board.add_argument("--specialty", action="append", help="a specialty; may be repeated")
+    for filtered in (board, follow):
+        filtered.add_argument("--facility", action="append", help="a name; may be repeated")
+        filtered.add_argument("--specialty", action="append", help="a specialty; may be repeated")
     board.add_argument("--ignore-case", action="store_true", help="match filters in any case")
     board.add_argument("--every", type=float, metavar="SECONDS", help="refresh until interrupted")
 

@@ -39,6 +39,18 @@ def is_record(line: Column, width: int) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether the line ends inside quotes if it began outside them, and the other way round."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def field_count(text: Column) -> Column:
+    """The number of fields in the text, or null unless all are well-formed."""
+    shape = F.regexp_replace(text, rf'"{_QUOTED}"|[^",]++', "x")
+    commas = F.length(shape) - F.length(F.replace(shape, F.lit(",")))
+    return F.when(~shape.contains("xx") & ~shape.contains('"'), commas + 1)
+
+
 def escaped_fields(line: Column, width: int) -> Column:
     """The contents of any ``width`` well-formed fields, quotes still doubled; otherwise null."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1)

@@ -1,63 +1,70 @@
 """Putting together the CSV records that have a line break inside a quoted field.
 
-Spark's ``multiLine`` option reads each file in a single task. Here files stay split by line, and
-only the lines that are no record by themselves are shuffled. A quote that is never closed
-therefore cannot swallow the records after it.
+Spark's ``multiLine`` option reads each file in a single task. Here files stay split by line. Only a
+line with an odd number of quotes changes whether the reader is inside a field, so such a record
+runs from one of those lines to the next, however many lie between and whatever they look like.
+A run that does not add up to a record is left alone, so a quote that is never closed cannot swallow
+the records after it.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.csv_line import is_record
+from caretally.functions.csv_line import field_count, has_odd_quotes
 from caretally.model import FILE, LINE
+from caretally.operators.joins import lookup
+from caretally.operators.source_order import WORD, line_index, with_ordinal, word_of_line
 from caretally.sources.scratch import materialize
 
-# More lines than all stored fields together have characters. Longer runs stay broken lines.
-MAX_RECORD_LINES = 1000
+_RUN = [FILE, "run"]
 
 
-def _runs(fragments: DataFrame, max_lines: int) -> DataFrame:
-    """Each unbroken run from one line with an odd number of quotes to the next such line.
+def _lines_of_runs(lines: DataFrame) -> DataFrame:
+    """The lines from each that can open a field to the next odd one, if that can close it.
 
-    Files are cut into sections of ``max_lines``. A section also sees the one after it, so it holds
-    every run that starts in it.
+    ``commas`` counts those of a line that separate fields, and is null if it is malformed there.
     """
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
-    own_section, odd = F.floor(F.col(LINE) / max_lines), F.col("odd")
-    so_far = F.count_if(odd).over(Window.partitionBy(FILE, "section").orderBy(LINE))
-    # An odd line may end one run or start the next.
-    runs = F.sequence(F.col("opened") - odd.cast("int"), "opened")
-    pieces = F.sort_array(F.collect_list(F.struct(LINE, F.concat("text", "ending").alias("text"))))
-    return (
-        fragments.withColumn("odd", quotes % 2 == 1)
-        .withColumn("section", F.explode(F.array(own_section - 1, own_section)))
-        .withColumn("opened", so_far)
-        .withColumn("run", F.explode(runs))
-        .groupBy(FILE, "section", "run")
-        .agg(
-            F.min(LINE).alias(LINE),
-            F.max(LINE).alias("last_linha"),
-            F.count("*").alias("lines"),
-            F.count_if(odd).alias("ends"),
-            F.array_join(pieces["text"], "").alias("text"),
-        )
-        .where((F.col("ends") == 2) & (F.col("lines") == F.col("last_linha") - F.col(LINE) + 1))
-        .where((F.col("section") == own_section) & (F.col("lines") <= max_lines))
-        .select(FILE, LINE, "last_linha", F.regexp_replace("text", r"\r?\n\z", "").alias("text"))
+    text, quote = F.regexp_replace("text", r"\r\z", ""), F.lit('"')
+    odd = materialize(lines.where(has_odd_quotes(F.col("text"))))
+    numbered = with_ordinal(odd, line_index(odd, per_file=True), "run")
+    opening = numbered.where(field_count(F.concat(text, quote)).isNotNull())
+    closing = numbered.where(field_count(F.concat(quote, text)).isNotNull())
+    firsts = opening.select(*_RUN, LINE, word_of_line()).toDF(*_RUN, "first", "from")
+    lasts = closing.select(FILE, F.col("run") - 1, LINE, word_of_line()).toDF(*_RUN, "last", "to")
+    words = F.explode(F.sequence("from", "to"))
+    runs = materialize(firsts.join(lasts, _RUN).withColumn(WORD, words))
+    before, after = (F.when(F.col(LINE) != F.col(end), quote) for end in ("first", "last"))
+    commas = field_count(F.concat_ws("", before, text, after)) - 1
+    return materialize(
+        lookup(lines.withColumn(WORD, word_of_line()), runs, [FILE, WORD], spread_by=LINE)
+        .where(F.col(LINE).between(F.col("first"), F.col("last")))
+        .select(*_RUN, LINE, "text", commas.alias("commas"))
     )
 
 
-def join_fragments(
-    fragments: DataFrame, width: int, max_lines: int = MAX_RECORD_LINES
-) -> DataFrame:
+def _records_among(runs: DataFrame, width: int) -> DataFrame:
+    """The runs that are records. Where several in a row share their end lines, every second one."""
+    is_record = (F.count("commas") == F.count("*")) & (F.sum("commas") == width - 1)
+    whole = materialize(runs.groupBy(*_RUN).agg(is_record.alias("whole")).where("whole"))
+    following = whole.withColumn("run", F.col("run") + 1)
+    chain = F.col("run") - F.row_number().over(Window.partitionBy(FILE).orderBy("run"))
+    place = F.row_number().over(Window.partitionBy(FILE, "chain").orderBy("run"))
+    overlapping = whole.join(following, _RUN, "left_semi").withColumn("chain", chain)
+    displaced = overlapping.withColumn("place", place).where(F.col("place") % 2 == 1)
+    return whole.join(displaced, _RUN, "left_anti")
+
+
+def join_continued(lines: DataFrame, width: int, line_end: str = "\n") -> DataFrame:
     """Replace the lines that together make a record by that record, under its first line.
 
-    ``fragments`` has the file, the line, its ``text`` and its ``ending``. The result has the first
-    three, and every line is in exactly one of its rows.
+    ``lines`` has the file, the line and its ``text``. So has the result, and every line is in
+    exactly one of its rows. Only the lines of a record are ever gathered in one place.
     """
-    possible = materialize(_runs(fragments, max_lines).where(is_record(F.col("text"), width)))
-    last_lines = possible.select(FILE, F.col("last_linha").alias(LINE))
-    records = possible.join(last_lines, [FILE, LINE], "left_anti")
-    used = records.select(FILE, F.explode(F.sequence(LINE, "last_linha")).alias(LINE))
-    others = fragments.join(used, [FILE, LINE], "left_anti")
-    return records.drop("last_linha").unionByName(others.drop("ending"))
+    runs = _lines_of_runs(lines)
+    used = materialize(runs.join(_records_among(runs, width), _RUN, "left_semi"))
+    pieces = F.sort_array(F.collect_list(F.struct(LINE, "text")))["text"]
+    records = used.groupBy(*_RUN).agg(
+        F.min(LINE).alias(LINE), F.array_join(pieces, line_end).alias("text")
+    )
+    others = lookup(lines, used.select(FILE, LINE), [FILE, LINE], "left_anti", spread_by=LINE)
+    return others.unionByName(records.drop("run"))

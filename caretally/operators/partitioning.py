@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.parallel import task_count
-from caretally.sources.literals import literal_table
+from caretally.sources.literals import literal_array, literal_table
+
+TASK = "_task"
 
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 10_000_000
@@ -24,25 +27,40 @@ def month_key() -> Column:
     return F.unix_date("competencia")
 
 
-def spread_months(rows: DataFrame, sizes: Mapping[int, int], row_id: str) -> DataFrame:
-    """Lay the months end to end and cut them into equal tasks.
+def month_bit(year_and_month: Column) -> Column:
+    """One of 64 bits for a month given as yyyyMM, so that a set of months fits one number."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), year_and_month.try_cast("int"))
+
+
+@dataclass(frozen=True)
+class MonthSpread:
+    """The months laid end to end and cut into equal tasks. ``sizes`` counts the rows of each.
 
-    A large month spans several tasks, and small ones share one. Within its month a row is placed
-    by its id and the task that read it, which also separates copies and is stable under retries.
+    A large month spans several tasks, and small ones share one. Within its month, a row's task
+    follows from a hash, its ``draw``.
     """
-    total = sum(sizes.values())
-    if total <= _MIN_TASK_ROWS:
-        return rows.hint("rebalance", "competencia")
-    even_share = math.ceil(total / task_count(rows.sparkSession))
-    task_rows = min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-    starts = accumulate(sizes.values(), initial=0)
-    spans = [(month, size, start, task_rows) for (month, size), start in zip(sizes.items(), starts)]
-    one_per_month = F.broadcast(literal_table(rows.sparkSession, spans, _MONTH_SPANS))
-    place = F.col("_start") + F.pmod(F.xxhash64(row_id, F.spark_partition_id()), "_size")
-    return (
-        rows.withColumn("_month", month_key())
-        .join(one_per_month, "_month", "left")
-        .select(*rows.columns, F.floor(place / F.col("_task_rows")).cast("int").alias("_task"))
-        .repartitionById(math.ceil(total / task_rows), "_task")
-        .drop("_task")
-    )
+
+    sizes: Mapping[int, int]
+
+    def of_rows(self, rows: DataFrame, draw: Column) -> DataFrame:
+        """The rows of the listed months, each in its ``TASK``."""
+        spark, total = rows.sparkSession, sum(self.sizes.values())
+        task_rows = min(max(math.ceil(total / task_count(spark)), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+        starts = accumulate(self.sizes.values(), initial=0)
+        spans = [(*month, start, task_rows) for month, start in zip(self.sizes.items(), starts)]
+        one_per_month = F.broadcast(literal_table(spark, spans, _MONTH_SPANS))
+        place = F.col("_start") + F.pmod(draw, "_size")
+        return (
+            rows.join(one_per_month, month_key().eqNullSafe(F.col("_month")))
+            .select(*rows.columns, F.floor(place / F.col("_task_rows")).cast("int").alias(TASK))
+            # Spark would shuffle a single partition again to join it.
+            .repartitionById(max(math.ceil(total / task_rows), 2), TASK)
+        )
+
+    def of_companions(self, rows: DataFrame, draw: Column, month_bits: str) -> DataFrame:
+        """Each row once in every task that gets rows of its draw and of one of its months."""
+        days = F.transform(literal_array(self.sizes, "int"), lambda day: F.date_from_unix_date(day))
+        offered = rows.withColumn("competencia", F.explode(days))
+        number = F.year("competencia") * 100 + F.month("competencia")
+        wanted = offered.where(month_bit(number).bitwiseAND(F.col(month_bits)) != 0)
+        return self.of_rows(wanted, draw).drop("competencia").distinct()

@@ -129,18 +129,23 @@ def with_contention(cells: DataFrame, count: int) -> DataFrame:
     )
     reaches = F.coalesce(F.sum(gain).over(facility.orderBy("floor")) >= F.col("floor"), F.lit(True))
     return (
-        lookup(keyed, floors, "key", "left", spread_by=NAME)
+        # There is one floor for each specialty of the catalogue, which does not grow with the data.
+        keyed.join(F.broadcast(floors), "key", "left")
         .withColumn("reaches", reaches)
         .select(*cells.columns, F.max("reaches").over(facility).alias("contends"))
     )
 
 
-def leaders_by_state(picks: DataFrame, rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+def by_name_and_specialty(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(NAME, SPECIALTY).agg(F.sum("total").alias("total"))
+
+
+def leaders_by_state(picks: DataFrame, cells: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each state's busiest facility names, with their ``total`` and ``rank_no``.
 
-    A state that chose no facility meets only the facilities that contend.
+    ``cells`` are totals :func:`by_name_and_specialty`, and are read twice. A state that chose no
+    facility meets only the facilities that contend.
     """
-    cells = materialize(rows.groupBy(NAME, SPECIALTY).agg(F.sum("total").alias("total")))
     own = F.array(_facility_scope(F.col(NAME)))
     scopes = F.when(F.col("contends"), F.concat(own, _specialties_served())).otherwise(own)
     totals = _picked_totals(picks, with_contention(cells, count), scopes, [NAME])
@@ -167,7 +172,7 @@ def answer(
         partial(picks_of, requests),
         partial(materialize, cells_of(rows, keys)),
     )
-    leaders = leaders_by_state(picks, cells.where(~F.col("overall")), count)
+    leaders = leaders_by_state(picks, by_name_and_specialty(cells.where("NOT overall")), count)
     parts = [
         picks.select(STATE),
         totals_by_state(picks, cells, keys),

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.joins import fits_broadcast, listed
-from caretally.sources.literals import literal_array, literal_table
+from caretally.sources.literals import literal_table
 from caretally.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
 PLACE = "file_place"
 
-# The number of a word, and how many of its lines exist.
+# The number of a word, how many of its lines exist, and a bit for each month among them.
 WORD = "_word"
 ROWS = "_rows"
+MONTH_BITS = "_months"
 
 _WORD_BITS = 6
 # No window holds more than 2**20 rows. Longer or sparser files are summed in several levels.
@@ -34,8 +35,8 @@ _WINDOW_BITS = 20
 
 def with_file_place(rows: DataFrame, file_ids: Sequence[int]) -> DataFrame:
     """Add ``PLACE``, from 0, to order the files as they are listed and not by their ids."""
-    listed_ids = literal_array(file_ids, "bigint")
-    return rows.withColumn(PLACE, F.array_position(listed_ids, F.col(FILE)) - 1)
+    places = literal_table(rows.sparkSession, [*enumerate(file_ids)], {PLACE: "long", FILE: "long"})
+    return rows.join(F.broadcast(places), FILE)
 
 
 def word_of_line() -> Column:
@@ -80,12 +81,13 @@ def index_words(
     for file_id, rows, span in sorted(spans.collect()):
         starts.append((file_id, rows_before))
         rows_before, widest = rows_before + rows, max(widest, span)
-    needed = [name for name in (file, WORD, ROWS, "_lines", "_marked") if name in words.columns]
+    kept = (file, WORD, ROWS, "_lines", "_marked", MONTH_BITS)
+    needed = [name for name in kept if name in words.columns]
     index = _with_rows_before(words.select(needed), file, widest)
     if not per_file:
         one_per_file = literal_table(words.sparkSession, starts, {file: "long", "_offset": "long"})
         index = _offset_by(index, F.broadcast(one_per_file), [file])
-    return materialize(index)
+    return index
 
 
 def line_index(
@@ -99,19 +101,23 @@ def line_index(
     if marked is not None:
         contents.append(F.bit_or(F.when(marked, _line_bit()).otherwise(0)).alias("_marked"))
     words = materialize(rows.groupBy(file, word_of_line().alias(WORD)).agg(*contents))
-    return index_words(words, file, per_file=per_file)
+    return materialize(index_words(words, file, per_file=per_file))
 
 
 def with_ordinal(rows: DataFrame, index: DataFrame, name: str, file: str = FILE) -> DataFrame:
     """The rows whose line is in the index, each with its place there, from 1."""
     words = index.select(file, WORD, "_lines", "_before")
-    if fits_broadcast(words):
-        words = F.broadcast(words)
+    words = F.broadcast(words) if fits_broadcast(words) else words
+    return join_words(rows, words, name, [file])
+
+
+def join_words(rows: DataFrame, words: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """:func:`with_ordinal`, where the caller has arranged how rows and words meet on the keys."""
     # The line's own bit becomes the sign, and those of later lines fall off.
     up_to_line = F.expr(f"shiftleft(_lines, CAST(63 - ({LINE} & 63) AS INT))")
     return (
         rows.withColumn(WORD, word_of_line())
-        .join(words, [file, WORD])
+        .join(words, [*keys, WORD])
         .where(up_to_line < 0)
         .select(*rows.columns, (F.col("_before") + F.bit_count(up_to_line)).alias(name))
     )

@@ -21,6 +21,7 @@ from caretally.operators.dashboard import (
 from caretally.operators.joins import lookup
 from caretally.operators.requests import STATE
 from caretally.operators.star import Star
+from caretally.parallel import run_together
 from caretally.reports import report
 from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star, read_table
@@ -50,7 +51,12 @@ def series_per_request(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
 def top_per_request(requests: DataFrame, rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each request's busiest facilities, with their place in the ranking and in the bar chart."""
-    leaders = matching.leaders_by_state(matching.picks_of(requests), rows, count)
+    picks, cells = run_together(
+        requests.sparkSession,
+        lambda: matching.picks_of(requests),
+        lambda: materialize(matching.by_name_and_specialty(rows)),
+    )
+    leaders = matching.leaders_by_state(picks, cells, count)
     charts = leaders.groupBy(STATE).agg(
         F.sort_array(F.collect_list(F.struct("total", NAME, "rank_no"))).alias("chart")
     )

@@ -1,8 +1,8 @@
 """Summing each load once, so that a dashboard refresh does not read every fact again.
 
 The dashboard tells procedures apart only by specialty. A load's *rollup* is therefore its facts
-summed by month, facility, care type and one procedure that stands in for its whole specialty. Facts
-and members are never updated, so a rollup never goes stale.
+summed by file, month, facility, care type and one procedure that stands in for its whole specialty.
+Facts and members are never updated, so a rollup never goes stale.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretally.model import DIMENSIONS, EXTRACT, FACILITY, FACT, PROCEDURE, Table
+from caretally.model import DIMENSIONS, EXTRACT, FACILITY, FACT, FILE, PROCEDURE, Table
 from caretally.operators import dashboard
 from caretally.operators.joins import lookup
 from caretally.operators.star import Star
@@ -21,7 +21,7 @@ from caretally.sources.commits import MONTH, number_of
 from caretally.sources.tables import read_table, working_copy
 from caretally.sources.warehouse import Warehouse
 
-_GRAIN = {MONTH: "date", **{dimension.id: "bigint" for dimension in DIMENSIONS}}
+_GRAIN = {FILE: "bigint", MONTH: "date", **{dimension.id: "bigint" for dimension in DIMENSIONS}}
 ROLLUP = Table("fato_resumido", {**_GRAIN, "quantidade": "bigint"})
 
 
@@ -40,9 +40,9 @@ def rolled_up(star: Star) -> DataFrame:
     )
 
 
-def _rollups_and_other_loads(warehouse: Warehouse) -> tuple[list[str], list[str]]:
+def _rollups_and_others(warehouse: Warehouse, commits: list[str]) -> tuple[list[str], list[str]]:
     """One rollup for each load that has any, and the loads that have none."""
-    loads = {number_of(commit): commit for commit in warehouse.loads()}
+    loads = {number_of(commit): commit for commit in commits}
     rollups = {number_of(commit): commit for commit in warehouse.table(ROLLUP).commits()}
     return (
         [rollups[number] for number in loads if number in rollups],
@@ -53,7 +53,7 @@ def _rollups_and_other_loads(warehouse: Warehouse) -> tuple[list[str], list[str]
 def roll_up(warehouse: Warehouse) -> int:
     """Store the rollup of every load that lacks one, and return how many that were."""
     with warehouse.writing():
-        _, pending = _rollups_and_other_loads(warehouse)
+        _, pending = _rollups_and_others(warehouse, warehouse.loads())
         for commit in pending:
             with scratch.scope(warehouse.spark):
                 rows = rolled_up(warehouse.star([commit])).sortWithinPartitions(FACILITY.id)
@@ -67,10 +67,11 @@ def dashboard_star(warehouse: Warehouse) -> Star:
     Loads without a rollup are read in full, so the figures are always current. The star is of no
     use for counting facts or for telling the procedures of a specialty apart.
     """
-    rollups, others = _rollups_and_other_loads(warehouse)
+    loads = warehouse.loads()
+    rollups, others = _rollups_and_others(warehouse, loads)
     star = warehouse.star(others)
-    summed = warehouse.table(ROLLUP).read(rollups)
-    return star.replace(FACT, summed.unionByName(star[FACT].select(*ROLLUP.columns)))
+    rows = warehouse.table(ROLLUP).read(rollups).unionByName(star[FACT].select(*ROLLUP.columns))
+    return star.replace(FACT, warehouse.without_withdrawn(rows, loads))
 
 
 @report

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.model import EXTRACT, FILE, LINE, Table
+from caretally.model import EXTRACT, Table
 from caretally.operators import cleaning
-from caretally.operators.joins import lookup
 from caretally.operators.star import Star
 from caretally.parallel import run_together
+from caretally.plans.loading import receipts
 from caretally.reports import report
 from caretally.sources import scratch, turns
 from caretally.sources.commits import AppendedTable, MonthlyTable
@@ -19,7 +19,7 @@ KEY = {"competencia": "date", "cnes_codigo": "string", "categoria_atendimento":
 TOTALS = Table(
     "total_mensal", {**KEY, "total": "bigint", "previous_total": "bigint", "changed_by": "string"}
 )
-MERGED_FILES = Table("arquivo_somado", {FILE: "bigint"})
+MERGED_FILES = Table("arquivo_somado", dict.fromkeys(receipts.STRETCH, "bigint"))
 
 
 class MonthlyTotals:
@@ -49,22 +49,23 @@ class MonthlyTotals:
         return self._files.read(sorted(set(self._files.commits()) & set(self._totals.commits())))
 
     def merge(self, extract: DataFrame) -> str:
-        """Add the sound rows of the files that are not merged yet, and return the merge's name.
+        """Add the sound rows that are not merged yet, and return the merge's name.
 
-        Only the months that get rows are rewritten, however old they are.
+        Only the months that get rows are rewritten, however old they are. As in a load, a file
+        may grow, but one whose merged lines have changed is refused.
         """
         with turns.turn(self._spark, self._folder), scratch.scope(self._spark):
             return self._merge(extract)
 
     def _merge(self, extract: DataFrame) -> str:
         commit = self._totals.new_commit()
-        fresh = lookup(extract, self.merged_files(), FILE, "left_anti", spread_by=LINE)
+        fresh = receipts.unread_rows(self.merged_files(), extract)
         sound = cleaning.with_category(cleaning.sound_rows(fresh))
         sums = sound.groupBy(*KEY).agg(F.sum("quantidade").alias("added"))
         changes, _ = run_together(
             self._spark,
             lambda: scratch.materialize(sums),
-            lambda: self._files.write(fresh.select(FILE).distinct(), commit),
+            lambda: self._files.write(receipts.stretches(fresh), commit),
         )
         merged = self._totals.read_months_of(changes).join(changes, list(KEY), "full")
         updates = {
@@ -98,7 +99,7 @@ def merge_monthly_totals(
     """Merge the extracts into the stored star's monthly totals and show what changed.
 
     ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``. Late rows restate their own
-    month, and a file that was merged before is skipped.
+    month, and lines that were merged before are skipped.
     """
     totals = MonthlyTotals(spark, target or scratch.new_folder(spark, "totals"))
     if not totals.started():

@@ -10,18 +10,17 @@ from caretally.functions.text import hash_of
 from caretally.model import FILE, LINE, RAW_FIELDS
 from caretally.operators.joins import lookup
 from caretally.sources.literals import literal_table
-from caretally.sources.warehouse import Warehouse
 
 # What a stretch of a file is recognised by when it comes again.
-_STRETCH = (FILE, "last_linha", "rows_read", "checksum")
+STRETCH = (FILE, "last_linha", "rows_read", "checksum")
 
 
 class ChangedFile(ValueError):
-    """A file does not hold the lines that were loaded under its id before."""
+    """Files do not hold the lines that were loaded under their ids before."""
 
-    def __init__(self, file_id: int):
-        super().__init__(f"File {file_id} differs from what was loaded under that id")
-        self.file_id = file_id
+    def __init__(self, file_ids: list[int]):
+        super().__init__(f"Files {file_ids} differ from what was loaded under those ids")
+        self.file_ids = file_ids
 
 
 @cache
@@ -30,27 +29,32 @@ def fingerprint() -> Column:
     return hash_of([LINE, *RAW_FIELDS])
 
 
-def unread_rows(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
+def stretches(rows: DataFrame) -> DataFrame:
+    """The receipt for having read the raw rows: one for each file."""
+    return rows.groupBy(FILE).agg(F.max(LINE), F.count("*"), F.bit_xor(fingerprint())).toDF(*STRETCH)
+
+
+def unread_rows(receipts: DataFrame, extract: DataFrame) -> DataFrame:
     """The rows beyond the last line that earlier loads have read of their file.
 
     The other rows must be exactly what those loads read. If they are not, because the file was
     edited, shares its id with another or arrived out of order, :class:`ChangedFile` is raised
     instead of skipping rows that were never stored.
 
-    One row for each file and load is collected. File ids are spelt out in the filters, so that
-    the check skips the new files and the load skips the old ones.
+    Only the receipts of the extract's own files are collected. Their ids are spelt out in the
+    filters, so that the check skips the new files and the load skips the old ones.
     """
-    loads = warehouse.loads()
-    if not loads:
+    if not receipts.inputFiles():
         return extract
-    read = set(warehouse.receipts(loads).select(*_STRETCH).dropna().collect())
+    own = receipts.join(extract.groupBy(FILE).count(), FILE)
+    read = set(own.select(*STRETCH).dropna().collect())
     if not read:
         return extract
     marks = defaultdict(list)
     for stretch in read:
         marks[stretch[FILE]].append(stretch.last_linha)
     types = {FILE: "bigint", "_marks": "array<bigint>"}
-    known = literal_table(warehouse.spark, list(marks.items()), types)
+    known = literal_table(extract.sparkSession, list(marks.items()), types)
     marked = lookup(extract, known, FILE, "left", spread_by=LINE)
 
     own_mark = F.array_min(F.filter("_marks", lambda mark: mark >= F.col(LINE)))
@@ -61,9 +65,9 @@ def unread_rows(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
         .collect()
     )
     grown = {stretch[FILE] for stretch in offered if stretch.last_linha is None}
-    for stretch in offered:
-        if stretch.last_linha is not None and stretch not in read:
-            raise ChangedFile(stretch[FILE])
+    changed = {one[FILE] for one in offered if one.last_linha is not None and one not in read}
+    if changed:
+        raise ChangedFile(sorted(changed))
 
     if grown:
         was_read = F.col(LINE) <= F.array_max("_marks")

@@ -81,6 +81,20 @@ def load_lists(
     return results
 
 
+def line_offences(census: Census) -> DataFrame:
+    """The offences that CSV lines commit by themselves, being broken among them."""
+    rule = F.lit(csv_extracts.BROKEN).alias("rule_name")
+    broken = csv_extracts.broken_lines(census.unsound).select(rule, PLACE, LINE)
+    return row_offences(csv_extracts.records(census.unsound), PLACE).unionByName(broken)
+
+
+def first_row_offences(warehouse: Warehouse, census: Census, standing: Column) -> DataFrame:
+    """The offences of rows that would insert a member if only the ``standing`` were loaded."""
+    spellings = {dimension: rows.where(standing) for dimension, rows in census.spellings.items()}
+    stored = {dimension: warehouse.members(dimension) for dimension in spellings}
+    return spelling_offences(spellings, stored, PLACE)
+
+
 @dataclass
 class _Run:
     """The files that have arrived, each with its list, in load order."""
@@ -93,9 +107,9 @@ class _Run:
         files = [file for _, file in self.queue]
         lines = csv_extracts.read_files(self.warehouse.spark, files, dialect)
         lines = with_file_place(lines, [file.file_id for file in files])
-        batch = self._unread(csv_extracts.records(lines))
+        batch = self._unread(lines)
         census = batch.census()
-        self._judge(census, csv_extracts.broken_lines(lines).where(self._standing()))
+        self._judge(census)
         standing = self._standing()
         receipt = store(self.warehouse, batch.where(standing), census=census.of_files(standing))
         loaded = dict(receipt.select(FILE, "rows_loaded").collect())
@@ -103,35 +117,29 @@ class _Run:
             if self.results[list_id].accepted:
                 self.results[list_id].rows_loaded[file.file_id] = loaded.get(file.file_id, 0)
 
-    def _unread(self, records: DataFrame) -> Batch:
-        """The unread records, after refusing each list with a file that changed since its load."""
+    def _unread(self, lines: DataFrame) -> Batch:
+        """The unread lines, after refusing each list with a file that changed since its load."""
         while True:
             try:
-                standing = records.where(self._standing())
+                standing = lines.where(self._standing())
                 return Batch.unread(self.warehouse, standing, strict=True, file=PLACE)
             except ChangedFile as changed:
                 for list_id, file in self.queue:
-                    if file.file_id == changed.file_id:
+                    if file.file_id in changed.file_ids:
                         self.results[list_id].refusals.append(f"changed: {file.path}")
 
-    def _judge(self, census: Census, broken: DataFrame) -> None:
+    def _judge(self, census: Census) -> None:
         """Refuse the lists that have an offence, without reading their records again.
 
         Whether a row is the first of its code depends on which earlier lists stand. Of the lists
         that offend in that way only the earliest is certain to, so the rest are judged again.
         """
-        unreadable = broken.select(F.lit(csv_extracts.BROKEN).alias("rule_name"), PLACE, LINE)
-        by_themselves = row_offences(census.unsound, PLACE).unionByName(unreadable)
-        for list_id, reasons in self._reasons(by_themselves).items():
+        for list_id, reasons in self._reasons(line_offences(census)).items():
             self.results[list_id].refusals = reasons
-        while found := self._reasons(self._member_offences(census.of_files(self._standing()))):
+        while found := self._reasons(first_row_offences(self.warehouse, census, self._standing())):
             earliest = next(iter(found))
             self.results[earliest].refusals = found[earliest]
 
-    def _member_offences(self, census: Census) -> DataFrame:
-        stored = {dimension: self.warehouse.members(dimension) for dimension in census.spellings}
-        return spelling_offences(census.spellings, stored, PLACE)
-
     def _standing(self) -> Column:
         places = [place for place, (key, _) in enumerate(self.queue) if self.results[key].accepted]
         return F.col(PLACE).isin(places)

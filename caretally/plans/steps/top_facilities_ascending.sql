@@ -1,4 +1,5 @@
-SELECT * FROM (
+SELECT *, (row_number() OVER (ORDER BY total, estabelecimento))::INT AS chart_ordinal
+FROM (
     SELECT estabelecimento, sum(quantidade)::BIGINT AS total
     FROM view_rows GROUP BY ALL ORDER BY total DESC, estabelecimento LIMIT 10
 )

@@ -13,12 +13,14 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.session import tuned
+from caretally.sources import scratch
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +53,16 @@ def available() -> dict[str, Report]:
     return dict(sorted(_REPORTS.items()))
 
 
+@contextmanager
+def fresh(function: Report, spark: SparkSession, data_dir: str, **options) -> Iterator[DataFrame]:
+    """A report's result for the length of a block, after which its scratch tables are removed.
+
+    Callers that poll should use this. A plain call keeps them until the application ends.
+    """
+    with scratch.scope(spark):
+        yield function(spark, data_dir, **options)
+
+
 def plain_sql(function: Report) -> str | None:
     """The SQL statement of a report, complete with the definitions it uses, if it has one."""
     file = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")

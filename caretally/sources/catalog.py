@@ -1,17 +1,26 @@
 """The warehouse as a catalog database, for SQL users and BI tools.
 
-The tables are external, so dropping them removes no file. Besides their own columns they carry
-the commit as a partition column: only the partitions of finished writes are ever registered.
+The four tables of the star are published with exactly their own columns. Each is a view over an
+external table, ``<name>_commits``, whose partitions are the finished writes, so dropping them
+removes no file. Every load adds its partitions itself, and readers have nothing to refresh.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from typing import TYPE_CHECKING
+
 from pyspark.sql import SparkSession
 
-from caretally.model import DIMENSIONS, FACT, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
+from caretally.model import DIMENSIONS, FACT, FILE, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
 from caretally.sources import folders
 from caretally.sources.commits import COMMIT, MONTH
-from caretally.sources.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from caretally.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def qualified(*names: str) -> str:
@@ -26,10 +35,9 @@ def _partition_columns(layout: Table) -> list[str]:
     return [COMMIT, MONTH] if layout is FACT else [COMMIT]
 
 
-def _finished_partitions(warehouse: Warehouse, layout: Table) -> list[str]:
-    """A ``PARTITION`` clause for each folder of the table's finished writes."""
-    table = warehouse.table(layout)
-    finished = set(table.commits())
+def _partitions(warehouse: Warehouse, layout: Table, commits: Sequence[str]) -> list[str]:
+    """A ``PARTITION`` clause for each folder of the given writes."""
+    table, finished = warehouse.table(layout), set(commits)
     pattern = "/".join(f"{column}=*" for column in _partition_columns(layout))
     clauses = []
     for path in folders.find(warehouse.spark, table.path, pattern):
@@ -49,23 +57,79 @@ def _view_sql(database: str) -> str:
     return f"SELECT {columns} FROM {qualified(database, FACT.name)} {joins}"
 
 
-def register(warehouse: Warehouse, database: str) -> None:
-    """Create whatever is absent of the database, its tables and its view, and add new loads."""
+def _stored_name(database: str, layout: Table) -> str:
+    return qualified(database, f"{layout.name}_commits")
+
+
+def _home(warehouse: Warehouse, database: str) -> str:
+    return folders.qualified(warehouse.spark, f"{warehouse.root}/catalog/{database}")
+
+
+def _publish(warehouse: Warehouse, database: str) -> None:
+    """Show the finished writes. Facts are listed first and shown last, all in one step."""
     spark = warehouse.spark
-    home = _quoted(f"{warehouse.root}/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {home}")
-    # Facts are listed first and registered last, so that none is visible before its members.
-    partitions = {layout: _finished_partitions(warehouse, layout) for layout in STAR_TABLES}
-    for layout in (*DIMENSIONS, FACT):
-        name, path = qualified(database, layout.name), warehouse.table(layout).path
-        folders.make(spark, path)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout.ddl}, {COMMIT} string) USING parquet "
-            f"PARTITIONED BY ({', '.join(_partition_columns(layout))}) LOCATION {_quoted(path)}"
-        )
-        if partitions[layout]:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions[layout])}")
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, VIEW_NAME)} AS {_view_sql(database)}")
+    commits = {layout: warehouse.table(layout).commits() for layout in STAR_TABLES}
+    for layout in STAR_TABLES:
+        if clauses := _partitions(warehouse, layout, commits[layout]):
+            name = _stored_name(database, layout)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    shown = f"{COMMIT} <= {_quoted(max(commits[FACT], default=''))}"
+    if withdrawn := warehouse.withdrawn(commits[FACT]):
+        shown += f" AND ({FILE} IS NULL OR {FILE} NOT IN ({', '.join(map(str, withdrawn))}))"
+    _define(spark, database, FACT, shown)
+
+
+def _define(spark: SparkSession, database: str, layout: Table, shown: str = "true") -> None:
+    name = qualified(database, layout.name)
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    source = f"{_stored_name(database, layout)} WHERE {shown}"
+    spark.sql(f"{verb} VIEW {name} AS SELECT {', '.join(layout.columns)} FROM {source}")
+
+
+def register(warehouse: Warehouse, database: str) -> bool:
+    """Create whatever is absent of the database, its tables and its view.
+
+    Returns whether the catalog outlives this application, and warns if it does not.
+    """
+    spark, home = warehouse.spark, _home(warehouse, database)
+    with warehouse.writing():
+        folders.make(spark, home)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_quoted(home)}")
+        taken = spark.catalog.tableExists(qualified(database, VIEW_NAME))
+        if taken and not _shows(warehouse, database):
+            raise ValueError(f"The database {database} shows another warehouse")
+        for layout in STAR_TABLES:
+            path = folders.qualified(spark, warehouse.table(layout).path)
+            stored = layout.with_columns(**{FILE: "bigint"}) if layout is FACT else layout
+            folders.make(spark, path)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {_stored_name(database, layout)} "
+                f"({stored.ddl}, {COMMIT} string) USING parquet "
+                f"PARTITIONED BY ({', '.join(_partition_columns(layout))}) LOCATION {_quoted(path)}"
+            )
+        for dimension in DIMENSIONS:
+            _define(spark, database, dimension)
+        _publish(warehouse, database)
+        view = qualified(database, VIEW_NAME)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} COMMENT {_quoted(home)} AS {_view_sql(database)}")
+    lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    if not lasting:
+        log.warning("The catalog is in memory, so %s will not outlive this application", database)
+    return lasting
+
+
+def _shows(warehouse: Warehouse, database: str) -> bool:
+    """Whether this session's catalog has the database, and has it for this warehouse."""
+    tables, view = warehouse.spark.catalog, qualified(database, VIEW_NAME)
+    home = _home(warehouse, database)
+    return tables.tableExists(view) and tables.getTable(view).description == home
+
+
+def update(warehouse: Warehouse) -> None:
+    """Show the latest loads in every database of the session that the warehouse is registered as."""
+    for database in folders.find(warehouse.spark, f"{warehouse.root}/catalog", "*"):
+        if _shows(warehouse, database):
+            _publish(warehouse, database)
 
 
 def unregister(spark: SparkSession, database: str) -> None:
@@ -73,4 +137,5 @@ def unregister(spark: SparkSession, database: str) -> None:
     if spark.catalog.databaseExists(qualified(database)):
         spark.sql(f"DROP VIEW IF EXISTS {qualified(database, VIEW_NAME)}")
         for layout in STAR_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(database, layout.name)}")
+            spark.sql(f"DROP VIEW IF EXISTS {qualified(database, layout.name)}")
+            spark.sql(f"DROP TABLE IF EXISTS {_stored_name(database, layout)}")

@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -18,7 +19,8 @@ from caretally.sources import folders
 
 COMMIT = "commit_id"
 MONTH = "competencia"
-VERSIONS_KEPT = 20
+# How long a version stays readable after another has replaced it.
+GRACE_SECONDS = 12 * 3600
 
 
 def number_of(commit: str) -> int:
@@ -92,20 +94,21 @@ class ReplacedTable(CommittedTable):
 
     def __init__(self, spark: SparkSession, path: str, layout: Table):
         super().__init__(spark, path, layout)
-        self._own_commits: list[str] = []
+        self._own_versions: list[tuple[str, float]] = []
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> str:
-        """Write a new version, and remove this object's own versions beyond the last few.
+        """Write a new version, and remove this object's own that were replaced long ago.
 
-        Those few are kept for readers that are still at work. Versions that anything else wrote,
-        an earlier run included, are never touched.
+        However fast versions follow one another, a reader has ``GRACE_SECONDS`` to finish. Versions
+        that anything else wrote, an earlier run included, are never touched.
         """
-        self._own_commits.append(self.write(rows, commit))
-        if len(self._own_commits) > VERSIONS_KEPT:
-            oldest = self._own_commits.pop(0)
-            file_system, location = folders.resolve(self.spark, self.folder(oldest))
+        commit = self.write(rows, commit)
+        own, now = self._own_versions, time.monotonic()
+        own.append((commit, now))
+        while len(own) > 1 and own[1][1] + GRACE_SECONDS < now:
+            file_system, location = folders.resolve(self.spark, self.folder(own.pop(0)[0]))
             file_system.delete(location, True)
-        return self._own_commits[-1]
+        return commit
 
     def read(self) -> DataFrame:
         return self._scan([self.folder(commit) for commit in self.commits()[-1:]])

@@ -2,7 +2,7 @@
 
 An extract is one CSV file, or a folder of CSV parts that each have a header and follow one another
 in name order. Files are split over tasks like any text, and every row still gets its exact line
-number. Lines end in LF or CRLF, and a record is one line unless the :class:`Dialect` allows more.
+number: a first pass only counts the lines of each split, and the files are never copied.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions import csv_line
 from caretally.model import FILE, LINE, RAW_FIELDS
-from caretally.operators.continuation import join_fragments
+from caretally.operators.continuation import join_continued
 from caretally.operators.joins import lookup
 from caretally.sources import folders
 from caretally.sources.literals import literal_table
@@ -26,8 +26,6 @@ from caretally.sources.scratch import materialize
 ENCODING = "ISO-8859-1"
 BROKEN = "broken_line"
 
-_COLUMNS = [FILE, LINE, *RAW_FIELDS, BROKEN]
-_FOLDER_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _ID_FOLDER = rf"/{FILE}=(-?[0-9]+)/"
 _ID_HEX_DIGITS = 15
 
@@ -40,10 +38,17 @@ class Dialect:
         null_tokens: The field contents that mean "no value".
         multi_line: Whether a quoted field may hold line breaks. Such a record goes by the number
             of its first line.
+        carriage_returns: Whether lines end in CR alone, instead of LF or CRLF. Without this, such a
+            file is one broken line.
     """
 
     null_tokens: Sequence[str] = csv_line.NULL_TOKENS
     multi_line: bool = False
+    carriage_returns: bool = False
+
+    @property
+    def line_end(self) -> str:
+        return "\r" if self.carriage_returns else "\n"
 
 
 USUAL = Dialect()
@@ -66,10 +71,11 @@ class ExtractFile:
 
 
 def _with_id_from_path(splits: DataFrame) -> DataFrame:
-    """Add the id that :meth:`ExtractFile.at` gives."""
+    """Add an id like that of :meth:`ExtractFile.at`, from the path below the scanned folder."""
     numbered = F.regexp_extract("_file", _ID_FOLDER, 1).try_cast("bigint")
-    name_hash = F.sha2(F.substring_index("_file", "/", -1), 256)
-    named = F.conv(F.substring(name_hash, 1, _ID_HEX_DIGITS), 16, 10).cast("bigint")
+    levels = F.array_remove(F.split("_file", "/"), "")
+    name = F.array_join(F.slice(levels, F.col("_folder_depth") + 1, F.size(levels)), "/")
+    named = F.conv(F.substring(F.sha2(name, 256), 1, _ID_HEX_DIGITS), 16, 10).cast("bigint")
     return splits.withColumn(FILE, F.coalesce(numbered, named))
 
 
@@ -99,21 +105,15 @@ def _parsed(lines: DataFrame, text: Column, dialect: Dialect, *kept: Column | st
     )
 
 
-def _split_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
-    """Every line of a text scan, parsed and with its split; headers and empty lines included."""
-    raw = F.col("value").cast("binary")
-    without_return = raw.substr(F.lit(1), F.octet_length(raw) - 1)
-    has_return = F.endswith(raw, F.lit(b"\r"))
-    content = F.when(has_return, without_return).otherwise(raw)
-    return _parsed(
-        text,
-        F.decode(content, ENCODING),
-        dialect,
-        has_return.alias("_has_return"),
+def _with_splits(text: DataFrame, folder: str = "/") -> DataFrame:
+    """The bytes of each line of a text scan, and the split that it was read from."""
+    depth = len([level for level in folders.qualified(text.sparkSession, folder).split("/") if level])
+    return text.select(
+        F.col("value").cast("binary").alias("_bytes"),
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.unix_millis("_metadata.file_modification_time").alias("_written"),
-        (F.octet_length(content) > 0).alias("_filled"),
+        F.lit(depth).alias("_folder_depth"),
     )
 
 
@@ -125,60 +125,76 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parsed(body, F.decode("conteudo", ENCODING), USUAL, FILE, LINE)
 
 
-def _numbered(lines: DataFrame, identify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Give scanned lines their file and line number, and drop the headers.
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The same scan, with its splits and their tasks fixed for good. Nothing is stored.
 
-    A task knows only a line's place in its own split. The lines are therefore written out once,
-    which fixes the splits, and each split is then offset by the lines of the splits before it.
+    Spark otherwise cuts files anew for each query, by the number of cores that it has just then.
     """
-    placed = materialize(lines.withColumn("_seq", F.monotonically_increasing_id()))
-    splits = placed.groupBy("_path", "_split").agg(
-        F.count("*").alias("_size"),
-        F.min("_seq").alias("_first"),
-        F.min(F.when(F.col("_filled"), F.col("_seq"))).alias("_first_filled"),
-    )
-    so_far = F.sum("_size").over(Window.partitionBy(FILE).orderBy("_file", "_split"))
-    header = F.min(F.col("_first_filled") + F.col("_shift")).over(Window.partitionBy(FILE, "_file"))
-    offsets = (
-        identify(splits.withColumn("_file", _plain_path(F.col("_path"))))
-        .withColumn("_shift", so_far - F.col("_size") - F.col("_first") + 1)
-        .withColumn("_id_given", F.col("_file").rlike(_ID_FOLDER))
-        .select("_path", "_split", FILE, "_id_given", "_shift", header.alias("_header"))
-    )
-    return (
-        lookup(placed, materialize(offsets), ["_path", "_split"], spread_by="_seq")
-        .withColumn(LINE, F.col("_seq") + F.col("_shift"))
-        .where(F.col(LINE) != F.col("_header"))
-    )
-
-
-def _finished(numbered: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records and the broken lines among the numbered lines."""
-    if not dialect.multi_line:
-        return numbered.where("_filled").select(_COLUMNS)
-    ending = F.when(F.col("_has_return"), "\r\n").otherwise("\n").alias("ending")
-    fragments = broken_lines(numbered).select(FILE, LINE, F.col(BROKEN).alias("text"), ending)
-    texts = join_fragments(materialize(fragments), len(RAW_FIELDS)).where(F.col("text") != "")
-    reread = materialize(_parsed(texts, F.col("text"), dialect, FILE, LINE))
-    return numbered.where(F.col(BROKEN).isNull()).select(_COLUMNS).unionByName(reread)
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+class _Scan:
+    """Lines that know their place in their task, and for each split what makes that a line number."""
+
+    def __init__(self, lines: DataFrame, identify: Callable[[DataFrame], DataFrame]):
+        self._lines = _pinned(lines.withColumn("_seq", F.monotonically_increasing_id()))
+        filled = ~F.col("_bytes").isin(b"", b"\r")
+        counts = self._lines.groupBy("_path", "_start", "_written", "_folder_depth").agg(
+            F.count("*").alias("_size"),
+            F.max("_seq").alias("_last"),
+            F.min(F.when(filled, F.col("_seq"))).alias("_first_filled"),
+        )
+        so_far = F.sum("_size").over(Window.partitionBy(FILE).orderBy("_file", "_start"))
+        header = F.min(F.col("_first_filled") + F.col("_shift"))
+        self.splits = materialize(
+            identify(counts.withColumn("_file", _plain_path(F.col("_path"))))
+            .withColumn("_shift", so_far - F.col("_last"))
+            .withColumn("_header", header.over(Window.partitionBy(FILE, "_file")))
+        )
+
+    def _numbered(self) -> DataFrame:
+        """The file, the line and the ``text`` of every line, and whether it is a ``header``."""
+        offsets = self.splits.select("_path", "_start", FILE, "_size", "_last", "_shift", "_header")
+        counted = (F.col("_last") - F.col("_seq")).between(0, F.col("_size") - 1)
+        changed = F.raise_error(F.concat("_path", F.lit(" changed while it was being read")))
+        line = F.when(counted, F.col("_seq") + F.col("_shift")).otherwise(changed)
+        return lookup(self._lines, offsets, ["_path", "_start"], "left", spread_by="_seq").select(
+            FILE,
+            line.alias(LINE),
+            F.decode("_bytes", ENCODING).alias("text"),
+            (line == F.col("_header")).alias("header"),
+        )
+
+    def parsed(self, dialect: Dialect) -> DataFrame:
+        """The records and the broken lines."""
+        lines, text, width = self._numbered(), F.col("text"), len(RAW_FIELDS)
+        content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        hides_lines = content.contains("\r") & ~csv_line.is_record(content, width)
+        body = lines.where(~F.col("header") | hides_lines).drop("header")
+        if dialect.multi_line:
+            body = join_continued(body, width, dialect.line_end)
+        return _parsed(body.where(~text.isin("", "\r")), content, dialect, FILE, LINE)
 
 
 def number_lines(lines: DataFrame, dialect: Dialect = USUAL) -> DataFrame:
     """A batch of :func:`stream_folder` with the columns that :func:`read_files` gives."""
-    return _finished(_numbered(lines, _with_id_from_path), dialect)
+    return _Scan(lines, _with_id_from_path).parsed(dialect)
 
 
-def number_arrivals(lines: DataFrame, dialect: Dialect = USUAL) -> tuple[DataFrame, list[int]]:
-    """:func:`number_lines`, and the ids of the batch's files in the order in which to load them.
+def number_arrivals(
+    lines: DataFrame, dialect: Dialect = USUAL
+) -> tuple[DataFrame, list[ExtractFile]]:
+    """:func:`number_lines`, and the batch's files in the order in which to load them.
 
     Files in ``arquivo_id=N`` folders come first, by id. The others follow by the time at which
     they were written, and then by path.
     """
-    numbered = _numbered(lines, _with_id_from_path)
-    arrival = F.min(F.when(~F.col("_id_given"), F.struct("_written", "_path")))
-    files = numbered.groupBy(FILE).agg(arrival.alias("arrival")).collect()
+    scan = _Scan(lines, _with_id_from_path)
+    arrival = F.min(F.when(~F.col("_file").rlike(_ID_FOLDER), F.struct("_written", "_file")))
+    files = scan.splits.groupBy(FILE).agg(F.min("_file"), arrival.alias("arrival")).collect()
     files.sort(key=lambda file: (file.arrival or (), file[FILE]))
-    return _finished(numbered, dialect), [file[FILE] for file in files]
+    return scan.parsed(dialect), [ExtractFile(file_id, path) for file_id, path, _ in files]
 
 
 def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[ExtractFile]:
@@ -200,21 +216,23 @@ def read_files(
     parts = [(part, file.file_id) for file, found in arrived.items() for part in found]
     ids = literal_table(spark, parts, {"_file": "string", FILE: "bigint"})
     paths = sorted({folders.literal(part) for part, _ in parts})
-    lines = _split_lines(spark.read.text(paths, lineSep="\n"), dialect)
-    return _finished(_numbered(lines, lambda splits: splits.join(ids, "_file")), dialect)
+    lines = _with_splits(spark.read.text(paths, lineSep=dialect.line_end))
+    return _Scan(lines, lambda splits: splits.join(ids, "_file")).parsed(dialect)
 
 
 def read_folder(spark: SparkSession, folder: str, dialect: Dialect = USUAL) -> DataFrame:
     """Read every extract under a folder, like :func:`read_files`."""
-    return number_lines(_split_lines(spark.read.text(folder, **_FOLDER_OPTIONS), dialect), dialect)
+    text = spark.read.text(folder, lineSep=dialect.line_end, recursiveFileLookup=True)
+    return number_lines(_with_splits(text, folder), dialect)
 
 
 def stream_folder(spark: SparkSession, folder: str, dialect: Dialect = USUAL) -> DataFrame:
-    """The split lines of extracts as they arrive.
+    """The raw lines of extracts as they arrive.
 
     Pass each batch to :func:`number_lines`, with the same dialect.
     """
-    return _split_lines(spark.readStream.text(folder, **_FOLDER_OPTIONS), dialect)
+    text = spark.readStream.text(folder, lineSep=dialect.line_end, recursiveFileLookup=True)
+    return _with_splits(text, folder)
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.model import FACT, STAR_TABLES, Table
+from caretally.model import CARE_TYPE, FACILITY, FACT, PROCEDURE, STAR_TABLES, Table
+from caretally.operators.joins import union_all
 from caretally.operators.star import Star
 from caretally.parallel import run_for_each
 from caretally.sources import scratch
@@ -105,6 +106,25 @@ class Database:
 
         return Star(run_for_each(self.spark, opened, STAR_TABLES))
 
+    def summed_facts(self) -> DataFrame:
+        """``quantidade`` by month, procedure and care type, of the facts that have a facility.
+
+        The database does the sums, one range of fact ids for each connection, in a type that cannot
+        overflow. It compares only numbers and dates, so its collation is moot.
+        """
+        fact_id, facility, amount = map(self._quoted, (FACT.id, FACILITY.id, "quantidade"))
+        grain = ["competencia", PROCEDURE.id, CARE_TYPE.id]
+        keys = ", ".join(map(self._quoted, grain))
+        sums = [
+            self.query(
+                f"SELECT {keys}, SUM(CAST({amount} AS DECIMAL(19))) total FROM {FACT.name} f "
+                f"JOIN {FACILITY.name} d ON f.{facility} = d.{facility} WHERE {ids} GROUP BY {keys}"
+            ).toDF(*grain, "quantidade")
+            for ids in self._ranges(FACT.name, fact_id) or ["1 = 1"]
+        ]
+        summed = union_all(sums).coalesce(self.connections)
+        return summed.withColumn("quantidade", F.col("quantidade").cast("bigint"))
+
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
         """Append rows in bounded batches, creating the table if it is absent.
 

@@ -11,6 +11,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its scheme."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that expand them."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -21,6 +27,14 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    stream.write(text.encode())
+    stream.close()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under the folder that match the pattern, relative to the folder."""
     file_system, location = resolve(spark, f"{literal(folder)}/{pattern}")

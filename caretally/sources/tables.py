@@ -39,6 +39,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The table's files as a stream, including those that are added later."""
+    if not folders.find(spark, str(data_dir), f"{table.name}.parquet"):
+        raise FileNotFoundError(f"There is no {table.name}.parquet in {data_dir} to stream")
     # A stream takes a folder or a pattern. The braces make a pattern that also fits a lone file.
     pattern = f"{folders.literal(str(data_dir))}/{{{table.name}}}.parquet"
     reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", bytes_per_batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -25,15 +25,16 @@ from caretally.model import (
     Table,
 )
 from caretally.operators.members import highest_id, missing_care_types, new_members
-from caretally.operators.partitioning import month_key, spread_months
+from caretally.operators.partitioning import MonthSpread, month_key
 from caretally.operators.star import Star
 from caretally.parallel import run_together
-from caretally.sources import folders, scratch, turns
-from caretally.sources.commits import MONTH, AppendedTable
+from caretally.sources import catalog, folders, scratch, turns
+from caretally.sources.commits import COMMIT, MONTH, AppendedTable
 from caretally.sources.literals import literal_table
 
 LOADED_FACT = FACT.with_columns(**{FILE: "bigint", LINE: "bigint"})
 QUARANTINE = Table("quarentena", {**EXTRACT.types, "defects": "array<string>"})
+WITHDRAWN = Table("arquivo_retirado", {FILE: "bigint"})
 RECEIPTS = Table(
     "recibo_carga",
     {
@@ -58,7 +59,8 @@ class Warehouse:
 
     A load takes effect with the write of its facts. Its members are stored before that and stay
     unused until then. Its receipt and quarantine are also written first, under the name that the
-    facts will get, and are read only once those facts exist. Writers take turns.
+    facts will get, and are read only once those facts exist. So is the list of the files that it
+    withdraws, whose facts every reader leaves out from then on. Writers take turns.
     """
 
     spark: SparkSession
@@ -112,8 +114,27 @@ class Warehouse:
         return self.table(LOADED_FACT).commits()
 
     def facts(self, loads: Sequence[str] | None = None) -> DataFrame:
-        """The facts, each with the file and line it came from."""
-        return self.table(LOADED_FACT).read(loads)
+        """The facts that the loads, by default all, leave, each with its file and line."""
+        loads = self.loads() if loads is None else loads
+        return self.without_withdrawn(self.table(LOADED_FACT).read(loads), loads)
+
+    def write_withdrawals(self, file_ids: Sequence[int], commit: str) -> None:
+        """Record that the load with this commit takes the files' facts out of the star for good."""
+        for file_id in file_ids:
+            folders.write_note(self.spark, f"{self.table(WITHDRAWN).folder(commit)}/{file_id}", "")
+
+    def withdrawn(self, loads: Sequence[str] | None = None) -> list[int]:
+        """The files that the given loads, by default all, have withdrawn."""
+        notes = folders.find(self.spark, self.table(WITHDRAWN).path, f"{COMMIT}=*/[-0-9]*")
+        if not notes:
+            return []
+        finished = set(self.loads() if loads is None else loads)
+        entries = [note.removeprefix(f"{COMMIT}=").split("/") for note in notes]
+        return sorted({int(file_id) for commit, file_id in entries if commit in finished})
+
+    def without_withdrawn(self, rows: DataFrame, loads: Sequence[str] | None = None) -> DataFrame:
+        withdrawn = self.withdrawn(loads)
+        return rows.where(~F.col(FILE).isin(withdrawn).eqNullSafe(True)) if withdrawn else rows
 
     def members(self, dimension: Dimension) -> DataFrame:
         return self.table(dimension).read()
@@ -161,11 +182,18 @@ class Warehouse:
         rows = [[entry.get(name) for name in RECEIPTS.columns] for entry in entries]
         self.table(RECEIPTS).write(literal_table(self.spark, rows, RECEIPTS.types), commit)
 
-    def commit_facts(self, facts: DataFrame, months: Mapping[int, int], commit: str) -> None:
-        """Write facts by month, in tasks of equal size. ``months`` counts the facts of each."""
-        arranged = spread_months(facts, months, FACT.id).sortWithinPartitions(*FACT_ORDER)
+    def commit_facts(self, facts: DataFrame, commit: str) -> None:
+        """Write facts that a :class:`MonthSpread` has dealt, and tell those who follow the loads."""
         with self.writing():
+            arranged = facts.sortWithinPartitions(*FACT_ORDER)
             self.table(LOADED_FACT).write(arranged, commit, partition_by=[MONTH])
+            folders.write_note(self.spark, f"{self.root}/finished/{commit}", commit)
+            catalog.update(self)
+
+    def finished_loads(self) -> DataFrame:
+        """A stream with one row for each load, which arrives once its facts are all written."""
+        folders.make(self.spark, f"{self.root}/finished")
+        return self.spark.readStream.text(folders.literal(f"{self.root}/finished"))
 
     def require_empty(self, layouts: Sequence[Table]) -> None:
         if any(self.table(layout).commits() for layout in layouts):
@@ -190,4 +218,7 @@ class Warehouse:
         facts = sum(months.values())
         self.write_receipt([Row(rows_read=facts, rows_loaded=facts)], last_id, commit)
         unknown = F.lit(None).cast("bigint")
-        self.commit_facts(star[FACT].withColumns({FILE: unknown, LINE: unknown}), months, commit)
+        rows = star[FACT].withColumns({FILE: unknown, LINE: unknown})
+        # The reading task separates copies of a fact, and is the same if that task is run again.
+        draw = F.xxhash64(FACT.id, F.spark_partition_id())
+        self.commit_facts(MonthSpread(months).of_rows(rows, draw), commit)

@@ -1,6 +1,7 @@
 """A dashboard that stays current while facts arrive."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from caretally.operators import dashboard
 from caretally.operators.star import Star
 from caretally.reports import report
 from caretally.sources import scratch
-from caretally.sources.commits import ReplacedTable
+from caretally.sources.commits import ReplacedTable, number_of
 from caretally.sources.tables import read_star, stream_table
-from caretally.streaming.job import StreamJob
+from caretally.sources.warehouse import Warehouse
+from caretally.streaming.job import DEFAULT_PERIOD, StreamJob
 
 PANEL_TOTALS = Table(
     "total_painel", {"panel": "string", "competencia": "date", "label": "string", "total": "bigint"}
@@ -55,25 +57,87 @@ class LiveDashboard(StreamJob):
         ids = [dimension.id for dimension in DIMENSIONS]
         return stream.select("competencia", *ids, "quantidade")
 
+    def _add(self, earlier: DataFrame, facts: DataFrame, commit: str) -> None:
+        added = dashboard.panel_totals(self._read_members().replace(FACT, facts))
+        both = earlier.unionByName(added).groupBy("panel", "competencia", "label")
+        self._totals.replace(both.agg(F.sum("total").alias("total")), commit)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._totals.has(number):
-            added = dashboard.panel_totals(self._read_members().replace(FACT, batch))
-            both = self._totals.read().unionByName(added).groupBy("panel", "competencia", "label")
-            totals = both.agg(F.sum("total").alias("total"))
-            self._totals.replace(totals, self._totals.new_commit(number))
+            self._add(self._totals.read(), batch, self._totals.new_commit(number))
         self._panels.replace(self._drawn())
 
 
+class WarehouseDashboard(LiveDashboard):
+    """A live dashboard for one choice of filters, driven by ``Warehouse.finished_loads``.
+
+    The totals are stored under the name of the last load that they count, and each refresh adds
+    the finished loads after that one. So none is counted twice or missed, wherever either job was
+    stopped. After a reset, or a load that withdraws a file, the totals are summed anew.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        facilities: Sequence[str] | None = None,
+        specialties: Sequence[str] | None = None,
+    ):
+        choice = repr([sorted(map(repr, values or ())) for values in (facilities, specialties)])
+        super().__init__(
+            warehouse.spark,
+            f"{folder}/filters-{hashlib.sha256(choice.encode()).hexdigest()[:12]}",
+            lambda: warehouse.star([]).restrict(facilities, specialties),
+        )
+        self._warehouse = warehouse
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Catch up first, in case a loader was stopped before it could announce its load."""
+        with scratch.scope(self.spark):
+            self.refresh()
+        return stream
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Bring the stored panels up to the loads that have finished."""
+        loads, version = self._warehouse.loads(), max(self._totals.commits(), default="")
+        counted = version.partition("-after-")[2]
+        if counted != max(loads, default=""):
+            pending = [load for load in loads if load > counted]
+            earlier = self._totals.read()
+            if counted not in loads or self._warehouse.withdrawn(pending):
+                pending, earlier = loads, earlier.limit(0)
+            version = f"{self._totals.new_commit()}-after-{max(loads, default='')}"
+            self._add(earlier, self._warehouse.facts(pending), version)
+        if version and not self._panels.has(number_of(version)):
+            self._panels.replace(self._drawn(), self._panels.new_commit(number_of(version)))
+
+
 @report
 def stream_dashboard_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    period: str = DEFAULT_PERIOD,
+    follow_seconds: float = 0,
 ) -> DataFrame:
     """Stream the facts through the live dashboard and return its last refresh.
 
-    The panels are those of an unfiltered ``dashboard_snapshot``. With a target, the next run reads
-    only the files that are new.
+    The panels are those of an unfiltered ``dashboard_snapshot``. Of a warehouse, the finished loads
+    are streamed. New facts are looked for once in each ``period`` for ``follow_seconds``, and once
+    more at the end. With a target, the next run reads only what is new.
     """
-    star = read_star(spark, data_dir)
-    job = LiveDashboard(spark, target or scratch.new_folder(spark, "dashboard"), lambda: star)
-    job.drain(stream_table(spark, data_dir, FACT))
+    warehouse, folder = Warehouse(spark, data_dir), target or scratch.new_folder(spark, "dashboard")
+    if warehouse.exists():
+        job, stream = WarehouseDashboard(warehouse, folder), warehouse.finished_loads()
+    else:
+        job = LiveDashboard(spark, folder, lambda: read_star(spark, data_dir))
+        stream = stream_table(spark, data_dir, FACT)
+    if follow_seconds:
+        query = job.start(stream, period)
+        query.awaitTermination(follow_seconds)
+        query.stop()
+    job.drain(stream)
     return job.panels().drop("consultado_text")

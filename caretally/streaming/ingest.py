@@ -1,20 +1,27 @@
 """Loading extracts into the warehouse as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.model import FILE, LINE, Table
 from caretally.operators.source_order import PLACE, with_file_place
 from caretally.plans.loading.batch import Batch, store
+from caretally.plans.loading.receipts import ChangedFile
 from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
 from caretally.sources.commits import AppendedTable
-from caretally.sources.csv_extracts import USUAL, Dialect
+from caretally.sources.csv_extracts import USUAL, Dialect, ExtractFile
+from caretally.sources.literals import literal_table
 from caretally.sources.warehouse import Warehouse
 from caretally.streaming.job import StreamJob
 
 BROKEN_LINES = Table(
     "linha_quebrada", {FILE: "bigint", LINE: "bigint", csv_extracts.BROKEN: "string"}
 )
+REFUSED_FILES = Table("arquivo_recusado", {FILE: "bigint", "path": "string", "reason": "string"})
+
+log = logging.getLogger(__name__)
 
 
 class Ingest(StreamJob):
@@ -34,7 +41,10 @@ class Ingest(StreamJob):
 
 
 class CsvIngest(Ingest):
-    """Loads the files of :func:`csv_extracts.stream_folder`, setting broken lines aside."""
+    """Loads the files of :func:`csv_extracts.stream_folder`. No line and no file stops it.
+
+    Broken lines are set aside, and so is a file that differs from one loaded under the same id.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: Warehouse, dialect: Dialect = USUAL
@@ -45,10 +55,29 @@ class CsvIngest(Ingest):
     def broken_lines(self) -> DataFrame:
         return self.table(AppendedTable, BROKEN_LINES).read()
 
+    def refused_files(self) -> DataFrame:
+        return self.table(AppendedTable, REFUSED_FILES).read()
+
+    def _unread(self, lines: DataFrame, files: list[ExtractFile]) -> Batch:
+        records = with_file_place(csv_extracts.records(lines), [file.file_id for file in files])
+        return Batch.unread(self.warehouse, records, file=PLACE)
+
+    def _refuse(self, files: list[ExtractFile], number: int) -> None:
+        reason = "differs from the file that was loaded under its id"
+        log.warning("Set aside, because each %s: %s", reason, [file.path for file in files])
+        rows = [(file.file_id, file.path, reason) for file in files]
+        refused = literal_table(self.spark, rows, REFUSED_FILES.types)
+        self.table(AppendedTable, REFUSED_FILES).append_once(refused, number)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines, load_order = csv_extracts.number_arrivals(batch, self.dialect)
+        lines, files = csv_extracts.number_arrivals(batch, self.dialect)
         broken = csv_extracts.broken_lines(lines)
         self.table(AppendedTable, BROKEN_LINES).append_once(broken, number)
-        records = with_file_place(csv_extracts.records(lines), load_order)
         with self.warehouse.writing():
-            store(self.warehouse, Batch.unread(self.warehouse, records, file=PLACE))
+            try:
+                unread = self._unread(lines, files)
+            except ChangedFile as changed:
+                refused = [file for file in files if file.file_id in changed.file_ids]
+                self._refuse(refused, number)
+                unread = self._unread(lines, [file for file in files if file not in refused])
+            store(self.warehouse, unread)

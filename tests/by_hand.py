@@ -117,3 +117,26 @@ def strict_load(lists: Iterable[list[int]], files: dict[int, list[str]]) -> list
             lines = [line for file_id in file_ids for line in files[file_id]]
             state = trial if _load_list(lines, *trial) else state
     return state[0]
+
+
+def block_load(lists: dict[int, list[int]], files: dict[int, list[str]], size: int) -> list[tuple]:
+    """What becomes of each block when the lists are run one by one, block by block."""
+    state, rows = ([], {}, {}), []
+    for list_id, file_ids in lists.items():
+        running = all(file_id in files for file_id in file_ids)
+        for file_id in file_ids:
+            if file_id not in files:
+                rows.append((list_id, file_id, 0, "missing", *[0] * 6))
+            lines, so_far = files.get(file_id, []), 0
+            for number, start in enumerate(range(0, len(lines), size), 1):
+                block, status, before = lines[start : start + size], "not_run", state
+                if running:
+                    trial = tuple(part.copy() for part in state)
+                    running = _load_list(block, *trial)
+                    state, status = (trial, "committed") if running else (state, "failed")
+                facts, *members = (len(now) - len(then) for now, then in zip(state, before))
+                total = sum(fact["quantidade"] for fact in state[0][len(before[0]) :])
+                so_far += facts
+                figures = len(block), facts, so_far, total, *members
+                rows.append((list_id, file_id, number, status, *figures))
+    return rows

@@ -49,12 +49,36 @@ def test_a_day_of_operating_the_warehouse(run, spark, tmp_path):
     with settings(spark, {"spark.caretally.jdbc.url": Database.embedded(spark).options["url"]}):
         assert "fato_atendimento: 2 rows exported" in run("export", warehouse)
 
-    run("register", warehouse)
+    run("follow", warehouse, tmp_path / "results", "--once", "--period", "1 second")
+    stored = spark.read.parquet(str(next((tmp_path / "results").glob("*/painel/*"))))
+    assert stored.where("label = 'Total'").first().total == 2000
+
     assert spark.table("caretally.vw_atendimentos_dashboard").count() == 2
+    run("register", warehouse)
     run("reset", warehouse)
     assert "Total\t0\n" in run("dashboard", warehouse)
 
 
+def test_a_load_in_blocks_reports_progress_and_keeps_what_came_before_a_fault(run, spark, tmp_path):
+    def load(care_code, status):
+        february = [record()] * 3 + [record(cod_carater_atendimento=care_code), record()]
+        files = [tmp_path / "jan.csv", write_csv(tmp_path / "feb.csv", february)]
+        printed = run("load", tmp_path / "warehouse", *files, "--in-blocks", 2, status=status)
+        stored = Warehouse(spark, str(tmp_path / "warehouse")).facts().count()
+        return printed.replace(f"{tmp_path}/", "").splitlines(), stored
+
+    assert load("01", status=1) == (["jan.csv: missing"], 0)
+    write_csv(tmp_path / "jan.csv", [record(), record(estabelecimento_cnes="?"), "", record()])
+    progress = [
+        "jan.csv: block 1, 1 rows, 1 in all",
+        "jan.csv: block 2, 1 rows, 2 in all",
+        "feb.csv: block 1, 2 rows, 2 in all",
+    ]
+    assert load("07", status=1) == ([*progress, "feb.csv: block 2 failed, care_type on line 5"], 4)
+    printed, stored = load("02", status=0)
+    assert (printed[-1], stored) == ("feb.csv: block 3, 1 rows, 5 in all", 7)
+
+
 def test_both_loaders_take_a_dialect(run, spark, tmp_path):
     records = [record(procedimento="Consulta\nlonga"), record(estabelecimento_cnes="0000009 ?")]
     path = write_csv(tmp_path / "landing" / "jan.csv", records)

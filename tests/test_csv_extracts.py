@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from caretally.model import RAW_FIELDS
-from caretally.operators.continuation import join_fragments
+from caretally.operators.continuation import join_continued
 from caretally.sources import csv_extracts
 from caretally.sources.csv_extracts import Dialect, ExtractFile
 from tests import by_hand
@@ -115,13 +115,39 @@ def test_records_with_line_breaks_survive_among_broken_lines(
 
 
 def test_no_line_is_lost_or_used_twice_when_records_are_joined(spark):
-    too_long, overlapping, longest = ['"a', "b", "c", 'd"'], ['"e', '"', 'f"'], ['"g', "h", 'i"']
-    fragments = spark.createDataFrame(
-        [(1, line, text, "\n") for line, text in enumerate([*too_long, *overlapping, *longest])],
-        "arquivo_id bigint, linha bigint, text string, ending string",
+    texts = ['"a', "b", "c", 'd"', '"e', '"', 'f"', '"g', '"', '"', '"', '"', 'h"', '"open', "i"]
+    lines = spark.createDataFrame(
+        [(1, line, text) for line, text in enumerate(texts, 60)],
+        "arquivo_id bigint, linha bigint, text string",
     )
-    joined = sorted(join_fragments(fragments, width=1, max_lines=3).collect())
-    assert [row.text for row in joined] == [*too_long, '"e\n"', 'f"', '"g\nh\ni"']
+    joined = [row.text for row in sorted(join_continued(lines, width=1).collect())]
+    assert joined == ['"a\nb\nc\nd"', '"e\n"', 'f"', '"g\n"', '"\n"', '"\nh"', '"open', "i"]
+
+
+def test_a_quoted_field_may_hold_any_number_of_lines_even_ones_like_records(spark, tmp_path):
+    lookalike = ",".join(record(quantidade="777").values())
+    labels = ["linha\n" * 2500, f"antes\n{lookalike}\ndepois", "curta"]
+    path = write_csv(tmp_path / "a.csv", [record(carater_atendimento=label) for label in labels])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2003"}):
+        rows = csv_extracts.read_files(spark, [ExtractFile(1, path)], Dialect(multi_line=True))
+    found = rows.select("linha", "carater_atendimento", "broken_line").collect()
+    assert sorted(found) == [(line, label, None) for line, label in zip((2, 2503, 2506), labels)]
+
+
+def test_carriage_returns_are_line_ends_or_else_one_broken_line(spark, tmp_path):
+    files = [ExtractFile(1, write_csv(tmp_path / "a.csv", [record()] * 3, line_end="\r"))]
+    (whole,) = csv_extracts.read_files(spark, files).collect()
+    assert whole.linha == 1 and whole.broken_line
+    rows = csv_extracts.read_files(spark, files, Dialect(carriage_returns=True))
+    assert sorted(rows.collect()) == [expected_row(1, n, csv_line(record())) for n in (2, 3, 4)]
+
+
+def test_a_file_that_gains_lines_between_two_passes_is_an_error(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", [record()] * 3)
+    rows = csv_extracts.read_files(spark, [ExtractFile(1, path)])
+    write_csv(tmp_path / "a.csv", ["short"] * 50)
+    with pytest.raises(Exception, match="changed while it was being read"):
+        rows.collect()
 
 
 @pytest.mark.parametrize(("tokens", "expected"), [(["-"], (None, "NA")), ([], ("-", "NA"))])

@@ -15,7 +15,7 @@ from caretally.plans.loading.monthly_totals import MonthlyTotals
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.plans.loading.strict import load_files, load_lists
 from caretally.plans.loading.tolerant import load
-from caretally.sources.commits import MonthlyTable
+from caretally.sources.commits import AppendedTable, MonthlyTable
 from caretally.sources.csv_extracts import ExtractFile
 from caretally.sources.tables import read_table
 from caretally.sources.warehouse import Warehouse
@@ -267,7 +267,8 @@ def test_refreshes_during_a_load_see_whole_blocks_only(
     warehouse, extract, awkward_dir, loaded_at_once
 ):
     refreshes = sorted(
-        live.load_and_refresh(warehouse, extract, instalments=3, block_rows=100).collect()
+        live.load_and_refresh(warehouse, extract, instalments=3, block_rows=100, poll_seconds=0)
+        .collect()
     )
     prefixes = query(
         awkward_dir,
@@ -284,16 +285,31 @@ def test_refreshes_during_a_load_see_whole_blocks_only(
     )
     states = sorted([(0, 0, 0), *prefixes.itertuples(index=False)])
     seen = [(row.rows_committed, row.facts_seen, row.total) for row in refreshes]
-    assert [row.moment for row in refreshes] == [
-        "before_load",
-        *["members_stored", "facts_committed"] * 3,
-    ]
-    assert set(seen) <= set(states) and seen[-1] == states[-1] and len(set(seen)) == 4
-    assert seen[1::2] == seen[:-1:2]
+    assert set(seen) <= set(states) and seen == sorted(seen) and len(warehouse.loads()) == 3
+    assert (seen[0], seen[-1]) == (states[0], states[-1]) and len(set(seen)) > 2
     assert all(row.consistent for row in refreshes)
     assert_same_contents(warehouse, loaded_at_once)
 
 
+def test_a_refresh_in_the_middle_of_a_fact_write_sees_none_of_it(spark, warehouse, monkeypatch):
+    load(warehouse, frame(spark, EXTRACT, [extract_row(1, 1)]))
+    write, seen = AppendedTable.write, []
+
+    def refresh_before_the_write_ends(table, rows, commit=None, partition_by=()):
+        commit = write(table, rows, commit, partition_by)
+        if partition_by:
+            marker = Path(table.folder(commit), "_SUCCESS")
+            hidden = marker.rename(marker.with_name("_NOT_YET"))
+            seen.append(live.checked_refresh(Warehouse(spark, warehouse.root)).first())
+            hidden.rename(marker)
+        return commit
+
+    monkeypatch.setattr(AppendedTable, "write", refresh_before_the_write_ends)
+    load(warehouse, frame(spark, EXTRACT, [extract_row(2, 1, estabelecimento_cnes="0000002 Novo")]))
+    seen.append(live.checked_refresh(warehouse).first())
+    assert [(row.total, row.consistent) for row in seen] == [(5, True), (10, True)]
+
+
 def test_refreshes_start_from_the_stored_star(spark, small_dir):
     refreshes = sorted(live.refresh_during_load(spark, small_dir).collect())
     stored, added = (
@@ -319,3 +335,26 @@ def test_monthly_totals_take_each_file_once_even_across_a_failure(spark, tmp_pat
     expected = [(month(number), total, "unchanged") for number, total in enumerate([15, 20, 5])]
     assert sorted(repeated.collect()) == expected
     assert len(list(tmp_path.glob("*/*/competencia=2020-02-01"))) == 1
+
+
+def test_monthly_totals_take_the_new_lines_of_a_grown_file_and_refuse_an_edited_one(spark, tmp_path):
+    totals = MonthlyTotals(spark, str(tmp_path))
+    for length in (1, 3):
+        totals.merge(frame(spark, EXTRACT, [extract_row(1, line) for line in range(length)]))
+    with pytest.raises(ChangedFile):
+        totals.merge(frame(spark, EXTRACT, [extract_row(1, 0, quantidade="6")]))
+    assert [row.total for row in totals.read().collect()] == [15]
+
+
+def test_a_load_collects_only_the_receipts_of_its_own_files(spark, warehouse, monkeypatch):
+    load(warehouse, frame(spark, EXTRACT, [extract_row(file_id, 1) for file_id in range(50)]))
+    offered = frame(spark, EXTRACT, [extract_row(7, 1), extract_row(99, 1)])
+    collect, sizes = type(offered).collect, []
+
+    def counted_collect(rows):
+        sizes.append(len(found := collect(rows)))
+        return found
+
+    monkeypatch.setattr(type(offered), "collect", counted_collect)
+    assert Batch.unread(warehouse, offered).rows.select("arquivo_id").collect() == [(99,)]
+    assert max(sizes) == 1

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from caretally import reports, session
 from caretally.model import EXTRACT, FACT
 from caretally.operators import cleaning, dashboard
-from caretally.plans.loading.batch import Batch, store
+from caretally.operators.joins import fits_broadcast
+from caretally.plans.loading.strict import load_files
+from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
-from caretally.sources.tables import read_star
+from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.tables import read_star, read_table
 from caretally.sources.warehouse import Warehouse
 from tests.builders import extract_row, frame, record, settings, star_of, write_csv
 
@@ -52,14 +55,24 @@ def test_a_refresh_reads_five_columns_of_the_facts_once(spark, small_dir, explai
 def test_a_facility_filter_reaches_the_scan_of_the_facts(spark, awkward_dir, explain):
     star = read_star(spark, awkward_dir).restrict(facilities=["Posto Aurora"])
     (scan,) = fact_scans(explain(dashboard.series(star)))
-    assert "In(estabelecimento_id" in scan
+    assert "GreaterThanOrEqual(estabelecimento_id" in scan
 
 
-def test_facilities_too_many_to_list_are_all_counted(spark, monkeypatch):
-    monkeypatch.setattr("caretally.operators.star._MAX_LISTED_IDS", 3)
-    namesakes = [{"code": f"{number:07d}", "name": "Posto"} for number in range(9)]
-    star = star_of(spark, [*namesakes, {"code": "1000000", "name": "Outro"}])
-    assert dashboard.busiest(star.restrict(facilities=["Posto"])).collect() == [("Posto", 9)]
+def test_other_facilities_within_the_range_of_the_chosen_ids_are_not_counted(spark):
+    star = star_of(spark, [{"code": f"{n:07d}", "name": ["Posto", "Outro"][n % 2]} for n in range(9)])
+    assert dashboard.busiest(star.restrict(facilities=["Posto"])).collect() == [("Posto", 5)]
+    assert dashboard.busiest(star.restrict(facilities=["Nenhum"])).collect() == []
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    def stored(rows):
+        spark.range(0, rows, 1, 1).select(F.lit("x" * 200)).write.parquet(str(tmp_path), "append")
+        return spark.read.parquet(str(tmp_path))
+
+    assert fits_broadcast(stored(1000))
+    members = stored(3_000_000)
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 200_000
+    assert not fits_broadcast(members)
 
 
 @pytest.mark.parametrize(
@@ -76,20 +89,48 @@ def test_the_code_to_clean_csv_records_is_short_enough_to_compile(spark, tmp_pat
     assert longest_method(cleaning.sound_rows(records)) < LARGEST_COMPILED_METHOD
 
 
-def test_a_load_makes_no_copy_of_its_input(spark, tmp_path, monkeypatch):
-    shared, scratch_rows = tmp_path / "shared", []
-    monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(shared))
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+@pytest.mark.parametrize("source", ["table", "csv"])
+def test_a_load_makes_no_copy_of_its_input(spark, tmp_path, monkeypatch, shared, source):
+    scratch_rows, commit_facts = [], Warehouse.commit_facts
 
-    def count_scratch_rows():
+    def count_scratch_rows(*arguments):
         scratch_rows.extend(pq.read_metadata(file).num_rows for file in shared.rglob("*.parquet"))
+        commit_facts(*arguments)
 
-    lines = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(20_000)))
-    extract = frame(spark, EXTRACT, [extract_row(1, 1)]).withColumn("linha", lines)
+    monkeypatch.setattr(Warehouse, "commit_facts", count_scratch_rows)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    store(warehouse, Batch(extract), before_facts=count_scratch_rows)
+    if source == "csv":
+        load_files(warehouse, [ExtractFile.at(write_csv(tmp_path / "a.csv", [record()] * 20_000))])
+    else:
+        lines = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(20_000)))
+        load(warehouse, frame(spark, EXTRACT, [extract_row(1, 1)]).withColumn("linha", lines))
     assert 0 < sum(scratch_rows) < 1000 and warehouse.facts().count() == 20_000
 
 
+def test_facts_are_shuffled_once_and_their_index_is_not_broadcast(
+    spark, small_dir, monkeypatch, explain
+):
+    plans = []
+    monkeypatch.setattr(Warehouse, "commit_facts", lambda _, facts, __: plans.append(explain(facts)))
+    load(Warehouse.temporary(spark), read_table(spark, small_dir, EXTRACT))
+    exchanges = [node for node in plans[0].split("\n\n") if re.match(r"\(\d+\) \w*Exchange", node)]
+    assert sum("quantidade" in node for node in exchanges) == 1
+    assert not any("Broadcast" in node and "_lines" in node for node in exchanges)
+
+
+def test_repeated_refreshes_leave_no_scratch_tables(spark, small_dir, shared):
+    for _ in range(2):
+        with reports.fresh(reports.available()["dashboard_refresh"], spark, small_dir) as result:
+            assert result.collect() and list(shared.iterdir())
+        assert list(shared.iterdir()) == []
+
+
 def test_tuning_leaves_the_users_settings_alone(spark):
     key = "spark.sql.files.openCostInBytes"
     with settings(spark, {key: "8m"}):

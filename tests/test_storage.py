@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from caretally.model import EXTRACT, FACT, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
@@ -15,7 +16,7 @@ from caretally.plans.quality import checks
 from caretally.plans.quality.publishing import publish
 from caretally.plans.quality.repair import merge_members, repair
 from caretally.plans.storage.layout import write_clustered
-from caretally.plans.storage.relational import export_loads, specialty_series
+from caretally.plans.storage.relational import database_export, export_loads, specialty_series
 from caretally.plans.storage.reset import reset, row_counts
 from caretally.sources import catalog, commits, scratch
 from caretally.sources.database import Database
@@ -44,12 +45,13 @@ def test_an_unfinished_write_is_not_read(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_a_replaced_table_prunes_only_its_own_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "VERSIONS_KEPT", 2)
+def test_a_replaced_table_prunes_only_its_own_long_replaced_versions(spark, tmp_path, monkeypatch):
+    clock = iter([0, 0, 1, 2, commits.GRACE_SECONDS + 2])
+    monkeypatch.setattr(commits, "time", SimpleNamespace(monotonic=lambda: next(clock)))
     foreign = commits.ReplacedTable(spark, str(tmp_path), NUMBERS).replace(spark.range(9))
     table = commits.ReplacedTable(spark, str(tmp_path), NUMBERS)
     own = [table.replace(spark.range(size)) for size in range(4)]
-    assert table.commits() == [foreign, *own[-2:]]
+    assert table.commits() == [foreign, *own[1:]]
     assert table.read().count() == 3
 
 
@@ -66,11 +68,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
-def test_the_catalog_shows_the_star_until_it_is_reset(spark, star, tmp_path):
+def test_the_catalog_shows_the_star_until_it_is_reset(spark, star, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"))
     reset(warehouse, "saude")
+    assert "will not outlive" in caplog.text
     warehouse.import_star(star)
-    catalog.register(warehouse, "saude")
+    with pytest.raises(ValueError, match="another warehouse"):
+        catalog.register(Warehouse.temporary(spark), "saude")
     assert_same_rows(spark.table(f"saude.{VIEW_NAME}").collect(), star.view().collect())
     with pytest.raises(ValueError, match="not empty"):
         warehouse.import_star(star)
@@ -80,7 +84,7 @@ def test_the_catalog_shows_the_star_until_it_is_reset(spark, star, tmp_path):
     assert warehouse.facts().isEmpty() and warehouse.receipts().isEmpty()
     assert spark.table(f"saude.{VIEW_NAME}").columns == list(VIEW_COLUMNS)
     for table in STAR_TABLES:
-        assert dict(spark.table(f"saude.{table.name}").drop(commits.COMMIT).dtypes) == table.types
+        assert spark.table(f"saude.{table.name}").dtypes == list(table.types.items())
 
 
 def test_clustered_facts_are_sorted_across_files_and_pruned_by_month(spark, star, tmp_path):
@@ -129,6 +133,28 @@ def test_a_star_in_a_database_gives_the_same_series(spark, star):
     assert database.read(FACT.name, split_by=FACT.id).rdd.getNumPartitions() == database.connections
 
 
+def test_the_database_sums_the_facts_itself_beyond_32_bits(spark):
+    database = Database.embedded(spark)
+    visits = [{"code": f"{number:07d}", "quantity": 2**31 - 1} for number in range(200)]
+    for table, rows in star_of(spark, visits).tables.items():
+        database.append(rows, table.name)
+    assert len(database.summed_facts().collect()) <= database.connections
+    assert specialty_series(database).first().total == 200 * (2**31 - 1)
+
+
+def test_an_export_asks_for_batches_of_200_rows(spark, small_dir, monkeypatch):
+    asked, options = [], DataFrameWriter.options
+
+    def note_options(writer, **given):
+        if "dbtable" in given:
+            asked.append(given.get("batchsize"))
+        return options(writer, **given)
+
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    database_export(spark, small_dir)
+    assert set(asked) == {200}
+
+
 def test_a_database_table_is_read_evenly_whatever_the_gaps_in_its_ids(spark):
     ids = [None, -(2**63), *range(600), *range(2**40, 2**40 + 200), 2**63 - 1]
     database = Database.embedded(spark)

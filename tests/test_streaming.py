@@ -1,6 +1,7 @@
 """Streams over several deliveries, each run failing once after it has applied its batch."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from caretally import reports
 from caretally.model import EXTRACT, FACILITY, FACT, REQUESTS
+from caretally.plans.dashboard.overview import dashboard_snapshot
 from caretally.plans.dashboard.summary import write_summary
-from caretally.plans.loading.tolerant import load_star_quarantine
+from caretally.plans.loading.tolerant import load, load_star_quarantine
 from caretally.sources import csv_extracts
 from caretally.sources.tables import read_star, stream_table
 from caretally.sources.warehouse import Warehouse
@@ -18,7 +20,7 @@ from caretally.streaming.csv_cleaning import CsvCleaning
 from caretally.streaming.ingest import CsvIngest, Ingest
 from caretally.streaming.new_facilities import NewFacilities
 from tests.builders import extract_row, frame, read_rows, record, write_csv, write_table
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def drain_with_a_failure(new_job, stream):
@@ -194,3 +196,63 @@ def test_csv_files_that_arrive_together_are_loaded_as_they_were_written(spark, t
     job.drain(csv_extracts.stream_folder(spark, str(tmp_path / "landing")))
     facts = warehouse.star().rows("atendimento_id", "quantidade", "estabelecimento").collect()
     assert sorted(facts) == [(place, place, "Nome de 102023") for place in (1, 2, 3, 4)]
+
+
+def test_namesake_files_are_told_apart_and_a_changed_one_does_not_block_the_rest(spark, tmp_path):
+    warehouse, landing = Warehouse.temporary(spark), tmp_path / "landing"
+
+    def deliver(job, quantities):
+        for name, quantity in quantities.items():
+            write_csv(landing / name, [record(quantidade=str(quantity))])
+        job.drain(csv_extracts.stream_folder(spark, str(landing)))
+        return sorted(row.quantidade for row in warehouse.facts().collect())
+
+    job = CsvIngest(spark, str(tmp_path / "job"), warehouse)
+    assert deliver(job, {"2023/jan.csv": 1}) == [1]
+    assert deliver(job, {"2024/jan.csv": 2, "2024/feb.csv": 3}) == [1, 2, 3]
+    without_progress = CsvIngest(spark, str(tmp_path / "another job"), warehouse)
+    assert deliver(without_progress, {"2023/jan.csv": 9, "2024/mar.csv": 4}) == [1, 2, 3, 4]
+    (refused,) = without_progress.refused_files().collect()
+    assert refused.path.endswith("2023/jan.csv") and "differs" in refused.reason
+
+
+def test_the_dashboard_follows_the_finished_loads_of_a_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def assert_current(total, **options):
+        results = str(tmp_path / "results")
+        panels = dashboard.stream_dashboard_refresh(spark, warehouse.root, results, **options)
+        assert_same_rows(panels.collect(), dashboard_snapshot(spark, warehouse.root).collect())
+        assert panels.where("label = 'Total'").first().total == total
+
+    load(warehouse, frame(spark, EXTRACT, [extract_row(1, 1)]))
+    facts = warehouse.table(FACT)
+    finished, unfinished = facts.folder(warehouse.loads()[0]), facts.folder(facts.new_commit())
+    shutil.copytree(finished, unfinished, ignore=shutil.ignore_patterns("*SUCCESS*"))
+    assert_current(5)
+    load(warehouse, frame(spark, EXTRACT, [extract_row(2, 1, estabelecimento_cnes="0000002 Novo")]))
+    assert_current(10, period="100 milliseconds", follow_seconds=1)
+    assert_current(10)
+    warehouse.start_over()
+    assert_current(0)
+
+
+def test_a_running_filtered_dashboard_sees_a_facility_that_is_loaded_later(spark, tmp_path):
+    warehouse = Warehouse.temporary(spark)
+    job = dashboard.WarehouseDashboard(warehouse, str(tmp_path), ["Novo"], ["Clínicos"])
+    new = {"estabelecimento_cnes": "0000002 Novo"}
+    rows = [extract_row(1, 1), extract_row(1, 2, **new)]
+    rows.append(extract_row(1, 3, cod_procedimento="2", grupo="Outro", **new))
+    query = job.start(warehouse.finished_loads(), period="200 milliseconds")
+    try:
+        load(warehouse, frame(spark, EXTRACT, rows))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (top,) = job.panels().where("panel = 'top'").collect()
+    assert (top.label, top.total) == ("Novo", 5) and top.consultado_text
+
+
+def test_a_folder_without_facts_cannot_be_streamed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        dashboard.stream_dashboard_refresh(spark, str(tmp_path))
