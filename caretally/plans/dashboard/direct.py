@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.model import EXTRACT, FACILITY, FILE, LINE, PROCEDURE
+from caretally.functions.fields import parse_quantity
+from caretally.model import CARE_TYPE, EXTRACT, FACILITY, FILE, LINE, PROCEDURE
 from caretally.operators import cleaning
 from caretally.operators.dashboard import NAME, POINT, SPECIALTY
-from caretally.operators.grouping import aggregate_together
-from caretally.operators.joins import lookup
+from caretally.operators.joins import lookup_each
 from caretally.operators.source_order import first_rows
 from caretally.operators.star import one_of
 from caretally.parallel import run_together
@@ -34,25 +34,25 @@ def series_from_extract(
 ) -> DataFrame:
     """Attendances by facility name, specialty, month and category, from the sound rows.
 
-    The figures are those that a load followed by a query gives. One scan finds the members and a
-    second sums the rows, joined on natural keys since nobody will see their ids.
+    The figures are those that a load followed by a query gives. One scan sums the rows by their raw
+    fields. The members are found in those sums, and joined on natural keys since nobody will see
+    their ids.
     """
-    sound = extract.where(cleaning.is_sound())
-    of_facilities, of_procedures = aggregate_together(
-        sound,
-        groupings=[[FILE, "estabelecimento_cnes"], [FILE, PROCEDURE.code, "grupo"]],
-        aggregates=[F.min(LINE).alias(LINE)],
+    raw = [FILE, "estabelecimento_cnes", PROCEDURE.code, "grupo", "ano_mes", CARE_TYPE.code]
+    sums = materialize(
+        extract.where(cleaning.is_sound())
+        .groupBy(*raw)
+        .agg(F.min(LINE).alias(LINE), F.sum(parse_quantity(F.col("quantidade"))).alias("total"))
     )
     names, groups = run_together(
         extract.sparkSession,
-        partial(_labels, of_facilities, FACILITY.code, "nome", facilities),
-        partial(_labels, of_procedures, PROCEDURE.code, "grupo", specialties),
+        partial(_labels, sums, FACILITY.code, "nome", facilities),
+        partial(_labels, sums, PROCEDURE.code, "grupo", specialties),
     )
-    rows = cleaning.with_category(cleaning.clean(sound)).drop("nome", "grupo")
-    for code, labels in ((PROCEDURE.code, groups), (FACILITY.code, names)):
-        rows = lookup(rows, labels, code, spread_by=LINE, keys_like=cleaning.clean(extract))
+    rows = cleaning.with_category(cleaning.clean(sums)).drop("nome", "grupo")
+    rows = lookup_each(rows, {PROCEDURE.code: groups, FACILITY.code: names}, spread_by=LINE)
     grouped = rows.groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
-    return grouped.agg(F.sum("quantidade").alias("total"))
+    return grouped.agg(F.sum("total").alias("total"))
 
 
 @report
