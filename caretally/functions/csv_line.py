@@ -22,16 +22,15 @@ _FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
 _CONTENT = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 
-def split_at_quotes(line: Column, width: int) -> Column:
-    """The pieces of a line of ``width`` quoted fields that hold no quote; null for any other line.
+def plainly_quoted_fields(line: Column, width: int) -> Column:
+    """The contents of a line of ``width`` quoted fields that hold no quote; null for any other.
 
-    The pieces at odd positions are the contents. Most published lines are like that, and this is
-    much faster than :func:`escaped_fields`.
+    Most published lines are like that, and this is much faster than :func:`escaped_fields`.
     """
-    pieces = F.split(line, '"')
-    outside = F.concat_ws('"', *[F.get(pieces, 2 * place) for place in range(width + 1)])
-    only_commas = '"'.join(["", *"," * (width - 1), ""])
-    return F.when((F.size(pieces) == 2 * width + 1) & (outside == only_commas), pieces)
+    raw = line.cast("binary")
+    pieces = F.split(F.substring(raw, 2, F.octet_length(raw) - 2).cast("string"), '","')
+    enclosed = line.startswith('"') & line.endswith('"') & (F.size(pieces) == width)
+    return F.when(enclosed & ~F.array_join(pieces, "").contains('"'), pieces)
 
 
 def is_record(line: Column, width: int) -> Column:

@@ -38,7 +38,7 @@ def _lines_of_runs(lines: DataFrame) -> DataFrame:
     return materialize(
         lookup(lines.withColumn(WORD, word_of_line()), runs, [FILE, WORD], spread_by=LINE)
         .where(F.col(LINE).between(F.col("first"), F.col("last")))
-        .select(*_RUN, LINE, "text", commas.alias("commas"))
+        .select(*_RUN, *lines.drop(FILE).columns, commas.alias("commas"))
     )
 
 
@@ -57,13 +57,13 @@ def _records_among(runs: DataFrame, width: int) -> DataFrame:
 def join_continued(lines: DataFrame, width: int, line_end: str = "\n") -> DataFrame:
     """Replace the lines that together make a record by that record, under its first line.
 
-    ``lines`` has the file, the line and its ``text``. So has the result, and every line is in
-    exactly one of its rows. Only the lines of a record are ever gathered in one place.
+    ``lines`` has the line, its ``text`` and columns that describe its file. So has the result, and
+    every line is in exactly one of its rows. Only a record's own lines are ever gathered.
     """
     runs = _lines_of_runs(lines)
     used = materialize(runs.join(_records_among(runs, width), _RUN, "left_semi"))
     pieces = F.sort_array(F.collect_list(F.struct(LINE, "text")))["text"]
-    records = used.groupBy(*_RUN).agg(
+    records = used.groupBy("run", *lines.drop(LINE, "text").columns).agg(
         F.min(LINE).alias(LINE), F.array_join(pieces, line_end).alias("text")
     )
     others = lookup(lines, used.select(FILE, LINE), [FILE, LINE], "left_anti", spread_by=LINE)

@@ -16,7 +16,6 @@ from caretally.sources.scratch import materialize
 BROADCAST_SETTING = "spark.caretally.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
-# Rows that the optimizer puts at no more than this are measured by one task, without a shuffle.
 _ONE_TASK_BYTES = 1 << 20
 _FIELD_OVERHEAD = 16
 _SIZES_REMEMBERED = 256
@@ -32,6 +31,15 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)) + _FIELD_OVERHEAD
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """The same rows. If their files are tiny, an aggregate of them needs no shuffle."""
+    return rows.coalesce(1) if _estimated_bytes(rows) <= _ONE_TASK_BYTES else rows
+
+
 @dataclass(frozen=True, eq=False)
 class _Contents:
     """Rows that equal others if they come from the same files by the same plan."""
@@ -50,7 +58,7 @@ class _Contents:
 
 @lru_cache(maxsize=_SIZES_REMEMBERED)
 def _measured_bytes(contents: _Contents) -> int:
-    rows = contents.rows.coalesce(1) if contents.estimate <= _ONE_TASK_BYTES else contents.rows
+    rows = in_one_task_if_tiny(contents.rows)
     sizes = rows.agg(*[F.sum(_field_bytes(field)) for field in rows.schema]).first()
     return sum(size or 0 for size in sizes)
 
@@ -64,8 +72,8 @@ def fits_broadcast(members: DataFrame) -> bool:
     limit = int(members.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     if limit < 0:
         return False
-    estimate = int(str(members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    contents = _Contents(members, members.semanticHash(), frozenset(members.inputFiles()), estimate)
+    files = frozenset(members.inputFiles())
+    contents = _Contents(members, members.semanticHash(), files, _estimated_bytes(members))
     return _measured_bytes(contents) <= limit
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, CareType, Dimension
-from caretally.operators.joins import lookup, lookup_each, unmatched
+from caretally.operators.joins import in_one_task_if_tiny, lookup, lookup_each, unmatched
 from caretally.operators.ranking import number_rows
 from caretally.operators.source_order import first_rows
 from caretally.parallel import run_together
@@ -21,14 +21,15 @@ def missing_care_types(
     """The dimension rows to append for the listed care types whose code is not stored yet."""
     code = F.col(CARE_TYPE.code)
     listed = F.when(code.isin([entry[0] for entry in care_types]), code)
-    known, last_id = stored.agg(F.collect_set(listed), F.zeroifnull(F.max(CARE_TYPE.id))).first()
+    figures = F.collect_set(listed), F.zeroifnull(F.max(CARE_TYPE.id))
+    known, last_id = in_one_task_if_tiny(stored).agg(*figures).first()
     missing = [entry for entry in care_types if entry[0] not in known]
     return [(number, *entry) for number, entry in enumerate(missing, last_id + 1)]
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
     """The highest id in use, 0 if there is none."""
-    return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+    return in_one_task_if_tiny(rows).agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
 def unknown_first_rows(
@@ -60,7 +61,8 @@ def new_members(
 
 def ids_by_code(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """One id for each stored code: the lowest, if the code was stored more than once."""
-    return stored.groupBy(dimension.code).agg(F.min(dimension.id).alias(dimension.id))
+    by_code = in_one_task_if_tiny(stored).groupBy(dimension.code)
+    return by_code.agg(F.min(dimension.id).alias(dimension.id))
 
 
 def with_first_id(stored: DataFrame, dimension: Dimension) -> DataFrame:

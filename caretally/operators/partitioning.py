@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.parallel import task_count
-from caretally.sources.literals import literal_array, literal_table
+from caretally.sources.literals import literal_array
 
 TASK = "_task"
 
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 10_000_000
-
-# These numbers are data and not literals, so that successive loads share their compiled code.
-_MONTH_SPANS = {"_month": "int", "_size": "bigint", "_start": "bigint", "_task_rows": "bigint"}
+_DRAWS = 1 << 40
 
 
 def month_key() -> Column:
@@ -43,19 +41,21 @@ class MonthSpread:
     sizes: Mapping[int, int]
 
     def of_rows(self, rows: DataFrame, draw: Column) -> DataFrame:
-        """The rows of the listed months, each in its ``TASK``."""
-        spark, total = rows.sparkSession, sum(self.sizes.values())
-        task_rows = min(max(math.ceil(total / task_count(spark)), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-        starts = accumulate(self.sizes.values(), initial=0)
-        spans = [(*month, start, task_rows) for month, start in zip(self.sizes.items(), starts)]
-        one_per_month = F.broadcast(literal_table(spark, spans, _MONTH_SPANS))
-        place = F.col("_start") + F.pmod(draw, "_size")
-        return (
-            rows.join(one_per_month, month_key().eqNullSafe(F.col("_month")))
-            .select(*rows.columns, F.floor(place / F.col("_task_rows")).cast("int").alias(TASK))
-            # Spark would shuffle a single partition again to join it.
-            .repartitionById(max(math.ceil(total / task_rows), 2), TASK)
+        """The rows, each in its ``TASK``. Those of other months are spread over all tasks."""
+        total, at_once = sum(self.sizes.values()), task_count(rows.sparkSession)
+        task_rows = min(max(math.ceil(total / at_once), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+        # Large months come first, where the search for a row's month finds them soonest.
+        months = sorted(self.sizes, key=self.sizes.get, reverse=True)
+        sizes = [self.sizes[month] / task_rows for month in months]
+        own = F.array_position(literal_array(months, "int"), month_key()).cast("int") - 1
+        start, size = (
+            F.get(literal_array(values, "double"), own)
+            for values in (accumulate(sizes, initial=0.0), sizes)
         )
+        # Spark would shuffle a single partition again to join it.
+        tasks, share = max(math.ceil(total / task_rows), 2), F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
+        task = F.coalesce((start + size * share).cast("int"), F.hash(draw))
+        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
 
     def of_companions(self, rows: DataFrame, draw: Column, month_bits: str) -> DataFrame:
         """Each row once in every task that gets rows of its draw and of one of its months."""

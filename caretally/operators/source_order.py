@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators.joins import fits_broadcast, listed
-from caretally.sources.literals import literal_table
+from caretally.sources.literals import literal_array, literal_table
 from caretally.sources.scratch import materialize
 
 BLOCK_ROWS = 50_000
@@ -33,10 +33,9 @@ _WORD_BITS = 6
 _WINDOW_BITS = 20
 
 
-def with_file_place(rows: DataFrame, file_ids: Sequence[int]) -> DataFrame:
-    """Add ``PLACE``, from 0, to order the files as they are listed and not by their ids."""
-    places = literal_table(rows.sparkSession, [*enumerate(file_ids)], {PLACE: "long", FILE: "long"})
-    return rows.join(F.broadcast(places), FILE)
+def place_in(file_ids: Sequence[int]) -> Column:
+    """The ``PLACE`` of a file in a load order, from 0. It searches, so use it on summaries only."""
+    return F.array_position(literal_array(file_ids, "bigint"), F.col(FILE)) - 1
 
 
 def word_of_line() -> Column:
@@ -73,12 +72,19 @@ def _offset_by(counts: DataFrame, starts: DataFrame, keys: list[str]) -> DataFra
 
 
 def index_words(
-    words: DataFrame, file: str = FILE, *, per_file: bool = False, after: int = 0
+    words: DataFrame,
+    extents: Sequence[tuple[int, int, int]],
+    file: str = FILE,
+    *,
+    per_file: bool = False,
+    after: int = 0,
 ) -> DataFrame:
-    """Make stored words a line index, which counts within each file or on from ``after``."""
-    spans = words.groupBy(file).agg(F.sum(ROWS), F.max(WORD) - F.min(WORD))
+    """Make stored words a line index, which counts within each file or on from ``after``.
+
+    ``extents`` has each file, its number of rows and the most that its words lie apart.
+    """
     starts, rows_before, widest = [], after, 0
-    for file_id, rows, span in sorted(spans.collect()):
+    for file_id, rows, span in sorted(extents):
         starts.append((file_id, rows_before))
         rows_before, widest = rows_before + rows, max(widest, span)
     kept = (file, WORD, ROWS, "_lines", "_marked", MONTH_BITS)
@@ -101,7 +107,8 @@ def line_index(
     if marked is not None:
         contents.append(F.bit_or(F.when(marked, _line_bit()).otherwise(0)).alias("_marked"))
     words = materialize(rows.groupBy(file, word_of_line().alias(WORD)).agg(*contents))
-    return materialize(index_words(words, file, per_file=per_file))
+    extents = words.groupBy(file).agg(F.sum(ROWS), F.max(WORD) - F.min(WORD)).collect()
+    return materialize(index_words(words, extents, file, per_file=per_file))
 
 
 def with_ordinal(rows: DataFrame, index: DataFrame, name: str, file: str = FILE) -> DataFrame:

@@ -49,6 +49,10 @@ class _Run:
     failed: dict[int, int] = field(default_factory=dict)
     causes: dict[int, str] = field(default_factory=dict)
 
+    @property
+    def order(self) -> list[int]:
+        return [file.file_id for _, file in self.queue]
+
     def standing(self, line: str = LINE) -> Column:
         return F.col(line) < literal_array(self.ends, "long")[F.col(PLACE)]
 
@@ -73,8 +77,7 @@ class _Run:
             try:
                 return Batch.unread(self.warehouse, lines.where(self.standing()), True, PLACE)
             except ChangedFile as changed:
-                ids = [file.file_id for _, file in self.queue]
-                self._stop_at(blocks, min(map(ids.index, changed.file_ids)), 0, "changed")
+                self._stop_at(blocks, min(map(self.order.index, changed.file_ids)), 0, "changed")
 
     def judge(self, census: Census, blocks: DataFrame) -> None:
         """Stop each list at its first offence.
@@ -107,7 +110,7 @@ class _Run:
         """Store the sound blocks of some files as one parallel write, and report each block."""
         files, spark = [self.queue[place][1] for place in places], self.warehouse.spark
         with scratch.scope(spark):
-            lines = self._placed(csv_extracts.read_files(spark, files, dialect))
+            lines = csv_extracts.read_files(spark, files, dialect, self.order)
             batch = Batch.unread(self.warehouse, lines, strict=True, file=PLACE)
             store(self.warehouse, batch.where(self.standing()))
         so_far = Counter()
@@ -117,16 +120,14 @@ class _Run:
             path = self.queue[place][1].path
             self.tell(f"{path}: block {number}, {rows} rows, {so_far[place]} in all")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return source_order.with_file_place(rows, [file.file_id for _, file in self.queue])
-
     def load(self, dialect: Dialect, block_rows: int) -> DataFrame:
         """Load what can be loaded; return each block's status and the figures stored for it."""
         spark, files = self.warehouse.spark, [file for _, file in self.queue]
-        lines = csv_extracts.read_files(spark, files, dialect)
+        lines = csv_extracts.read_files(spark, files, dialect, self.order)
         index = block_index(lines)
-        blocks = scratch.materialize(self._placed(source_order.blocks(index, block_rows)))
-        self.judge(self.unread(self._placed(lines), blocks).census(), blocks)
+        blocks = source_order.blocks(index, block_rows)
+        blocks = scratch.materialize(blocks.withColumn(PLACE, source_order.place_in(self.order)))
+        self.judge(self.unread(lines, blocks).census(), blocks)
         sound = blocks.where(self.standing("first_linha"))
         for places in self._instalments(sound, block_rows):
             self._store(places, sound, dialect)

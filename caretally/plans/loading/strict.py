@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
-from caretally.operators.source_order import PLACE, with_file_place
+from caretally.operators import cleaning
+from caretally.operators.source_order import PLACE
 from caretally.operators.validation import count_offences, row_offences, spelling_offences
 from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.census import Census
@@ -88,6 +89,12 @@ def line_offences(census: Census) -> DataFrame:
     return row_offences(csv_extracts.records(census.unsound), PLACE).unionByName(broken)
 
 
+def has_unfit_members(census: Census) -> bool:
+    """Whether any row could offend as the first of its code."""
+    defects = cleaning.defects()
+    return not census.unsound.where(defects["name"] | defects["procedure"]).isEmpty()
+
+
 def first_row_offences(warehouse: Warehouse, census: Census, standing: Column) -> DataFrame:
     """The offences of rows that would insert a member if only the ``standing`` were loaded."""
     spellings = {dimension: rows.where(standing) for dimension, rows in census.spellings.items()}
@@ -105,9 +112,8 @@ class _Run:
 
     def load(self, dialect: Dialect) -> None:
         files = [file for _, file in self.queue]
-        lines = csv_extracts.read_files(self.warehouse.spark, files, dialect)
-        lines = with_file_place(lines, [file.file_id for file in files])
-        batch = self._unread(lines)
+        order = [file.file_id for file in files]
+        batch = self._unread(csv_extracts.read_files(self.warehouse.spark, files, dialect, order))
         census = batch.census()
         self._judge(census)
         standing = self._standing()
@@ -136,6 +142,8 @@ class _Run:
         """
         for list_id, reasons in self._reasons(line_offences(census)).items():
             self.results[list_id].refusals = reasons
+        if not has_unfit_members(census.of_files(self._standing())):
+            return
         while found := self._reasons(first_row_offences(self.warehouse, census, self._standing())):
             earliest = next(iter(found))
             self.results[earliest].refusals = found[earliest]

@@ -19,6 +19,7 @@ from caretally.functions import csv_line
 from caretally.model import FILE, LINE, RAW_FIELDS
 from caretally.operators.continuation import join_continued
 from caretally.operators.joins import lookup
+from caretally.operators.source_order import PLACE, place_in
 from caretally.sources import folders
 from caretally.sources.literals import literal_table
 from caretally.sources.scratch import materialize
@@ -85,23 +86,21 @@ def _plain_path(uri: Column) -> Column:
 
 def _parsed(lines: DataFrame, text: Column, dialect: Dialect, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns of each line, and its text as twelve fields or as a broken line."""
-    line, simple, escaped = F.col("_line"), F.col("_simple"), F.col("_escaped")
-    width = len(RAW_FIELDS)
-    contents = {
-        name: F.coalesce(F.get(simple, 2 * place + 1), csv_line.unescape(F.get(escaped, place)))
-        for place, name in enumerate(RAW_FIELDS)
-    }
+    line, fields, width = F.col("_line"), F.col("_fields"), len(RAW_FIELDS)
+    readings = csv_line.plainly_quoted_fields(line, width), csv_line.escaped_fields(line, width)
+    contents = {name: csv_line.unescape(F.get(fields, n)) for n, name in enumerate(RAW_FIELDS)}
     values = {name: csv_line.value_of(F.col(name), dialect.null_tokens) for name in RAW_FIELDS}
-    # Coming from a generator, the column stops a filter on it from copying the whole parse.
-    broken = F.explode(F.array(F.when(simple.isNull() & escaped.isNull(), line)))
+    # Coming from a generator, the column stops a filter on it from copying the whole parse. As that
+    # refers to every column, Spark also starts a new method there, which the JVM can still compile.
+    everything = F.concat(*kept, *RAW_FIELDS)
+    broken = F.explode(F.array(F.when(F.col(LINE).isNull(), everything).otherwise(F.col(BROKEN))))
     return (
         lines.select(*kept, text.alias("_line"))
-        .withColumn("_simple", csv_line.split_at_quotes(line, width))
-        .withColumn("_escaped", F.when(simple.isNull(), csv_line.escaped_fields(line, width)))
+        .withColumn("_fields", F.coalesce(*readings))
         .withColumns(contents)
-        .withColumns(values)
+        .withColumns({**values, BROKEN: F.when(fields.isNull(), line)})
+        .drop("_line", "_fields")
         .withColumn(BROKEN, broken)
-        .drop("_line", "_simple", "_escaped")
     )
 
 
@@ -125,25 +124,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parsed(body, F.decode("conteudo", ENCODING), USUAL, FILE, LINE)
 
 
+def _is_filled() -> Column:
+    return (F.octet_length("_bytes") > 0) & (F.col("_bytes") != F.lit(b"\r"))
+
+
 def _pinned(rows: DataFrame) -> DataFrame:
     """The same scan, with its splits and their tasks fixed for good. Nothing is stored.
 
     Spark otherwise cuts files anew for each query, by the number of cores that it has just then.
     """
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    spark, scan = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(scan, rows._jdf.schema(), False)
+    return DataFrame(fixed, spark)
 
 
 class _Scan:
-    """Lines that know their place in their task, and for each split what makes that a line number."""
+    """Lines that know their place in their task, and the shift that makes that a line number."""
 
     def __init__(self, lines: DataFrame, identify: Callable[[DataFrame], DataFrame]):
         self._lines = _pinned(lines.withColumn("_seq", F.monotonically_increasing_id()))
-        filled = ~F.col("_bytes").isin(b"", b"\r")
         counts = self._lines.groupBy("_path", "_start", "_written", "_folder_depth").agg(
             F.count("*").alias("_size"),
             F.max("_seq").alias("_last"),
-            F.min(F.when(filled, F.col("_seq"))).alias("_first_filled"),
+            F.min(F.when(_is_filled(), F.col("_seq"))).alias("_first_filled"),
         )
         so_far = F.sum("_size").over(Window.partitionBy(FILE).orderBy("_file", "_start"))
         header = F.min(F.col("_first_filled") + F.col("_shift"))
@@ -153,28 +156,35 @@ class _Scan:
             .withColumn("_header", header.over(Window.partitionBy(FILE, "_file")))
         )
 
-    def _numbered(self) -> DataFrame:
-        """The file, the line and the ``text`` of every line, and whether it is a ``header``."""
-        offsets = self.splits.select("_path", "_start", FILE, "_size", "_last", "_shift", "_header")
+    def _numbered(self, labels: list[Column | str]) -> DataFrame:
+        """Every line with its number, that of its file's header, and the labels of its split."""
+        split = F.xxhash64("_path", "_start").alias("_split")
+        offsets = self.splits.select(split, "_size", "_last", "_shift", "_header", *labels)
         counted = (F.col("_last") - F.col("_seq")).between(0, F.col("_size") - 1)
         changed = F.raise_error(F.concat("_path", F.lit(" changed while it was being read")))
         line = F.when(counted, F.col("_seq") + F.col("_shift")).otherwise(changed)
-        return lookup(self._lines, offsets, ["_path", "_start"], "left", spread_by="_seq").select(
-            FILE,
-            line.alias(LINE),
-            F.decode("_bytes", ENCODING).alias("text"),
-            (line == F.col("_header")).alias("header"),
-        )
-
-    def parsed(self, dialect: Dialect) -> DataFrame:
-        """The records and the broken lines."""
-        lines, text, width = self._numbered(), F.col("text"), len(RAW_FIELDS)
-        content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        # One row for each split is less than the list of splits that Spark itself holds.
+        shifted = self._lines.select("*", split).join(F.broadcast(offsets), "_split", "left")
+        return shifted.withColumn(LINE, line)
+
+    def parsed(self, dialect: Dialect, load_order: Sequence[int] | None = None) -> DataFrame:
+        """The records and the broken lines; given an order of the files, each with its place."""
+        labels, raw, width = {FILE: F.col(FILE)}, F.col("_bytes"), len(RAW_FIELDS)
+        if load_order is not None:
+            labels[PLACE] = place_in(load_order)
+        length = F.octet_length(raw) - (F.substring(raw, -1, 1) == F.lit(b"\r")).cast("int")
+        content = F.decode(F.substring(raw, 1, length), ENCODING)
         hides_lines = content.contains("\r") & ~csv_line.is_record(content, width)
-        body = lines.where(~F.col("header") | hides_lines).drop("header")
+        body = (
+            self._numbered([label.alias(name) for name, label in labels.items()])
+            .where((F.col(LINE) != F.col("_header")) | hides_lines)
+            .select(*labels, LINE, raw)
+        )
         if dialect.multi_line:
-            body = join_continued(body, width, dialect.line_end)
-        return _parsed(body.where(~text.isin("", "\r")), content, dialect, FILE, LINE)
+            texts = body.withColumn("text", F.decode(raw, ENCODING)).drop(raw)
+            joined = join_continued(texts, width, dialect.line_end)
+            body = joined.withColumn("_bytes", F.encode("text", ENCODING))
+        return _parsed(body.where(_is_filled()), content, dialect, *labels, LINE)
 
 
 def number_lines(lines: DataFrame, dialect: Dialect = USUAL) -> DataFrame:
@@ -185,7 +195,7 @@ def number_lines(lines: DataFrame, dialect: Dialect = USUAL) -> DataFrame:
 def number_arrivals(
     lines: DataFrame, dialect: Dialect = USUAL
 ) -> tuple[DataFrame, list[ExtractFile]]:
-    """:func:`number_lines`, and the batch's files in the order in which to load them.
+    """:func:`number_lines`, with each file's place, and the batch's files in that load order.
 
     Files in ``arquivo_id=N`` folders come first, by id. The others follow by the time at which
     they were written, and then by path.
@@ -194,7 +204,8 @@ def number_arrivals(
     arrival = F.min(F.when(~F.col("_file").rlike(_ID_FOLDER), F.struct("_written", "_file")))
     files = scan.splits.groupBy(FILE).agg(F.min("_file"), arrival.alias("arrival")).collect()
     files.sort(key=lambda file: (file.arrival or (), file[FILE]))
-    return scan.parsed(dialect), [ExtractFile(file_id, path) for file_id, path, _ in files]
+    in_order = [ExtractFile(file_id, path) for file_id, path, _ in files]
+    return scan.parsed(dialect, [file.file_id for file in in_order]), in_order
 
 
 def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[ExtractFile]:
@@ -203,12 +214,16 @@ def missing_files(spark: SparkSession, files: Sequence[ExtractFile]) -> list[Ext
 
 
 def read_files(
-    spark: SparkSession, files: Sequence[ExtractFile], dialect: Dialect = USUAL
+    spark: SparkSession,
+    files: Sequence[ExtractFile],
+    dialect: Dialect = USUAL,
+    load_order: Sequence[int] | None = None,
 ) -> DataFrame:
     """Read the listed extracts in one scan, or none of them if one is missing.
 
     Gives the file, the line, the twelve fields and ``broken_line``, which holds the text of a
-    line that is not a record and is null otherwise.
+    line that is not a record and is null otherwise. Given the ids in ``load_order``, each line also
+    gets the place of its file among them.
     """
     arrived = {file: folders.data_files(spark, file.path) for file in files}
     if missing := [file.path for file, found in arrived.items() if not found]:
@@ -217,7 +232,7 @@ def read_files(
     ids = literal_table(spark, parts, {"_file": "string", FILE: "bigint"})
     paths = sorted({folders.literal(part) for part, _ in parts})
     lines = _with_splits(spark.read.text(paths, lineSep=dialect.line_end))
-    return _Scan(lines, lambda splits: splits.join(ids, "_file")).parsed(dialect)
+    return _Scan(lines, lambda splits: splits.join(ids, "_file")).parsed(dialect, load_order)
 
 
 def read_folder(spark: SparkSession, folder: str, dialect: Dialect = USUAL) -> DataFrame:

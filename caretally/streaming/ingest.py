@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.model import FILE, LINE, Table
-from caretally.operators.source_order import PLACE, with_file_place
+from caretally.operators.source_order import PLACE
 from caretally.plans.loading.batch import Batch, store
 from caretally.plans.loading.receipts import ChangedFile
 from caretally.plans.loading.tolerant import load
@@ -58,10 +58,6 @@ class CsvIngest(Ingest):
     def refused_files(self) -> DataFrame:
         return self.table(AppendedTable, REFUSED_FILES).read()
 
-    def _unread(self, lines: DataFrame, files: list[ExtractFile]) -> Batch:
-        records = with_file_place(csv_extracts.records(lines), [file.file_id for file in files])
-        return Batch.unread(self.warehouse, records, file=PLACE)
-
     def _refuse(self, files: list[ExtractFile], number: int) -> None:
         reason = "differs from the file that was loaded under its id"
         log.warning("Set aside, because each %s: %s", reason, [file.path for file in files])
@@ -73,11 +69,12 @@ class CsvIngest(Ingest):
         lines, files = csv_extracts.number_arrivals(batch, self.dialect)
         broken = csv_extracts.broken_lines(lines)
         self.table(AppendedTable, BROKEN_LINES).append_once(broken, number)
+        records = csv_extracts.records(lines)
         with self.warehouse.writing():
             try:
-                unread = self._unread(lines, files)
+                unread = Batch.unread(self.warehouse, records, file=PLACE)
             except ChangedFile as changed:
-                refused = [file for file in files if file.file_id in changed.file_ids]
-                self._refuse(refused, number)
-                unread = self._unread(lines, [file for file in files if file not in refused])
+                self._refuse([file for file in files if file.file_id in changed.file_ids], number)
+                others = records.where(~records[FILE].isin(changed.file_ids))
+                unread = Batch.unread(self.warehouse, others, file=PLACE)
             store(self.warehouse, unread)

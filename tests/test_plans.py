@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from caretally import reports, session
 from caretally.model import EXTRACT, FACT
-from caretally.operators import cleaning, dashboard
+from caretally.operators import cleaning, dashboard, grouping
 from caretally.operators.joins import fits_broadcast
 from caretally.plans.loading.strict import load_files
 from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
 from caretally.sources.csv_extracts import ExtractFile
+from caretally.sources.scratch import materialize
 from caretally.sources.tables import read_star, read_table
 from caretally.sources.warehouse import Warehouse
 from tests.builders import extract_row, frame, record, settings, star_of, write_csv
@@ -89,6 +90,21 @@ def test_the_code_to_clean_csv_records_is_short_enough_to_compile(spark, tmp_pat
     assert longest_method(cleaning.sound_rows(records)) < LARGEST_COMPILED_METHOD
 
 
+def test_the_code_of_a_csv_load_is_short_enough_to_compile(
+    spark, tmp_path, monkeypatch, longest_method
+):
+    sizes = []
+
+    def measured(rows):
+        sizes.append(longest_method(rows.select("*")))
+        return rows
+
+    monkeypatch.setattr(grouping, "materialize", lambda rows: materialize(measured(rows)))
+    monkeypatch.setattr(Warehouse, "commit_facts", lambda _, facts, __: measured(facts))
+    load_files(Warehouse.temporary(spark), [ExtractFile(1, write_csv(tmp_path / "a", [record()]))])
+    assert len(sizes) == 2 and max(sizes) < LARGEST_COMPILED_METHOD
+
+
 @pytest.fixture
 def shared(tmp_path, monkeypatch):
     monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(tmp_path / "shared"))
