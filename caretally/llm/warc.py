@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import json
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ from caretally.operators.joins import lookup
 from caretally.sources import folders
 from caretally.sources.scratch import materialize, scope
 
+_MANIFEST_NAME = "manifest.jsonl"
 _MANIFEST = pa.schema(
     {
         "file": pa.string(),
@@ -172,7 +174,7 @@ def write_archives(
     of repeated rows gets a record. Other columns are ignored; no pages give an empty manifest.
     """
     spark = prepare(pages.sparkSession)
-    if files.exists(f"{folder}/manifest/_SUCCESS"):
+    if files.exists(f"{folder}/{_MANIFEST_NAME}"):
         raise FileExistsError(f"{folder} already holds archives")
     rows = pages.select(
         F.col(key).cast("long").alias("page_id"),
@@ -203,16 +205,19 @@ def write_archives(
         )
         write = partial(_write_shard, folder, layout)
         entries = materialize(shards.mapInArrow(write, from_arrow_schema(_MANIFEST)))
-        entries.coalesce(1).sortWithinPartitions("file").write.json(f"{folder}/manifest", "append")
+        manifest = files.PendingFile(folder)
+        for entry in entries.orderBy("file").toLocalIterator():
+            manifest.write(json.dumps(entry.asDict()).encode() + b"\n")
+        manifest.commit_as(_MANIFEST_NAME)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each archive of a folder that was written to its end."""
-    if not files.exists(f"{folder}/manifest/_SUCCESS"):
+    if not files.exists(f"{folder}/{_MANIFEST_NAME}"):
         raise FileNotFoundError(f"{folder} has no manifest of archives")
     reader = spark.read.schema(from_arrow_schema(_MANIFEST))
-    return reader.json(folders.literal(f"{folder}/manifest")).distinct()
+    return reader.json(folders.literal(f"{folder}/{_MANIFEST_NAME}"))
 
 
 def _page_of(fields: dict[str, str], block: bytes, file: str) -> dict:

@@ -90,7 +90,7 @@ def test_files_are_sorted_rolled_by_size_and_listed(spark, tmp_path):
 
 
 def test_the_bytes_do_not_depend_on_row_order_or_failed_tasks(spark, tmp_path, monkeypatch):
-    first = warc.write_archives(pages_of(spark, site()), str(tmp_path / "first"), SMALL_FILES)
+    warc.write_archives(pages_of(spark, site()), str(tmp_path / "first"), SMALL_FILES)
     write_shard = warc._write_shard
 
     def fail_after_one_file(folder, layout, batches):
@@ -101,9 +101,10 @@ def test_the_bytes_do_not_depend_on_row_order_or_failed_tasks(spark, tmp_path, m
 
     monkeypatch.setattr(warc, "_write_shard", fail_after_one_file)
     shuffled = pages_of(spark, site()[::-1]).repartition(5, "url")
-    second = warc.write_archives(shuffled, str(tmp_path / "second"), SMALL_FILES)
+    warc.write_archives(shuffled, str(tmp_path / "second"), SMALL_FILES)
     assert archives(tmp_path / "first") == archives(tmp_path / "second")
-    assert_same_rows(first.collect(), second.collect())
+    first, second = (path.read_bytes() for path in tmp_path.glob("*/manifest.jsonl"))
+    assert first == second
 
 
 def test_unfinished_finished_and_damaged_folders_are_refused(spark, tmp_path):
