@@ -31,6 +31,7 @@ from caretally.llm import texts
 from caretally.llm.arrays import Ragged, mix, offsets_of, spans
 from caretally.llm.frames import arrow_function, prepare, struct_of, text_of, with_fields
 from caretally.operators.joins import lookup
+from caretally.sources.literals import literal_table
 from caretally.sources.scratch import materialize, scope
 
 # Windows of letters stay under 64 bytes, from where Huffman coding would blur the savings.
@@ -199,18 +200,26 @@ class ToxicityModel:
         )
 
 
-def _draw_sample(labelled: DataFrame, documents: int, total_bytes: int) -> pa.Table:
-    """Distinct whole texts in the order of a hash: of each label, as many as both bounds allow."""
-    rows = labelled.withColumn("draw", F.xxhash64("text", "toxic"))
-    listing = materialize(rows.select("draw", "toxic", F.octet_length("text").alias("size")))
-    fitting = listing.where(F.col("size").between(1, total_bytes // 16)).distinct()
+def _draw_sample(rows: DataFrame, marks: DataFrame, documents: int, total_bytes: int) -> pa.Table:
+    """Distinct whole texts in the order of a hash: of each label, as many as both bounds allow.
+
+    They are chosen by their hashes and sizes, so no other text is shuffled.
+    """
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    listing = materialize(rows.select("key", "draw", F.octet_length("text").alias("size")))
+    fitting = materialize(
+        lookup(listing, marks, "key", spread_by="draw")
+        .where(F.col("size").between(1, total_bytes // 16))
+        .groupBy("draw", "size")
+        .agg(F.max("toxic").alias("toxic"))
+    )
     chosen = []
     for label in (False, True):
         first = fitting.where(F.col("toxic") == label).orderBy("draw").take(documents)
         reached = accumulate(row.size for row in first)
-        chosen += [row.draw for row, size in zip(first, reached) if size <= total_bytes]
-    draws = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    drawn = rows.join(F.broadcast(draws), "draw", "left_semi")
+        chosen += [(row.draw, label) for row, size in zip(first, reached) if size <= total_bytes]
+    draws = literal_table(rows.sparkSession, chosen, {"draw": "long", "toxic": "boolean"})
+    drawn = rows.join(F.broadcast(draws), "draw").drop("key")
     return drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 
@@ -247,7 +256,7 @@ def fit_toxicity(
     ``sample_bytes``, of which no text may take more than a sixteenth. The weights are calibrated by
     cross-validation, so each text is measured with dictionaries that have not seen it.
 
-    Null keys, labels and texts teach nothing. A key is toxic if any of its labels is, and copies
+    Null keys, labels and texts teach nothing. A text is toxic if any of its labels is, and copies
     and near copies count once. Without any labelled text, every score is one half.
     """
     spark = prepare(documents.sparkSession)
@@ -255,8 +264,7 @@ def fit_toxicity(
     rows = documents.select(F.col(key).alias("key"), text_of(text).alias("text"))
     with scope(spark):
         marks = materialize(marks.dropna().groupBy("key").agg(F.max("toxic").alias("toxic")))
-        labelled = lookup(rows, marks, "key", spread_by="text").drop("key")
-        examples = _without_near_copies(_draw_sample(labelled, sample_documents, sample_bytes))
+        examples = _without_near_copies(_draw_sample(rows, marks, sample_documents, sample_bytes))
     features, truths = [], []
     for fold in range(folds):
         seen = [example for place, example in enumerate(examples) if place % folds != fold]

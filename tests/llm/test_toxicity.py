@@ -68,10 +68,11 @@ def test_odd_rows_each_get_a_low_score(spark, model):
 
 def test_the_sample_keeps_to_its_bounds_and_takes_copies_once(spark):
     rows = [(n % 2, "x" * 100 + str(n % 40)) for n in range(400)] + [(1, "y" * 5000)]
-    labelled = documents(spark, rows).select("text", (F.col("doc_id") == 1).alias("toxic"))
-    assert len(toxicity._draw_sample(labelled, 5, 10**4)) == 10
-    assert len(toxicity._draw_sample(labelled, 99, 10**4)) == 40
-    assert len(toxicity._draw_sample(labelled, 99, 1700)) == 32
+    keyed = documents(spark, rows).withColumnRenamed("doc_id", "key")
+    marks = spark.range(2).select(F.col("id").alias("key"), (F.col("id") == 1).alias("toxic"))
+    assert len(toxicity._draw_sample(keyed, marks, 5, 10**4)) == 10
+    assert len(toxicity._draw_sample(keyed, marks, 99, 10**4)) == 40
+    assert len(toxicity._draw_sample(keyed, marks, 99, 1700)) == 32
 
 
 @pytest.mark.parametrize(("marks", "highest"), [([], 0.5), ([(1, 0)], 0.4)])
