@@ -209,7 +209,7 @@ def _parser() -> ArgumentParser:
         stream.add_argument("--once", action="store_true", help="stop when no input is left")
 
     for reader in (load, watch):
-        reader.add_argument("--cr", action="store_true", help="lines end in a carriage return alone")
+        reader.add_argument("--cr", action="store_true", help="lines end in CR alone")
         reader.add_argument(
             "--multi-line", action="store_true", help="allow line breaks in quoted fields"
         )

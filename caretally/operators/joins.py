@@ -81,8 +81,8 @@ def each_fits_broadcast(members_by_key: Mapping[str, DataFrame]) -> dict[str, bo
     """:func:`fits_broadcast` for several tables, which are measured side by side."""
     if not members_by_key:
         return {}
-    spark = next(iter(members_by_key.values())).sparkSession
-    return run_for_each(spark, lambda key: fits_broadcast(members_by_key[key]), list(members_by_key))
+    spark, keys = next(iter(members_by_key.values())).sparkSession, list(members_by_key)
+    return run_for_each(spark, lambda key: fits_broadcast(members_by_key[key]), keys)
 
 
 def lookup(

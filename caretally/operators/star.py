@@ -60,7 +60,7 @@ class Star:
         return named.where(PROCEDURE, one_of("grupo", specialties, ignore_case))
 
     def _skipping_other_facilities(self) -> Star:
-        """Stored facts are sorted by facility, so the range of the ids lets the scan skip others."""
+        """Stored facts are sorted by facility, so a range of ids lets the scan skip others."""
         lowest, highest = self[FACILITY].agg(F.min(FACILITY.id), F.max(FACILITY.id)).first()
         return self.where(FACT, F.col(FACILITY.id).between(lowest, highest))
 

@@ -1,8 +1,8 @@
 """Deciding which facility codes are one facility that was registered again.
 
 A code succeeds another if it opens about when the other closes, under a similar name and with a
-similar mix of procedures. Codes meet in *blocks*: the same name key and month of handover. Where one
-side of a block is a few codes, they are scored against all of the other side. In a crowd of
+similar mix of procedures. Codes meet in *blocks*: the same name key and month of handover. Where
+one side of a block is a few codes, they are scored against all of the other side. In a crowd of
 namesakes, each code is scored against the few whose mixes are nearest to its own, which are found
 exactly and without forming all pairs. Codes whose best offers tie are reported as ambiguous.
 """
@@ -169,12 +169,15 @@ def _jaccard(one: Column, other: Column) -> Column:
 def _trigrams(name_words: Column) -> Column:
     def of_word(word: Column) -> Column:
         padded = F.concat(F.lit(" "), word, F.lit(" "))
-        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.substring(padded, at, 3))
+        starts = F.sequence(F.lit(1), F.length(word))
+        return F.transform(starts, lambda start: F.substring(padded, start, 3))
 
     return F.flatten(F.transform(name_words, of_word))
 
 
-def _offers(pairs: DataFrame, careers: DataFrame, names: DataFrame, criteria: Criteria) -> DataFrame:
+def _offers(
+    pairs: DataFrame, careers: DataFrame, names: DataFrame, criteria: Criteria
+) -> DataFrame:
     """The pairs that meet the criteria, with their evidence and its ``merit``.
 
     Names are as alike as their words or, if that is more, the letter triples of their words.
@@ -188,7 +191,7 @@ def _offers(pairs: DataFrame, careers: DataFrame, names: DataFrame, criteria: Cr
     alike = F.greatest(*[_jaccard(old[part], new[part]) for part in ("words", "triples")])
     lengths = F.sqrt(_dot(old["mix"], old["mix"]) * _dot(new["mix"], new["mix"]))
     name, mix = F.col("name_similarity"), F.col("mix_similarity")
-    promptness = -F.abs(F.col("months_apart") - 1)
+    fit, promptness = F.round(name * mix, 9), -F.abs(F.col("months_apart") - 1)
     return (
         described.where((old["opened"] < new["opened"]) & (old["closed"] < new["closed"]))
         .groupBy(CODE, "predecessor", (new["opened"] - old["closed"]).alias("months_apart"))
@@ -197,7 +200,7 @@ def _offers(pairs: DataFrame, careers: DataFrame, names: DataFrame, criteria: Cr
             F.max(F.try_divide(_dot(old["mix"], new["mix"]), lengths)).alias("mix_similarity"),
         )
         .where((name >= criteria.name_similarity) & (mix >= criteria.mix_similarity))
-        .withColumn("merit", F.struct(F.round(name * mix, 9).alias("fit"), promptness.alias("time")))
+        .withColumn("merit", F.struct(fit.alias("fit"), promptness.alias("time")))
     )
 
 
@@ -213,7 +216,8 @@ def _match(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
         for side in (CODE, "predecessor"):
             two_best = top_per_group(offers, [side], [F.desc("merit")], 2)
             clear = two_best.groupBy(side).agg(
-                F.max("merit").alias("merit"), (F.count("*") == F.countDistinct("merit")).alias("clear")
+                F.max("merit").alias("merit"),
+                ((F.count("*") == 1) | (F.min("merit") < F.max("merit"))).alias("clear"),
             )
             best = best.join(clear.where("clear"), [side, "merit"], "left_semi")
         best = materialize(best)
@@ -238,12 +242,12 @@ def link_codes(activity: DataFrame, names: DataFrame, criteria: Criteria = Crite
     )
     pairs = _candidates(_entrants(careers, name_keys, criteria), careers, criteria.rivals)
     links, undecided = _match(materialize(_offers(pairs, careers, name_keys, criteria)))
-    tied = undecided.select(F.explode(F.array(CODE, "predecessor")).alias(CODE)).groupBy(CODE).count()
+    tied = undecided.select(F.explode(F.array(CODE, "predecessor")).alias(CODE))
     status = F.when(F.col("group_size") > 1, "linked").when(F.col("count") > 0, "ambiguous")
     return (
         grouped(careers.drop("mix"), links.select(CODE, "predecessor").toDF("left", "right"))
         .join(links, CODE, "left")
-        .join(tied, CODE, "left")
+        .join(tied.groupBy(CODE).count(), CODE, "left")
         .select(
             CODE,
             "group_code",

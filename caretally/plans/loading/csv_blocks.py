@@ -87,7 +87,8 @@ class _Run:
         """
 
         def in_order(offences: DataFrame) -> list[tuple[int, int, str]]:
-            return sorted(count_offences(offences, PLACE).select(PLACE, LINE, "rule_name").collect())
+            firsts = count_offences(offences, PLACE).select(PLACE, LINE, "rule_name")
+            return sorted(firsts.collect())
 
         for place, line, rule in in_order(strict.line_offences(census)):
             if line < self.ends[place]:
@@ -114,8 +115,8 @@ class _Run:
             batch = Batch.unread(self.warehouse, lines, strict=True, file=PLACE)
             store(self.warehouse, batch.where(self.standing()))
         so_far = Counter()
-        stored = sound.where(F.col(PLACE).isin(places)).orderBy(PLACE, "block_no")
-        for place, number, rows in stored.select(PLACE, "block_no", "rows_marked").toLocalIterator():
+        stored = sound.where(F.col(PLACE).isin(places)).select(PLACE, "block_no", "rows_marked")
+        for place, number, rows in stored.orderBy(PLACE, "block_no").toLocalIterator():
             so_far[place] += rows
             path = self.queue[place][1].path
             self.tell(f"{path}: block {number}, {rows} rows, {so_far[place]} in all")

@@ -31,7 +31,8 @@ def fingerprint() -> Column:
 
 def stretches(rows: DataFrame) -> DataFrame:
     """The receipt for having read the raw rows: one for each file."""
-    return rows.groupBy(FILE).agg(F.max(LINE), F.count("*"), F.bit_xor(fingerprint())).toDF(*STRETCH)
+    figures = F.max(LINE), F.count("*"), F.bit_xor(fingerprint())
+    return rows.groupBy(FILE).agg(*figures).toDF(*STRETCH)
 
 
 def unread_rows(receipts: DataFrame, extract: DataFrame) -> DataFrame:

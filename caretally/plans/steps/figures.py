@@ -50,8 +50,8 @@ def filter_category(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def top_facilities_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest facilities, each with its ``chart_ordinal`` in the bar chart."""
-    bars = F.sort_array(F.collect_list(F.struct("total", NAME)))
-    chart = dashboard.busiest(read_star(spark, data_dir)).agg(F.posexplode(bars).alias("place", "bar"))
+    bars = F.posexplode(F.sort_array(F.collect_list(F.struct("total", NAME))))
+    chart = dashboard.busiest(read_star(spark, data_dir)).agg(bars.alias("place", "bar"))
     return chart.select(f"bar.{NAME}", "bar.total", (F.col("place") + 1).alias("chart_ordinal"))
 
 

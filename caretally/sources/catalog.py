@@ -110,8 +110,8 @@ def register(warehouse: Warehouse, database: str) -> bool:
         for dimension in DIMENSIONS:
             _define(spark, database, dimension)
         _publish(warehouse, database)
-        view = qualified(database, VIEW_NAME)
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} COMMENT {_quoted(home)} AS {_view_sql(database)}")
+        view = f"{qualified(database, VIEW_NAME)} COMMENT {_quoted(home)}"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_view_sql(database)}")
     lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
     if not lasting:
         log.warning("The catalog is in memory, so %s will not outlive this application", database)
@@ -126,7 +126,7 @@ def _shows(warehouse: Warehouse, database: str) -> bool:
 
 
 def update(warehouse: Warehouse) -> None:
-    """Show the latest loads in every database of the session that the warehouse is registered as."""
+    """Show the latest loads wherever this session's catalog has the warehouse."""
     for database in folders.find(warehouse.spark, f"{warehouse.root}/catalog", "*"):
         if _shows(warehouse, database):
             _publish(warehouse, database)

@@ -106,7 +106,7 @@ def _parsed(lines: DataFrame, text: Column, dialect: Dialect, *kept: Column | st
 
 def _with_splits(text: DataFrame, folder: str = "/") -> DataFrame:
     """The bytes of each line of a text scan, and the split that it was read from."""
-    depth = len([level for level in folders.qualified(text.sparkSession, folder).split("/") if level])
+    depth = sum(map(bool, folders.qualified(text.sparkSession, folder).split("/")))
     return text.select(
         F.col("value").cast("binary").alias("_bytes"),
         F.col("_metadata.file_path").alias("_path"),

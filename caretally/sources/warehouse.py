@@ -183,7 +183,7 @@ class Warehouse:
         self.table(RECEIPTS).write(literal_table(self.spark, rows, RECEIPTS.types), commit)
 
     def commit_facts(self, facts: DataFrame, commit: str) -> None:
-        """Write facts that a :class:`MonthSpread` has dealt, and tell those who follow the loads."""
+        """Write facts that a :class:`MonthSpread` has dealt, and announce the load."""
         with self.writing():
             arranged = facts.sortWithinPartitions(*FACT_ORDER)
             self.table(LOADED_FACT).write(arranged, commit, partition_by=[MONTH])

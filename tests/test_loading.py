@@ -337,7 +337,7 @@ def test_monthly_totals_take_each_file_once_even_across_a_failure(spark, tmp_pat
     assert len(list(tmp_path.glob("*/*/competencia=2020-02-01"))) == 1
 
 
-def test_monthly_totals_take_the_new_lines_of_a_grown_file_and_refuse_an_edited_one(spark, tmp_path):
+def test_monthly_totals_take_a_grown_file_and_refuse_an_edited_one(spark, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
     for length in (1, 3):
         totals.merge(frame(spark, EXTRACT, [extract_row(1, line) for line in range(length)]))

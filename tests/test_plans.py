@@ -60,7 +60,8 @@ def test_a_facility_filter_reaches_the_scan_of_the_facts(spark, awkward_dir, exp
 
 
 def test_other_facilities_within_the_range_of_the_chosen_ids_are_not_counted(spark):
-    star = star_of(spark, [{"code": f"{n:07d}", "name": ["Posto", "Outro"][n % 2]} for n in range(9)])
+    visits = [{"code": f"{n:07d}", "name": ["Posto", "Outro"][n % 2]} for n in range(9)]
+    star = star_of(spark, visits)
     assert dashboard.busiest(star.restrict(facilities=["Posto"])).collect() == [("Posto", 5)]
     assert dashboard.busiest(star.restrict(facilities=["Nenhum"])).collect() == []
 
@@ -107,8 +108,9 @@ def test_the_code_of_a_csv_load_is_short_enough_to_compile(
 
 @pytest.fixture
 def shared(tmp_path, monkeypatch):
-    monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(tmp_path / "shared"))
-    return tmp_path / "shared"
+    folder = tmp_path / "shared"
+    monkeypatch.setattr("caretally.sources.scratch._shared_root", lambda _: str(folder))
+    return folder
 
 
 @pytest.mark.parametrize("source", ["table", "csv"])
@@ -133,7 +135,7 @@ def test_facts_are_shuffled_once_and_their_index_is_not_broadcast(
     spark, small_dir, monkeypatch, explain
 ):
     plans = []
-    monkeypatch.setattr(Warehouse, "commit_facts", lambda _, facts, __: plans.append(explain(facts)))
+    monkeypatch.setattr(Warehouse, "commit_facts", lambda _, rows, __: plans.append(explain(rows)))
     load(Warehouse.temporary(spark), read_table(spark, small_dir, EXTRACT))
     exchanges = [node for node in plans[0].split("\n\n") if re.match(r"\(\d+\) \w*Exchange", node)]
     assert sum("quantidade" in node for node in exchanges) == 1

@@ -54,7 +54,7 @@ def test_every_reader_sees_the_new_file_in_place_of_the_old(spark, tmp_path):
 
     assert replace_reissued(warehouse, extract, lists) == [] and load(warehouse, extract).isEmpty()
     assert len(warehouse.loads()) == 2
-    assert sorted(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == [(3, 2), (4, 3)]
+    assert dict(warehouse.facts().select("atendimento_id", "arquivo_id").collect()) == {3: 2, 4: 3}
 
 
 def test_a_reissue_that_was_loaded_beside_its_original_only_withdraws_that(spark):
