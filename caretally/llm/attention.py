@@ -54,7 +54,8 @@ class Shape:
         """A view of each matrix within one vector of all weights."""
         views = {}
         for name, (rows, columns) in self.matrices.items():
-            views[name], flat = flat[: rows * columns].reshape(rows, columns), flat[rows * columns :]
+            views[name] = flat[: rows * columns].reshape(rows, columns)
+            flat = flat[rows * columns :]
         return views
 
 
@@ -225,7 +226,8 @@ class Trainer:
         for windows in cut_windows(documents, self.model.shape.window, 0, self._random):
             rate = self._rate * max(1 - self._steps / self._expected_steps, 0.1)
             # The small constant keeps the moments of unused embeddings from becoming denormal.
-            gradient, self._steps = self.model.gradient(windows) + np.float32(1e-15), self._steps + 1
+            gradient = self.model.gradient(windows) + np.float32(1e-15)
+            self._steps += 1
             self._mean += 0.1 * (gradient - self._mean)
             self._square += 0.01 * (gradient * gradient - self._square)
             rate *= math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)

@@ -124,7 +124,8 @@ class Ranks:
         """The ids of each string. A word that is a token itself is not taken apart."""
         matches = list(map(regex.compile(SPLIT_PATTERN).findall, strings))
         coded = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
-        whole = np.array([self._ids.get(word, -1) for word in coded.dictionary.to_numpy(False)], int)
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        whole = np.array([self._ids.get(word, -1) for word in words], int)
         spelt = Ragged.from_binary(coded.dictionary)
         ids, keep = self._byte_ids[spelt.values], (whole < 0).repeat(spelt.lengths)
         firsts = spelt.offsets[:-1][whole >= 0]

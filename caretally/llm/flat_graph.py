@@ -35,7 +35,8 @@ def cluster_centres(vectors: np.ndarray, count: int, least_cosine: float) -> np.
 
 def medoids(vectors: np.ndarray) -> np.ndarray:
     """The most central node of each of a few clusters. One alone might lie in a trap of copies."""
-    return np.unique((cluster_centres(vectors, _MEDOIDS, _MEDOID_COSINE) @ vectors.T).argmax(axis=1))
+    centres = cluster_centres(vectors, _MEDOIDS, _MEDOID_COSINE)
+    return np.unique((centres @ vectors.T).argmax(axis=1))
 
 
 def pair_cosines(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -90,7 +91,8 @@ def robust_prune(
 
     If too many are left, a quarter of the places go to the farthest, which lead out of a crowd.
     """
-    cosines, candidates = _best(candidates.shape[1], _cosines(vectors, nodes, candidates), candidates)
+    cosines = _cosines(vectors, nodes, candidates)
+    cosines, candidates = _best(candidates.shape[1], cosines, candidates)
     points = vectors.take(candidates, axis=0, mode="clip")
     # For unit vectors, 1 - cosine is half the squared distance.
     hides = alpha**2 * (1 - points @ points.transpose(0, 2, 1)) <= (1 - cosines)[:, None, :]

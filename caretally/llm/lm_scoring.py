@@ -32,7 +32,7 @@ _FIRST_RATE, _LATER_RATE = 0.04, 0.02
 _FIXED_POINT = 1 << 24
 
 
-def _count_tokens(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(subwords.size, np.int64)
     for batch in frames.slices(batches, "ids"):
         ids = Ragged.from_binary(batch["ids"], subwords.kind).values
@@ -43,7 +43,7 @@ def _count_tokens(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> Iter
 def _learn_shard(
     trainer: Trainer, kind: np.dtype, held_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The weights after one shard, followed by a 1 that counts the shard. Nothing if it is empty."""
+    """The weights after one shard, followed by a 1 that counts it. Nothing if it is empty."""
     rows = None
     for rows in frames.regroup(batches, "bytes", held_tokens * kind.itemsize):
         trainer.learn(Ragged.from_binary(rows["ids"], kind))
@@ -60,7 +60,7 @@ def train_model(
     The model does not depend on the order or partitioning of the rows. Without rows it is close to
     uniform.
     """
-    counting = encoded.select("ids").mapInArrow(partial(_count_tokens, subwords), frames.VECTOR_ROWS)
+    counting = encoded.select("ids").mapInArrow(partial(_count_ids, subwords), frames.VECTOR_ROWS)
     counts = frames.summed_vector(counting, subwords.size)
     model, shards = AttentionModel.untrained(counts, shape), math.ceil(counts.sum() / shard_tokens)
     draw = F.xxhash64("doc_id", "ids")

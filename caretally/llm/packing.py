@@ -85,7 +85,8 @@ def _pack_range(
     sequences_before = 0
     for shard in regroup(batches, "weight", shard_tokens):
         ids = Ragged.from_binary(shard["ids"], kind)
-        pieces = fill_windows(InvertedIndex(ids, scoring), ids.lengths.tolist(), window, query_terms)
+        index = InvertedIndex(ids, scoring)
+        pieces = fill_windows(index, ids.lengths.tolist(), window, query_terms)
         documents, starts, lengths, sequences, offsets, scores = map(np.array, zip(*pieces))
         wide, firsts = ids.values.astype("<i4"), ids.offsets[documents] + starts
         contents = [wide[first : first + length] for first, length in zip(firsts, lengths)]

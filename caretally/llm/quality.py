@@ -199,7 +199,8 @@ def fit_profiles(
             .where(F.col("share") > 0)
         )
         most = max(common_words, len(CHARACTER_CLASSES))
-        leading = top_per_group(shares, ["label", "kind"], [F.desc("share"), "item"], most).collect()
+        largest_first = [F.desc("share"), "item"]
+        leading = top_per_group(shares, ["label", "kind"], largest_first, most).collect()
     found: dict[str | None, dict[str, dict[str, float]]] = {}
     for row in sorted(leading, key=lambda row: (row.label.lang or "", row.rank_no)):
         found.setdefault(row.label.lang, {"class": {}, "word": {}})[row.kind][row.item] = row.share

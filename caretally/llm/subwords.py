@@ -57,7 +57,7 @@ def cut_pieces(texts: Ragged) -> Ragged:
 
 
 class PieceCache:
-    """Encodes texts piece by piece. Pieces are known by a 128-bit hash; a full cache starts anew."""
+    """Encodes texts by pieces, each known by a 128-bit hash. A full cache starts anew."""
 
     def __init__(self, encode_pieces: Callable[[list[str]], Ragged], kind, capacity=CACHED_IDS):
         self._encode_pieces, self._kind, self._capacity = encode_pieces, kind, capacity

@@ -69,9 +69,9 @@ class _IndexFile:
         asked = np.flatnonzero(slots >= 0)
         if not len(asked):
             return asked, np.zeros(0, SLOT)
-        low, high = int(slots[asked].min()), int(slots.max()) + 1
+        low, high, size = int(slots[asked].min()), int(slots.max()) + 1, SLOT.itemsize
         with files.open_file(self._path) as file:
-            content = file.read_at((high - low) * SLOT.itemsize, self._slots_at + low * SLOT.itemsize)
+            content = file.read_at((high - low) * size, self._slots_at + low * size)
         found = np.frombuffer(content, SLOT)[slots[asked] - low]
         stored = found["fingerprint"] == fingerprints(keys[asked])
         return asked[stored], found[stored]
@@ -102,11 +102,12 @@ class TokenStore:
 
     def _read(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The ids of the given spans of a shard. Spans that adjoin are read together."""
-        width, ends = np.dtype(self.kind).itemsize, offsets + lengths
-        breaks = [0, *(np.flatnonzero(offsets[1:] != ends[:-1]) + 1), len(offsets)]
+        width = np.dtype(self.kind).itemsize
+        starts, ends = offsets * width, (offsets + lengths) * width
+        breaks = [0, *(np.flatnonzero(starts[1:] != ends[:-1]) + 1), len(offsets)]
         with files.open_file(f"{self.folder}/{self.shards[shard]}") as file:
             parts = [
-                file.read_at(int(ends[stop - 1] - offsets[first]) * width, int(offsets[first]) * width)
+                file.read_at(int(ends[stop - 1] - starts[first]), int(starts[first]))
                 for first, stop in pairwise(breaks)
             ]
         return np.frombuffer(b"".join(parts), self.kind, int(lengths.sum()))

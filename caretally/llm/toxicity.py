@@ -158,8 +158,9 @@ class Compressors:
         what share of them do. The last feature is a constant.
         """
         by_letters = self.letters.savings(plain, LETTER_WINDOW, LETTER_STRIDE)
+        by_codes = self.codes.savings(_word_codes(plain), CODE_WINDOW, CODE_WINDOW)
         columns = []
-        for savings in (by_letters, self.codes.savings(_word_codes(plain), CODE_WINDOW, CODE_WINDOW)):
+        for savings in (by_letters, by_codes):
             for least in SAVINGS:
                 reaching = savings.holding(savings.values >= least).sums()
                 columns += [np.minimum(reaching, 2), 4 * np.sqrt(reaching / savings.lengths)]

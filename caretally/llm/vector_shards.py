@@ -35,7 +35,9 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _split(placed: DataFrame, large: DataFrame, size: int, overlap: int, cosine: float) -> DataFrame:
+def _split(
+    placed: DataFrame, large: DataFrame, size: int, overlap: int, cosine: float
+) -> DataFrame:
     """Move the rows of the large cells into their nearest sub-cells."""
 
     def fit(sample: pa.Table) -> pa.Table:

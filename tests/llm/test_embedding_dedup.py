@@ -38,8 +38,8 @@ def true_links(vectors, labels):
 
 
 def embeddings(spark, vectors, labels):
-    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": labels})
-    return spark.createDataFrame(table).coalesce(2)
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": labels}
+    return spark.createDataFrame(pa.table(columns)).coalesce(2)
 
 
 def test_pruning_drops_candidates_that_a_nearer_one_hides():
@@ -97,7 +97,8 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_are_kept_apart(spark, no_broa
     rows = corpus.with_clashes(rows.coalesce(2), "kept", "vector", "space")
     assert_same_rows(
         [row[:4] for row in group_similar_vectors(rows, 0.93, within="label").collect()],
-        [(key, 0, key, True) for key, *_ in alone] + [(key, 3, 30, key == 30) for key, *_ in linked],
+        [(key, 0, key, True) for key, *_ in alone]
+        + [(key, 3, 30, key == 30) for key, *_ in linked],
     )
     assert group_similar_vectors(rows.limit(0), 0.93).collect() == []
 

@@ -86,7 +86,8 @@ def test_groups_and_pairs_equal_those_of_all_pairs(spark, tile_shingles):
     similarity, texts = Similarity(4, Fraction(85, 100)), families(2)
     rows = documents(spark, enumerate(texts), tasks=3)
     groups = jaccard_join.group_near_duplicates(rows, similarity, tile_shingles=tile_shingles)
-    assert [row.component_id for row in sorted(groups.collect())] == component_ids(texts, similarity)
+    found = [row.component_id for row in sorted(groups.collect())]
+    assert found == component_ids(texts, similarity)
 
     distinct = sorted(set(texts), key=lambda text: md5(text.encode()).hexdigest())
     digests = [md5(text.encode()).hexdigest() for text in distinct]

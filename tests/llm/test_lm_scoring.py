@@ -58,7 +58,8 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(exact_model):
         tokens, total = [END, *ids, END], 0
         for place in range(len(ids) + 1):
             window_start = max(place - TINY.overlap, 0) // 3 * 3
-            total += next_token_log(exact_model, tokens[window_start : place + 1], tokens[place + 1])
+            context = tokens[window_start : place + 1]
+            total += next_token_log(exact_model, context, tokens[place + 1])
         expected.append(total / np.log(10))
     assert exact_model.log10_probabilities(closed(lists)) == pytest.approx(expected)
 

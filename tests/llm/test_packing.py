@@ -17,7 +17,11 @@ from tests.llm import corpus
 from tests.llm.corpus import documents
 
 TOKENIZER = "word_bpe_49k.json"
-SUBJECTS = ["ship sail harbour anchor wave", "bread flour oven yeast crust", "goal team coach match"]
+SUBJECTS = [
+    "ship sail harbour anchor wave",
+    "bread flour oven yeast crust",
+    "goal team coach match",
+]
 
 
 def pack(rows, **options):
@@ -49,7 +53,8 @@ def test_index_scores_are_bm25():
 
 
 def test_the_query_places_each_token_once_with_little_padding(spark, small_dir):
-    pieces, encode = queries.packed_pieces(spark, small_dir).collect(), corpus.library_ids(TOKENIZER)
+    pieces = queries.packed_pieces(spark, small_dir).collect()
+    encode = corpus.library_ids(TOKENIZER)
     given = corpus.stored(small_dir, "documents")
     ids, placed = dict(zip(given.doc_id, map(encode, given.text))), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -81,7 +86,8 @@ def test_odd_rows_are_all_packed_and_assembled(spark):
     packed, encode = pack(rows, window=512, shard_tokens=1000), corpus.library_ids(TOKENIZER)
     pieces = packed.collect()
     found = [(row.doc_id, *token) for row in pieces for token in enumerate(row.ids, row.start)]
-    expected = [(key, *token) for key, text in corpus.odd_rows() for token in enumerate(encode(text))]
+    given = corpus.odd_rows()
+    expected = [(key, *token) for key, text in given for token in enumerate(encode(text))]
     assert Counter(found) == Counter(expected)
 
     lengths = sequence_lengths(pieces)

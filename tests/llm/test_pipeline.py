@@ -32,7 +32,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark):
         assert docs.dtypes == columns
         assert_same_rows(docs.select("doc_id", "text", "lang").collect(), expected)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused")
-    assert_same_rows(pieces.where("start = 0").select("doc_id").collect(), [row[:1] for row in clean])
+    packed = pieces.where("start = 0").select("doc_id").collect()
+    assert_same_rows(packed, [row[:1] for row in clean])
 
 
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])

@@ -32,7 +32,8 @@ def distance(one: dict, other: dict) -> float:
 
 def test_measures_match_the_sql(spark, small_dir, tmp_path):
     for folder in (small_dir, corpus.write_documents(tmp_path, ODD_TEXTS * 2)):
-        corpus.assert_has_sql_columns(queries.document_quality(spark, folder), "word_measures", folder)
+        measured = queries.document_quality(spark, folder)
+        corpus.assert_has_sql_columns(measured, "word_measures", folder)
 
 
 def test_distances_are_those_of_the_definition(spark):

@@ -64,7 +64,8 @@ def test_regrouping_does_not_depend_on_where_batches_end(batch_rows):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(name):
-    subwords, whole = subwords_of(Tokenizer.from_file(tokenizer_path(name)), name), library_ids(name)
+    subwords = subwords_of(Tokenizer.from_file(tokenizer_path(name)), name)
+    whole = library_ids(name)
 
     def assert_same_ids(strings):
         found = subwords.encode(pa.array(strings, pa.string()), end_id=2)

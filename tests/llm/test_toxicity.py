@@ -36,8 +36,8 @@ def model(spark):
 
 def test_unseen_texts_are_told_apart(spark, model):
     random = Random(2)
-    sizes = [3, 8, 30, 100, 1000] * 10
-    rows = [(mark, write(random, n)) for mark, write in enumerate([prose, insulting]) for n in sizes]
+    sizes, writers = [3, 8, 30, 100, 1000] * 10, [prose, insulting]
+    rows = [(mark, write(random, n)) for mark, write in enumerate(writers) for n in sizes]
     scored = toxicity.score_toxicity(documents(spark, rows), model).collect()
     assert sum(row.predicted == row.doc_id for row in scored) >= 97
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
