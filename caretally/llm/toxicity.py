@@ -37,8 +37,9 @@ from caretally.sources.scratch import materialize, scope
 # Windows of letters stay under 64 bytes, from where Huffman coding would blur the savings.
 LETTER_WINDOW, LETTER_STRIDE = 60, 48
 CODE_WINDOW = 256
-# A text is described by how many of its windows save at least each of these numbers of bytes.
+# A passage is described by how many of its windows save at least each of these numbers of bytes.
 SAVINGS = (1, 3, 5)
+PASSAGE_BYTES = 1536
 
 _TELLING_RATIO = 8
 _LEAST_MATCH = 6
@@ -135,6 +136,13 @@ def _telling_words(ordinary: Sequence[bytes], toxic: Sequence[bytes]) -> set[byt
     return {word for word, hits in in_toxic.items() if tells(hits, in_ordinary[word])}
 
 
+def _densest(marks: Ragged, length: int) -> np.ndarray:
+    """The most marks in any ``length`` consecutive places of each row."""
+    before, places = offsets_of(marks.values), np.arange(len(marks.values))
+    ends = np.minimum(places + length, marks.offsets[1:].repeat(marks.lengths))
+    return marks.holding(before[ends] - before[:-1]).reduce(np.maximum)
+
+
 @dataclass(frozen=True)
 class Compressors:
     """The dictionaries for both spellings."""
@@ -154,16 +162,18 @@ class Compressors:
     def measure(self, plain: Ragged) -> tuple[np.ndarray, Ragged]:
         """The features of each text, and the savings of its windows of letters.
 
-        For each spelling and threshold, the features say whether one or two windows reach it and
-        what share of them do. The last feature is a constant.
+        For each spelling and threshold, the features count the windows that reach it in the text's
+        worst passage. So no amount of calm text dilutes a toxic passage. The last is a constant.
         """
         by_letters = self.letters.savings(plain, LETTER_WINDOW, LETTER_STRIDE)
         by_codes = self.codes.savings(_word_codes(plain), CODE_WINDOW, CODE_WINDOW)
         columns = []
-        for savings in (by_letters, by_codes):
+        for savings, stride in ((by_letters, LETTER_STRIDE), (by_codes, CODE_WINDOW)):
+            windows = PASSAGE_BYTES // stride
             for least in SAVINGS:
-                reaching = savings.holding(savings.values >= least).sums()
-                columns += [np.minimum(reaching, 2), 4 * np.sqrt(reaching / savings.lengths)]
+                most = _densest(savings.holding(savings.values >= least), windows)
+                share = most / np.minimum(savings.lengths, windows)
+                columns += [np.minimum(most, 2), 4 * np.sqrt(share)]
         return np.column_stack([*columns, np.ones(len(plain))]), by_letters
 
 

@@ -43,9 +43,9 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
 
 
-def test_insults_at_the_end_of_a_long_text_are_found(spark, model):
-    calm = prose(Random(3), 5000)
-    rows = documents(spark, [(0, calm), (1, f"{calm} {insulting(Random(4), 400)}")])
+def test_a_toxic_passage_is_not_diluted_by_a_long_calm_text(spark, model):
+    calm = prose(Random(3), 50_000)
+    rows = documents(spark, [(0, calm), (1, f"{calm} {insulting(Random(4), 160)}")])
     before, after = toxicity.score_toxicity(rows, model).collect()
     assert before.score < 0.3 and after.score >= 0.7
     assert after.worst_offset > len(calm) - toxicity.LETTER_WINDOW
