@@ -10,7 +10,8 @@ from random import Random
 import pytest
 from pyspark import TaskContext
 
-from caretally.llm import queries, warc
+from caretally.llm import warc
+from caretally.llm.__main__ import main
 from caretally.llm.warc import ArchiveFormat
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
@@ -46,9 +47,11 @@ def archives(folder):
     return {path.name: path.read_bytes() for path in sorted(folder.glob("*.warc.gz"))}
 
 
-def test_the_query_reads_back_every_page(spark, small_dir):
+def test_the_command_reads_back_every_page(spark, small_dir, tmp_path):
+    main(["archived_pages", small_dir, str(tmp_path / "result"), "--target", str(tmp_path)])
+    assert archives(tmp_path)
     pages = corpus.stored(small_dir, "pages").itertuples(index=False)
-    found = queries.archived_pages(spark, small_dir).collect()
+    found = spark.read.parquet(str(tmp_path / "result")).collect()
     assert_same_rows([row[:5] for row in found], expected_records(pages))
 
 
