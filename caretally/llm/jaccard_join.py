@@ -31,9 +31,9 @@ from caretally.sources.scratch import materialize
 
 TILE_SHINGLES = 1 << 20
 
-_SHINGLES_PER_BUCKET = 1 << 22
-# What a text costs a tile besides its shingles. This bounds the number of very short ones.
-_TEXT_OVERHEAD = 128
+_SHINGLES_PER_BUCKET = 1 << 21
+# Work in a tile may grow with the square of its texts, so none counts as less than this share.
+_TEXTS_PER_TILE = 512
 _POSTING_FIELDS = ("key", "text_hash", "entry")
 # An entry holds a band above these bits and the number of keys that can be spared within them.
 _SPARE_BITS = 32
@@ -98,7 +98,9 @@ def _shared_postings(bucket: pa.Table) -> pa.Table:
     return pa.table([keys[shared], text_hashes[shared], entries[shared]], _POSTING_FIELDS)
 
 
-def _neighbourhoods(corpus: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(
+    corpus: DataFrame, shingles: int, similarity: Similarity, least_weight: int
+) -> DataFrame:
     """(``hood``, ``text_hash``, ``weight``): texts with a key in common have a hood in common.
 
     A hood unites the keys whose first holder is the same text. So near copies, which share
@@ -119,7 +121,7 @@ def _neighbourhoods(corpus: DataFrame, shingles: int, similarity: Similarity) ->
     )
     worst_first = Window.partitionBy("text_hash", "entry").orderBy(F.desc("holders"), "key")
     band = F.shiftright("entry", _SPARE_BITS).cast("int")
-    weights = literal_array((similarity.band_ends + _TEXT_OVERHEAD).tolist(), "long")
+    weights = literal_array(np.maximum(similarity.band_ends, least_weight).tolist(), "long")
     return materialize(
         lookup(shared, holders, "key", spread_by="text_hash")
         .withColumn("place", F.row_number().over(worst_first))
@@ -188,7 +190,7 @@ def _links(
     connect is not compared again, so a crowd of near copies costs time in proportion to its size.
     """
     shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
-    hoods = _neighbourhoods(corpus, shingles, similarity)
+    hoods = _neighbourhoods(corpus, shingles, similarity, tile_shingles // _TEXTS_PER_TILE)
     layouts = hoods.groupBy("hood").agg(
         F.count("*").alias("texts"),
         F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*") - 1).alias("chunks"),
