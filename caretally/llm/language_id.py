@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from caretally.llm import texts
 from caretally.llm.arrays import Ragged, factorize, spans
 from caretally.llm.frames import arrow_function, prepare, slices, struct_of, text_of, with_fields
+from caretally.llm.frequent import among_most_frequent
 from caretally.llm.kneser_ney import KneserNey
-from caretally.operators.ranking import top_per_group
 from caretally.sources.literals import literal_array
 from caretally.sources.scratch import materialize, scope
 
@@ -106,15 +106,16 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         keys = pa.table(batch.select(["lang", "calibrates"]))
         places = keys.append_column("place", pa.array(np.arange(len(batch))))
-        groups = places.group_by(keys.column_names, use_threads=False).aggregate([("place", "list")])
-        for language, calibrates, members in zip(*groups.columns):
+        groups = places.group_by(keys.column_names, use_threads=False)
+        for language, calibrates, members in zip(*groups.aggregate([("place", "list")]).columns):
             for part in slices([batch.take(members.values)], "text"):
                 coded, grams = _grams(part["text"], order)
                 counts = np.bincount(coded.values)
+                spelt = Ragged(grams.ravel(), order * np.arange(len(grams) + 1))
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(language, len(grams)),
-                        "gram": Ragged(grams.ravel(), order * np.arange(len(grams) + 1)).to_binary(),
+                        "gram": spelt.to_binary(),
                         "count": counts,
                         "count_apart": counts * (not calibrates.as_py()),
                     }
@@ -145,7 +146,7 @@ def _limit(own: dict[int, int], foreign: dict[int, int]) -> float:
 
 
 def _calibrate(unseen: DataFrame, models: LanguageModels) -> tuple[tuple[float, ...], float]:
-    """The limits and the temperature, from distinct labelled texts that the models have not seen."""
+    """The limits and the temperature, from distinct texts that the models have not seen."""
     shared = unseen.sparkSession.sparkContext.broadcast(models)
 
     def entropies_of(column: pa.Array) -> pa.Array:
@@ -219,12 +220,9 @@ def fit_languages(
         largest = [row.lang for row in sizes.take(max_languages)]
         if not largest:
             return LanguageModels((), (), order)
-        frequent = top_per_group(
-            counts.where(F.col("lang").isin(largest)),
-            ["lang"],
-            [F.desc("count"), "gram"],
-            max(max_grams // len(largest), 1),
-        ).toArrow()
+        number = F.array_position(literal_array(largest, "string"), F.col("lang")) - 1
+        kept, share = counts.where(number >= 0), max_grams // len(largest)
+        frequent = kept.where(among_most_frequent(kept, "gram", share, number)).toArrow()
         apart = _estimate(frequent, "count_apart", order)
         limits, temperature = _calibrate(labelled.where("calibrates"), apart)
     return replace(_estimate(frequent, "count", order), limits=limits, temperature=temperature)

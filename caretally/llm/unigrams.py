@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from caretally.llm import texts
 from caretally.llm.arrays import Ragged, factorize, find
 from caretally.llm.frames import arrow_function, prepare, slices, struct_of, text_of
+from caretally.llm.frequent import among_most_frequent
 from caretally.sources.scratch import materialize
 
 FREQUENT_WORDS = 1 << 20
@@ -67,16 +68,11 @@ class Unigrams:
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
         )
-        level = F.floor(4 * F.log2("count"))
-        levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect())
-        distinct, tokens = (sum(row[place] for row in levels) for place in (1, 2))
-        lowest, above = 0, distinct
-        for number, words, _ in levels:
-            if above > frequent_words:
-                lowest, above = number + 1, above - words
-        frequent = counts.where(level >= lowest).toArrow().sort_by("word")
+        distinct, tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        is_frequent = among_most_frequent(counts, "word", frequent_words, group=F.lit(0))
+        frequent = counts.where(is_frequent).toArrow().sort_by("word")
         shared = spark.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-        return cls(shared, counts.where(level < lowest), tokens, distinct)
+        return cls(shared, counts.where(~is_frequent), tokens, distinct)
 
     def look_up(self, text: Column) -> Column:
         """What the frequent words add to a text's score, and the list of its other words."""
@@ -105,7 +101,7 @@ class Unigrams:
             looked_up.select("row", F.explode("words.rare").alias("word"))
             .join(self.rare.hint("shuffle_hash"), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
         )
         joined = looked_up.select("row", "words.*").drop("rare").join(rare, "row", "left").fillna(0)
         denominators = F.col("n_tokens") * math.log10(self.tokens + self.distinct + 1)
@@ -114,5 +110,5 @@ class Unigrams:
             "n_tokens",
             (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
             F.lit(self.tokens).cast("long").alias("train_tokens"),
-            (F.col("log_counts") + F.col("rare_logs") - denominators).alias("base_score"),
+            (F.col("log_counts") + F.col("logs") - denominators).alias("base_score"),
         )
