@@ -1,5 +1,6 @@
 """Connected components of a graph."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from caretally.parallel import run_together
 from caretally.sources.scratch import materialize
 
 _STEPS_PER_PASS = 3
+_EDGES_PER_TASK = 100_000
 
 
 def _step(rows: DataFrame, column: str, parents: DataFrame, spread_by: str) -> DataFrame:
@@ -35,15 +37,21 @@ def _flattened(parents: DataFrame) -> DataFrame:
             return parents
 
 
-def _distinct_edges(pairs: DataFrame) -> DataFrame:
+def _distinct_edges(pairs: DataFrame, tasks: int) -> DataFrame:
     """Each edge once, from its larger end to its smaller, without loops."""
     ends = F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")
-    return materialize(pairs.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    distinct = pairs.where(F.col("left") != F.col("right")).select(*ends).distinct()
+    return materialize(distinct.coalesce(tasks))
 
 
-def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, parents: DataFrame, tasks: int) -> DataFrame:
     half_moved = follow(edges, "left", parents, "right")
-    return _distinct_edges(follow(half_moved, "right", parents, "left"))
+    return _distinct_edges(follow(half_moved, "right", parents, "left"), tasks)
+
+
+def _tasks_for(edges: DataFrame) -> int:
+    """The graph shrinks with every pass, and the number of its files should shrink with it."""
+    return math.ceil(edges.count() / _EDGES_PER_TASK)
 
 
 def _merged(roots: DataFrame | None, parents: DataFrame) -> DataFrame:
@@ -58,14 +66,15 @@ def components(edges: DataFrame) -> DataFrame:
     That smallest node has no row itself. Each pass hooks every node to its smallest neighbour and
     contracts the resulting trees, which at least halves the nodes every second pass. So a chain
     of any length takes a logarithmic number of passes, and no neighbourhood is ever collected.
+    The edges are read twice, so materialize costly ones.
     """
-    edges, roots = _distinct_edges(edges), None
-    while not edges.isEmpty():
+    edges, roots = _distinct_edges(edges, max(_tasks_for(edges), 1)), None
+    while tasks := _tasks_for(edges):
         hooks = edges.groupBy(F.col("left").alias("node")).agg(F.min("right").alias("parent"))
-        parents = _flattened(materialize(hooks))
+        parents = _flattened(materialize(hooks.coalesce(tasks)))
         edges, roots = run_together(
             edges.sparkSession,
-            partial(_contracted, edges, parents),
+            partial(_contracted, edges, parents, tasks),
             partial(_merged, roots, parents),
         )
     return edges.toDF("node", "parent") if roots is None else roots
