@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from caretally.parallel import task_count
 from caretally.sources.literals import literal_array
 
-TASK = "_task"
+# A number that names a row's task by its remainder, and differs between the draws in that task.
+# Two sides that are dealt alike can be joined on it without another shuffle.
+SLOT = "_slot"
 
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 10_000_000
@@ -41,7 +43,7 @@ class MonthSpread:
     sizes: Mapping[int, int]
 
     def of_rows(self, rows: DataFrame, draw: Column) -> DataFrame:
-        """The rows, each in its ``TASK``. Those of other months are spread over all tasks."""
+        """The rows, each in the task of its ``SLOT``. Those of other months go anywhere."""
         total, at_once = sum(self.sizes.values()), task_count(rows.sparkSession)
         task_rows = min(max(math.ceil(total / at_once), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
         # Large months come first, where the search for a row's month finds them soonest.
@@ -55,10 +57,11 @@ class MonthSpread:
         # Spark would shuffle a single partition again to join it.
         tasks, share = max(math.ceil(total / task_rows), 2), F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
         task = F.coalesce((start + size * share).cast("int"), F.hash(draw))
-        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+        slot = F.pmod(task, tasks) + tasks * F.pmod(draw, 2**31 // tasks).cast("int")
+        return rows.withColumn(SLOT, slot).repartitionById(tasks, SLOT)
 
     def of_companions(self, rows: DataFrame, draw: Column, month_bits: str) -> DataFrame:
-        """Each row once in every task that gets rows of its draw and of one of its months."""
+        """Each row once in every slot that gets rows of its draw and of one of its months."""
         days = F.transform(literal_array(self.sizes, "int"), lambda day: F.date_from_unix_date(day))
         offered = rows.withColumn("competencia", F.explode(days))
         number = F.year("competencia") * 100 + F.month("competencia")

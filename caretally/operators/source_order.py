@@ -115,19 +115,24 @@ def with_ordinal(rows: DataFrame, index: DataFrame, name: str, file: str = FILE)
     """The rows whose line is in the index, each with its place there, from 1."""
     words = index.select(file, WORD, "_lines", "_before")
     words = F.broadcast(words) if fits_broadcast(words) else words
-    return join_words(rows, words, name, [file])
+    return join_words(rows, words, name, file)
 
 
-def join_words(rows: DataFrame, words: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """:func:`with_ordinal`, where the caller has arranged how rows and words meet on the keys."""
+def join_words(
+    rows: DataFrame, words: DataFrame, name: str, file: str, dealt_by: str | None = None
+) -> DataFrame:
+    """:func:`with_ordinal` for given words. Both sides may already be ``dealt_by`` a column."""
     # The line's own bit becomes the sign, and those of later lines fall off.
     up_to_line = F.expr(f"shiftleft(_lines, CAST(63 - ({LINE} & 63) AS INT))")
-    return (
-        rows.withColumn(WORD, word_of_line())
-        .join(words, [*keys, WORD])
-        .where(up_to_line < 0)
-        .select(*rows.columns, (F.col("_before") + F.bit_count(up_to_line)).alias(name))
-    )
+    words = words.withColumnRenamed(file, "_file")
+    if dealt_by is None:
+        joined = rows.join(words, (F.col(file) == F.col("_file")) & (word_of_line() == F.col(WORD)))
+    else:
+        # Written as equalities, these would become join keys, and Spark would shuffle by them.
+        difference = F.col(file).bitwiseXOR(F.col("_file")).bitwiseOR(word_of_line() - F.col(WORD))
+        joined = rows.join(words, dealt_by).where(difference == 0)
+    ordinal = F.col("_before") + F.bit_count(up_to_line)
+    return joined.where(up_to_line < 0).select(*rows.columns, ordinal.alias(name))
 
 
 def block_of(ordinal: Column, block_rows: int) -> Column:

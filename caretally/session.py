@@ -21,8 +21,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled join skips its sort when the smaller side of every partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Two sides that are already dealt by a part of the join key are not shuffled again.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # These tables compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
 }
