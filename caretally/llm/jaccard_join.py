@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -34,6 +35,7 @@ TILE_SHINGLES = 1 << 20
 _SHINGLES_PER_BUCKET = 1 << 21
 # Work in a tile may grow with the square of its texts, so none counts as less than this share.
 _TEXTS_PER_TILE = 512
+_TILE = ("hood", "low", "high")
 _POSTING_FIELDS = ("key", "text_hash", "entry")
 # An entry holds a band above these bits and the number of keys that can be spared within them.
 _SPARE_BITS = 32
@@ -90,7 +92,8 @@ def _post_blocks(
 
 def _shared_postings(bucket: pa.Table) -> pa.Table:
     """The postings whose key another text has too."""
-    keys, text_hashes, entries = (Ragged.from_lists(bucket[name]).values for name in _POSTING_FIELDS)
+    columns = bucket.select(_POSTING_FIELDS).columns
+    keys, text_hashes, entries = (Ragged.from_lists(column).values for column in columns)
     order = np.argsort(keys)
     runs = Ragged(text_hashes[order], np.append(np.flatnonzero(run_starts(keys[order])), len(keys)))
     shared = order[(runs.reduce(np.minimum) != runs.reduce(np.maximum)).repeat(runs.lengths)]
@@ -98,133 +101,141 @@ def _shared_postings(bucket: pa.Table) -> pa.Table:
     return pa.table([keys[shared], text_hashes[shared], entries[shared]], _POSTING_FIELDS)
 
 
-def _neighbourhoods(
-    corpus: DataFrame, shingles: int, similarity: Similarity, least_weight: int
-) -> DataFrame:
-    """(``hood``, ``text_hash``, ``weight``): texts with a key in common have a hood in common.
-
-    A hood unites the keys whose first holder is the same text. So near copies, which share
-    hundreds of keys, meet in a few hoods only.
-    """
-    buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), 1)
-    packed = corpus.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        partial(_post_blocks, similarity, buckets),
-        "bucket long, key array<long>, text_hash array<long>, entry array<long>",
-    )
-    shared = materialize(
-        packed.groupBy("bucket")
-        .applyInArrow(_shared_postings, "key long, text_hash long, entry long")
-        .distinct()
-    )
-    holders = materialize(
-        shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("text_hash").alias("first"))
-    )
-    worst_first = Window.partitionBy("text_hash", "entry").orderBy(F.desc("holders"), "key")
-    band = F.shiftright("entry", _SPARE_BITS).cast("int")
-    weights = literal_array(np.maximum(similarity.band_ends, least_weight).tolist(), "long")
-    return materialize(
-        lookup(shared, holders, "key", spread_by="text_hash")
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") > F.col("entry") % (1 << _SPARE_BITS))
-        .select(F.xxhash64("first", band).alias("hood"), "text_hash", weights[band].alias("weight"))
-        .distinct()
-    )
-
-
 def _chunk_of(chunks: str) -> Column:
     return F.pmod(F.xxhash64("hood", "text_hash"), F.col(chunks))
 
 
-def _compare_tiles(
-    seats: DataFrame, candidates: DataFrame, similarity: Similarity, every_link: bool
-) -> DataFrame:
-    """Bring each candidate's text to its seats, and verify the links within each tile."""
+@dataclass(frozen=True)
+class _Join:
+    """The search for links in a corpus whose block keys fill so many ``buckets``."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("digest")
-        groups = tile["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-        links = similarity.links(similarity.shingle_sets(tile["text"]), None if every_link else groups)
-        ones, others, scores = np.array(list(links)).reshape(-1, 3).T
-        left, right = (tile["digest"].take(rows.astype(np.int64)) for rows in (ones, others))
-        return pa.table({"left": left, "right": right, "jaccard": scores})
+    corpus: DataFrame
+    buckets: int
+    similarity: Similarity
+    tile_shingles: int
+    every_link: bool
 
-    seated = lookup(candidates, seats, "text_hash", spread_by="digest")
-    return materialize(
-        seated.select("hood", "low", "high", "digest", "group", "text")
-        .groupBy("hood", "low", "high")
-        .applyInArrow(compare, "left string, right string, jaccard double")
-    )
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Rows that are no larger than the block keys need no more files than those do buckets."""
+        return materialize(rows.coalesce(self.buckets))
 
+    def _hoods(self) -> DataFrame:
+        """(``hood``, ``text_hash``, ``weight``): texts with a key in common have a hood in common.
 
-def _seats_across_chunks(crowded: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seats at which any two texts of a hood meet, unless both belong to its largest group."""
-    sizes = crowded.groupBy("hood", "group").agg(F.sum("weight").alias("weight"))
-    layouts = sizes.groupBy("hood").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("largest"),
-        F.ceil(F.max("weight") * 2 / tile_shingles).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) * 2 / tile_shingles).alias("outer"),
-    )
-    layouts = materialize(layouts.where(F.col("outer") > 0))
-    inside, outer = F.col("group") == F.col("largest"), F.col("outer")
-    chunk = F.when(inside, outer + _chunk_of("inner")).otherwise(_chunk_of("outer"))
-    partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
-    ends = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
-    return materialize(
-        lookup(crowded, layouts, "hood", spread_by="text_hash")
-        .withColumn("chunk", chunk)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select("hood", "text_hash", *ends)
-    )
+        A hood unites the keys whose first holder is the same text. So near copies, which share
+        hundreds of keys, meet in a few hoods only.
+        """
+        packed = self.corpus.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+            partial(_post_blocks, self.similarity, self.buckets),
+            "bucket long, key array<long>, text_hash array<long>, entry array<long>",
+        )
+        shared = self._stored(
+            packed.groupBy("bucket")
+            .applyInArrow(_shared_postings, "key long, text_hash long, entry long")
+            .distinct()
+        )
+        figures = F.count("*").alias("holders"), F.min("text_hash").alias("first")
+        holders = self._stored(shared.groupBy("key").agg(*figures))
+        worst_first = Window.partitionBy("text_hash", "entry").orderBy(F.desc("holders"), "key")
+        band = F.shiftright("entry", _SPARE_BITS).cast("int")
+        weights = np.maximum(self.similarity.band_ends, self.tile_shingles // _TEXTS_PER_TILE)
+        weight = literal_array(weights.tolist(), "long")[band]
+        return self._stored(
+            lookup(shared, holders, "key", spread_by="text_hash")
+            .withColumn("place", F.row_number().over(worst_first))
+            .where(F.col("place") > F.col("entry") % (1 << _SPARE_BITS))
+            .select(F.xxhash64("first", band).alias("hood"), "text_hash", weight.alias("weight"))
+            .distinct()
+        )
 
+    def _seats_in_chunks(self, hoods: DataFrame) -> DataFrame:
+        """Seat each text in one chunk of each of its hoods, and a hood's first text in all."""
+        chunks = F.least(F.ceil(F.sum("weight") / self.tile_shingles), F.count("*") - 1)
+        figures = chunks.alias("chunks"), F.min("text_hash").alias("anchor")
+        layouts = self._stored(hoods.groupBy("hood").agg(*figures).where(F.col("chunks") > 0))
+        own_chunks = F.when(
+            F.col("text_hash") == F.col("anchor"), F.sequence(F.lit(0), F.col("chunks") - 1)
+        ).otherwise(F.array(_chunk_of("chunks")))
+        return self._stored(
+            lookup(hoods, layouts, "hood", spread_by="text_hash")
+            .select("hood", "text_hash", "weight", "chunks", F.explode(own_chunks).alias("low"))
+            .withColumn("high", F.col("low"))
+        )
 
-def _links(
-    corpus: DataFrame,
-    members: DataFrame,
-    similarity: Similarity,
-    tile_shingles: int,
-    every_link: bool,
-) -> DataFrame:
-    """Verified (``left``, ``right``, ``jaccard``) links between the digests of different texts.
+    def _seats_across_chunks(self, crowded: DataFrame) -> DataFrame:
+        """Seats at which any two texts of a hood meet, unless both belong to its largest group."""
+        sizes = crowded.groupBy("hood", "group").agg(F.sum("weight").alias("weight"))
+        layouts = sizes.groupBy("hood").agg(
+            F.max(F.struct("weight", "group"))["group"].alias("largest"),
+            F.ceil(F.max("weight") * 2 / self.tile_shingles).alias("inner"),
+            F.ceil((F.sum("weight") - F.max("weight")) * 2 / self.tile_shingles).alias("outer"),
+        )
+        inside, outer = F.col("group") == F.col("largest"), F.col("outer")
+        chunk = F.when(inside, outer + _chunk_of("inner")).otherwise(_chunk_of("outer"))
+        partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
+        ends = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
+        return materialize(
+            lookup(crowded, self._stored(layouts.where(outer > 0)), "hood", spread_by="text_hash")
+            .withColumn("chunk", chunk)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .select("hood", "text_hash", *ends)
+        )
 
-    A hood too large for a tile is cut into chunks that all hold its first text. What the chunks
-    connect is not compared again, so a crowd of near copies costs time in proportion to its size.
-    """
-    shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
-    hoods = _neighbourhoods(corpus, shingles, similarity, tile_shingles // _TEXTS_PER_TILE)
-    layouts = hoods.groupBy("hood").agg(
-        F.count("*").alias("texts"),
-        F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*") - 1).alias("chunks"),
-        F.min("text_hash").alias("anchor"),
-    )
-    own_chunks = F.when(
-        F.col("text_hash") == F.col("anchor"), F.sequence(F.lit(0), F.col("chunks") - 1)
-    ).otherwise(F.array(_chunk_of("chunks")))
-    seats = materialize(
-        lookup(hoods, materialize(layouts.where(F.col("texts") > 1)), "hood", spread_by="text_hash")
-        .select("hood", "text_hash", "weight", "chunks", F.explode(own_chunks).alias("low"))
-        .withColumn("high", F.col("low"))
-    )
-    hashed = corpus.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    candidates = materialize(
-        lookup(hashed, seats.select("text_hash"), "text_hash", "left_semi", spread_by="doc_id")
-        .select("text_hash", "text", F.md5("text").alias("digest"))
-        .dropDuplicates(["digest"])
-    ).withColumn("group", F.col("digest"))
-    links = _compare_tiles(seats.drop("weight", "chunks"), candidates, similarity, every_link)
-
-    crowded = seats.where(F.col("chunks") > 1).select("hood", "text_hash", "weight")
-    if crowded.isEmpty():
-        return links
-    if not every_link:
-        candidates = follow(candidates, "group", components(links), "digest")
-    grouped = materialize(crowded.distinct().join(candidates.drop("text", "digest"), "text_hash"))
-    seats = _seats_across_chunks(grouped, tile_shingles)
-    return links.unionByName(_compare_tiles(seats, candidates, similarity, every_link))
-
-
-def _corpus(documents: DataFrame, key: str, text: str) -> DataFrame:
+    def _compare(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Bring each candidate's text to its seats, and verify the links within each tile."""
+        similarity, every_link = self.similarity, self.every_link
+
+        def compare(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("digest")
+            sets = similarity.shingle_sets(tile["text"])
+            groups = tile["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+            links = list(similarity.links(sets, None if every_link else groups))
+            ones, others, scores = np.array(links).reshape(-1, 3).T
+            left, right = (tile["digest"].take(rows.astype(np.int64)) for rows in (ones, others))
+            return pa.table({"left": left, "right": right, "jaccard": scores})
+
+        seats = seats.select(*_TILE, "text_hash")
+        return materialize(
+            lookup(candidates, seats, "text_hash", spread_by="digest")
+            .select(*_TILE, "digest", "group", "text")
+            .groupBy(*_TILE)
+            .applyInArrow(compare, "left string, right string, jaccard double")
+        )
+
+    def links(self) -> DataFrame:
+        """Verified (``left``, ``right``, ``jaccard``) links between the digests of different texts.
+
+        A hood too large for a tile is first compared chunk by chunk. What that connects is not
+        compared again, so a crowd of near copies costs time in proportion to its size.
+        """
+        seats = self._seats_in_chunks(self._hoods())
+        hashed = self.corpus.withColumn("text_hash", F.xxhash64("text"))
+        candidates = self._stored(
+            lookup(hashed, seats.select("text_hash"), "text_hash", "left_semi", spread_by="doc_id")
+            .select("text_hash", "text", F.md5("text").alias("digest"))
+            .dropDuplicates(["digest"])
+        ).withColumn("group", F.col("digest"))
+        links = self._compare(seats, candidates)
+
+        crowded = seats.where(F.col("chunks") > 1).select("hood", "text_hash", "weight")
+        if crowded.isEmpty():
+            return links
+        if not self.every_link:
+            candidates = follow(candidates, "group", components(links), "digest")
+        grouped = crowded.distinct().join(candidates.select("text_hash", "group"), "text_hash")
+        seats = self._seats_across_chunks(self._stored(grouped))
+        return links.unionByName(self._compare(seats, candidates))
+
+
+def _members_and_links(
+    documents: DataFrame, key: str, text: str, similarity: Similarity, **options
+) -> tuple[DataFrame, DataFrame]:
     prepare(documents.sparkSession)
-    return documents.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    corpus = documents.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
+    members = _members(corpus, similarity)
+    shingles = members.agg(F.sum("n_shingles")).first()[0] or 1
+    buckets = math.ceil(shingles / _SHINGLES_PER_BUCKET)
+    return members, _Join(corpus, buckets, similarity, **options).links()
 
 
 def group_near_duplicates(
@@ -245,21 +256,18 @@ def group_near_duplicates(
     apart even if their ids are equal or null; a null id names a group only if it has no other.
     Other columns are ignored, and an empty table gives no rows.
     """
-    corpus = _corpus(documents, key, text)
-    members = _members(corpus, similarity)
-    parents = components(_links(corpus, members, similarity, tile_shingles, every_link=False))
+    members, links = _members_and_links(
+        documents, key, text, similarity, tile_shingles=tile_shingles, every_link=False
+    )
     own_group = F.when(F.col("n_shingles") > 0, F.col("digest"))
     alone = members.withColumn("group", F.coalesce(own_group, F.col("row").cast("string")))
-    grouped = follow(alone, "group", parents, "row")
+    grouped = follow(alone, "group", components(links), "row")
     groups = grouped.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "row")).alias("first"),
         F.count("*").alias("size"),
     )
-    groups = materialize(
-        groups.where(F.col("size") > 1).select(
-            "group", "size", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first")
-        )
-    )
+    first = F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first")
+    groups = materialize(groups.where(F.col("size") > 1).select("group", "size", *first))
     return lookup(grouped, groups, "group", "left", spread_by="row").select(
         "doc_id",
         "n_shingles",
@@ -283,10 +291,10 @@ def similar_pairs(
     Links are (``left``, ``right``, ``jaccard``) with the smaller digest on the left. Membership is
     (``doc_id``, ``digest``, ``n_shingles``). Odd rows count as in :func:`group_near_duplicates`.
     """
-    corpus = _corpus(documents, key, text)
-    members = _members(corpus, similarity)
+    members, links = _members_and_links(
+        documents, key, text, similarity, tile_shingles=tile_shingles, every_link=True
+    )
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    links = _links(corpus, members, similarity, tile_shingles, every_link=True)
     return links.select(*ends, "jaccard").distinct(), members.drop("row")
 
 

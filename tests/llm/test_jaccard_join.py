@@ -107,13 +107,13 @@ def test_the_query_matches_its_sql(spark, small_dir, tmp_path):
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    base, seat_counts, compare = prose(Random(1), 120), [], jaccard_join._compare_tiles
+    base, seat_counts, compare = prose(Random(1), 120), [], jaccard_join._Join._compare
 
-    def count_seats(seats, *rest):
+    def count_seats(join, seats, candidates):
         seat_counts.append(seats.count())
-        return compare(seats, *rest)
+        return compare(join, seats, candidates)
 
-    monkeypatch.setattr(jaccard_join, "_compare_tiles", count_seats)
+    monkeypatch.setattr(jaccard_join._Join, "_compare", count_seats)
     rows = documents(spark, [(number, f"{base} copy{number}") for number in range(2000)])
     groups = jaccard_join.group_near_duplicates(rows, tile_shingles=10_000)
     assert groups.select("component_id", "component_size").distinct().collect() == [(0, 2000)]
