@@ -46,7 +46,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         stream = file_system.create(location)
         stream.write(_library_archive())
         stream.close()
-        spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
+        spark.sparkContext.addPyFile(folders.qualified(spark, path))
         _supplied_contexts.add(spark.sparkContext)
     return spark
 

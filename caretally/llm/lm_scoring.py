@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from caretally.llm import frames
 from caretally.llm.arrays import Ragged
 from caretally.llm.attention import AttentionModel, Shape, Trainer
+from caretally.llm.ranges import MAX_SHARDS
 from caretally.llm.subwords import Subwords
 from caretally.llm.unigrams import FREQUENT_WORDS, Unigrams
 from caretally.sources.scratch import materialize
@@ -62,7 +63,8 @@ def train_model(
     """
     counting = encoded.select("ids").mapInArrow(partial(_count_ids, subwords), frames.VECTOR_ROWS)
     counts = frames.summed_vector(counting, subwords.size)
-    model, shards = AttentionModel.untrained(counts, shape), math.ceil(counts.sum() / shard_tokens)
+    model = AttentionModel.untrained(counts, shape)
+    shards = min(math.ceil(counts.sum() / shard_tokens), MAX_SHARDS)
     draw = F.xxhash64("doc_id", "ids")
     rows = encoded.select("ids", F.length("ids").alias("bytes"), draw.alias("draw"))
     done, together = 0, 1
