@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from caretally.model import DIMENSIONS, FACT, Table
 from caretally.operators import dashboard
@@ -91,10 +92,13 @@ class WarehouseDashboard(LiveDashboard):
         )
         self._warehouse = warehouse
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Catch up first, in case a loader was stopped before it could announce its load."""
         with scratch.scope(self.spark):
             self.refresh()
+        return super()._start(stream, **trigger)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply(self, batch: DataFrame, number: int) -> None:
