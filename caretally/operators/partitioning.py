@@ -58,7 +58,8 @@ class MonthSpread:
         tasks, share = max(math.ceil(total / task_rows), 2), F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
         task = F.coalesce((start + size * share).cast("int"), F.hash(draw))
         slot = F.pmod(task, tasks) + tasks * F.pmod(draw, 2**31 // tasks).cast("int")
-        return rows.withColumn(SLOT, slot).repartitionById(tasks, SLOT)
+        # If it could be null, a join would add a filter that spells the whole expression again.
+        return rows.withColumn(SLOT, F.coalesce(slot, F.lit(0))).repartitionById(tasks, SLOT)
 
     def of_companions(self, rows: DataFrame, draw: Column, month_bits: str) -> DataFrame:
         """Each row once in every slot that gets rows of its draw and of one of its months."""

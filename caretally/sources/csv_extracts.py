@@ -90,17 +90,16 @@ def _parsed(lines: DataFrame, text: Column, dialect: Dialect, *kept: Column | st
     readings = csv_line.plainly_quoted_fields(line, width), csv_line.escaped_fields(line, width)
     contents = {name: csv_line.unescape(F.get(fields, n)) for n, name in enumerate(RAW_FIELDS)}
     values = {name: csv_line.value_of(F.col(name), dialect.null_tokens) for name in RAW_FIELDS}
-    # Coming from a generator, the column stops a filter on it from copying the whole parse. As that
+    # Coming from a generator, the fields stop a filter on them from copying the parse. As that
     # refers to every column, Spark also starts a new method there, which the JVM can still compile.
-    everything = F.concat(*kept, *RAW_FIELDS)
-    broken = F.explode(F.array(F.when(F.col(LINE).isNull(), everything).otherwise(F.col(BROKEN))))
+    everything = F.struct(*RAW_FIELDS, BROKEN, F.greatest(*kept).alias("_unused"))
     return (
         lines.select(*kept, text.alias("_line"))
         .withColumn("_fields", F.coalesce(*readings))
         .withColumns(contents)
         .withColumns({**values, BROKEN: F.when(fields.isNull(), line)})
-        .drop("_line", "_fields")
-        .withColumn(BROKEN, broken)
+        .select(*kept, F.inline(F.array(everything)))
+        .drop("_unused")
     )
 
 

@@ -37,7 +37,9 @@ def longest_method(spark, explain):
     def size_in(result):
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             code = explain(result, "codegen")
-        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+        sizes = list(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", code)))
+        assert min(sizes) > 0, "Some code does not compile at all"
+        return max(sizes)
 
     return size_in
 
