@@ -22,7 +22,7 @@ from caretally.llm.arrays import Ragged
 from caretally.llm.attention import AttentionModel, Shape, Trainer
 from caretally.llm.ranges import MAX_SHARDS
 from caretally.llm.subwords import Subwords
-from caretally.llm.unigrams import FREQUENT_WORDS, Unigrams
+from caretally.llm.unigrams import FREQUENT_ONE_IN, Unigrams
 from caretally.sources.scratch import materialize
 
 SHARD_TOKENS = 1 << 22
@@ -107,7 +107,7 @@ def score_documents(
     key: str = "doc_id",
     text: str = "text",
     shard_tokens: int = SHARD_TOKENS,
-    frequent_words: int = FREQUENT_WORDS,
+    frequent_one_in: int = FREQUENT_ONE_IN,
 ) -> DataFrame:
     """Train on all documents that are not held out, and score every document.
 
@@ -126,7 +126,7 @@ def score_documents(
         held_out.eqNullSafe(True).alias("held_out"),
         frames.text_of(text).alias("text"),
     )
-    unigrams = Unigrams.count(rows.where(~F.col("held_out")), "text", frequent_words)
+    unigrams = Unigrams.count(rows.where(~F.col("held_out")), "text", frequent_one_in)
     encoded = materialize(
         rows.select(
             "doc_id",

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from caretally.llm import texts
 from caretally.llm.arrays import Ragged, factorize, find
 from caretally.llm.frames import arrow_function, prepare, slices, struct_of, text_of
-from caretally.llm.frequent import among_most_frequent
 from caretally.sources.scratch import materialize
 
-FREQUENT_WORDS = 1 << 20
+# A word is frequent if it is at least one token in so many. There cannot be more such words.
+FREQUENT_ONE_IN = 1 << 22
 
 _END = 0
 _WORDS_PER_COUNT = 1 << 22
@@ -60,7 +60,7 @@ class Unigrams:
     distinct: int
 
     @classmethod
-    def count(cls, documents: DataFrame, text="text", frequent_words=FREQUENT_WORDS) -> Unigrams:
+    def count(cls, documents: DataFrame, text="text", one_in=FREQUENT_ONE_IN) -> Unigrams:
         spark = prepare(documents.sparkSession)
         counts = materialize(
             documents.select(text_of(text).alias("text"))
@@ -69,7 +69,7 @@ class Unigrams:
             .agg(F.sum("count").alias("count"))
         )
         distinct, tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        is_frequent = among_most_frequent(counts, "word", frequent_words, group=F.lit(0))
+        is_frequent = F.col("count") >= tokens / one_in
         frequent = counts.where(is_frequent).toArrow().sort_by("word")
         shared = spark.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
         return cls(shared, counts.where(~is_frequent), tokens, distinct)

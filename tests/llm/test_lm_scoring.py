@@ -99,7 +99,7 @@ def test_rare_words_are_joined_exactly(spark, tmp_path):
     texts = [*corpus.ODD_TEXTS * 3, *[corpus.prose(random, 200) for _ in range(30)]]
     folder = corpus.write_documents(tmp_path, texts)
     rows = queries.read_corpus_table(spark, folder, "documents")
-    scored = score(rows, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, frequent_words=20)
+    scored = score(rows, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, frequent_one_in=99)
     corpus.assert_has_sql_columns(scored, "unigram_scores", folder)
 
 
