@@ -29,6 +29,7 @@ class Shape:
     """The size of a model.
 
     Attributes:
+        width: The size of an embedding, an even number.
         overlap: The tokens at the start of a scoring window that only serve as context.
         embeddings: The most frequent tokens get half of these; the rest share the other half.
     """
@@ -46,8 +47,8 @@ class Shape:
             "position": (self.window, self.width),
             "match": (self.width, self.width),
             "value": (self.width, self.width),
-            "output": (self.classes, self.width),
-            "bias": (self.classes, 1),
+            "output": (self.width, self.classes),
+            "bias": (1, self.classes),
         }
 
     def split(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -134,7 +135,7 @@ class AttentionModel:
 
         size = sum(map(math.prod, shape.matrices.values()))
         weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-        shape.split(weights)["bias"][:, 0] = np.log(class_counts / counts.sum() + 1e-12)
+        shape.split(weights)["bias"][:] = np.log(class_counts / counts.sum() + 1e-12)
         embedding_of = np.where(rank < half, rank, half + rank % half)
         log_share = np.log(counts / class_counts[class_of]).astype(np.float32)
         return cls(shape, weights, embedding_of, class_of, log_share)
@@ -152,44 +153,44 @@ class AttentionModel:
         queries = (stream.reshape(-1, width) @ weights["match"]).reshape(stream.shape)
         attention = _exponentiate(queries @ stream.transpose(0, 2, 1))
         attention *= self._causal_mask
-        attention /= _row_sums(attention)
+        attention *= 1 / _row_sums(attention)
         context = (attention @ stream).reshape(-1, width)
         hidden = context @ weights["value"]
         hidden += stream.reshape(-1, width)
-        logits = weights["output"] @ hidden.T
+        logits = hidden @ weights["output"]
         logits += weights["bias"]
         return stream, queries, attention, context, hidden, _exponentiate(logits)
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
-        positions = windows.targets.size
-        return self.class_of[windows.targets].ravel() * positions + np.arange(positions)
+        first_cells = np.arange(windows.targets.size) * self.shape.classes
+        return first_cells + self.class_of.take(windows.targets).ravel()
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, or 0 where it does not count."""
-        odds = self._forward(self.embedding_of[windows.inputs])[-1]
-        of_class = np.log(odds.take(self._target_cells(windows)) / odds.sum(axis=0))
-        logs = of_class.reshape(windows.targets.shape) + self.log_share[windows.targets]
+        odds = self._forward(self.embedding_of.take(windows.inputs))[-1]
+        of_class = np.log(odds.take(self._target_cells(windows)) / _row_sums(odds)[:, 0])
+        logs = of_class.reshape(windows.targets.shape) + self.log_share.take(windows.targets)
         return logs * windows.counted
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the counted targets."""
-        rows, width = self.embedding_of[windows.inputs], self.shape.width
+        rows, width = self.embedding_of.take(windows.inputs), self.shape.width
         stream, queries, attention, context, hidden, d_logits = self._forward(rows)
         gradient = np.zeros_like(self.weights)
         weights, d = self.shape.split(self.weights), self.shape.split(gradient)
 
         shares = windows.counted.ravel().astype(gradient.dtype)
         shares /= shares.sum()
-        d_logits *= shares / d_logits.sum(axis=0)
+        d_logits *= shares[:, None] / _row_sums(d_logits)
         d_logits.reshape(-1)[self._target_cells(windows)] -= shares
-        d["output"][:], d["bias"][:, 0] = d_logits @ hidden, d_logits.sum(axis=1)
-        d_hidden = d_logits.T @ weights["output"]
+        d["output"][:], d["bias"][:] = hidden.T @ d_logits, np.ones_like(shares) @ d_logits
+        d_hidden = d_logits @ weights["output"].T
         d["value"][:] = context.T @ d_hidden
         d_context = (d_hidden @ weights["value"].T).reshape(stream.shape)
 
         d_scores = d_context @ stream.transpose(0, 2, 1)
+        d_scores -= _row_sums(d_context * context.reshape(stream.shape))
         d_scores *= attention
-        d_scores -= attention * _row_sums(d_scores)
         d_queries = (d_scores @ stream).reshape(-1, width)
         d["match"][:] = stream.reshape(-1, width).T @ d_queries
 
@@ -197,8 +198,11 @@ class AttentionModel:
         d_stream += attention.transpose(0, 2, 1) @ d_context
         d_stream += d_scores.transpose(0, 2, 1) @ queries
         d["position"][:] = d_stream.sum(axis=0)
-        for column, amounts in enumerate(d_stream.reshape(-1, width).T):
-            d["token"][:, column] = np.bincount(rows.ravel(), amounts, self.shape.embeddings)
+        # Seen as complex numbers, two columns are scattered for the price of one.
+        pair = np.result_type(gradient, 1j)
+        columns = d["token"].view(pair).T, d_stream.reshape(-1, width).view(pair).T
+        for totals, amounts in zip(*columns):
+            np.add.at(totals, rows.ravel(), amounts)
         return gradient
 
     def log10_probabilities(self, documents: Ragged) -> np.ndarray:

@@ -42,7 +42,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def cut_pieces(texts: Ragged) -> Ragged:
-    """Cut before white space that follows a word, and between an ASCII letter and a stop."""
+    """Cut before white space that follows a word, and between an ASCII letter and a stop.
+
+    A lone line feed before an ASCII letter is a piece by itself.
+    """
     data = texts.values
     cut = np.zeros(len(data) + 1, bool)
     letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
@@ -52,6 +55,7 @@ def cut_pieces(texts: Ragged) -> Ragged:
     cut[doubtful] = ~_SPACE_LEADS[data[doubtful - 2]]
     after_letter = np.flatnonzero(letter[:-1] & ~(letter | space)[1:]) + 1
     cut[after_letter] = _STOPS[data[after_letter]]
+    cut[1:-1] |= cut[:-2] & (data[:-1] == 0x0A) & letter[1:]
     cut[texts.offsets] = True
     return Ragged(data, np.flatnonzero(cut))
 

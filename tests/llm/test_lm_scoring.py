@@ -46,7 +46,7 @@ def next_token_log(model, context, token):
     stream = weights["token"][model.embedding_of[context]] + weights["position"][: len(context)]
     heed = np.exp(stream @ (stream[-1] @ weights["match"]))
     hidden = stream[-1] + heed / heed.sum() @ stream @ weights["value"]
-    odds = np.exp(weights["output"] @ hidden + weights["bias"][:, 0])
+    odds = np.exp(hidden @ weights["output"] + weights["bias"][0])
     return np.log(odds[model.class_of[token]] / odds.sum()) + model.log_share[token]
 
 
