@@ -18,6 +18,8 @@ BROADCAST_BYTES = 64 << 20
 
 _ONE_TASK_BYTES = 1 << 20
 _FIELD_OVERHEAD = 16
+# What a row costs the hash table that is built from it.
+_ROW_OVERHEAD = 48
 _SIZES_REMEMBERED = 256
 
 
@@ -59,8 +61,8 @@ class _Contents:
 @lru_cache(maxsize=_SIZES_REMEMBERED)
 def _measured_bytes(contents: _Contents) -> int:
     rows = in_one_task_if_tiny(contents.rows)
-    sizes = rows.agg(*[F.sum(_field_bytes(field)) for field in rows.schema]).first()
-    return sum(size or 0 for size in sizes)
+    count, *sizes = rows.agg(F.count("*"), *map(F.sum, map(_field_bytes, rows.schema))).first()
+    return count * _ROW_OVERHEAD + sum(size or 0 for size in sizes)
 
 
 def fits_broadcast(members: DataFrame) -> bool:
