@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.parallel import task_count
@@ -41,11 +41,17 @@ class MonthSpread:
     """
 
     sizes: Mapping[int, int]
+    task_rows: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, sizes: Mapping[int, int]) -> MonthSpread:
+        """Fix the tasks once, so that all sides are dealt alike even if executors come and go."""
+        even_share = math.ceil(sum(sizes.values()) / task_count(spark))
+        return cls(sizes, min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
 
     def of_rows(self, rows: DataFrame, draw: Column) -> DataFrame:
         """The rows, each in the task of its ``SLOT``. Those of other months go anywhere."""
-        total, at_once = sum(self.sizes.values()), task_count(rows.sparkSession)
-        task_rows = min(max(math.ceil(total / at_once), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+        total, task_rows = sum(self.sizes.values()), self.task_rows
         # Large months come first, where the search for a row's month finds them soonest.
         months = sorted(self.sizes, key=self.sizes.get, reverse=True)
         sizes = [self.sizes[month] / task_rows for month in months]

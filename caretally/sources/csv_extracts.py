@@ -162,8 +162,7 @@ class _Scan:
         counted = (F.col("_last") - F.col("_seq")).between(0, F.col("_size") - 1)
         changed = F.raise_error(F.concat("_path", F.lit(" changed while it was being read")))
         line = F.when(counted, F.col("_seq") + F.col("_shift")).otherwise(changed)
-        # One row for each split is less than the list of splits that Spark itself holds.
-        shifted = self._lines.select("*", split).join(F.broadcast(offsets), "_split", "left")
+        shifted = lookup(self._lines.select("*", split), offsets, "_split", spread_by="_seq")
         return shifted.withColumn(LINE, line)
 
     def parsed(self, dialect: Dialect, load_order: Sequence[int] | None = None) -> DataFrame:

@@ -221,4 +221,4 @@ class Warehouse:
         rows = star[FACT].withColumns({FILE: unknown, LINE: unknown})
         # The reading task separates copies of a fact, and is the same if that task is run again.
         draw = F.xxhash64(FACT.id, F.spark_partition_id())
-        self.commit_facts(MonthSpread(months).of_rows(rows, draw), commit)
+        self.commit_facts(MonthSpread.of(self.spark, months).of_rows(rows, draw), commit)

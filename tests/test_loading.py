@@ -1,5 +1,6 @@
 """Loads that are refused, interrupted, repeated or read while they run."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -86,6 +87,14 @@ def test_tasks_that_fail_halfway_and_are_retried_change_nothing(warehouse, extra
     assert_same_contents(warehouse, loaded_at_once)
 
 
+def test_no_fact_is_lost_if_executors_come_and_go(warehouse, extract, loaded_at_once, monkeypatch):
+    cores = count(3)
+    monkeypatch.setattr("caretally.operators.partitioning._MIN_TASK_ROWS", 1)
+    monkeypatch.setattr("caretally.operators.partitioning.task_count", lambda _: next(cores))
+    load(warehouse, extract)
+    assert_same_contents(warehouse, loaded_at_once)
+
+
 def test_a_receipt_accounts_for_every_row_of_each_file(spark, warehouse):
     rows = [extract_row(1, 2), extract_row(1, 9, quantidade="?"), extract_row(4, 3, ano_mes=None)]
     receipt = load(warehouse, frame(spark, EXTRACT, rows)).drop("checksum")
