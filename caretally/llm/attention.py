@@ -4,6 +4,9 @@ One masked attention head mixes the token and position embeddings of a window in
 stream. The output is factored by class (Goodman, 2001): the network predicts the next token's
 frequency class, and the corpus counts give the token's share of that class. That is a proper
 distribution over the whole vocabulary at the price of a softmax over a few classes.
+
+Activations have a row for each feature and a column for each token, because NumPy is slow on short
+rows. A last row of ones lets the matrix products add the biases and sum the odds as well.
 """
 
 from __future__ import annotations
@@ -12,14 +15,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from caretally.llm.arrays import Ragged, spans
 
-_TOKENS_PER_BATCH = 4096
+# Few enough for BLAS to multiply without packing. Rows of a power of two would clash in the cache.
+_TOKENS_PER_BATCH = 3440
 # Scores are clipped to this size, which is cheaper than subtracting each row's largest.
 _SCORE_LIMIT = 40
+# Read as an integer, the bits of a float are about its logarithm: these for 1, and so many a nat.
+_BITS_OF_ONE, _BITS_PER_NAT = 127 << 23, (1 << 23) / math.log(2)
 # Without this decay, attention settles on single positions early and gets no gradient after that.
 _MATCH_DECAY = 2.0
 
@@ -94,22 +101,27 @@ def cut_windows(
         yield Windows(owners[rows], inputs, targets, counted)
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """Within 6% of the exponential, by writing the bits of the result (Schraudolph, 1999).
+def _exponentiate(bits: np.ndarray) -> np.ndarray:
+    """Within 6% of the exponential of scores that are scaled to its bits (Schraudolph, 1999).
 
     It is five times as fast, and odds that are divided by their sum still add up to exactly 1.
     """
-    scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
-    scores *= (1 << 23) / math.log(2)
-    scores += 127 << 23
-    return scores.astype(np.int32).view(np.float32)
+    low, high = (_BITS_OF_ONE + sign * _SCORE_LIMIT * _BITS_PER_NAT for sign in (-1, 1))
+    if bits.min() < low or bits.max() > high:
+        bits.clip(low, high, out=bits)
+    return bits.astype(np.int32).view(np.float32)
+
 
+class _Pass(NamedTuple):
+    """The activations of a batch. ``attention`` is by window, key and query, not yet normalised."""
 
-def _row_sums(matrices: np.ndarray) -> np.ndarray:
-    """The sum of each row, as a column. For short rows, a product is faster than ``sum``."""
-    width = matrices.shape[-1]
-    sums = matrices.reshape(-1, width) @ np.ones(width, matrices.dtype)
-    return sums.reshape(*matrices.shape[:-1], 1)
+    stream: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attention_scale: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -142,65 +154,94 @@ class AttentionModel:
 
     @cached_property
     def _causal_mask(self) -> np.ndarray:
-        return np.tri(self.shape.window, dtype=self.weights.dtype)
+        return np.triu(np.ones((self.shape.window,) * 2, self.weights.dtype))
+
+    def _by_window(self, activations: np.ndarray) -> np.ndarray:
+        """A view by window, feature and position."""
+        return activations.reshape(len(activations), -1, self.shape.window).swapaxes(0, 1)
+
+    def _by_token(self, activations: np.ndarray) -> np.ndarray:
+        """A copy by window, position and feature. BLAS transposes faster than NumPy does."""
+        turned = activations.T @ np.eye(len(activations), dtype=activations.dtype)
+        return turned.reshape(-1, self.shape.window, len(activations))
 
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations of windows of embedding rows, ending in class odds by position."""
+    def _mixed(self, activations: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+        """The columns of each window, multiplied by that window's matrix."""
+        mixed = np.empty_like(activations)
+        np.matmul(self._by_window(activations), mixing, out=self._by_window(mixed))
+        return mixed
+
+    def _forward(self, rows: np.ndarray) -> _Pass:
+        """From windows of embedding rows to the odds of each class at each token."""
         weights, width = self.shape.split(self.weights), self.shape.width
-        stream = weights["token"].take(rows, axis=0)
-        stream += weights["position"]
+        embedded = weights["token"].take(rows, axis=0)
+        embedded += weights["position"]
+        stream, queries, hidden = np.empty((3, width + 1, rows.size), embedded.dtype)
+        stream[:-1] = embedded.reshape(-1, width).T
+        stream[-1], queries[-1], hidden[-1] = 1, _BITS_OF_ONE, 1
+
         # With one head, the query and key projections are a single matrix.
-        queries = (stream.reshape(-1, width) @ weights["match"]).reshape(stream.shape)
-        attention = _exponentiate(queries @ stream.transpose(0, 2, 1))
+        np.matmul(_BITS_PER_NAT * weights["match"].T, stream[:-1], out=queries[:-1])
+        attention = _exponentiate(self._by_window(stream).mT @ self._by_window(queries))
         attention *= self._causal_mask
-        attention *= 1 / _row_sums(attention)
-        context = (attention @ stream).reshape(-1, width)
-        hidden = context @ weights["value"]
-        hidden += stream.reshape(-1, width)
-        logits = hidden @ weights["output"]
-        logits += weights["bias"]
-        return stream, queries, attention, context, hidden, _exponentiate(logits)
+        sums = self._mixed(stream, attention)
+        context, scale = sums[:-1], 1 / sums[-1]
+        context *= scale
+
+        np.matmul(weights["value"].T, context, out=hidden[:-1])
+        hidden[:-1] += stream[:-1]
+        output = _BITS_PER_NAT * np.concatenate([weights["output"], weights["bias"]])
+        output[-1] += _BITS_OF_ONE
+        odds = _exponentiate(output.T @ hidden)
+        return _Pass(stream, queries[:-1], attention, scale, context, hidden, odds)
 
     def _target_cells(self, windows: Windows) -> np.ndarray:
-        first_cells = np.arange(windows.targets.size) * self.shape.classes
-        return first_cells + self.class_of.take(windows.targets).ravel()
+        tokens = windows.targets.size
+        return self.class_of.take(windows.targets).ravel() * tokens + np.arange(tokens)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability, or 0 where it does not count."""
-        odds = self._forward(self.embedding_of.take(windows.inputs))[-1]
-        of_class = np.log(odds.take(self._target_cells(windows)) / _row_sums(odds)[:, 0])
+        odds = self._forward(self.embedding_of.take(windows.inputs)).odds
+        of_class = np.log(odds.take(self._target_cells(windows)) / odds.sum(axis=0))
         logs = of_class.reshape(windows.targets.shape) + self.log_share.take(windows.targets)
         return logs * windows.counted
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the counted targets."""
-        rows, width = self.embedding_of.take(windows.inputs), self.shape.width
-        stream, queries, attention, context, hidden, d_logits = self._forward(rows)
+        rows = self.embedding_of.take(windows.inputs)
+        stream, queries, attention, attention_scale, context, hidden, odds = self._forward(rows)
         gradient = np.zeros_like(self.weights)
         weights, d = self.shape.split(self.weights), self.shape.split(gradient)
 
-        shares = windows.counted.ravel().astype(gradient.dtype)
-        shares /= shares.sum()
-        d_logits *= shares[:, None] / _row_sums(d_logits)
-        d_logits.reshape(-1)[self._target_cells(windows)] -= shares
-        d["output"][:], d["bias"][:] = hidden.T @ d_logits, np.ones_like(shares) @ d_logits
-        d_hidden = d_logits @ weights["output"].T
-        d["value"][:] = context.T @ d_hidden
-        d_context = (d_hidden @ weights["value"].T).reshape(stream.shape)
-
-        d_scores = d_context @ stream.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * context.reshape(stream.shape))
+        # The odds become the gradient of the logits but for a factor, which narrower arrays take.
+        all_odds = odds.sum(axis=0)
+        odds.reshape(-1)[self._target_cells(windows)] -= all_odds
+        factor = windows.counted.ravel() / (all_odds * int(np.count_nonzero(windows.counted)))
+        hidden *= factor
+        d["output"][:], d["bias"][:] = np.split(hidden @ odds.T, [-1])
+        d_hidden = weights["output"] @ odds
+        d_hidden *= factor
+        d["value"][:] = context @ d_hidden.T
+
+        d_sums = np.empty_like(stream)
+        np.matmul(weights["value"], d_hidden, out=d_sums[:-1])
+        d_sums[-1] = -np.einsum("ft,ft->t", d_sums[:-1], context)
+        d_sums *= attention_scale
+        d_scores = self._by_window(stream).mT @ self._by_window(d_sums)
         d_scores *= attention
-        d_queries = (d_scores @ stream).reshape(-1, width)
-        d["match"][:] = stream.reshape(-1, width).T @ d_queries
-
-        d_stream = (d_hidden + d_queries @ weights["match"].T).reshape(stream.shape)
-        d_stream += attention.transpose(0, 2, 1) @ d_context
-        d_stream += d_scores.transpose(0, 2, 1) @ queries
+        d_queries = self._mixed(stream[:-1], d_scores)
+        d["match"][:] = stream[:-1] @ d_queries.T
+
+        direct = weights["match"] @ d_queries
+        direct += d_hidden
+        d_stream = d_scores @ self._by_token(queries)
+        d_stream *= 1 / _BITS_PER_NAT
+        d_stream += attention @ self._by_token(d_sums[:-1])
+        d_stream += self._by_token(direct)
         d["position"][:] = d_stream.sum(axis=0)
         # Seen as complex numbers, two columns are scattered for the price of one.
         pair = np.result_type(gradient, 1j)
-        columns = d["token"].view(pair).T, d_stream.reshape(-1, width).view(pair).T
+        columns = d["token"].view(pair).T, d_stream.reshape(rows.size, -1).view(pair).T
         for totals, amounts in zip(*columns):
             np.add.at(totals, rows.ravel(), amounts)
         return gradient
@@ -221,6 +262,7 @@ class Trainer:
     def __init__(self, model: AttentionModel, rate: float, expected_tokens: float):
         self.model = replace(model, weights=model.weights.copy())
         self._rate, self._expected_steps = rate, expected_tokens / _TOKENS_PER_BATCH
+        # Decaying sums: 10 and 100 times the moments, factors that cancel in a step.
         self._mean, self._square = np.zeros((2, len(model.weights)), np.float32)
         self._steps, self._random = 0, np.random.default_rng(0)
 
@@ -230,10 +272,17 @@ class Trainer:
         for windows in cut_windows(documents, self.model.shape.window, 0, self._random):
             rate = self._rate * max(1 - self._steps / self._expected_steps, 0.1)
             # The small constant keeps the moments of unused embeddings from becoming denormal.
-            gradient = self.model.gradient(windows) + np.float32(1e-15)
+            gradient = self.model.gradient(windows)
+            gradient += 1e-15
             self._steps += 1
-            self._mean += 0.1 * (gradient - self._mean)
-            self._square += 0.01 * (gradient * gradient - self._square)
+            self._mean *= 0.9
+            self._mean += gradient
+            self._square *= 0.99
+            self._square += np.square(gradient, out=gradient)
             rate *= math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-            weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
+            step = np.sqrt(self._square, out=gradient)
+            step += 1e-6
+            np.divide(self._mean, step, out=step)
+            step *= rate
+            weights -= step
             match *= 1 - rate * _MATCH_DECAY

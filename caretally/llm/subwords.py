@@ -7,15 +7,16 @@ job go to the tokenizer; the ids of all others are copied.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -60,6 +61,11 @@ def cut_pieces(texts: Ragged) -> Ragged:
     return Ragged(data, np.flatnonzero(cut))
 
 
+def _stacked(above: Ragged, below: Ragged) -> Ragged:
+    offsets = np.append(above.offsets, above.offsets[-1] + below.offsets[1:])
+    return Ragged(np.append(above.values, below.values), offsets)
+
+
 class PieceCache:
     """Encodes texts by pieces, each known by a 128-bit hash. A full cache starts anew."""
 
@@ -78,10 +84,7 @@ class PieceCache:
         self._sorted_keys = np.insert(self._sorted_keys, places, sorted_keys)
         self._entry_of_key = np.insert(self._entry_of_key, places, entries)
         self._checks = np.append(self._checks, checks)
-        self._ids = Ragged(
-            np.append(self._ids.values, ids.values.astype(self._kind)),
-            np.append(self._ids.offsets, self._ids.offsets[-1] + ids.offsets[1:]),
-        )
+        self._ids = _stacked(self._ids, ids.holding(ids.values.astype(self._kind)))
         return entries
 
     def _ids_of(self, distinct: pa.Array) -> Ragged:
@@ -109,12 +112,12 @@ class PieceCache:
         return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, texts.offsets)])
 
 
-def _rows(ids: Iterable[list[int]]) -> Ragged:
-    values, ends = array("I"), array("q", [0])
+def _rows(ids: Iterable[Iterable[int]]) -> Ragged:
+    values, ends = [], [0]
     for row in ids:
-        values.extend(row)
+        values += row
         ends.append(len(values))
-    return Ragged(np.array(values, np.uint32), np.array(ends, np.int64))
+    return Ragged(np.array(array("I", values)), np.array(array("q", ends)))
 
 
 def _encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -133,16 +136,24 @@ def _piece_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], Ragged]:
         splitter = tokenizer.pre_tokenizer
         return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-    spellings = {ord(letter): spelling(letter) for letter in _PLAIN_LETTERS}
-    spellings[ord(" ")] = spelling(" a").removesuffix(spelling("a"))
-    is_plain, tokenize = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+    known = {letter: spelling(letter) for letter in _PLAIN_LETTERS}
+    known |= {" ": spelling(" a").removesuffix(spelling("a")), "\n": "\n"}
+    spellings = Ragged.from_binary(pa.array([known.get(chr(point), "") for point in range(256)]))
+
+    def plain_ids(words: list[str]) -> Ragged:
+        letters = np.frombuffer("\n".join([*words, ""]).encode("latin-1"), np.uint8)
+        spelt = spellings.take(letters).values.tobytes().decode().split("\n")[:-1]
+        tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+        return _rows(map(id_of, tokenize(word)) for word in spelt)
 
-    def encode(piece: str) -> list[int]:
-        if is_plain(piece):
-            return [token.id for token in tokenize(piece.translate(spellings))]
-        return _encode_whole(tokenizer, piece)
+    def encode(pieces: list[str]) -> Ragged:
+        is_plain = pc.match_substring_regex(pa.array(pieces), f"^ ?[{_PLAIN_LETTERS}]+$")
+        plain, pieces = is_plain.to_numpy(False), np.array(pieces, object)
+        others = _rows(_encode_whole(tokenizer, piece) for piece in pieces[~plain])
+        ids = _stacked(others, plain_ids(pieces[plain].tolist()))
+        return ids.take(np.where(plain, len(others) + plain.cumsum(), (~plain).cumsum()) - 1)
 
-    return lambda pieces: _rows(map(encode, pieces))
+    return encode
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,10 @@ def model():
 
 @pytest.fixture
 def exact_model(model, monkeypatch):
-    monkeypatch.setattr(attention, "_exponentiate", np.exp)
+    def exponentiate(bits):
+        return np.exp((bits - attention._BITS_OF_ONE) / attention._BITS_PER_NAT)
+
+    monkeypatch.setattr(attention, "_exponentiate", exponentiate)
     return replace(model, weights=model.weights.astype(np.float64))
 
 
@@ -69,6 +72,12 @@ def test_probabilities_of_the_next_token_add_up_to_one(model):
     assert np.exp(model.log_probabilities(windows)[:, 2]).sum() == pytest.approx(1, rel=1e-5)
 
 
+def test_huge_weights_still_give_finite_scores_and_gradients(model):
+    loud, texts = replace(model, weights=100 * model.weights), closed([[3, 9, 9, 1, 11, 4, 2]])
+    assert np.isfinite(loud.log10_probabilities(texts)).all()
+    assert np.isfinite(loud.gradient(*cut_windows(texts, TINY.window, 0))).all()
+
+
 def test_the_gradient_matches_finite_differences(exact_model):
     (windows,) = cut_windows(closed([[3, 9, 9, 1, 11, 4, 2], [8]]), TINY.window, 0)
 
