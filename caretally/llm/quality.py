@@ -2,7 +2,8 @@
 
 Two histograms are compared by Jensen-Shannon distance: the classes of its characters, and its use
 of the language's most common words. Shouting, symbol soup and keyword lists stand out in one or
-the other.
+the other. A short text is too small a sample for a bin to each word, so the second histogram is
+also compared with all the common words pooled in one bin.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _PANELS = 9
 _FIELDS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean,
-    nearest_lang string, character_distance double, word_distance double
+    nearest_lang string, character_distance double, word_distance double, pooled_distance double
 """
 
 
@@ -56,13 +57,17 @@ class QualityRules:
         max_repeat_percent: The largest share of words that may lie in repeated three-word windows.
         noise_factor: A short sample diverges from its source by chance. The distance limits are
             widened by this multiple of the divergence that chance gives at the document's length.
+        pooled_noise_factor: The same for the pooled histogram. With only two bins, chance often
+            gives many times its average; it gives 20 times about once in 100,000 texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.18
     max_word_distance: float = 0.25
+    max_pooled_distance: float = 0.15
     noise_factor: float = 2.0
+    pooled_noise_factor: float = 20.0
 
 
 def jensen_shannon(shares: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -258,24 +263,24 @@ def _judge(profiles: Sequence[LanguageProfile], rules: QualityRules, column: pa.
 
     codes, distinct = factorize(texts.split_words(texts.ascii_lower(content)).hashes().values)
     nearest, least_excess = np.full(len(content), -1), np.full(len(content), np.inf)
-    distances = np.zeros((2, len(content)))
+    distances = np.zeros((3, len(content)))
     # By chance, each bin adds 1 / (8 n ln 2) to the divergence of a sample of n words.
-    noise = rules.noise_factor / (8 * math.log(2) * np.maximum(n_words, 1))
+    chance = 1 / (8 * math.log(2) * np.maximum(n_words, 1))
+    noise, pooled_noise = rules.noise_factor * chance, rules.pooled_noise_factor * chance
     for place, profile in enumerate(profiles):
         shares = list(profile.word_shares.values())
-        by_class, class_excess = _compare(
-            classes, profile.character_shares, rules.max_character_distance, noise
+        rest = max(1 - sum(shares), 0)
+        counts = _word_counts(Ragged(codes, words.offsets), distinct, list(profile.word_shares))
+        pooled = np.column_stack([n_words - counts[:, -1], counts[:, -1]])
+        found, excesses = zip(
+            _compare(classes, profile.character_shares, rules.max_character_distance, noise),
+            _compare(counts, [*shares, rest], rules.max_word_distance, noise),
+            _compare(pooled, [1 - rest, rest], rules.max_pooled_distance, pooled_noise),
         )
-        by_word, word_excess = _compare(
-            _word_counts(Ragged(codes, words.offsets), distinct, list(profile.word_shares)),
-            [*shares, max(1 - sum(shares), 0)],
-            rules.max_word_distance,
-            noise,
-        )
-        excess = np.maximum(class_excess, word_excess)
+        excess = np.max(excesses, axis=0)
         nearer = (excess < least_excess) & ~too_short
         nearest[nearer], least_excess[nearer] = place, excess[nearer]
-        distances[:, nearer] = by_class[nearer], by_word[nearer]
+        distances[:, nearer] = np.array(found)[:, nearer]
 
     unmeasured = nearest < 0
     languages = pa.array([profile.language for profile in profiles], pa.string())
@@ -290,6 +295,7 @@ def _judge(profiles: Sequence[LanguageProfile], rules: QualityRules, column: pa.
         nearest_lang=languages.take(pa.array(nearest, mask=unmeasured)),
         character_distance=pa.array(distances[0], mask=unmeasured),
         word_distance=pa.array(distances[1], mask=unmeasured),
+        pooled_distance=pa.array(distances[2], mask=unmeasured),
     )
 
 
@@ -310,7 +316,7 @@ def judge_quality(
     """Add each document's measures and verdict, in one pass without a shuffle.
 
     ``base_failed`` marks a text that is too short or too repetitive. ``kept`` marks one that is
-    neither and lies within both distance limits of some profile, whatever language it claims.
+    neither and lies within all distance limits of some profile, whatever language it claims.
     ``nearest_lang`` and the distances are those of the best profile. They are null for a text that
     is too short, or if there are no profiles, in which case only ``base_failed`` decides.
 

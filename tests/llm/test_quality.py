@@ -47,9 +47,21 @@ def test_distances_are_those_of_the_definition(spark):
     assert row.character_distance == pytest.approx(distance(own, shares))
     own = {"ka": 2 / 6, "é": 1 / 6, "rest": 3 / 6}
     assert row.word_distance == pytest.approx(distance(own, {"ka": 0.3, "é": 0.1, "rest": 0.6}))
+    own = {"common": 3 / 6, "rest": 3 / 6}
+    assert row.pooled_distance == pytest.approx(distance(own, {"common": 0.4, "rest": 0.6}))
     assert row.nearest_lang == "first"
 
 
+def test_short_keyword_lists_are_rejected_and_prose_of_their_length_is_kept(spark):
+    random = Random(1)
+    clean = [(1, prose(random, words), "aa") for words in range(50, 80) for _ in range(10)]
+    keywords = [word for word in prose(random, 3000).split() if len(word) > 5]
+    lists = [(0, " ".join(random.sample(keywords, words)), "aa") for words in range(50, 80)]
+    rows = documents(spark, clean + lists)
+    judged = quality.judge_quality(rows, quality.fit_profiles(rows)).collect()
+    assert {(row.doc_id, row.base_failed, row.kept) for row in judged} == {(1, 0, 1), (0, 0, 0)}
+
+
 def test_junk_is_rejected_even_if_its_copies_are_most_of_the_corpus(spark):
     random = Random(1)
     languages = random.choices(list(corpus.SYLLABLES), k=150)
