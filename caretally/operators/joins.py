@@ -37,6 +37,12 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_empty_by_plan(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there are no rows, as for a table never written to."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
     """The same rows. If their files are tiny, an aggregate of them needs no shuffle."""
     return rows.coalesce(1) if _estimated_bytes(rows) <= _ONE_TASK_BYTES else rows

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.model import CARE_TYPE, FILE, LINE, STANDARD_CARE_TYPES, CareType, Dimension
-from caretally.operators.joins import in_one_task_if_tiny, lookup, lookup_each, unmatched
+from caretally.operators.joins import (
+    in_one_task_if_tiny,
+    is_empty_by_plan,
+    lookup,
+    lookup_each,
+    unmatched,
+)
 from caretally.operators.ranking import number_rows
 from caretally.operators.source_order import first_rows
 from caretally.parallel import run_together
@@ -22,13 +28,17 @@ def missing_care_types(
     code = F.col(CARE_TYPE.code)
     listed = F.when(code.isin([entry[0] for entry in care_types]), code)
     figures = F.collect_set(listed), F.zeroifnull(F.max(CARE_TYPE.id))
-    known, last_id = in_one_task_if_tiny(stored).agg(*figures).first()
+    known, last_id = [], 0
+    if not is_empty_by_plan(stored):
+        known, last_id = in_one_task_if_tiny(stored).agg(*figures).first()
     missing = [entry for entry in care_types if entry[0] not in known]
     return [(number, *entry) for number, entry in enumerate(missing, last_id + 1)]
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
     """The highest id in use, 0 if there is none."""
+    if is_empty_by_plan(rows):
+        return 0
     return in_one_task_if_tiny(rows).agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 

@@ -38,9 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     place_in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK) + 1
     ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), name: place_in_range})
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place_in_range})
     )
     if len(ranged.inputFiles()) > 1:
         sizes = dict(ranged.groupBy("_range").count().collect())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caretally.functions.fields import facility_code, is_integer
 from caretally.model import FACILITY, FILE, LINE, PROCEDURE, Dimension
 from caretally.operators import cleaning
-from caretally.operators.joins import union_all, unmatched
+from caretally.operators.joins import in_one_task_if_tiny, union_all, unmatched
 from caretally.operators.source_order import first_rows
 
 RULE_NAMES = (
@@ -85,7 +85,7 @@ def spelling_offences(
 ) -> DataFrame:
     """:func:`member_offences` from just the first kept row of each raw version of a member."""
     offered = [_offers(rows, [dimension], file) for dimension, rows in spellings.items()]
-    return _unfit_inserts(union_all(offered), stored, file)
+    return _unfit_inserts(in_one_task_if_tiny(union_all(offered)), stored, file)
 
 
 def _unfit_inserts(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caretally.model import FILE, LINE
 from caretally.operators import cleaning
+from caretally.operators.joins import in_one_task_if_tiny
 from caretally.operators.source_order import PLACE
 from caretally.operators.validation import count_offences, row_offences, spelling_offences
 from caretally.plans.loading.batch import Batch, store
@@ -65,7 +66,6 @@ def load_lists(
     ids = [file.file_id for files in lists.values() for file in files]
     if len(ids) != len(set(ids)):
         raise ValueError("A file may be listed only once")
-    warehouse.add_care_types()
     results = {}
     for list_id, files in lists.items():
         missing = csv_extracts.missing_files(spark, files)
@@ -74,6 +74,8 @@ def load_lists(
     if queue:
         with warehouse.writing(), scratch.scope(spark):
             _Run(warehouse, queue, results).load(dialect)
+    else:
+        warehouse.add_care_types()
     for list_id, result in results.items():
         if result.accepted:
             log.info("List %s loaded, rows by file: %s", list_id, result.rows_loaded)
@@ -86,7 +88,8 @@ def line_offences(census: Census) -> DataFrame:
     """The offences that CSV lines commit by themselves, being broken among them."""
     rule = F.lit(csv_extracts.BROKEN).alias("rule_name")
     broken = csv_extracts.broken_lines(census.unsound).select(rule, PLACE, LINE)
-    return row_offences(csv_extracts.records(census.unsound), PLACE).unionByName(broken)
+    faulty = row_offences(csv_extracts.records(census.unsound), PLACE)
+    return in_one_task_if_tiny(faulty.unionByName(broken))
 
 
 def has_unfit_members(census: Census) -> bool:

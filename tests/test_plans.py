@@ -133,6 +133,17 @@ def test_a_load_makes_no_copy_of_its_input(spark, tmp_path, monkeypatch, shared,
     assert 0 < sum(scratch_rows) < 1000 and warehouse.facts().count() == 20_000
 
 
+def test_a_small_csv_load_keeps_to_its_number_of_jobs(spark, tmp_path):
+    context, warehouse = spark.sparkContext, Warehouse(spark, str(tmp_path / "warehouse"))
+    context.setLocalProperty("spark.jobGroup.id", "small load")
+    try:
+        result = load_files(warehouse, [ExtractFile(1, write_csv(tmp_path / "a", [record()] * 9))])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert result.rows_loaded == {1: 9}
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("small load")) <= 32
+
+
 def test_facts_are_shuffled_once_and_their_index_is_not_broadcast(
     spark, small_dir, monkeypatch, explain
 ):
