@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from caretally.model import EXTRACT, FACT, STAR_TABLES, VIEW_COLUMNS, VIEW_NAME, Table
+from caretally.operators.joins import BROADCAST_SETTING
 from caretally.plans.dashboard.summary import write_summary
 from caretally.plans.loading.tolerant import load
 from caretally.plans.quality import checks
@@ -209,3 +210,22 @@ def test_connection_settings_come_from_the_session_and_are_never_printed(spark):
     with settings(spark, {f"spark.caretally.jdbc.{key}": value for key, value in given.items()}):
         database = Database.from_settings(spark)
     assert database.options == given and "made-up" not in repr(database)
+
+
+def test_the_view_never_sorts_facts_and_stops_broadcasting_a_grown_dimension(spark, capsys):
+    warehouse, reader = Warehouse.temporary(spark), spark.newSession()
+    rows = [extract_row(n, 1, estabelecimento_cnes=f"{n:07d} Posto") for n in range(50)]
+
+    def joins_and_rows_after(delivery):
+        load(warehouse, frame(spark, EXTRACT, delivery))
+        view = reader.table(catalog.qualified("growing", VIEW_NAME))
+        view.explain()
+        plan = capsys.readouterr().out
+        kinds = "BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin"
+        return [plan.count(kind) for kind in kinds], view.count()
+
+    with settings(spark, {BROADCAST_SETTING: "3000"}):
+        catalog.register(warehouse, "growing")
+        assert joins_and_rows_after(rows[:2]) == ([3, 0, 0], 2)
+        assert joins_and_rows_after(rows[2:]) == ([2, 1, 0], 50)
+    catalog.unregister(spark, "growing")
