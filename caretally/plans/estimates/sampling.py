@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import category_totals
 from caretally.model import EXTRACT, FACT, FILE, LINE, RAW_FIELDS, Table
+from caretally.operators.joins import lookup
 from caretally.operators.ranking import top_per_group
 from caretally.operators.star import Star
 from caretally.reports import report
@@ -23,17 +24,27 @@ def lot(*identity: str, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _LOT_BITS) / 2**_LOT_BITS
 
 
+def _cutoffs(extract: DataFrame, band: Column, rows: int) -> DataFrame:
+    """For each file, its ``file_rows`` and the ``_last_band`` needed to reach that many rows."""
+    counts = extract.groupBy(FILE, band.alias("_band")).count()
+    lower = F.sum("count").over(Window.partitionBy(FILE).orderBy("_band")) - F.col("count")
+    needed = counts.withColumn("_needed", F.when(lower < rows, F.col("_band")))
+    figures = F.sum("count").alias("file_rows"), F.max("_needed").alias("_last_band")
+    return scratch.materialize(needed.groupBy(FILE).agg(*figures))
+
+
 def draw_per_file(extract: DataFrame, rows: int = AUDIT_ROWS, seed: int = 0) -> DataFrame:
     """From each file, the given number of rows with the lowest lots.
 
-    Each task keeps only that many rows of a file, so no file is ever sorted in one place.
+    The lots are first counted in bands that double in width. Only the bands that hold a drawn row
+    are sorted, which is up to about twice the rows wanted, however long the file is.
     """
-    sizes = scratch.materialize(extract.groupBy(FILE).agg(F.count("*").alias("file_rows")))
-    drawn = top_per_group(extract, [FILE], [lot(FILE, LINE, seed=seed), LINE], rows)
+    own_lot = lot(FILE, LINE, seed=seed)
+    band = F.ceil(F.log2(F.greatest(own_lot, F.lit(2.0**-_LOT_BITS))))
+    marked = lookup(extract, _cutoffs(extract, band, rows), FILE, spread_by=LINE)
+    drawn = top_per_group(marked.where(band <= F.col("_last_band")), [FILE], [own_lot, LINE], rows)
     draw_no = F.row_number().over(Window.partitionBy(FILE).orderBy(LINE))
-    return drawn.join(sizes, FILE).select(
-        FILE, draw_no.alias("draw_no"), "file_rows", LINE, *RAW_FIELDS
-    )
+    return drawn.select(FILE, draw_no.alias("draw_no"), "file_rows", LINE, *RAW_FIELDS)
 
 
 def write_view_sample(star: Star, folder: str, one_in: int = PREVIEW_ONE_IN) -> DataFrame:

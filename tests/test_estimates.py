@@ -237,3 +237,23 @@ def test_a_skipped_month_is_reached_through_a_long_chain_or_not_at_all(spark):
     island = [{"code": "island", "month": 22}]
     found = missing_months.skipped_months(star_of(spark, chain + skipper + island))
     assert_same_rows(found.collect(), [("skipper", month(n), 2.0 * 3**n, 2) for n in range(1, 21)])
+
+
+def test_an_audit_sorts_few_rows_and_still_draws_the_lowest_lots(spark, monkeypatch):
+    ranked, top_per_group = [], sampling.top_per_group
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(sampling, "top_per_group", counted)
+    sizes = [1, 100, 101, 20_000]
+    lines = F.explode(F.sequence(F.lit(1).cast("bigint"), "linha"))
+    files = frame(spark, EXTRACT, [extract_row(size, size) for size in sizes])
+    extract = files.withColumn("linha", lines)
+    drawn = sampling.draw_per_file(extract).select("arquivo_id", "file_rows", "linha").collect()
+    place = "arquivo_id", "linha"
+    lots = sorted(extract.select(sampling.lot(*place), *place).collect())
+    lowest = [[(n, n, line) for _, file, line in lots if file == n][:100] for n in sizes]
+    assert sorted(drawn) == sorted(sum(lowest, []))
+    assert ranked[0] < 500
