@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.fields import parse_quantity
 from caretally.model import CARE_TYPE, EXTRACT, FACILITY, FILE, LINE, PROCEDURE
 from caretally.operators import cleaning
 from caretally.operators.dashboard import NAME, POINT, SPECIALTY
-from caretally.operators.joins import lookup_each
+from caretally.operators.grouping import aggregate_together
+from caretally.operators.joins import lookup, lookup_each
 from caretally.operators.source_order import first_rows
 from caretally.operators.star import one_of
 from caretally.parallel import run_together
@@ -34,24 +34,30 @@ def series_from_extract(
 ) -> DataFrame:
     """Attendances by facility name, specialty, month and category, from the sound rows.
 
-    The figures are those that a load followed by a query gives. One scan sums the rows by their raw
-    fields. The members are found in those sums, and joined on natural keys since nobody will see
-    their ids.
+    The figures are those that a load followed by a query gives. One scan finds the members. A
+    second sums the rows by facility code and specialty, so no task holds a sum for each facility
+    and procedure, of which there are nearly as many as rows. Members are joined on natural keys,
+    since nobody will see their ids.
     """
-    raw = [FILE, "estabelecimento_cnes", PROCEDURE.code, "grupo", "ano_mes", CARE_TYPE.code]
-    sums = materialize(
-        extract.where(cleaning.is_sound())
-        .groupBy(*raw)
-        .agg(F.min(LINE).alias(LINE), F.sum(parse_quantity(F.col("quantidade"))).alias("total"))
+    by_facility, by_procedure = aggregate_together(
+        extract.where(cleaning.is_sound()),
+        groupings=[[FILE, "estabelecimento_cnes"], [FILE, PROCEDURE.code, "grupo"]],
+        aggregates=[F.min(LINE).alias(LINE)],
     )
     names, groups = run_together(
         extract.sparkSession,
-        partial(_labels, sums, FACILITY.code, "nome", facilities),
-        partial(_labels, sums, PROCEDURE.code, "grupo", specialties),
+        partial(_labels, by_facility, FACILITY.code, "nome", facilities),
+        partial(_labels, by_procedure, PROCEDURE.code, "grupo", specialties),
     )
-    rows = cleaning.with_category(cleaning.clean(sums)).drop("nome", "grupo")
-    rows = lookup_each(rows, {PROCEDURE.code: groups, FACILITY.code: names}, spread_by=LINE)
-    grouped = rows.groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
+    rows = cleaning.with_category(cleaning.sound_rows(extract)).drop("nome", "grupo")
+    sums = (
+        lookup_each(rows, {PROCEDURE.code: groups}, spread_by=LINE)
+        .groupBy(FACILITY.code, "grupo", *POINT)
+        .agg(F.sum("quantidade").alias("total"))
+    )
+    # Summed, the busiest facility has no more rows than others, so hot keys need no third scan.
+    named = lookup(sums, names, FACILITY.code, spread_by=POINT, keys_like=names)
+    grouped = named.groupBy(F.col("nome").alias(NAME), F.col("grupo").alias(SPECIALTY), *POINT)
     return grouped.agg(F.sum("total").alias("total"))
 
 

@@ -10,6 +10,7 @@ from caretally import reports, session
 from caretally.model import EXTRACT, FACT
 from caretally.operators import cleaning, dashboard, grouping
 from caretally.operators.joins import fits_broadcast
+from caretally.plans.dashboard.direct import series_from_extract
 from caretally.plans.loading.strict import load_files
 from caretally.plans.loading.tolerant import load
 from caretally.sources import csv_extracts
@@ -168,3 +169,13 @@ def test_tuning_leaves_the_users_settings_alone(spark):
         assert session.tune(spark).conf.get(key) == "8m"
         spark.conf.unset(key)
         assert session.tune(spark).conf.get(key) == session.TUNING[key]
+
+
+def test_a_preview_keeps_no_sum_for_each_facility_and_procedure(spark, shared):
+    rows = [
+        extract_row(1, n, estabelecimento_cnes=f"{n % 40:07d} Posto", cod_procedimento=str(n // 40))
+        for n in range(40 * 40)
+    ]
+    (series,) = series_from_extract(frame(spark, EXTRACT, rows)).collect()
+    assert series.total == 5 * len(rows)
+    assert sum(pq.read_metadata(file).num_rows for file in shared.rglob("*.parquet")) <= 4 * 40
