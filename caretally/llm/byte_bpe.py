@@ -12,7 +12,6 @@ import base64
 import heapq
 import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,6 +24,7 @@ from caretally.llm import files
 from caretally.llm.arrays import Ragged, find, offsets_of, run_starts
 from caretally.llm.frames import arrow_function, prepare, text_of
 from caretally.llm.subwords import PieceCache
+from caretally.llm.workers import kept_for_stage
 
 # The split pattern of the rank files: contractions, then runs of letters, digits, signs or space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,7 +177,7 @@ class BytePairCodec:
         return arrow_function(decode, "binary")(ids)
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _in_worker(codec: BytePairCodec) -> tuple[Ranks, PieceCache]:
     ranks = Ranks(codec.rank_file.value)
     return ranks, PieceCache(ranks.encode, np.int32)

@@ -22,9 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.arrays import Ragged, factorize, mix, run_starts
-from caretally.llm.frames import arrow_function, prepare, slices, text_of
+from caretally.llm.arrays import Ragged, factorize, mix, run_starts, stretches
+from caretally.llm.frames import (
+    SLICE_BYTES,
+    arrow_function,
+    map_batches,
+    prepare,
+    sizes_of,
+    slices,
+    text_of,
+)
 from caretally.llm.parity_sketch import Similarity
+from caretally.llm.workers import releasing_memory
 from caretally.operators.components import components, follow
 from caretally.operators.joins import lookup
 from caretally.sources.literals import literal_array
@@ -55,6 +64,18 @@ def _members(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _postings(
+    similarity: Similarity, texts: pa.Array, text_hashes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``_POSTING_FIELDS`` of a few texts at a time, since shingling takes many times more."""
+    for start, stop in stretches(sizes_of(texts), SLICE_BYTES):
+        sets = similarity.shingle_sets(texts[start:stop])
+        rows, bands = similarity.bands(sets.lengths)
+        keys, spare = similarity.block_keys(sets.take(rows), bands)
+        holders, entries = text_hashes[start + rows], bands << _SPARE_BITS | spare
+        yield keys.values, holders.repeat(keys.lengths), entries.repeat(keys.lengths)
+
+
 def _post_blocks(
     similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -65,19 +86,18 @@ def _post_blocks(
     """
     for batch in slices(batches, "text", 4 << 20):
         text_hashes, distinct = np.unique(batch["text_hash"].to_numpy(), return_index=True)
-        sets = similarity.shingle_sets(batch["text"].take(distinct))
-        rows, bands = similarity.bands(sets.lengths)
-        keys, spare = similarity.block_keys(sets.take(rows), bands)
-        codes, distinct_keys = factorize(keys.values)
+        parts = _postings(similarity, batch["text"].take(distinct), text_hashes)
+        keys, holders, entries = map(np.concatenate, zip(*parts))
+        codes, distinct_keys = factorize(keys)
         repeated = np.bincount(codes) > 1
         notices = distinct_keys[repeated]
         blank = np.full(len(notices), _SHARED_ELSEWHERE)
         postings = (
-            np.append(keys.values, notices).view(np.int64),
-            np.append(text_hashes[rows].repeat(keys.lengths), blank),
-            np.append((bands << _SPARE_BITS | spare).repeat(keys.lengths), blank),
+            np.append(keys, notices).view(np.int64),
+            np.append(holders, blank),
+            np.append(entries, blank),
         )
-        salted = keys.values + repeated[codes] * mix(text_hashes[:1].view(np.uint64))
+        salted = keys + repeated[codes] * mix(text_hashes[:1].view(np.uint64))
         bucket_of = np.append(salted, notices) % np.uint64(buckets)
         bucket_of = bucket_of.astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket_of, kind="stable")
@@ -125,13 +145,19 @@ class _Join:
         A hood unites the keys whose first holder is the same text. So near copies, which share
         hundreds of keys, meet in a few hoods only.
         """
-        packed = self.corpus.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+
+        def sift(bucket: pa.Table) -> pa.Table:
+            with releasing_memory():
+                return _shared_postings(bucket)
+
+        packed = map_batches(
+            self.corpus.select("text", F.xxhash64("text").alias("text_hash")),
             partial(_post_blocks, self.similarity, self.buckets),
             "bucket long, key array<long>, text_hash array<long>, entry array<long>",
         )
         shared = self._stored(
             packed.groupBy("bucket")
-            .applyInArrow(_shared_postings, "key long, text_hash long, entry long")
+            .applyInArrow(sift, "key long, text_hash long, entry long")
             .distinct()
         )
         figures = F.count("*").alias("holders"), F.min("text_hash").alias("first")

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from caretally.llm import texts
 from caretally.llm.arrays import Ragged, factorize, spans
-from caretally.llm.frames import arrow_function, prepare, slices, struct_of, text_of, with_fields
+from caretally.llm.frames import (
+    arrow_function,
+    map_batches,
+    prepare,
+    slices,
+    struct_of,
+    text_of,
+    with_fields,
+)
 from caretally.llm.frequent import among_most_frequent
 from caretally.llm.kneser_ney import KneserNey
 from caretally.sources.literals import literal_array
@@ -210,8 +218,10 @@ def fit_languages(
         .where(F.col("lang").isNotNull())
         .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     )
-    partial_counts = labelled.mapInArrow(
-        partial(_count_grams, order), "lang string, gram binary, count long, count_apart long"
+    partial_counts = map_batches(
+        labelled,
+        partial(_count_grams, order),
+        "lang string, gram binary, count long, count_apart long",
     )
     with scope(spark):
         sums = [F.sum(name).alias(name) for name in ("count", "count_apart")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caretally.llm import frames
 from caretally.llm.arrays import Ragged, offsets_of
 from caretally.llm.bm25 import Bm25, InvertedIndex
-from caretally.llm.frames import arrow_function, prepare, regroup, slices, text_of
+from caretally.llm.frames import arrow_function, map_batches, prepare, regroup, slices, text_of
 from caretally.llm.ranges import range_sorted
 from caretally.llm.subwords import Subwords
 from caretally.sources.scratch import materialize
@@ -39,7 +39,7 @@ def _corpus_scoring(tokens: DataFrame, subwords: Subwords) -> Bm25:
             documents, length = documents + len(ids), length + len(ids.values)
         yield frames.vector_rows(np.append(documents_with, [documents, length]))
 
-    partial_counts = tokens.select("ids").mapInArrow(count, frames.VECTOR_ROWS)
+    partial_counts = map_batches(tokens.select("ids"), count, frames.VECTOR_ROWS)
     counts = frames.summed_vector(partial_counts, subwords.size + 2)
     return Bm25.from_counts(counts[:-2], *counts[-2:].tolist())
 
@@ -153,7 +153,8 @@ def pack_documents(
         shard_weight=_INDEXES_PER_TASK * shard_tokens,
     )
     fields = [f"{name} long" for name in ("doc_id", *_PIECE_FIELDS)] + ["bm25 double"]
-    return by_subject.mapInArrow(
+    return map_batches(
+        by_subject,
         partial(_pack_range, scoring, kind, window, query_terms, shard_tokens, with_ids),
         ", ".join(fields + ["ids array<int>"] * with_ids),
     )

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from caretally.llm import texts
 from caretally.llm.arrays import Ragged, factorize, find, mix
-from caretally.llm.frames import arrow_function, prepare, slices, struct_of, text_of, with_fields
+from caretally.llm.frames import (
+    arrow_function,
+    map_batches,
+    prepare,
+    slices,
+    struct_of,
+    text_of,
+    with_fields,
+)
 from caretally.operators.ranking import top_per_group
 from caretally.sources.scratch import materialize, scope
 
@@ -170,7 +178,8 @@ def fit_profiles(
     labelled = documents.select(
         text_of(text).alias("text"), F.col(language).cast("string").alias("lang")
     )
-    tallies = labelled.mapInArrow(
+    tallies = map_batches(
+        labelled,
         partial(_tally, max_word_chars),
         "lang string, panel long, kind string, item string, count long",
     )

@@ -11,7 +11,6 @@ import uuid
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from operator import attrgetter
 
 import numpy as np
@@ -25,6 +24,7 @@ from caretally.llm import files
 from caretally.llm.arrays import Ragged, find
 from caretally.llm.frames import arrow_function
 from caretally.llm.texts import hash_bytes, is_space
+from caretally.llm.workers import kept_for_stage
 
 # Repeats are found within slices of this size before the cache is asked.
 ENCODING_SLICE_BYTES = 4 << 20
@@ -192,7 +192,7 @@ class Subwords:
         return arrow_function(encode, "binary", ENCODING_SLICE_BYTES)(text)
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _encoder(subwords: Subwords) -> Callable[[Ragged], Ragged]:
     """The worker's encoder. A tokenizer whose tokens cross the cuts is given whole texts."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
