@@ -185,3 +185,18 @@ def test_no_facility_that_could_be_listed_is_pruned(spark, loss_share):
                 totals[name] += total
         assert set(sorted(totals, key=lambda name: (-totals[name], name))[:5]) <= kept
     assert len(kept) < 100
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_lookup_by_text_equals_a_plain_join(spark, monkeypatch, how, colliding):
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", lambda key: F.zeroifnull(F.length(key)).cast("bigint"))
+    codes = ["01", "02", "1", "1 ", "a", "A", "é", "", None]
+    rows = spark.createDataFrame(list(enumerate(codes * 2)), "line int, code string")
+    stored = ["01", "01", "1", "a", "", None, "unused"]
+    members = spark.createDataFrame(list(enumerate(stored)), "member int, code string")
+    found = joins.lookup_each(rows, {"code": members}, how, spread_by="line")
+    expected = rows.join(members, "code", how)
+    assert found.schema == expected.schema
+    assert_same_rows(found.collect(), expected.collect())
