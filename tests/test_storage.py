@@ -156,6 +156,15 @@ def test_an_export_asks_for_batches_of_200_rows(spark, small_dir, monkeypatch):
     assert set(asked) == {200}
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_export_works_however_the_local_scratch_folder_is_spelled(
+    spark, star, awkward_dir, tmp_path, monkeypatch, scheme
+):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: f"{scheme}{tmp_path}")
+    assert_same_rows(database_export(spark, awkward_dir).collect(), star[FACT].collect())
+    assert len(list(tmp_path.glob("caretally-database-*/data"))) == 1
+
+
 def test_a_database_table_is_read_evenly_whatever_the_gaps_in_its_ids(spark):
     ids = [None, -(2**63), *range(600), *range(2**40, 2**40 + 200), 2**63 - 1]
     database = Database.embedded(spark)
